@@ -139,11 +139,9 @@ class MergedTable(_BatchedTable):
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        small_part_bytes: int = SMALL_PART_BYTES,
     ):
         super().__init__(spark, path, schema)
         self.merge = merge
-        self.small_part_bytes = small_part_bytes
 
     @classmethod
     def latest(
@@ -189,7 +187,7 @@ class MergedTable(_BatchedTable):
         due = newer_bytes = 0
         for count, part in enumerate(parts, start=1):
             size = total_bytes(self.spark, part.path)
-            if size <= max(newer_bytes, self.small_part_bytes):
+            if size <= max(newer_bytes, SMALL_PART_BYTES):
                 due = count
             newer_bytes += size
         return parts[:due]

@@ -277,3 +277,16 @@ def sample_turnaround(model):
             done = rows[complete.index(True)].modified_at if any(complete) else None
             reopened = sum(before and not after for before, after in pairwise(complete))
             yield primary_id, len(rows), first, done, seconds(first, done), reopened
+
+
+def stream_write_bursts(model):
+    for file, versions in grouped(model.versions, lambda version: version.file).items():
+        bursts = [versions[:1]]
+        for before, version in pairwise(versions):
+            if version.modified_at - before.modified_at > timedelta(seconds=600):
+                bursts.append([])
+            bursts[-1].append(version)
+        for burst in bursts:
+            if len(burst) >= 3:
+                span = burst[0].modified_at, burst[-1].modified_at
+                yield *file, *span, len(burst), sum(size(version.body) for version in burst)

@@ -30,3 +30,8 @@ def test_job_on_messy_rows_with_the_plans_of_a_large_cluster(spark, settings, me
     assert expected
     result = JOBS[name](spark, messy_dir)
     assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_on_empty_tables(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).collect() == []
