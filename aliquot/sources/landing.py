@@ -111,8 +111,10 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The same as a stream, with each file's whole ``body``. A name is read once, ever."""
+    """The same as a stream, with each file's whole ``body``. A name comes in one batch only.
+
+    Within that batch it may repeat: Spark lists a batch's files once more for each of them whose
+    name has a pattern character, such as ``[`` or ``*``.
+    """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    # Spark would take each file's name for a pattern, missing "a[1]" and repeating others for "a*".
-    reader = reader.option("__globPaths__", False)
     return _described(reader.options(maxFileAge=ANY_FILE_AGE, ignoreMissingFiles=True).load(folder))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,35 @@ from aliquot.session import default_settings
 from aliquot.sources.landing import LandingZone, list_files, small_file_settings, stream_files
 from aliquot.sources.stored import AppendTable, MergedTable
 from aliquot.streaming.lab_tables import FILE_TIEBREAK, LabTables
-from aliquot.streaming.runner import append_to_table, for_each_batch
+from aliquot.streaming.runner import for_each_batch
+
+
+def _raw_table(spark: SparkSession, output: str) -> AppendTable:
+    return AppendTable(spark, f"{output}/bronze_raw", RAW_SCHEMA)
+
+
+def _for_each_raw_batch(
+    spark: SparkSession,
+    landing_folder: str,
+    output: str,
+    handle: Callable[[DataFrame, int], None],
+    every: str | None,
+) -> None:
+    def handle_once(raw: DataFrame, batch_id: int) -> None:
+        handle(raw.dropDuplicates(["inputFileName"]), batch_id)
+
+    with default_settings(spark, small_file_settings(spark)):
+        raw = raw_from_files(stream_files(spark, landing_folder), landing_folder)
+        for_each_batch(raw, output, handle_once, every)
 
 
 def archive_folder(
     spark: SparkSession, landing_folder: str, output: str, every: str | None = None
 ) -> DataFrame:
-    """Pack each new file of a folder, whole and whatever its name, into the table ``files``."""
-    with default_settings(spark, small_file_settings(spark)):
-        return append_to_table(stream_files(spark, landing_folder), output, "files", every)
+    """Stream each new file of a folder, whole, into the raw table alone, and return that table."""
+    raw = _raw_table(spark, output)
+    _for_each_raw_batch(spark, landing_folder, output, raw.append, every)
+    return raw.read()
 
 
 class FolderScanner:
@@ -38,7 +59,7 @@ class FolderScanner:
     def __init__(self, spark: SparkSession, landing_folder: str, output: str):
         self.spark = spark
         self.folder = landing_folder
-        self.raw = AppendTable(spark, f"{output}/bronze_raw", RAW_SCHEMA)
+        self.raw = _raw_table(spark, output)
         schema = "object_key string, modified_at timestamp, size bigint, scan_id bigint"
         self.seen = MergedTable.latest(spark, f"{output}/scanned", schema, ["object_key"], ["scan_id"])
 
@@ -80,7 +101,7 @@ class TableLoad:
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
-        self.raw = AppendTable(spark, f"{output}/bronze_raw", RAW_SCHEMA)
+        self.raw = _raw_table(spark, output)
         self.tables = LabTables(spark, output, FILE_TIEBREAK)
 
     def follow_versions(self, landed: DataFrame, every: str | None = None) -> None:
@@ -89,9 +110,7 @@ class TableLoad:
 
     def follow_folder(self, landing_folder: str, every: str | None = None) -> None:
         """Load a folder as a stream. This suits folders whose files are never overwritten."""
-        with default_settings(self.spark, small_file_settings(self.spark)):
-            raw = raw_from_files(stream_files(self.spark, landing_folder), landing_folder)
-            for_each_batch(raw, self.output, self._load_batch, every)
+        _for_each_raw_batch(self.spark, landing_folder, self.output, self._load_batch, every)
 
     def rescan_folder(self, landing_folder: str, listing: DataFrame | None = None) -> int:
         """Load the files that are new or overwritten since the last scan, and return the batch ID."""

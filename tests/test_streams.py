@@ -187,7 +187,7 @@ def test_a_folder_is_streamed_file_by_file(spark, tmp_path):
         [("sample", "R1", on_many_lines), ("request", None, '{"igoRequestId": "R1"')],
     )
     archive = archive_folder(spark, str(folder), str(tmp_path / "archive"))
-    assert_rows(archive.select("object_key"), names)
+    assert_rows(archive.select("inputFileName"), names)
 
 
 def test_a_rescan_loads_overwritten_files_and_no_others(spark, tmp_path, monkeypatch):
