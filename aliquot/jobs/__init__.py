@@ -3,6 +3,6 @@
 A job that stores something also takes an ``output`` folder, and without one uses a new folder under
 ``spark.checkpoint.dir``. A streaming job that is given the same ``output`` again resumes there.
 
-A file ``<job>.sql`` beside a job's module states the same result in DuckDB's SQL. The tests hold the
-two against each other.
+Beside some modules, a ``*_sql`` module states the same results in DuckDB's SQL, in constants that
+are named after the jobs. The tests hold the two against each other.
 """

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aliquot.consumers import CLINICAL_KINDS, JSON_KINDS, Consumer
 from aliquot.functions.protobuf import ClinicalSchema
@@ -20,17 +19,16 @@ from aliquot.plans.messages import (
     rejected,
     route,
     samples_written,
-    slim,
+    store_decoded,
 )
 from aliquot.plans.receipts import sample_name_list
 from aliquot.plans.tables import SILVER_KEY
 from aliquot.schemas import CLINICAL, DESTINATIONS, SAMPLES
-from aliquot.session import cached, run_together
+from aliquot.session import run_together
 from aliquot.sources.dataset import read_consumers, read_for_parsing, read_table, stream_table
 from aliquot.streaming.bus_service import Outbox, OutcomeLog, land_messages, load_messages
-from aliquot.streaming.consumer import consume
-from aliquot.streaming.runner import append_to_table
-from aliquot.workspace import materialize, new_folder, write_table
+from aliquot.streaming.consumer import consume, deliver
+from aliquot.workspace import materialize, new_folder, scratch, write_table
 
 
 def bus_to_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,7 +78,8 @@ def _ingest(
     spark = messages.sparkSession
     output = output or new_folder(spark, "ingest")
     distinct = once_per_message(route(messages, kinds))
-    with cached(slim(decode(distinct, kinds, [*fields, "body"]))) as decoded:
+    with scratch(spark):
+        decoded = store_decoded(decode(distinct, kinds, [*fields, "body"]))
         documents, _ = run_together(
             spark,
             lambda: write_table(to_documents(decoded), f"{output}/documents"),
@@ -176,7 +175,7 @@ def rejects_replay(spark: SparkSession, data_dir: str, output: str | None = None
     """
     output = output or new_folder(spark, "rejects_replay")
     messages = read_for_parsing(spark, data_dir, "bus_messages")
-    misquoted = route(messages, JSON_KINDS).where(unquote(F.col("data")).isNull())
+    misquoted = route(messages, JSON_KINDS).where(unquote("data").isNull())
     judged = materialize(reconcile.judge_as_bare_json(once_per_message(misquoted)))
     applied = explode_writes(decode(messages, JSON_KINDS))
     winners, _ = run_together(
@@ -219,8 +218,7 @@ def message_log_scan(spark: SparkSession, data_dir: str, output: str | None = No
     """Deliver to each consumer, once, the messages that pass its subject filter."""
     output = output or new_folder(spark, "message_log_scan")
     messages = stream_table(spark, data_dir, "bus_messages")
-    deliveries = routing.deliveries(messages, read_consumers(spark, data_dir))
-    return append_to_table(deliveries, output, "deliveries")
+    return deliver(messages, read_consumers(spark, data_dir), output)
 
 
 def route_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from aliquot.sources.dataset import read_for_parsing, read_table
 def unquote_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the JSON text inside each quoted payload; null where the quoting is broken."""
     distinct = once_per_message(route(read_table(spark, data_dir, "bus_messages"), JSON_KINDS))
-    return distinct.select("seq", "kind", unquote(F.col("data")).alias("text"))
+    return distinct.select("seq", "kind", unquote("data").alias("text"))
 
 
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,11 +50,10 @@ def fit_and_score(
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    stages = [
-        FeatureHasher(inputCols=list(categories), outputCol="_hashed", numFeatures=HASH_BUCKETS),
-        VectorAssembler(inputCols=["_hashed", *standardized], outputCol="features"),
-        regression,
-    ]
+    hasher = FeatureHasher(
+        inputCols=[*categories, *standardized], outputCol="features", numFeatures=HASH_BUCKETS
+    )
     examples = training.withColumns({**standardized, "_label": F.col(label).cast("double")})
-    predicted = Pipeline(stages=stages).fit(examples).transform(scored.withColumns(standardized))
+    model = regression.fit(hasher.transform(examples))
+    predicted = model.transform(hasher.transform(scored.withColumns(standardized)))
     return predicted.select(*scored.columns, vector_to_array("_probabilities")[1].alias("probability"))

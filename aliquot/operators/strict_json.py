@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,34 +27,39 @@ STANDARD_JSON = {
 }
 
 
-def _framed(slot: Column, text: Column) -> Column:
-    tag = F.xxhash64(text).cast("string")
-    opening = F.concat(F.lit('{"'), slot, F.lit('":{"'), tag, F.lit('":'))
-    return F.concat(opening, text, F.lit(',"'), tag, F.lit('.":null}}'))
+def _framed_sql(slot: str, text: str) -> str:
+    tag = f"string(xxhash64({text}))"
+    return f"""concat('{{"', {slot}, '":{{"', {tag}, '":', {text}, ',"', {tag}, '.":null}}}}')"""
 
 
-def _frame_keys(text: Column) -> Column:
-    tag = F.xxhash64(text).cast("string")
-    return F.array(tag, F.concat(tag, F.lit(".")))
+def _frame_keys_sql(text: str) -> str:
+    tag = f"string(xxhash64({text}))"
+    return f"array({tag}, {tag} || '.')"
 
 
-def utf8_text(data: Column) -> Column:
-    """Bytes as text, or null if they aren't UTF-8."""
-    return F.try_validate_utf8(data.cast("string"))
+def _from_frame_sql(framed: str, slots: Iterable[str], result: str) -> str:
+    """SQL for an array of the one ``result``, in which ``frame`` is the parsed frame."""
+    options = ", ".join(f"'{key}', '{value}'" for key, value in STANDARD_JSON.items())
+    schema = ", ".join([*slots, f"{UNPARSED} string"])
+    return f"transform(array(from_json({framed}, '{schema}', map({options}))), frame -> {result})"
 
 
-def unquote(data: Column) -> Column:
-    """The text inside bytes that are exactly one JSON string literal; otherwise null."""
-    literal = data.cast("string")
-    schema = f"literal map<string, string>, {UNPARSED} string"
-    frames = F.array(F.from_json(_framed(F.lit("literal"), literal), schema, STANDARD_JSON))
+def utf8_text(data: str) -> Column:
+    """A column of bytes as text, or null where they aren't UTF-8."""
+    return F.try_validate_utf8(F.col(data).cast("string"))
 
-    def content(frame: Column) -> Column:
-        intact = frame[UNPARSED].isNull() & (F.map_keys(frame["literal"]) == _frame_keys(literal))
-        return F.when(intact, F.get(F.map_values(frame["literal"]), 0))
 
-    quoted = literal.startswith('"') & literal.endswith('"') & F.is_valid_utf8(literal)
-    return F.when(quoted, F.get(F.transform(frames, content), 0))
+def unquote(data: str) -> Column:
+    """The text inside a column of bytes that are exactly one JSON string literal; otherwise null."""
+    literal = f"string({data})"
+    intact = f"frame.{UNPARSED} IS NULL AND map_keys(frame.literal) = {_frame_keys_sql(literal)}"
+    content = _from_frame_sql(
+        _framed_sql("'literal'", literal),
+        ["literal map<string, string>"],
+        f"if({intact}, {parsed('literal')}, NULL)",
+    )
+    quoted = f"""startswith({literal}, '"') AND endswith({literal}, '"')"""
+    return F.expr(f"if({quoted} AND is_valid_utf8({literal}), {content}[0], NULL)")
 
 
 def parsed(shape: str) -> str:
@@ -65,11 +70,11 @@ def parsed(shape: str) -> str:
 def parse_strictly(
     rows: DataFrame,
     text: str,
-    shape: Column,
+    shape: str,
     shapes: Mapping[str, DataType],
     outputs: Mapping[str, str],
 ) -> DataFrame:
-    """Parse the column ``text`` as the type that each row's ``shape`` names in ``shapes``.
+    """Parse the column ``text`` as the type that the column ``shape`` names in ``shapes``.
 
     Adds ``reason``, which is null for well-formed text and else ``bad_json`` or ``bad_uuid``. Null
     is ``bad_json``, but the text ``null`` is well-formed.
@@ -77,7 +82,6 @@ def parse_strictly(
     Also adds the ``outputs``, which are SQL expressions over ``parsed(shape)`` and mean nothing on
     rows with a reason. The whole value is checked, but only they are ever copied into a row.
     """
-    options = ", ".join(f"'{key}', '{value}'" for key, value in STANDARD_JSON.items())
     slots, keys, mistyped, bad_uuid = [], [], [], []
     for name, data_type in shapes.items():
         slots.append(f"{name} map<string, {as_sent(data_type).simpleString()}>")
@@ -90,11 +94,11 @@ def parse_strictly(
           OR {" OR ".join(mistyped)} THEN 'bad_json'
         WHEN {" OR ".join(bad_uuid)} THEN 'bad_uuid' END"""
     added = {"reason": reason, **outputs}
+    result = f"named_struct({', '.join(f'{name!r}, {sql}' for name, sql in added.items())})"
 
-    # Spark pushes no filter through a generator's output, so each text is parsed only once.
-    judged = f"""inline(transform(
-        array(from_json(_framed, '{", ".join(slots)}, {UNPARSED} string', map({options}))),
-        frame -> named_struct({", ".join(f"'{name}', {sql}" for name, sql in added.items())})))"""
-    frame = {"_framed": _framed(shape, F.col(text)), "_frame_keys": _frame_keys(F.col(text))}
+    framed = rows.selectExpr(
+        "*", f"{_framed_sql(shape, text)} AS _framed", f"{_frame_keys_sql(text)} AS _frame_keys"
+    )
     kept = [name for name in rows.columns if name not in added]
-    return rows.withColumns(frame).select(*kept, F.expr(judged))
+    # Spark pushes no filter through a generator's output, so each text is parsed only once.
+    return framed.selectExpr(*kept, f"inline({_from_frame_sql('_framed', slots, result)})")

@@ -39,6 +39,11 @@ def _struct_sql(values: Mapping[str, str], fields: Sequence[str]) -> str:
     return f"named_struct({', '.join(pairs)})"
 
 
+def extracts_type(fields: Sequence[str]) -> str:
+    """The SQL type of an array of extracts."""
+    return f"array<struct<{', '.join(f'{n}: {_FIELD_TYPES[n]}' for n in (*_ALWAYS, *fields))}>>"
+
+
 def extract_sql(
     record: str, entity: Entity, fields: Sequence[str], schema: StructType | None = None
 ) -> str:
@@ -109,7 +114,7 @@ def parse_documents(
     judged = parse_strictly(
         rows.withColumn("entity", shape),
         "body",
-        F.col("entity"),
+        "entity",
         {entity.name: entity.schema for entity in entities},
         {"_extract": f"get(CASE entity {cases} END, 0)"},
     )

@@ -136,16 +136,17 @@ def defaulted_fields(messages: DataFrame) -> DataFrame:
         slice(from_json(text, 'array<map<string, string>>'), -1, 1))"""
     nested = ", ".join(f"'{f.name}'" for f in SAMPLE if not isinstance(f.dataType, AtomicType))
     state = rf"""CASE
-        WHEN sample IS NULL OR NOT map_contains_key(sample, name) THEN 'missing'
-        WHEN sample[name] IS NULL THEN 'null'
-        WHEN sample[name] = '' OR (name IN ({nested}) AND sample[name] RLIKE r'\A.\s*.\z') THEN 'empty'
+        WHEN value IS NULL THEN 'null'
+        WHEN value = '' OR (name IN ({nested}) AND value RLIKE r'\A.\s*.\z') THEN 'empty'
         ELSE 'filled' END"""
-    names = "array(" + ", ".join(f"'{name}'" for name in SAMPLE.names) + ")"
+    sent = f"transform_values(sample, (name, value) -> {state})"
+    names = f"array({', '.join(map(repr, SAMPLE.names))})"
+    in_order = f"transform({names}, name -> coalesce(try_element_at(sent, name), 'missing'))"
     # Most samples share one pattern of states, so patterns are counted before they are taken apart.
     patterns = (
         accepted(decode(messages, SAMPLE_KINDS))
         .selectExpr("seq", "kind", f"posexplode({written}) AS (pos, sample)")
-        .selectExpr("seq", "pos", "kind", f"transform({names}, name -> {state}) AS states")
+        .selectExpr("seq", "pos", "kind", f"transform(array({sent}), sent -> {in_order})[0] states")
         .distinct()
         .groupBy("kind", "states")
         .agg(F.count("*").alias("samples"))

@@ -8,7 +8,6 @@ moves less data, from the few columns that they keep.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +21,13 @@ from aliquot.plans.extracts import (
     clinical_extracts_sql,
     destination_of_extract,
     extracts_sql,
+    extracts_type,
     key_of_extract,
     request_and_samples_sql,
 )
 from aliquot.schemas import REQUEST, REQUEST_HEADER, REQUESTS, SAMPLE, SAMPLES
+from aliquot.session import default_settings
+from aliquot.workspace import materialize
 
 # A new request carries one request. An update carries a history of records, newest last.
 PAYLOAD_TYPES = {
@@ -73,25 +75,32 @@ def decode(
       batch every sample.
     * ``history_length`` and, if ``history_fields`` is given, the extracts of the whole ``history``.
     """
-    branches = []
+    decoded = route(messages, kinds, consumer)
     if json_kinds := [kind for kind in kinds if kind in PAYLOAD_TYPES]:
-        texts = route(messages, json_kinds, consumer).withColumn("text", unquote(F.col("data")))
-        branches.append(decode_texts(texts, json_kinds, fields, history_fields))
-    if clinical_kinds := [kind for kind in kinds if kind in CLINICAL_KINDS]:
-        batch = decode_batch("data", consumer.clinical_schema)
-        added = {
-            "reason": "if(batch IS NULL, 'bad_protobuf', NULL)",
-            "writes": clinical_extracts_sql("batch", fields),
-            "history_length": "CAST(NULL AS INT)",
-        }
-        if history_fields is not None:
-            added["history"] = f"if(false, {clinical_extracts_sql('batch', history_fields)}, NULL)"
-        batches = with_column_once(route(messages, clinical_kinds, consumer), "batch", batch)
-        columns = (f"{sql} AS {name}" for name, sql in added.items())
-        branches.append(batches.selectExpr("* EXCEPT (batch)", *columns))
-    if IGNORED in kinds:
-        branches.append(route(messages, [IGNORED], consumer))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), branches)
+        text = F.when(F.col("kind").isin(json_kinds), unquote("data"))
+        decoded = decode_texts(decoded.withColumn("text", text), json_kinds, fields, history_fields)
+    else:
+        types = {"text": "string", "reason": "string", "history_length": "int"}
+        types |= {"writes": extracts_type(fields), "history": extracts_type(history_fields or ())}
+        decoded = decoded.selectExpr("*", *(f"CAST(NULL AS {types[n]}) AS {n}" for n in types))
+    if any(kind in CLINICAL_KINDS for kind in kinds):
+        decoded = _decode_clinical(decoded, fields, consumer)
+    return decoded
+
+
+def _is_kind(kinds: Sequence[str]) -> str:
+    return f"kind IN ({', '.join(map(repr, kinds))})"
+
+
+def _decode_clinical(decoded: DataFrame, fields: Sequence[str], consumer: Consumer) -> DataFrame:
+    """Fill in the clinical rows. Only their payloads go to Python, so the log is read just once."""
+    is_clinical = _is_kind(CLINICAL_KINDS)
+    batch = decode_batch(F.expr(f"if({is_clinical}, data, NULL)"), consumer.clinical_schema)
+    return with_column_once(decoded, "batch", batch).selectExpr(
+        "* EXCEPT (batch, reason, writes)",
+        "if(batch IS NULL, 'bad_protobuf', reason) AS reason",
+        f"if({is_clinical}, {clinical_extracts_sql('batch', fields)}, writes) AS writes",
+    )
 
 
 def decode_texts(
@@ -117,23 +126,28 @@ def decode_texts(
         outputs["history"] = by_kind(histories)
 
     shapes = {kind: PAYLOAD_TYPES[kind] for kind in kinds}
-    reason = """CASE WHEN text IS NULL THEN 'bad_quoting'
-                     WHEN reason IS NOT NULL THEN reason
-                     WHEN history_length = 0 THEN 'empty_history' END"""
-    return parse_strictly(routed, "text", F.col("kind"), shapes, outputs).selectExpr(
+    reason = f"""CASE WHEN NOT {_is_kind(kinds)} THEN NULL
+                      WHEN text IS NULL THEN 'bad_quoting'
+                      WHEN reason IS NOT NULL THEN reason
+                      WHEN history_length = 0 THEN 'empty_history' END"""
+    return parse_strictly(routed, "text", "kind", shapes, outputs).selectExpr(
         f"* EXCEPT (reason, {', '.join(outputs)})",
         f"{reason} AS reason",
         *(f"if({reason} IS NULL, {name}, NULL) AS {name}" for name in outputs),
     )
 
 
-def slim(decoded: DataFrame) -> DataFrame:
-    """Decoded messages fit for caching: only rejects keep ``data``, the rest just ``payload_bytes``."""
-    return decoded.drop("text").selectExpr(
-        "* EXCEPT (data)",
+def store_decoded(decoded: DataFrame) -> DataFrame:
+    """Decode once for several readers. Only rejects keep ``data``; all get ``payload_bytes``."""
+    slim = decoded.selectExpr(
+        "* EXCEPT (data, text)",
         "octet_length(data) AS payload_bytes",
         "if(reason IS NULL, NULL, data) AS data",
     )
+    # Spark sizes tasks by compressed bytes, and a megabyte of those is a second of parsing.
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+    with default_settings(decoded.sparkSession, small_tasks):
+        return materialize(slim)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

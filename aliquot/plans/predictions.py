@@ -21,9 +21,9 @@ TISSUE_FIELDS = ("preservation", "sampleClass", "sampleOrigin", "oncotreeCode")
 
 TEST_WEEKS = 4
 BASELINE_WEEKS = 8
-TRAINING_WEEKS = 26
-LEVEL_HALF_LIFE_WEEKS = 6
-FLOOD_QUANTILE = 0.9
+TRAINING_WEEKS = 16
+LEVEL_HALF_LIFE_WEEKS = 3
+FLOOD_QUANTILE = 0.95
 
 
 def _mean_log(values: Column) -> Column:
@@ -157,34 +157,40 @@ def anomaly_scores(landed: DataFrame) -> DataFrame:
     than is usual in their contexts, so a field with many ordinary values adds little.
     """
     traits = _traits()
-    fields = [name for name in traits if name in SAMPLE.names]
-    described = (
-        F.struct(F.lit(name), context, F.coalesce(value.cast("string"), F.lit("")))
+    entry = "struct<field: string, context: string, value: string>"
+    entries = (
+        F.struct(F.lit(name), context, F.coalesce(value.cast("string"), F.lit(""))).cast(entry)
         for name, (context, value) in traits.items()
     )
-    entries = F.array(*(d.cast("struct<field: string, context: string, value: string>") for d in described))
-    observed = materialize(
-        current_samples(landed, "genePanel", *fields).select("primary_id", F.inline(entries))
-    )
+    samples = current_samples(landed, "genePanel", *(n for n in traits if n in SAMPLE.names))
+    observed = materialize(samples.select("primary_id", F.inline(F.array(*entries))))
 
-    counts = observed.groupBy("field", "context", "value").agg(F.count("*").alias("samples"))
-    typical = counts.groupBy("field", "context").agg(
+    contexts, values = ["field", "context"], ["field", "context", "value"]
+    counts = observed.groupBy(*values).agg(F.count("*").alias("samples"))
+    typical = counts.groupBy(*contexts).agg(
         F.expr("sum(samples * log2(samples)) / sum(samples) AS typical")
     )
-    surprises = skew_join(counts, typical, ["field", "context"]).selectExpr(
-        "field", "context", "value", "CAST(greatest(typical - log2(samples), 0) AS DECIMAL(9, 6)) AS bits"
+    # Decimal sums don't depend on the order of adding, so equal samples tie and go by ID.
+    bits = "CAST(typical - log2(samples) AS DECIMAL(8, 6)) AS bits"
+    surprises = materialize(
+        skew_join(counts, typical, contexts).selectExpr(*values, bits).where("bits > 0")
     )
+    unremarkable = observed.where("field = 'primaryId'").select("primary_id")
     scores = (
-        skew_join(observed, surprises, ["field", "context", "value"])
+        skew_join(observed, surprises, values)
+        .unionByName(unremarkable, allowMissingColumns=True)
         .groupBy("primary_id")
-        .agg((-F.sum("bits")).alias("plainness"), F.max(F.struct("bits", "field", "value")).alias("top"))
+        .agg(
+            (-F.zeroifnull(F.sum("bits"))).alias("plainness"),
+            F.max(F.struct("bits", "field", "value")).alias("oddest"),
+        )
+        .withColumn("everyone", F.lit(0))
     )
-    # Decimal sums don't depend on the order of adding, so equal samples tie and go by ID.
-    ranked = Timeline.of(scores.withColumn("everyone", F.lit(0)), ["everyone"], ["plainness", "primary_id"])
+    ranked = Timeline.of(scores, ["everyone"], ["plainness", "primary_id"])
     return ranked.look_back(ahead=total(F.lit(1))).rows.selectExpr(
         "primary_id",
         "ahead + 1 AS rank",
         "CAST(-plainness AS DOUBLE) AS score",
-        "if(top.bits > 0, top.field, NULL) AS oddest_field",
-        "if(top.bits > 0, top.value, NULL) AS oddest_value",
+        "oddest.field AS oddest_field",
+        "oddest.value AS oddest_value",
     )

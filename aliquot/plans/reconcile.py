@@ -55,7 +55,7 @@ def embedded_drift(landed: DataFrame) -> DataFrame:
         .withColumn("primary_id", F.col("embedded.primaryId"))
     )
     wanted = embedded.select(object_key("primary_id", "sample").alias("object_key")).distinct()
-    own_files = skew_join(landed, wanted, ["object_key"], "left_semi")
+    own_files = newest_lab_versions(landed).join(wanted, "object_key", "left_semi")
     own = current_samples(own_files, *SAMPLE.names).select(
         "primary_id", F.struct(*SAMPLE.names).alias("own")
     )
@@ -100,7 +100,7 @@ def clinical_matches(messages: DataFrame, landed: DataFrame) -> DataFrame:
 
 def judge_as_bare_json(misquoted: DataFrame) -> DataFrame:
     """Decode ``bad_quoting`` rejects again, taking each payload itself as the JSON text."""
-    bare = misquoted.withColumn("text", utf8_text(F.col("data")))
+    bare = misquoted.withColumn("text", utf8_text("data"))
     judged = decode_texts(bare, JSON_KINDS, ["body"])
     return judged.withColumn("reason", F.expr("if(text IS NULL, 'bad_json', reason)")).drop("text")
 

@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 
 from aliquot.consumers import Consumer
 from aliquot.functions.text import byte_size, digest
-from aliquot.plans.messages import once_per_message
 
 
 def deliveries(messages: DataFrame, consumers: Sequence[Consumer]) -> DataFrame:
-    """One row per consumer and message that passes its filter, from a table or a stream."""
+    """One row per consumer and message that passes its filter."""
     subject = F.col("subject")
     receivers = F.array(*(F.when(each.receives(subject), each.name) for each in consumers))
-    envelopes = messages.select("seq", "ts", "subject", byte_size("data").alias("payload_bytes"))
     receiver = F.explode(F.array_compact(receivers.cast("array<string>")))
-    return once_per_message(envelopes).select(receiver.alias("consumer"), "*")
+    return messages.select(receiver.alias("consumer"), "*")
 
 
 def route_totals(messages: DataFrame, consumers: Sequence[Consumer]) -> DataFrame:

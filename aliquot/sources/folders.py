@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and its form of that path."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
@@ -13,13 +14,13 @@ def _locate(spark: SparkSession, path: str):
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names an existing file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -27,12 +28,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of everything inside a folder."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     return file_system.getContentSummary(location).getLength()
 
 
 def ensure_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if it is missing, and return its full URI."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     return file_system.makeQualified(location).toUri().toASCIIString()

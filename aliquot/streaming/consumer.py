@@ -6,14 +6,17 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aliquot.consumers import KINDS, Consumer
-from aliquot.plans.messages import decode, once_per_message, slim
-from aliquot.session import cached, run_together
-from aliquot.sources.stored import MergedTable
+from aliquot.functions.text import byte_size
+from aliquot.plans.messages import decode, once_per_message, store_decoded
+from aliquot.plans.routing import deliveries
+from aliquot.session import run_together
+from aliquot.sources.stored import AppendTable, MergedTable
 from aliquot.streaming.runner import for_each_batch
+from aliquot.workspace import materialize
 
 
 class Sink(ABC):
@@ -40,15 +43,48 @@ def _union(groups: Iterable[Sequence[str]]) -> list[str]:
     return list(dict.fromkeys(name for group in groups for name in group))
 
 
-def _unseen(batch: DataFrame, consumed: DataFrame) -> DataFrame:
-    """The batch without messages of earlier batches.
+class Ledger(MergedTable):
+    """The ``seq`` of every message that a service has consumed.
 
-    ``seq`` grows with time, so its range lets the scan skip all but the newest files of the ledger
-    unless the batch really holds an old message.
+    A redelivery may come at any later time, so no watermark could ever drop one of these. Spark's
+    streaming deduplication would also send all copies of a message to one task, payloads included.
     """
-    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
-    nearby = consumed.where(F.col("seq").between(F.lit(low), F.lit(high)))
-    return once_per_message(batch).join(nearby, "seq", "left_anti")
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, f"{folder}/consumed", "seq bigint")
+
+    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One row for each message of a batch that no earlier batch had.
+
+        ``seq`` grows with time, so the batch's range lets the scan skip the ledger's older files
+        unless the batch really holds an old message.
+        """
+        if batch_id == 0:
+            return once_per_message(batch)
+        low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+        nearby = self.read(before=batch_id).where(F.col("seq").between(F.lit(low), F.lit(high)))
+        return once_per_message(batch).join(nearby, "seq", "left_anti")
+
+
+def deliver(
+    messages: DataFrame, consumers: Sequence[Consumer], folder: str, every: str | None = None
+) -> DataFrame:
+    """Log each message of a stream once for every consumer that it reaches, and return the log."""
+    spark = messages.sparkSession
+    schema = "consumer string, seq bigint, ts timestamp, subject string, payload_bytes bigint"
+    log, ledger = AppendTable(spark, f"{folder}/deliveries", schema), Ledger(spark, folder)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = materialize(ledger.unseen(batch, batch_id))
+        run_together(
+            spark,
+            partial(log.append, deliveries(fresh, consumers), batch_id),
+            partial(ledger.upsert, fresh, batch_id),
+        )
+
+    envelopes = messages.select("seq", "ts", "subject", byte_size("data").alias("payload_bytes"))
+    for_each_batch(envelopes, folder, handle, every)
+    return log.read()
 
 
 def consume(
@@ -61,22 +97,23 @@ def consume(
 ) -> None:
     """Feed a stream of messages to ``sinks`` and, when those have stored a batch, to ``then``.
 
-    ``messages`` is any stream with ``seq``, ``ts``, ``subject`` and ``data``. A redelivery may come
-    at any later time, so there is no watermark: ``folder`` keeps a ledger of consumed ``seq``
-    values beside the stream's position.
+    ``messages`` is any stream with ``seq``, ``ts``, ``subject`` and ``data``. Its position and
+    ledger are kept in ``folder``.
     """
     spark = messages.sparkSession
     everyone = [*sinks, *then]
     kinds = _union(sink.kinds for sink in everyone)
     fields = _union(sink.fields for sink in everyone)
     history_fields = _union(sink.history_fields for sink in everyone) or None
-    ledger = MergedTable(spark, f"{folder}/consumed", "seq bigint")
+    ledger = Ledger(spark, folder)
+    stages = [[sink.write for sink in stage] for stage in (sinks, then) if stage]
+    # A replay reads the ledger as it stood before its batch, so this needn't wait for the last sinks.
+    stages[-1].append(ledger.upsert)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unseen(batch, ledger.read(before=batch_id)) if batch_id else once_per_message(batch)
-        with cached(slim(decode(fresh, kinds, fields, history_fields, consumer))) as decoded:
-            run_together(spark, *(partial(sink.write, decoded, batch_id) for sink in sinks))
-            finishing = [sink.write for sink in then] + [ledger.upsert]
-            run_together(spark, *(partial(write, decoded, batch_id) for write in finishing))
+        fresh = ledger.unseen(batch, batch_id)
+        decoded = store_decoded(decode(fresh, kinds, fields, history_fields, consumer))
+        for writers in stages:
+            run_together(spark, *(partial(write, decoded, batch_id) for write in writers))
 
     for_each_batch(messages.where(consumer.takes(F.col("subject"), kinds)), folder, handle, every)

@@ -4,24 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from aliquot.session import default_settings
+from aliquot.workspace import scratch
 
-STREAM_SETTINGS = {
-    # No key ever expires, so state is kept on disk and only its changes are checkpointed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
-
-def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> None:
+def _run(writer: DataStreamWriter, checkpoint: str, every: str | None) -> None:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with default_settings(spark, STREAM_SETTINGS):
-        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -40,8 +31,12 @@ def for_each_batch(
     with the same ID and rows, on the next run. With ``every``, such as ``"1 minute"``, the call
     polls until it is interrupted; without, it returns once it has caught up.
     """
-    writer = stream.writeStream.foreachBatch(handle)
-    _run(stream.sparkSession, writer, f"{folder}/checkpoint", every)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch(batch.sparkSession):
+            handle(batch, batch_id)
+
+    _run(stream.writeStream.foreachBatch(handle_and_tidy), f"{folder}/checkpoint", every)
 
 
 def append_to_table(
@@ -52,5 +47,5 @@ def append_to_table(
     Other streams can follow the table, and see only what has been committed.
     """
     spark, path = stream.sparkSession, f"{folder}/{name}"
-    _run(spark, stream.writeStream.format("parquet").option("path", path), f"{path}_checkpoint", every)
+    _run(stream.writeStream.format("parquet").option("path", path), f"{path}_checkpoint", every)
     return spark.read.schema(stream.schema).parquet(path)

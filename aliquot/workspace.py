@@ -7,11 +7,18 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aliquot.sources.folders import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints, which every executor can reach.
@@ -48,4 +55,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table also gives the planner true sizes to choose joins by, and lets each later
     reader prune columns. A checkpoint does neither.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "step"))
+    parent = _scratch_folder.get() or shared_folder(rows.sparkSession)
+    return write_table(rows, f"{parent}/step-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep what the block materializes in a new folder, and remove that folder when it ends."""
+    folder = new_folder(spark, "scratch")
+    token = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)

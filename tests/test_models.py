@@ -160,6 +160,14 @@ def test_a_flood_moves_no_forecast(spark, tmp_path):
         assert row.forecast == pytest.approx(daily((row.write_date - SPRING.date()).days % 7), abs=0.1)
 
 
+def test_the_forecast_keeps_up_with_growth(spark, tmp_path):
+    times = [SPRING + timedelta(day) for day in range(200) for _ in range(20 + day // 2)]
+    folder = write_dataset(tmp_path, landed_files=landed(*((t, sample("S1")) for t in times)))
+    rows = models.write_volume_forecast(spark, folder).collect()
+    error = fmean(abs(row.forecast - row.actual) for row in rows)
+    assert error <= 1.05 * fmean(abs(row.baseline - row.actual) for row in rows)
+
+
 def test_planted_anomalies_rank_first(spark, tmp_path):
     def usual(number, **changes):
         panel = f"panel {number % 3}"

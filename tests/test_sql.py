@@ -1,0 +1,33 @@
+"""Jobs against the DuckDB SQL that states their results."""
+
+from datetime import UTC, datetime
+
+import duckdb
+import pytest
+
+from aliquot.catalog import JOBS
+from aliquot.jobs import bus_sql, feed_sql, history_sql, monitors_sql, tables_sql
+from aliquot.schemas import INPUT_TABLES
+from tests.compare import assert_rows
+
+STATEMENTS = {
+    name.lower(): statement
+    for module in (bus_sql, feed_sql, history_sql, monitors_sql, tables_sql)
+    for name, statement in vars(module).items()
+    if name.lower() in JOBS
+}
+
+
+def as_instant(value):
+    return value.replace(tzinfo=UTC) if isinstance(value, datetime) else value
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(spark, lab_dir, name):
+    with duckdb.connect() as database:
+        for table in INPUT_TABLES:
+            database.read_parquet(f"{lab_dir}/{table}.parquet").create_view(table)
+        stated = database.sql(STATEMENTS[name])
+        result = JOBS[name](spark, lab_dir)
+        assert result.columns == stated.columns
+        assert_rows(result, [map(as_instant, row) for row in stated.fetchall()])
