@@ -43,7 +43,7 @@ def normal_sql(value: str, data_type: DataType, depth: int = 0) -> str:
     Null arrays and optional structs stay null, so they remain different from empty ones.
     """
     if isinstance(data_type, StructType):
-        fields = (f"'{name}', {field_sql(value, data_type, name, depth)}" for name in data_type.names)
+        fields = (f"'{f.name}', {field_sql(value, data_type, f.name, depth)}" for f in data_type)
         filled = f"named_struct({', '.join(fields)})"
         return filled if data_type in NEVER_NULL else f"if({value} IS NULL, NULL, {filled})"
     if isinstance(data_type, ArrayType):

@@ -32,12 +32,12 @@ from aliquot.workspace import materialize, new_folder, scratch, write_table
 
 
 def bus_to_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the message stream as one JSON file per record, and return the files that are present."""
+    """Land the message stream as one JSON file per record, and return the files."""
     output = output or new_folder(spark, "bus_to_landing")
     folders = {destination: f"{output}/landing/{destination}" for destination in DESTINATIONS}
     files = land_messages(stream_table(spark, data_dir, "bus_messages"), folders, output).read()
-    ids = "json_tuple(body, 'requestUuid', 'sampleUuid', 'cmoSampleName') AS (request, sample, name)"
-    return files.selectExpr("*", ids).selectExpr(
+    ids = "json_tuple(body, 'requestUuid', 'sampleUuid', 'cmoSampleName')"
+    return files.selectExpr("*", f"{ids} AS (request, sample, name)").selectExpr(
         *files.columns, "coalesce(request, sample) AS uuid", "name AS cmo_sample_name"
     )
 
@@ -100,7 +100,9 @@ def new_request_ingest(spark: SparkSession, data_dir: str, output: str | None =
     return _ingest(messages, ["new_request"], ["uuid"], to_documents, output)
 
 
-def request_update_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def request_update_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Turn each request history into a document for its newest version, samples still embedded."""
 
     def to_documents(decoded: DataFrame) -> DataFrame:
@@ -120,7 +122,9 @@ def request_update_ingest(spark: SparkSession, data_dir: str, output: str | None
     return _ingest(messages, ["request_update"], fields, to_documents, output)
 
 
-def sample_update_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sample_update_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Turn each sample history into a document for its newest version."""
 
     def to_documents(decoded: DataFrame) -> DataFrame:
@@ -160,7 +164,7 @@ def clinical_ingest(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def reject_undecodable(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each message that can't be decoded, once, with its bytes, and list them with reasons."""
+    """Store each message that can't be decoded, once, with its reason and its bytes."""
     output = output or new_folder(spark, "reject_undecodable")
     rejects = once_per_message(rejected(decode(read_for_parsing(spark, data_dir, "bus_messages"))))
     return write_table(rejects, f"{output}/rejects").select(

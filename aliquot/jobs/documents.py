@@ -37,7 +37,14 @@ def export_records(records: DataFrame, landing_folder: str, output: str) -> Data
     )
     LandingZone(spark, {LAB: landing_folder}).put(report)
     return report.selectExpr(
-        "object_key", "record_id", "pos", "candidates", "status", "uuid", "genePanel AS gene_panel", "body"
+        "object_key",
+        "record_id",
+        "pos",
+        "candidates",
+        "status",
+        "uuid",
+        "genePanel AS gene_panel",
+        "body",
     )
 
 
@@ -55,13 +62,15 @@ def document_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     against what was put.
     """
     records = read_for_parsing(spark, data_dir, "request_records")
-    put = materialize(winning_documents(records, embed_samples=True).where(is_safe_key("object_key")))
+    winners = winning_documents(records, embed_samples=True)
+    put = materialize(winners.where(is_safe_key("object_key")))
     zone = StagingZone(spark, [LAB])
     zone.put(put)
 
     files = zone.with_body(put.select(*FILE_KEY, "entity", digest("body").alias("as_put")))
     got = parse_documents(files, ENTITIES, ["uuid", "samples", "libraries", "body"])
-    libraries = F.array_compact(F.coalesce("libraries", F.flatten(F.array_compact("samples.libraries"))))
+    embedded_libraries = F.flatten(F.array_compact("samples.libraries"))
+    libraries = F.array_compact(F.coalesce("libraries", embedded_libraries))
     runs = F.flatten(F.array_compact(libraries["runs"]))
     fastqs = F.flatten(F.array_compact(runs["fastqs"]))
     samples = F.when(F.col("entity") == "sample", 1).otherwise(F.array_size("samples"))
@@ -77,12 +86,14 @@ def document_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     zone.delete(compared)
-    return zone.with_size(compared).selectExpr("* EXCEPT (destination, size)", "size IS NULL AS deleted")
+    afterwards = zone.with_size(compared)
+    return afterwards.selectExpr("* EXCEPT (destination, size)", "size IS NULL AS deleted")
 
 
 def purge_staged(zone: StagingZone, files: DataFrame, object_calls: DataFrame) -> DataFrame:
-    """Delete those of a staging zone's ``files`` that a call names, and report what is left of each."""
-    counted = files.select(*FILE_KEY).join(calls.delete_counts(object_calls), list(FILE_KEY), "left")
+    """Delete the ``files`` of a staging zone that calls name, and report what is left of each."""
+    deletions = calls.delete_counts(object_calls)
+    counted = files.select(*FILE_KEY).join(deletions, list(FILE_KEY), "left")
     verdicts = materialize(counted.fillna({"delete_calls": 0}))
     zone.delete(verdicts.where("delete_calls > 0"))
     return zone.with_size(verdicts, "bytes_left")

@@ -34,7 +34,7 @@ def unknown_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def defaulted_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each sample field arrives missing, null or empty, which defaults later hide."""
+    """Show how often each sample field arrives missing, null or empty, which defaults hide."""
     return feed_checks.defaulted_fields(read_for_parsing(spark, data_dir, "bus_messages"))
 
 

@@ -16,7 +16,7 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish one flat row per sample, with its request's project and its library and run totals."""
+    """Publish one flat row per sample, with its project and its library and run totals."""
     output = output or new_folder(spark, "sample_catalog")
     return write_table(sequencing.catalog(_landed(spark, data_dir)), f"{output}/sample_catalog")
 
@@ -42,12 +42,12 @@ def library_yield_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pool_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace which samples are tied, through shared capture pools, to one that failed a pool check."""
+    """Trace the samples that shared capture pools tie to one that failed a pool check."""
     return sequencing.pool_exposure(_landed(spark, data_dir))
 
 
 def embedded_sample_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare samples embedded in requests, which never reach the sample table, with their files."""
+    """Compare samples embedded in requests, which reach no sample table, with their own files."""
     return reconcile.embedded_drift(_landed(spark, data_dir))
 
 
@@ -68,7 +68,7 @@ def alias_crosswalk(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge patient IDs that shared aliases or UUIDs tie to one person, over chains of any length."""
+    """Merge patient IDs that shared aliases or UUIDs tie to one person, however indirectly."""
     return identity.patient_clusters(_landed(spark, data_dir))
 
 

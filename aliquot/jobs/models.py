@@ -41,7 +41,8 @@ def tumor_normal_imputation(
     spark: SparkSession, data_dir: str, train_before: date = DEFAULT_TRAIN_BEFORE
 ) -> DataFrame:
     """Predict tumor or normal for unlabelled samples, and for later labelled ones as a check."""
-    return predictions.tumor_probabilities(read_table(spark, data_dir, "landed_files"), train_before)
+    landed = read_table(spark, data_dir, "landed_files")
+    return predictions.tumor_probabilities(landed, train_before)
 
 
 def write_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

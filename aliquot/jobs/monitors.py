@@ -14,7 +14,10 @@ from aliquot.workspace import new_folder
 
 
 def _follow_bus(
-    spark: SparkSession, data_dir: str, view: Callable[[SparkSession, str], Sink], output: str | None
+    spark: SparkSession,
+    data_dir: str,
+    view: Callable[[SparkSession, str], Sink],
+    output: str | None,
 ) -> DataFrame:
     output = output or new_folder(spark, "monitor")
     sink = view(spark, output)
@@ -22,25 +25,34 @@ def _follow_bus(
     return sink.read()
 
 
-def stream_hourly_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_health(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Monitor the feed: hourly traffic, rejects and writes for each kind of message."""
     return _follow_bus(spark, data_dir, monitors.HourlyHealth, output)
 
 
-def stream_release_latency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Follow each ordered sample to its clinical release, exposing those not released in 30 days."""
+def stream_release_latency(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Follow each ordered sample to its clinical release, if that comes within 30 days."""
     return _follow_bus(spark, data_dir, monitors.ReleaseLatency, output)
 
 
-def stream_request_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_request_progress(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep counts of complete samples per request, corrected when a sample is reopened or moves."""
     return _follow_bus(spark, data_dir, monitors.RequestProgress, output)
 
 
-def stream_update_recipients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Address each sample update to its request's investigator, as known when the update arrived."""
+def stream_update_recipients(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Address each sample update to its request's investigator, as known at that time."""
     stored = read_table(spark, data_dir, "stored_requests")
-    return _follow_bus(spark, data_dir, partial(monitors.UpdateRecipients, stored_requests=stored), output)
+    view = partial(monitors.UpdateRecipients, stored_requests=stored)
+    return _follow_bus(spark, data_dir, view, output)
 
 
 def stream_write_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ def unquote_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode each JSON message as a dry run: why it would be rejected, or how much it would write."""
+    """Decode each JSON message as a dry run: why it is rejected, or how much it would write."""
     decoded = decode(read_for_parsing(spark, data_dir, "bus_messages"), JSON_KINDS)
     writes = messages.write_count().alias("writes")
     return decoded.select("seq", "kind", "reason", "history_length", writes).distinct()
@@ -43,7 +43,8 @@ def decode_protobuf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _flat_writes(spark: SparkSession, data_dir: str, kind: str, entity: Entity) -> DataFrame:
     scalars = [field.name for field in entity.schema if isinstance(field.dataType, AtomicType)]
-    writes = explode_writes(decode(read_for_parsing(spark, data_dir, "bus_messages"), [kind], scalars))
+    log = read_for_parsing(spark, data_dir, "bus_messages")
+    writes = explode_writes(decode(log, [kind], scalars))
     own_request = ["request_id"] if entity is SAMPLES else []
     rows = writes.where(F.col("entity") == entity.name).select("seq", "pos", *own_request, *scalars)
     return rows.distinct()
@@ -81,9 +82,12 @@ def clinical_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def samples_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the samples of each new request and clinical batch, and the files that they come to."""
     kinds = ["new_request", *CLINICAL_KINDS]
-    files = "array_size(array_distinct(filter(writes, write -> write.entity != 'request').record_id))"
+    samples = F.filter("writes", lambda write: write["entity"] != "request")
     counts = accepted(decode(read_for_parsing(spark, data_dir, "bus_messages"), kinds)).select(
-        "seq", "kind", messages.samples_written().alias("samples_written"), F.expr(files).alias("files")
+        "seq",
+        "kind",
+        messages.samples_written().alias("samples_written"),
+        F.array_size(F.array_distinct(samples["record_id"])).alias("files"),
     )
     return counts.distinct()
 
@@ -91,7 +95,8 @@ def samples_written(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the file that each write goes to, and say whether that name is safe to write."""
     writes = explode_writes(decode(read_for_parsing(spark, data_dir, "bus_messages")))
-    return writes.select("seq", "pos", *FILE_KEY, is_safe_key("object_key").alias("is_safe")).distinct()
+    is_safe = is_safe_key("object_key").alias("is_safe")
+    return writes.select("seq", "pos", *FILE_KEY, is_safe).distinct()
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,12 +44,14 @@ def _append_bronze(bronze: DataFrame, entity: Entity, output: str | None) -> Dat
 
 def bronze_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append every landed request document to a history table, with its request ID."""
-    return _append_bronze(bronze_rows(stream_table(spark, data_dir, "landed_files")), REQUESTS, output)
+    bronze = bronze_rows(stream_table(spark, data_dir, "landed_files"))
+    return _append_bronze(bronze, REQUESTS, output)
 
 
 def bronze_samples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append every landed sample document to a history table, with six identifying fields."""
-    return _append_bronze(bronze_rows(stream_table(spark, data_dir, "landed_files")), SAMPLES, output)
+    bronze = bronze_rows(stream_table(spark, data_dir, "landed_files"))
+    return _append_bronze(bronze, SAMPLES, output)
 
 
 def bronze_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -65,7 +67,9 @@ def bronze_append(spark: SparkSession, data_dir: str, output: str | None = None)
     return samples.unionByName(requests, allowMissingColumns=True)
 
 
-def _follow_silver(spark: SparkSession, data_dir: str, entity: Entity, output: str | None):
+def _follow_silver(
+    spark: SparkSession, data_dir: str, entity: Entity, output: str | None
+) -> DataFrame:
     output = output or new_folder(spark, f"silver_{entity.name}s")
     table = silver_table(spark, output, entity)
 
@@ -83,31 +87,37 @@ def silver_requests(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def silver_samples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the latest document of every sample per request by upserting the stream of landed files."""
+    """Keep the latest document of every sample per request from the stream of landed files."""
     return _follow_silver(spark, data_dir, SAMPLES, output)
 
 
-def _merge_silver(spark: SparkSession, data_dir: str, entity: Entity, output: str | None):
+def _merge_silver(
+    spark: SparkSession, data_dir: str, entity: Entity, output: str | None
+) -> DataFrame:
     table = silver_table(spark, output or new_folder(spark, "silver_merge"), entity)
     seed_silver(table, entity, read_table(spark, data_dir, f"stored_{entity.name}s"))
     landed = read_for_parsing(spark, data_dir, "landed_files")
     return merge_into_silver(table, entity, bronze_rows(landed))
 
 
-def silver_requests_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge landed requests into a copy of the stored table; older changes don't replace newer rows."""
+def silver_requests_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge landed requests into a copy of the stored table, unless its row is newer."""
     return _merge_silver(spark, data_dir, REQUESTS, output)
 
 
-def silver_samples_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge landed samples into a copy of the stored table; older changes don't replace newer rows."""
+def silver_samples_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge landed samples into a copy of the stored table, unless its row is newer."""
     return _merge_silver(spark, data_dir, SAMPLES, output)
 
 
 def raw_retention(
     spark: SparkSession, data_dir: str, output: str | None = None, days: int = 90
 ) -> DataFrame:
-    """Write a smaller raw table that still rebuilds both silver tables, and account for it per day."""
+    """Write a smaller raw table that still rebuilds both silver tables, and account for it."""
     output = output or new_folder(spark, "raw_retention")
     raw = raw_from_versions(read_for_parsing(spark, data_dir, "landed_files"))
     kept = write_table(table_checks.retained(raw, days), f"{output}/bronze_raw")
@@ -121,9 +131,11 @@ def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moved_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find samples that the silver table holds more than once because their request ID changed."""
-    return table_checks.moves(silver_rows(read_for_parsing(spark, data_dir, "landed_files"), SAMPLES))
+    landed = read_for_parsing(spark, data_dir, "landed_files")
+    return table_checks.moves(silver_rows(landed, SAMPLES))
 
 
 def request_sample_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up both silver tables per request, exposing requests without samples and the reverse."""
-    return table_checks.request_rollup(silver_rows(read_for_parsing(spark, data_dir, "landed_files")))
+    landed = read_for_parsing(spark, data_dir, "landed_files")
+    return table_checks.request_rollup(silver_rows(landed))

@@ -56,4 +56,5 @@ def fit_and_score(
     examples = training.withColumns({**standardized, "_label": F.col(label).cast("double")})
     model = regression.fit(hasher.transform(examples))
     predicted = model.transform(hasher.transform(scored.withColumns(standardized)))
-    return predicted.select(*scored.columns, vector_to_array("_probabilities")[1].alias("probability"))
+    probability = vector_to_array("_probabilities")[1]
+    return predicted.select(*scored.columns, probability.alias("probability"))

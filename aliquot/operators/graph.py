@@ -48,7 +48,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
-    nodes = ends.groupBy("node").agg(F.bool_or("is_leaf").alias("is_leaf"), F.count("*").alias("degree"))
+    nodes = ends.groupBy("node").agg(
+        F.bool_or("is_leaf").alias("is_leaf"), F.count("*").alias("degree")
+    )
     return nodes.where("is_leaf AND degree > 1").isEmpty()
 
 

@@ -22,10 +22,12 @@ def merge_spans(
     gap = gap_seconds * MICROS_PER_SECOND
     totals = [F.min("start").alias("start"), F.max("end").alias("end")]
     totals += [F.sum(name).alias(name) for name in summed]
-    ticks = spans.groupBy(*keys, floor_divide(F.unix_micros("start"), gap).alias("tick")).agg(*totals)
+    tick = floor_divide(F.unix_micros("start"), gap)
+    ticks = spans.groupBy(*keys, tick.alias("tick")).agg(*totals)
 
     in_order = Window.partitionBy(*keys).orderBy("tick")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.unix_micros("start") - F.unix_micros(reach) > gap
-    numbered = ticks.withColumn("opens", opens).withColumn("span", F.count_if("opens").over(in_order))
+    flagged = ticks.withColumn("opens", opens)
+    numbered = flagged.withColumn("span", F.count_if("opens").over(in_order))
     return numbered.groupBy(*keys, "span").agg(*totals).drop("span")

@@ -17,7 +17,7 @@ def _at_least(number: Column, share: Fraction, whole: Column) -> Column:
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
-    """All pairs of sets with a similarity of ``threshold`` or more, from rows (``owner``, ``item``).
+    """All pairs of sets that are at least ``threshold`` alike, from rows (``owner``, ``item``).
 
     Gives ``owner_a`` < ``owner_b``, the number of ``shared`` items and the ``similarity``.
 
@@ -41,7 +41,9 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     overlap_share = threshold / (1 + threshold)
     size, rest = F.col("size"), F.col("rest")
     small = ranked.where(_at_least(rest, 2 * overlap_share, size))
-    large = ranked.where(_at_least(rest, threshold, size)).toDF("other", "item", "other_size", "other_rest")
+    large = ranked.where(_at_least(rest, threshold, size)).toDF(
+        "other", "item", "other_size", "other_rest"
+    )
     both_sizes = size + F.col("other_size")
     candidates = (
         skew_join(large, small, ["item"])

@@ -50,7 +50,7 @@ def utf8_text(data: str) -> Column:
 
 
 def unquote(data: str) -> Column:
-    """The text inside a column of bytes that are exactly one JSON string literal; otherwise null."""
+    """The text inside a column of bytes that are exactly one JSON string literal, or null."""
     literal = f"string({data})"
     intact = f"frame.{UNPARSED} IS NULL AND map_keys(frame.literal) = {_frame_keys_sql(literal)}"
     content = _from_frame_sql(

@@ -58,7 +58,7 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Measure the groups and slice them if need be. The rows are stored, so keep them narrow."""
+        """Measure the groups and slice them if need be. This stores the rows: keep them narrow."""
         spark = rows.sparkSession
         limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
         rows = materialize(rows)
@@ -124,7 +124,7 @@ class Timeline:
         )
         other_slices = passed(self._keys, [_SLICE])
         carried = [s.running(F.col(n)).over(other_slices).alias(n) for n, s in summaries.items()]
-        carries = per_slice.select(F.struct(*groups).alias("_to"), F.struct(*carried).alias("_carry"))
+        carries = per_slice.select(F.struct(*groups), F.struct(*carried)).toDF("_to", "_carry")
         joined = rows.join(F.broadcast(carries), F.struct(*groups) == F.col("_to"), "left")
         whole = {n: s.combine(F.col(n), F.col("_carry")[n]) for n, s in summaries.items()}
         return replace(self, _rows=joined.withColumns(whole).drop("_to", "_carry"))

@@ -78,7 +78,8 @@ def versions_at_call(calls: DataFrame, landed: DataFrame) -> DataFrame:
         .look_ahead(replaced_at=nearest(F.when(is_version, F.col("time"))))
         .rows.where(is_read)
     )
-    status = """CASE WHEN version IS NULL THEN 'absent' WHEN deleted_at > version.time THEN 'deleted'
+    status = """CASE WHEN version IS NULL THEN 'absent'
+                     WHEN deleted_at > version.time THEN 'deleted'
                      ELSE 'served' END"""
     return answered.withColumn("status", F.expr(status)).selectExpr(
         "id AS call_id",
@@ -109,5 +110,5 @@ def leftovers(calls: DataFrame, landed: DataFrame) -> DataFrame:
     )
     winners = silver_rows(landed).groupBy("object_key").agg(F.count("*").alias("silver_rows"))
     return purged.join(winners, "object_key", "left").selectExpr(
-        "object_key", "purged_at", "raw_rows", "raw_bytes", "coalesce(silver_rows, 0) AS silver_rows"
+        "object_key", "purged_at", "raw_rows", "raw_bytes", "zeroifnull(silver_rows) AS silver_rows"
     )

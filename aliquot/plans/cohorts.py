@@ -25,7 +25,7 @@ EMAIL_FIELDS = (
 
 
 def cube(landed: DataFrame) -> DataFrame:
-    """Exact sample, patient and request counts by tumor code, panel and status, with all subtotals."""
+    """Exact counts by tumor code, gene panel and tumor status, with all subtotals."""
     samples = current_samples(
         landed, "oncotreeCode", "genePanel", "tumorOrNormal", "igoComplete", "cmoPatientId"
     )

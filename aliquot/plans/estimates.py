@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aliquot.functions.text import non_empty
@@ -18,19 +18,27 @@ PERCENTILE_ACCURACY = 2_000
 # Sketches of many thousand tasks are merged in this many groups first, not all by one task.
 MERGE_GROUPS = 256
 
-_COUNTED_IDS = {"samples": "IGO_PRIMARY_ID", "patients": "CMO_PATIENT_ID", "requests": "IGO_REQUEST_ID"}
+_COUNTED_IDS = {
+    "samples": "IGO_PRIMARY_ID",
+    "patients": "CMO_PATIENT_ID",
+    "requests": "IGO_REQUEST_ID",
+}
 
 
-def _merge_group():
+def _merge_group() -> Column:
     """A task's group. Estimates keep their bounds however a retry assigns rows to tasks."""
     return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
 
 
 def distinct_entities(bronze_samples: DataFrame) -> DataFrame:
     """Versions and about how many samples, patients and requests, per month and over ``all``."""
-    sketches = bronze_samples.groupBy(F.substring("INGEST_TIME", 1, 7).alias("month"), _merge_group()).agg(
+    month = F.substring("INGEST_TIME", 1, 7).alias("month")
+    sketches = bronze_samples.groupBy(month, _merge_group()).agg(
         F.count("*").alias("versions"),
-        *(F.hll_sketch_agg(non_empty(ids), HLL_PRECISION).alias(n) for n, ids in _COUNTED_IDS.items()),
+        *(
+            F.hll_sketch_agg(non_empty(ids), HLL_PRECISION).alias(name)
+            for name, ids in _COUNTED_IDS.items()
+        ),
     )
     return (
         sketches.withColumn("period", F.explode(F.array("month", F.lit("all"))))
@@ -43,7 +51,7 @@ def distinct_entities(bronze_samples: DataFrame) -> DataFrame:
 
 
 def ingest_lag(landed: DataFrame) -> DataFrame:
-    """Percentiles of the seconds from a version's writing to its scan, per destination and month."""
+    """Percentiles of the seconds from writing to scanning, per destination and month."""
     lag = whole_seconds("modified_at", "scanned_at")
     totals = landed.groupBy("destination", utc_month("modified_at").alias("period")).agg(
         F.count("*").alias("versions"),
@@ -65,9 +73,15 @@ def hot_files(landed: DataFrame, share: float = 0.001) -> DataFrame:
     files = landed.select(F.to_json(F.array(*FILE_KEY)).alias("file"), _merge_group())
     merged = (
         files.groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(file, {tracked}) AS sketch"), F.expr("count(*) AS rows"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(file, {tracked})").alias("sketch"),
+            F.count("*").alias("rows"),
+        )
         .groupBy(F.lit(True))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(rows) AS rows"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+            F.sum("rows").alias("rows"),
+        )
     )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))", "rows")

@@ -68,10 +68,11 @@ def parent_mismatches(messages: DataFrame) -> DataFrame:
 def stale_overwrites(messages: DataFrame) -> DataFrame:
     """Updates whose history is shorter than that of an earlier update to the same file."""
     updates = explode_writes(decode(messages, UPDATE_KINDS), "history_length")
+    lengths = updates.select("seq", "object_key", "history_length").distinct()
     # Inverting the bits of seq makes the earliest of the longest histories the greatest.
     standing = F.struct("history_length", F.bitwise_not("seq").alias("inverted_seq"))
     return (
-        Timeline.of(updates.select("seq", "object_key", "history_length").distinct(), ["object_key"], ["seq"])
+        Timeline.of(lengths, ["object_key"], ["seq"])
         .look_back(longest=greatest(standing))
         .look_ahead(next_seq=nearest(F.col("seq")))
         .rows.where("history_length < longest.history_length")
@@ -129,7 +130,7 @@ def unknown_fields(messages: DataFrame) -> DataFrame:
 
 
 def defaulted_fields(messages: DataFrame) -> DataFrame:
-    """How often each top-level field of a written sample was sent missing, null, empty or filled."""
+    """How often each field of a written sample was sent missing, null, empty or filled."""
     states = ("missing", "null", "empty", "filled")
     written = """if(kind = 'new_request',
         from_json(text, 'samples array<map<string, string>>').samples,

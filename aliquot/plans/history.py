@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aliquot.functions.text import digest
@@ -20,7 +20,7 @@ from aliquot.schemas import SAMPLES
 
 
 def sample_periods(bronze_samples: DataFrame) -> DataFrame:
-    """One row per run of equal bodies of a sample key, in load order, named by its first version."""
+    """One row per run of equal bodies of a sample key in load order, with its first version."""
     versions = bronze_samples.select(
         *SAMPLES.keys, *LOAD_ORDER, "CMO_SAMPLE_NAME", digest("body").alias("digest")
     )
@@ -52,7 +52,7 @@ def samples_at(bronze_samples: DataFrame, freezes: Sequence[date]) -> DataFrame:
 
 
 def daily_changes(bronze: DataFrame) -> DataFrame:
-    """Inserts, real updates and rewrites of the same text per entity and day, and the table's size."""
+    """Inserts, updates and rewrites of the same text per entity and day, and the table's size."""
     versions = bronze.select(*SILVER_KEY, *LOAD_ORDER, digest("body").alias("digest"))
     day = stamp_date("INGEST_TIME")
     days = (
@@ -67,11 +67,12 @@ def daily_changes(bronze: DataFrame) -> DataFrame:
         )
     )
     # This window sees one row per day of the calendar.
-    return days.selectExpr("*", "sum(inserts) OVER (PARTITION BY entity ORDER BY ingest_date) AS table_rows")
+    so_far = Window.partitionBy("entity").orderBy("ingest_date")
+    return days.withColumn("table_rows", F.sum("inserts").over(so_far))
 
 
 def order_doubts(bronze: DataFrame) -> DataFrame:
-    """Keys whose last ingest second holds different bodies, or whose winner isn't their newest text."""
+    """Keys whose last ingest second has several bodies, or whose winner isn't the newest text."""
     per_body = bronze.groupBy(*SILVER_KEY, "INGEST_TIME", digest("body").alias("digest")).agg(
         F.max(F.struct(*FILE_ORDER)).alias("place")
     )
@@ -79,7 +80,8 @@ def order_doubts(bronze: DataFrame) -> DataFrame:
         F.max(F.struct("place", "digest")).alias("last"), F.count("*").alias("bodies")
     )
     per_key = per_second.groupBy(*SILVER_KEY).agg(
-        F.max(F.struct("INGEST_TIME", "last", "bodies")).alias("winner"), F.max("last").alias("newest")
+        F.max(F.struct("INGEST_TIME", "last", "bodies")).alias("winner"),
+        F.max("last").alias("newest"),
     )
     return per_key.selectExpr(
         *SILVER_KEY,
@@ -108,4 +110,6 @@ def turnaround(bronze_samples: DataFrame) -> DataFrame:
         )
     )
     seconds = whole_seconds("first_seen", "completed_at").alias("turnaround_seconds")
-    return samples.select("primary_id", "versions", "first_seen", "completed_at", seconds, "reopened")
+    return samples.select(
+        "primary_id", "versions", "first_seen", "completed_at", seconds, "reopened"
+    )

@@ -24,7 +24,8 @@ SAMPLE_IDENTIFIERS = ("cfDNA2dBarcode", "tubeId", "cmoSampleName", "sampleUuid")
 def _stated_values(samples: DataFrame, ids: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """One row per sample and ``field`` whose ``value`` isn't the default."""
     default = F.when(F.col("field").isin(*UUID_FIELDS), NIL_UUID).otherwise("")
-    return samples.unpivot(list(ids), list(fields), "field", "value").where(F.col("value") != default)
+    values = samples.unpivot(list(ids), list(fields), "field", "value")
+    return values.where(F.col("value") != default)
 
 
 def conflicts(landed: DataFrame) -> DataFrame:
@@ -102,12 +103,12 @@ def patient_clusters(landed: DataFrame) -> DataFrame:
     # Tying each holder of a mark to the smallest one connects them all without listing pairs.
     hubs = marks.groupBy("namespace", "value").agg(F.min("patient_id").alias("hub"))
     links = skew_join(marks, hubs, ["namespace", "value"], match_nulls=True)
-    merged = connected_components(links.select("patient_id", "hub")).toDF("patient_id", "cluster_id")
+    merged = connected_components(links.select("patient_id", "hub"))
 
     patients = (
         samples.groupBy("patient_id")
         .agg(F.count("*").alias("samples"))
-        .join(merged, "patient_id", "left")
+        .join(merged.toDF("patient_id", "cluster_id"), "patient_id", "left")
         .withColumn("cluster_id", F.coalesce("cluster_id", "patient_id"))
     )
     clusters = patients.groupBy("cluster_id").agg(

@@ -70,9 +70,9 @@ def decode(
     * ``kind``, and the unquoted JSON ``text``.
     * ``reason``: null, or why the message is rejected. That is the first of ``bad_quoting``,
       ``bad_json``, ``bad_uuid`` and ``empty_history`` that applies, or ``bad_protobuf``.
-    * ``writes``: extracts with ``fields``, null unless the message is accepted. A new request writes
-      its header and then each sample, an update the last record of its history, and a clinical
-      batch every sample.
+    * ``writes``: extracts with ``fields``, null unless the message is accepted. A new request
+      writes its header and then each sample, an update the last record of its history, and a
+      clinical batch every sample.
     * ``history_length`` and, if ``history_fields`` is given, the extracts of the whole ``history``.
     """
     decoded = route(messages, kinds, consumer)

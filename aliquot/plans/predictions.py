@@ -18,6 +18,8 @@ from aliquot.schemas import SAMPLE
 from aliquot.workspace import materialize
 
 TISSUE_FIELDS = ("preservation", "sampleClass", "sampleOrigin", "oncotreeCode")
+DESCRIPTIVE_FIELDS = ("species", "sex", "tumorOrNormal", "sampleType", "tissueLocation")
+ID_FIELDS = ("primaryId", "cmoPatientId", "cmoSampleName", "tubeId")
 
 TEST_WEEKS = 4
 BASELINE_WEEKS = 8
@@ -58,7 +60,8 @@ def failure_risks(landed: DataFrame, train_before: date) -> DataFrame:
         )
     )
     training, later = samples.where("trains"), samples.where("NOT trains")
-    scored = fit_and_score(training, later, "failed", ["preservation"], ["concentration", "capture_input"])
+    numbers = ["concentration", "capture_input"]
+    scored = fit_and_score(training, later, "failed", ["preservation"], numbers)
     return scored.selectExpr("primary_id", "failed", "probability AS risk")
 
 
@@ -115,7 +118,8 @@ def volume_forecast(landed: DataFrame) -> DataFrame:
     ceiling = F.percentile(learned, FLOOD_QUANTILE).over(of_destination)
     weight = F.when(learned.isNotNull(), F.pow(0.5, F.col("weeks_back") / LEVEL_HALF_LIFE_WEEKS))
     usual = F.col("usual")
-    level = F.try_divide(F.sum(weight * usual).over(of_destination), F.sum(weight).over(of_destination))
+    weighted, weights = (F.sum(term).over(of_destination) for term in (weight * usual, weight))
+    level = F.try_divide(weighted, weights)
     rhythm = F.try_divide(F.avg(usual).over(of_weekday), F.avg(usual).over(of_destination))
     recent = F.when(F.col("weeks_back").between(0, BASELINE_WEEKS - 1), F.col("actual"))
     return (
@@ -137,9 +141,9 @@ def _traits() -> dict[str, tuple[Column, Column]]:
         return F.pow(2, F.rint(mean_log / F.log(F.lit(2))))
 
     anywhere, status = F.lit(""), fold("tumorOrNormal")
-    traits = {n: (anywhere, F.col(n)) for n in ("species", "sex", "tumorOrNormal", "sampleType", "tissueLocation")}
+    traits = {name: (anywhere, F.col(name)) for name in DESCRIPTIVE_FIELDS}
     traits |= {name: (status, F.col(name)) for name in TISSUE_FIELDS}
-    traits |= {n: (anywhere, shape(n)) for n in ("primaryId", "cmoPatientId", "cmoSampleName", "tubeId")}
+    traits |= {name: (anywhere, shape(name)) for name in ID_FIELDS}
     return traits | {
         "baitSet": (F.col("genePanel"), F.col("baitSet")),
         "collectionYear": (anywhere, F.col("collectionYear")),
@@ -152,9 +156,9 @@ def _traits() -> dict[str, tuple[Column, Column]]:
 def anomaly_scores(landed: DataFrame) -> DataFrame:
     """Rank the current samples by how unusual their metadata is, and name each one's oddest value.
 
-    A value's surprise is the negative logarithm of its share among samples in the same context, such
-    as a bait set given the panel. A sample scores the bits by which its values are more surprising
-    than is usual in their contexts, so a field with many ordinary values adds little.
+    A value's surprise is the negative logarithm of its share among samples in the same context,
+    such as a bait set given the panel. A sample scores the bits by which its values are more
+    surprising than is usual in their contexts, so a field with many ordinary values adds little.
     """
     traits = _traits()
     entry = "struct<field: string, context: string, value: string>"

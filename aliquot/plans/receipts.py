@@ -21,7 +21,7 @@ def _first_written_id() -> Column:
 
 
 def sample_name_list() -> Column:
-    """The names in a clinical batch, in order and with repeats. Needs the field ``cmoSampleName``."""
+    """The names in a clinical batch, in order, with repeats. Needs the field ``cmoSampleName``."""
     return F.array_join("writes.cmoSampleName", ", ", "")
 
 

@@ -90,10 +90,12 @@ def clinical_matches(messages: DataFrame, landed: DataFrame) -> DataFrame:
             _of_last_write("cmoSampleName").alias("clinical_name"),
         )
     )
-    lab = current_samples(landed, "cmoSampleName").selectExpr("primary_id", "cmoSampleName AS lab_name")
+    samples = current_samples(landed, "cmoSampleName")
+    lab = samples.selectExpr("primary_id", "cmoSampleName AS lab_name")
     return clinical.join(lab, "primary_id", "left").selectExpr(
         "*",
-        """CASE WHEN lab_name IS NULL THEN 'unknown_sample' WHEN lab_name = clinical_name THEN 'match'
+        """CASE WHEN lab_name IS NULL THEN 'unknown_sample'
+                WHEN lab_name = clinical_name THEN 'match'
                 ELSE 'name_differs' END AS status""",
     )
 
@@ -111,7 +113,8 @@ def winning_replays(judged: DataFrame, applied: DataFrame) -> DataFrame:
     ``applied`` lists ``object_key``, ``seq`` and ``pos`` of the writes that have already been made.
     """
     recovered = explode_writes(judged).select(*WRITE_ORDER, "destination", "object_key", "body")
-    rivals = applied.select(*WRITE_ORDER, "object_key").unionByName(recovered, allowMissingColumns=True)
+    standing = applied.select(*WRITE_ORDER, "object_key")
+    rivals = recovered.unionByName(standing, allowMissingColumns=True)
     return latest_per_key(rivals, ["object_key"], WRITE_ORDER).where("body IS NOT NULL")
 
 

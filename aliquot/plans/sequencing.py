@@ -20,7 +20,7 @@ def is_failure(report: Column) -> Column:
 
 
 def catalog(landed: DataFrame) -> DataFrame:
-    """One flat row per current sample, with its request's project and its library and run totals."""
+    """One flat row per current sample, with its project and its library and run totals."""
     libraries = F.array_compact("libraries")
     runs = F.array_compact(F.flatten(F.array_compact("libraries.runs")))
     year = F.col("collectionYear")
@@ -38,9 +38,10 @@ def catalog(landed: DataFrame) -> DataFrame:
         F.col("igoComplete").alias("igo_complete"),
         *(value.alias(name) for name, value in figures.items()),
     )
-    projects = current_requests(landed, "igoProjectId", "labHeadName")
-    joined = skew_join(flat, projects.toDF("request_id", "project_id", "lab_head"), ["request_id"], "left")
-    return joined.select(
+    projects = current_requests(landed, "igoProjectId", "labHeadName").toDF(
+        "request_id", "project_id", "lab_head"
+    )
+    return skew_join(flat, projects, ["request_id"], "left").select(
         "primary_id", "request_id", "patient_id", "igo_complete", "project_id", "lab_head", *figures
     )
 
@@ -55,7 +56,7 @@ def _runs(landed: DataFrame) -> DataFrame:
 
 
 def read_files(landed: DataFrame) -> DataFrame:
-    """Every listed read file with its place in its sample, and how often its path is listed at all."""
+    """Every listed read file with its place in its sample, and how often its path is listed."""
     files = materialize(
         _runs(landed)
         .selectExpr("*", "posexplode(run.fastqs) AS (fastq_pos, path)")
@@ -118,7 +119,7 @@ def qc_decisions(landed: DataFrame) -> DataFrame:
 
 
 def library_yields(landed: DataFrame) -> DataFrame:
-    """Concentration and capture input by bait set and preservation. A concentration of 0 is missing."""
+    """Concentration, where above 0, and capture input by bait set and preservation."""
     groups = ["bait_set", "preservation"]
     concentration = F.col("library.libraryConcentrationNgul")
     libraries = materialize(
@@ -153,7 +154,9 @@ def library_yields(landed: DataFrame) -> DataFrame:
 
 def pool_exposure(landed: DataFrame) -> DataFrame:
     """The samples that shared capture pools tie to a failed pool check, and over how many steps."""
-    failed_pool = F.exists("qcReports", lambda r: (fold(r["qcReportType"]) == "pool") & is_failure(r))
+    failed_pool = F.exists(
+        "qcReports", lambda report: (fold(report["qcReportType"]) == "pool") & is_failure(report)
+    )
     samples = materialize(
         current_samples(landed, "qcReports", "libraries").select(
             F.col("primary_id").alias("node"),

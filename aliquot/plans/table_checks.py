@@ -44,10 +44,12 @@ def landing_problems(landed: DataFrame) -> DataFrame:
 
 def moves(silver_samples: DataFrame) -> DataFrame:
     """The rows of samples that are held under several requests, and which of them came last."""
-    rows = materialize(silver_samples.where("IGO_PRIMARY_ID != ''").select(*SAMPLES.keys, *LOAD_ORDER))
+    named = silver_samples.where("IGO_PRIMARY_ID != ''")
+    rows = materialize(named.select(*SAMPLES.keys, *LOAD_ORDER))
+    last = F.max(F.struct(*LOAD_ORDER, "IGO_REQUEST_ID"))
     moved = (
         rows.groupBy("IGO_PRIMARY_ID")
-        .agg(F.count("*").alias("rows"), F.max(F.struct(*LOAD_ORDER, "IGO_REQUEST_ID")).alias("last"))
+        .agg(F.count("*").alias("rows"), last.alias("last"))
         .where("rows > 1")
     )
     return skew_join(rows, moved, ["IGO_PRIMARY_ID"]).selectExpr(
@@ -60,7 +62,7 @@ def moves(silver_samples: DataFrame) -> DataFrame:
 
 
 def request_rollup(silver: DataFrame) -> DataFrame:
-    """One row per request ID of the silver rows of both entities. An aggregate replaces the join."""
+    """One row per request ID in the silver rows of both entities."""
     totals = silver.groupBy("IGO_REQUEST_ID").agg(
         F.expr("bool_or(entity = 'request') AS has_request"),
         F.expr("count_if(entity = 'sample') AS samples"),

@@ -4,8 +4,8 @@
 request or a sample, with their identifying fields. *Silver* holds the last bronze row of each key.
 
 Bronze and silver rows share one layout for both entities: ``entity``, the six identifying columns,
-``body``, ``INGEST_TIME`` and whatever breaks ties in the load order. ``as_table`` turns that into an
-entity's published columns.
+``body``, ``INGEST_TIME`` and whatever breaks ties in the load order. ``as_table`` turns that into
+an entity's published columns.
 """
 
 from __future__ import annotations
@@ -50,7 +50,9 @@ def is_loadable() -> Column:
     return (F.col("destination") == LAB) & is_safe_key("object_key") & (F.col("body") != "")
 
 
-def _raw(files: DataFrame, datasource: str, path: Column, clock: Column, version: Column):
+def _raw(
+    files: DataFrame, datasource: str, path: Column, clock: Column, version: Column
+) -> DataFrame:
     stamp = ingest_stamp(clock)
     metadata = F.struct(
         path.alias("file_path"),
@@ -84,7 +86,7 @@ def raw_from_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def identify(documents: DataFrame) -> DataFrame:
-    """Keep the rows whose ``object_key`` names an entity, and add what their ``body`` says they are.
+    """Keep the rows whose ``object_key`` names an entity, and add the IDs in their ``body``.
 
     Fields are taken as they stand: nothing is defaulted, and a value that isn't text gives its JSON
     text. A body that is broken or no JSON object keeps its row, with nulls.
@@ -98,7 +100,7 @@ def identify(documents: DataFrame) -> DataFrame:
         return F.when(fields[UNPARSED].isNull() | is_object, fields)
 
     fields = F.transform(F.array(F.from_json("body", schema, STANDARD_JSON)), unless_broken)
-    claimed = documents.withColumn("entity", entity_of_key("object_key")).where("entity IS NOT NULL")
+    claimed = documents.withColumn("entity", entity_of_key("object_key")).dropna(subset="entity")
     return with_column_once(claimed, "_ids", F.get(fields, 0)).selectExpr(
         "* EXCEPT (_ids)",
         """if(entity = 'sample', _ids.additionalProperties.igoRequestId, _ids.igoRequestId)

@@ -43,7 +43,8 @@ def winning_documents(
     Gives the key, the winner's ``record_id``, ``pos``, ``entity`` and ``fields``, and the number of
     ``candidates``. A request keeps its samples inside only with ``embed_samples``.
     """
-    extracts = request_and_samples_sql("request", fields, REQUEST if embed_samples else REQUEST_HEADER)
+    request_schema = REQUEST if embed_samples else REQUEST_HEADER
+    extracts = request_and_samples_sql("request", fields, request_schema)
     candidates = (
         records.where(~has_invalid_uuid())
         .selectExpr("record_id AS handed_in", f"posexplode({extracts}) AS (pos, extract)")

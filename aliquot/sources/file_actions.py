@@ -65,6 +65,7 @@ def apply(action, folder_uris: dict[str, str], result_type: pa.DataType, batches
         return action(file_system, f"{folder}/{key}", *arguments)
 
     with ThreadPoolExecutor(REMOTE_CALLS_PER_TASK) as pool:
+        run_all = map if is_local else pool.map
         for batch in batches:
-            results = (map if is_local else pool.map)(act, *(column.to_pylist() for column in batch))
+            results = run_all(act, *(column.to_pylist() for column in batch))
             yield pa.array(list(results), result_type)

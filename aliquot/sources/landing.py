@@ -69,7 +69,7 @@ class LandingZone:
 class StagingZone(LandingZone):
     """A landing zone in new folders of its own, and the only kind that deletes.
 
-    All it holds is what this run put there, so a wrong table of keys can't harm anyone else's files.
+    It holds only what this run put there, so a wrong table of keys can't harm other files.
     """
 
     def __init__(self, spark: SparkSession, destinations: Iterable[str] = DESTINATIONS):
@@ -105,7 +105,7 @@ def _described(files: DataFrame) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, ``object_key``, ``modified_at`` and ``size`` of a folder's visible, non-empty files."""
+    """``path``, ``object_key``, ``modified_at`` and ``size`` of each visible, non-empty file."""
     reader = spark.read.format("binaryFile").option("ignoreMissingFiles", True)
     return _described(reader.load(folder)).drop("body")
 

@@ -59,7 +59,8 @@ class _BatchedTable:
         newest = self.next_batch_id() - 1
         needed = {part.path for part in (*self._parts(), *self._parts(before=newest))}
         older = [batch_id for batch_id in self._batch_ids() if batch_id <= newest]
-        return [path for batch_id in older for path in self._attempts(batch_id) if path not in needed]
+        attempts = (path for batch_id in older for path in self._attempts(batch_id))
+        return [path for path in attempts if path not in needed]
 
     def _batch_ids(self) -> list[int]:
         names = names_in(self.spark, self.path)
@@ -81,7 +82,7 @@ class _BatchedTable:
         """Batch IDs are consecutive as a rule, so the table is listed only to cross a gap."""
         if before is not None and (part := self._part(before - 1)):
             return part
-        earlier = [batch_id for batch_id in self._batch_ids() if before is None or batch_id < before]
+        earlier = [number for number in self._batch_ids() if before is None or number < before]
         return next(filter(None, map(self._part, reversed(earlier))), None)
 
     def _parts(self, before: int | None = None) -> Iterator[_Part]:
@@ -172,7 +173,7 @@ class MergedTable(_BatchedTable):
         return self._merged(_matching(self._load(parts), wanted), parts)
 
     def search(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """A ``lookup`` on columns other than the table's ``keys``, which a later batch may change."""
+        """A ``lookup`` on columns that, unlike the table's ``keys``, a later batch may change."""
         parts = list(self._parts())
         ever_matched = _matching(self._load(parts), wanted)
         if len(parts) <= 1:

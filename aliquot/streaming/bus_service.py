@@ -1,4 +1,4 @@
-"""The services that apply the bus's messages: to landing folders, to a log, or straight to tables."""
+"""The services that apply the bus's messages: to landing folders, to a log or to tables."""
 
 from __future__ import annotations
 
@@ -31,6 +31,8 @@ class _LogSink(Sink):
 
     name: str
     schema: str
+    # Rows that are a sliver of their batch are gathered into full files, not left one per task.
+    is_sparse = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = AppendTable(spark, f"{folder}/{self.name}", self.schema)
@@ -40,7 +42,8 @@ class _LogSink(Sink):
         """The rows to append for a batch."""
 
     def write(self, decoded: DataFrame, batch_id: int) -> None:
-        self.table.append(self.rows(decoded), batch_id)
+        rows = self.rows(decoded).select(*self.table.schema.names)
+        self.table.append(rows.hint("rebalance") if self.is_sparse else rows, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -80,6 +83,7 @@ class DocumentLog(_LogSink):
     schema = """seq bigint, pos int, kind string, ts timestamp, destination string,
                 object_key string, body string"""
     fields = ("body",)
+    is_sparse = False
     rows = staticmethod(explode_writes)
 
 
@@ -113,7 +117,8 @@ class Landing(Sink):
         writes = explode_writes(decoded).where(has_folder & is_safe_key("object_key"))
         landed = self.index.lookup(writes.select(*FILE_KEY).distinct(), before=batch_id)
         # Index rows compete without a body, so a file whose write stands is not touched.
-        rivals = writes.select(*landed.columns, "body").unionByName(landed, allowMissingColumns=True)
+        offered = writes.select(*landed.columns, "body")
+        rivals = offered.unionByName(landed, allowMissingColumns=True)
         due = latest_per_key(rivals, FILE_KEY, WRITE_ORDER).where("body IS NOT NULL")
         run_together(
             self.spark, lambda: self.zone.put(due), lambda: self.index.upsert(writes, batch_id)
@@ -125,7 +130,7 @@ class Landing(Sink):
 
 
 class DirectTables(Sink):
-    """Bronze and silver tables that take documents straight from the bus, stamped by their ``ts``."""
+    """Bronze and silver tables that take documents straight from the bus, stamped by ``ts``."""
 
     kinds = JSON_KINDS
     fields = ("body",)
@@ -161,16 +166,25 @@ def land_messages(
     landing = Landing(spark, output, landing_folders)
     sinks = [landing, Quarantine(spark, output), UnsafeKeyLog(spark, output)]
     receipts = [OutcomeLog(spark, output), Outbox(spark, output)]
-    for sink in (*sinks, *receipts):
-        sink.kinds = [kind for destination in landing_folders for kind in KINDS_FOR[destination]]
-    consume(messages, output, sinks, receipts, consumer, every)
+    kinds = [kind for destination in landing_folders for kind in KINDS_FOR[destination]]
+    consume(messages, output, sinks, receipts, consumer, every, kinds)
     return landing
 
 
+def log_documents(
+    messages: DataFrame, output: str, consumer: Consumer = Consumer(), every: str | None = None
+) -> DocumentLog:
+    """Append every document that a stream of messages writes to a log in ``output``, once."""
+    spark = messages.sparkSession
+    log = DocumentLog(spark, output)
+    consume(messages, output, [log, Quarantine(spark, output)], consumer=consumer, every=every)
+    return log
+
+
 def load_messages(
     messages: DataFrame, output: str, consumer: Consumer = Consumer(), every: str | None = None
 ) -> DirectTables:
-    """Keep bronze and silver tables in ``output`` up to date from a stream, with no files between."""
+    """Keep bronze and silver tables in ``output`` up to date from a stream, without files."""
     spark = messages.sparkSession
     tables = DirectTables(spark, output)
     consume(messages, output, [tables, Quarantine(spark, output)], consumer=consumer, every=every)

@@ -51,7 +51,11 @@ class Ledger(MergedTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, f"{folder}/consumed", "seq bigint")
+        super().__init__(spark, f"{folder}/consumed", "seq bigint", self._pack)
+
+    @staticmethod
+    def _pack(consumed: DataFrame) -> DataFrame:
+        return consumed.hint("rebalance").sortWithinPartitions("seq")
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row for each message of a batch that no earlier batch had.
@@ -94,20 +98,21 @@ def consume(
     then: Sequence[Sink] = (),
     consumer: Consumer = Consumer(),
     every: str | None = None,
+    kinds: Sequence[str] | None = None,
 ) -> None:
     """Feed a stream of messages to ``sinks`` and, when those have stored a batch, to ``then``.
 
     ``messages`` is any stream with ``seq``, ``ts``, ``subject`` and ``data``. Its position and
-    ledger are kept in ``folder``.
+    ledger are kept in ``folder``. ``kinds`` may name fewer kinds than the sinks would take.
     """
     spark = messages.sparkSession
     everyone = [*sinks, *then]
-    kinds = _union(sink.kinds for sink in everyone)
+    kinds = kinds or _union(sink.kinds for sink in everyone)
     fields = _union(sink.fields for sink in everyone)
     history_fields = _union(sink.history_fields for sink in everyone) or None
     ledger = Ledger(spark, folder)
     stages = [[sink.write for sink in stage] for stage in (sinks, then) if stage]
-    # A replay reads the ledger as it stood before its batch, so this needn't wait for the last sinks.
+    # A replay reads the ledger as it stood before its batch, so it can be written beside the sinks.
     stages[-1].append(ledger.upsert)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

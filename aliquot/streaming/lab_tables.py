@@ -45,7 +45,7 @@ def seed_silver(table: MergedTable, entity: Entity, stored: DataFrame) -> None:
 
 
 def merge_into_silver(table: MergedTable, entity: Entity, bronze: DataFrame) -> DataFrame:
-    """Upsert landed bronze rows as the table's next batch, and return it with each key's ``outcome``."""
+    """Upsert bronze rows as the table's next batch, and return it with each key's ``outcome``."""
     changes = materialize(table.merge(as_table(bronze, entity, list(FILE_TIEBREAK))))
     outcomes = merge_outcomes(table.read(), changes, entity)
     table.upsert(changes, table.next_batch_id())

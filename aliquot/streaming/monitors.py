@@ -109,7 +109,8 @@ class RequestProgress(Sink):
         self.states = MergedTable.latest(
             spark, f"{folder}/sample_states", schema, ["record_id"], WRITE_ORDER
         )
-        schema = "request_id string, samples bigint, complete bigint, last_seq bigint, batch_id bigint"
+        schema = """request_id string, samples bigint, complete bigint, last_seq bigint,
+                    batch_id bigint"""
         self.table = MergedTable.latest(
             spark, f"{folder}/request_progress", schema, ["request_id"], ["batch_id"]
         )
@@ -119,7 +120,8 @@ class RequestProgress(Sink):
         self.states.upsert(arrived, batch_id)
 
         former = self.states.lookup(arrived.select("record_id").distinct(), before=batch_id)
-        touched = materialize(arrived.select("request_id").union(former.select("request_id")).distinct())
+        requests = arrived.select("request_id").union(former.select("request_id"))
+        touched = materialize(requests.distinct())
         # A request that has lost its last sample still needs a row, to replace the one it had.
         members = self.states.search(touched, ["record_id"]).unionByName(
             touched, allowMissingColumns=True
@@ -132,12 +134,9 @@ class RequestProgress(Sink):
         self.table.upsert(progress.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def read(self) -> DataFrame:
-        return (
-            self.table.read()
-            .where("samples > 0")
-            .selectExpr(
-                "request_id", "samples", "complete", "samples = complete AS all_complete", "last_seq"
-            )
+        with_samples = self.table.read().where("samples > 0")
+        return with_samples.selectExpr(
+            "request_id", "samples", "complete", "samples = complete AS all_complete", "last_seq"
         )
 
 
@@ -187,7 +186,8 @@ class UpdateRecipients(Sink):
         is_update = F.isnotnull("primary_id")
         contact = F.when(~is_update, F.struct("seq", "investigatorEmail"))
         events = updates.unionByName(contacts, allowMissingColumns=True)
-        known = Timeline.of(events, ["request_id"], ["seq"]).look_back(contact=nearest(contact)).rows
+        timeline = Timeline.of(events, ["request_id"], ["seq"])
+        known = timeline.look_back(contact=nearest(contact)).rows
         return skew_join(known.where(is_update), self.fallback, ["request_id"], "left").selectExpr(
             "seq",
             "primary_id",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from aliquot.workspace import scratch
 
+# PySpark sets up callbacks from the JVM on first use, which two threads must not do at once.
+_CALLBACK_SETUP = threading.Lock()
+
 
 def _run(writer: DataStreamWriter, checkpoint: str, every: str | None) -> None:
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -36,7 +40,9 @@ def for_each_batch(
         with scratch(batch.sparkSession):
             handle(batch, batch_id)
 
-    _run(stream.writeStream.foreachBatch(handle_and_tidy), f"{folder}/checkpoint", every)
+    with _CALLBACK_SETUP:
+        writer = stream.writeStream.foreachBatch(handle_and_tidy)
+    _run(writer, f"{folder}/checkpoint", every)
 
 
 def append_to_table(

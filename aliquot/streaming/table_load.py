@@ -61,7 +61,9 @@ class FolderScanner:
         self.folder = landing_folder
         self.raw = _raw_table(spark, output)
         schema = "object_key string, modified_at timestamp, size bigint, scan_id bigint"
-        self.seen = MergedTable.latest(spark, f"{output}/scanned", schema, ["object_key"], ["scan_id"])
+        self.seen = MergedTable.latest(
+            spark, f"{output}/scanned", schema, ["object_key"], ["scan_id"]
+        )
 
     def ingest(self, listing: DataFrame | None = None) -> int:
         """Store the next scan's raw rows and return its batch ID.
@@ -72,7 +74,8 @@ class FolderScanner:
         scan_id = self.seen.next_batch_id()
         with default_settings(self.spark, small_file_settings(self.spark)):
             files = list_files(self.spark, self.folder) if listing is None else listing
-            changed = files.join(self.seen.read(), ["object_key", "modified_at", "size"], "left_anti")
+            version = ["object_key", "modified_at", "size"]
+            changed = files.join(self.seen.read(), version, "left_anti")
             # A name is small, but it stands for a call to storage, so every core gets a share.
             shared = changed.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
             zone = LandingZone(self.spark, {LAB: self.folder})
@@ -113,7 +116,7 @@ class TableLoad:
         _for_each_raw_batch(self.spark, landing_folder, self.output, self._load_batch, every)
 
     def rescan_folder(self, landing_folder: str, listing: DataFrame | None = None) -> int:
-        """Load the files that are new or overwritten since the last scan, and return the batch ID."""
+        """Load what is new or overwritten since the last scan, and return the batch ID."""
         scanner = FolderScanner(self.spark, landing_folder, self.output)
         scan_id = scanner.ingest(listing)
         self._pass_on(scan_id)

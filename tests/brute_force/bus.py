@@ -61,7 +61,8 @@ def request_update_ingest(model):
 
 def sample_update_ingest(model):
     for w in _writes(model, "sample_update"):
-        labels = (w.record[n] for n in ("sampleUuid", "patientUuid", "cmoSampleName", "igoComplete"))
+        names = ("sampleUuid", "patientUuid", "cmoSampleName", "igoComplete")
+        labels = (w.record[name] for name in names)
         yield w.seq, w.key, w.request, *labels, len(w.message.history), w.record
 
 
@@ -131,7 +132,8 @@ def message_outcomes(model):
 
 def notification_outbox(model):
     for m in model.accepted(*_KINDS):
-        topic, mention = ("clinical", _names(m)) if m.kind in _CLINICAL else (m.kind, m.writes[0].id)
+        topic = "clinical" if m.kind in _CLINICAL else m.kind
+        mention = _names(m) if m.kind in _CLINICAL else m.writes[0].id
         yield m.seq, topic, mention, {"text": NOTICE_WORDINGS[topic] + mention}
 
 
@@ -141,7 +143,9 @@ def clinical_name_list(model):
 
 def sample_field_changes(model):
     def shown(value):
-        return json.dumps(value) if isinstance(value, bool) else value if isinstance(value, str) else None
+        if isinstance(value, bool):
+            return json.dumps(value)
+        return value if isinstance(value, str) else None
 
     for m in model.accepted("sample_update"):
         for old, new in pairwise(m.history[-2:]):
@@ -163,8 +167,10 @@ def backlog_impact(model):
 
 
 def rejects_replay(model):
-    again = [decode(m, records.utf8(m.data) or "") for m in model.messages if m.reason == "bad_quoting"]
-    writes = sorted(model.writes + [w for m in again for w in m.writes], key=lambda w: (w.seq, w.pos))
+    misquoted = [m for m in model.messages if m.reason == "bad_quoting"]
+    again = [decode(m, records.utf8(m.data) or "") for m in misquoted]
+    recovered = [w for m in again for w in m.writes]
+    writes = sorted(model.writes + recovered, key=lambda w: (w.seq, w.pos))
     wins = Counter(w.seq for w in {w.key: w for w in writes}.values())
     return [(m.seq, m.kind, m.reason or "recovered", len(m.writes), wins[m.seq]) for m in again]
 
@@ -248,7 +254,8 @@ def clinical_sample_match(model):
 
 
 def stream_hourly_health(model):
-    hours = grouped(model.messages, lambda m: (m.ts.replace(minute=0, second=0, microsecond=0), m.kind))
+    start = {"minute": 0, "second": 0, "microsecond": 0}
+    hours = grouped(model.messages, lambda m: (m.ts.replace(**start), m.kind))
     for key, messages in hours.items():
         figures = [(1, int(bool(m.reason)), len(m.writes), len(m.data or b"")) for m in messages]
         yield *key, *map(sum, zip(*figures))
@@ -260,7 +267,8 @@ def stream_release_latency(model):
     for primary_id, orders in ordered.items():
         if primary_id:
             start = min(w.ts for w in orders)
-            times = [w.ts for w in releases[primary_id] if start <= w.ts <= start + timedelta(days=30)]
+            end = start + timedelta(days=30)
+            times = [w.ts for w in releases[primary_id] if start <= w.ts <= end]
             released = min(times, default=None)
             yield primary_id, start, released, seconds(start, released)
 
@@ -281,7 +289,8 @@ def stream_update_recipients(model):
         if w.entity == "request":
             known[w.id] = ("bus", w.seq, w.record["investigatorEmail"])
         elif w.kind == "sample_update":
-            yield w.seq, w.id, w.request, *(w.request and known.get(w.request) or ("none", None, None))
+            found = w.request and known.get(w.request)
+            yield w.seq, w.id, w.request, *(found or ("none", None, None))
 
 
 def sample_rename_chains(model):

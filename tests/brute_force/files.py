@@ -42,7 +42,8 @@ def document_export(model):
     for key, candidates in _candidates(model, embed=False).items():
         handed_in, pos, record = candidates[-1]
         status = "written" if is_safe(key) else "unsafe_key"
-        yield key, handed_in, pos, len(candidates), status, own_uuid(record), record["genePanel"], record
+        labels = own_uuid(record), record["genePanel"]
+        yield key, handed_in, pos, len(candidates), status, *labels, record
 
 
 def document_round_trip(model):
@@ -57,7 +58,8 @@ def document_round_trip(model):
 
 
 def encode_json(model):
-    return [(n, f"{request['igoRequestId']}_request.json", request) for n, request in _valid_records(model)]
+    for handed_in, request in _valid_records(model):
+        yield handed_in, f"{record_id(request)}_request.json", request
 
 
 def normalize_uuid(model):
@@ -65,7 +67,8 @@ def normalize_uuid(model):
         request = row.request or {}
         fields = [(0, "requestUuid", request.get("requestUuid"))]
         for pos, sample in enumerate(request.get("samples") or [], start=1):
-            fields += [(pos, name, (sample or {}).get(name)) for name in ("sampleUuid", "patientUuid")]
+            for name in ("sampleUuid", "patientUuid"):
+                fields.append((pos, name, (sample or {}).get(name)))
         for pos, name, text in fields:
             yield row.record_id, pos, name, text, records.spelling(text), records.canonical(text)
 
@@ -84,7 +87,8 @@ def document_lookup(model):
         version = model.newest.get((call.destination, call.object_key))
         record = version and records.judge(version.body, call.verb.removeprefix("get_"))[0]
         if record:
-            yield call.call_id, "ok", record_id(record), own_uuid(record), record["genePanel"], record
+            labels = record_id(record), own_uuid(record), record["genePanel"]
+            yield call.call_id, "ok", *labels, record
         else:
             yield call.call_id, "malformed" if version else "not_found", None, None, None, None
 
@@ -114,13 +118,15 @@ def document_version_at_call(model):
         elif any(earlier[-1].modified_at < d.called_at <= call.called_at for d in deletions[file]):
             yield call.call_id, "deleted", None, None
         else:
-            yield call.call_id, "served", earlier[-1].version_id, later[0].modified_at if later else None
+            replaced_at = later[0].modified_at if later else None
+            yield call.call_id, "served", earlier[-1].version_id, replaced_at
 
 
 def purge_leftovers(model):
     deletions, winners = _deletions(model), Counter(row.file for row in model.silver)
     for file, rows in grouped(model.raw, lambda row: row.file).items():
-        times = [d.called_at for d in deletions[file] if d.called_at > model.newest[file].modified_at]
+        last_written = model.newest[file].modified_at
+        times = [call.called_at for call in deletions[file] if call.called_at > last_written]
         if times:
             yield file[1], min(times), len(rows), sum(size(row.body) for row in rows), winners[file]
 
@@ -189,7 +195,8 @@ def table_load_restart(model):
     rows += [(f"bronze_{row.entity}s", row) for row in model.bronze]
     rows += [(f"silver_{row.entity}s", row) for row in model.silver]
     for key, day in grouped(rows, lambda pair: (pair[0], pair[1].date)).items():
-        yield *key, len(day), sum(size(row.body) for _, row in day), max(row.stamp for _, row in day)
+        sizes, stamps = zip(*((size(row.body), row.stamp) for _, row in day))
+        yield *key, len(day), sum(sizes), max(stamps)
 
 
 def sample_history_scd2(model):
@@ -263,8 +270,10 @@ def landing_audit(model):
 def request_sample_rollup(model):
     for request, rows in grouped(model.silver, lambda row: row.ids[0]).items():
         samples = [row.ids for row in rows if row.entity == "sample"]
-        status = "no_samples" if not samples else "matched" if len(rows) > len(samples) else "no_request"
-        patients, barcoded = distinct_filled(s[5] for s in samples), sum(bool(s[4]) for s in samples)
+        has_request = len(rows) > len(samples)
+        status = "no_request" if not has_request else "matched" if samples else "no_samples"
+        patients = distinct_filled(ids[5] for ids in samples)
+        barcoded = sum(bool(ids[4]) for ids in samples)
         yield request, status, len(samples), patients, barcoded, rows[-1].stamp
 
 

@@ -18,12 +18,14 @@ def _runs(sample):
 
 
 def _patients_and_requests(samples):
-    return distinct_filled(s["cmoPatientId"] for s in samples), distinct_filled(map(request_id, samples))
+    patients = distinct_filled(sample["cmoPatientId"] for sample in samples)
+    return patients, distinct_filled(map(request_id, samples))
 
 
 def _date(text):
     try:
-        return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text, re.ASCII) else None
+        day = date.fromisoformat(text)
+        return day if day.isoformat() == text else None
     except ValueError:
         return None
 
@@ -65,7 +67,8 @@ def patient_conflicts(model):
             del votes[default]
             if patient and len(votes) > 1:
                 majority = max(sorted(votes), key=votes.get)
-                yield patient, field, len(votes), votes.total(), majority, votes.total() - votes[majority]
+                dissenting = votes.total() - votes[majority]
+                yield patient, field, len(votes), votes.total(), majority, dissenting
 
 
 def identifier_collisions(model):
@@ -103,10 +106,10 @@ def fastq_manifest(model):
     for primary_id, sample in model.samples.items():
         for library_pos, library, run_pos, run in _runs(sample):
             lanes = ",".join(map(str, sorted(set(run["flowCellLanes"] or []))))
-            labels = request_id(sample), library["libraryIgoId"], run["runId"], run["flowCellId"], lanes
+            labels = request_id(sample), library["libraryIgoId"], run["runId"], run["flowCellId"]
             for pos, path in enumerate(run["fastqs"] or []):
                 if path:
-                    rows.append((primary_id, library_pos, run_pos, pos, *labels, path))
+                    rows.append((primary_id, library_pos, run_pos, pos, *labels, lanes, path))
     listings = Counter(row[-1] for row in rows)
     return [(*row, listings[row[-1]]) for row in rows]
 
@@ -141,7 +144,8 @@ def library_yield_stats(model):
         for library in present(sample["libraries"]):
             groups[sample["baitSet"], sample["preservation"]].append(library)
     for key, libraries in groups.items():
-        measured = [float(n) for n in (one["libraryConcentrationNgul"] for one in libraries) if n > 0]
+        concentrations = (library["libraryConcentrationNgul"] for library in libraries)
+        measured = [float(value) for value in concentrations if value > 0]
         texts = [library["captureInputNg"].strip(" ") for library in libraries]
         inputs = [float(text) for text in texts if re.fullmatch(r"[0-9]+(\.[0-9]+)?", text)]
         median = statistics.median(measured) if measured else None
@@ -152,11 +156,14 @@ def library_yield_stats(model):
 
 def tumor_normal_pairs(model):
     by_status = grouped(model.samples.values(), lambda sample: fold(sample["tumorOrNormal"]))
-    normals = grouped(by_status["normal"], lambda sample: (sample["cmoPatientId"], sample["baitSet"]))
+    normals = grouped(by_status["normal"], lambda s: (s["cmoPatientId"], s["baitSet"]))
     for tumor in by_status["tumor"]:
         group, request = (tumor["cmoPatientId"], tumor["baitSet"]), request_id(tumor)
         candidates = normals[group] if all(group) else []
-        ranked = sorted((not request or request_id(n) != request, n["primaryId"]) for n in candidates)
+        ranked = sorted(
+            (not request or request_id(normal) != request, normal["primaryId"])
+            for normal in candidates
+        )
         choice = (ranked[0][1], not ranked[0][0]) if ranked else (None, None)
         yield tumor["primaryId"], group[0], len(candidates), *choice
 
@@ -168,7 +175,8 @@ def request_access_list(model):
             for email in {fold(piece) for piece in re.split("[,;]", record[field]) if "@" in piece}:
                 listed[email].append(field)
         for email, fields in listed.items():
-            yield request, email, ",".join(fields), "dataAccessEmails" in fields, "qcAccessEmails" in fields
+            access = "dataAccessEmails" in fields, "qcAccessEmails" in fields
+            yield request, email, ",".join(fields), *access
 
 
 def alias_crosswalk(model):
@@ -200,7 +208,8 @@ def patient_identity_clusters(model):
         if patient := sample["cmoPatientId"]:
             samples[patient] += 1
             marks[patient] |= {sample["patientUuid"]} - {NIL}
-            marks[patient] |= {tuple(a.values()) for a in present(sample["patientAliases"]) if a["value"]}
+            aliases = present(sample["patientAliases"])
+            marks[patient] |= {tuple(alias.values()) for alias in aliases if alias["value"]}
     holders = Counter(mark for own in marks.values() for mark in own)
     linked = {p: own for p, own in marks.items() if any(holders[mark] > 1 for mark in own)}
     placed = set()
@@ -216,9 +225,11 @@ def patient_identity_clusters(model):
 def pool_exposure_hops(model):
     pools, sources = {}, []
     for primary_id, sample in model.samples.items():
-        pools[primary_id] = {library["captureName"] for library in present(sample["libraries"])} - {""}
+        libraries = present(sample["libraries"])
+        pools[primary_id] = {library["captureName"] for library in libraries} - {""}
         for report in present(sample["qcReports"]):
-            if (fold(report["qcReportType"]), fold(report["investigatorDecision"])) == ("pool", "fail"):
+            verdict = fold(report["qcReportType"]), fold(report["investigatorDecision"])
+            if verdict == ("pool", "fail"):
                 sources.append(primary_id)
     for hops, level in enumerate(_levels(sources, pools)):
         for primary_id, source in level.items():

@@ -152,7 +152,8 @@ class Model:
     @cached_property
     def raw(self):
         """In load order."""
-        seen = [v for v in self.versions if v.destination == "lab" and is_safe(v.object_key) and v.body]
+        in_lab = (version for version in self.versions if version.destination == "lab")
+        seen = [version for version in in_lab if is_safe(version.object_key) and version.body]
         return sorted(seen, key=lambda version: version.stamp)
 
     @cached_property

@@ -60,7 +60,8 @@ def _normal(value, shape, name, faults):
             return None
         if not isinstance(value, dict | None):
             raise Rejected("bad_json")
-        return {f.name: _normal((value or {}).get(f.name), f.dataType, f.name, faults) for f in shape}
+        sent = value or {}
+        return {f.name: _normal(sent.get(f.name), f.dataType, f.name, faults) for f in shape}
     if isinstance(shape, ArrayType):
         if not isinstance(value, list | None):
             raise Rejected("bad_json")
@@ -168,7 +169,8 @@ def own_uuid(record):
 
 
 def request_id(record):
-    return record.get("igoRequestId", (record.get("additionalProperties") or {}).get("igoRequestId"))
+    properties = record.get("additionalProperties") or {}
+    return record.get("igoRequestId", properties.get("igoRequestId"))
 
 
 def is_safe(key):

@@ -1,9 +1,11 @@
-"""Comparing a DataFrame with expected rows, in any order."""
+"""Comparing a DataFrame or an Arrow table with expected rows, in any order."""
 
 import json
 import math
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
+
 
 def _in_utc(value):
     return value.astimezone(UTC) if isinstance(value, datetime) else value
@@ -11,7 +13,8 @@ def _in_utc(value):
 
 def rows_of(frame):
     """The rows as tuples, with timestamps in UTC whatever the machine's zone."""
-    columns = (column.to_pylist() for column in frame.toArrow().columns)
+    table = frame.toArrow() if isinstance(frame, DataFrame) else frame
+    columns = (column.to_pylist() for column in table.columns)
     return [tuple(map(_in_utc, row)) for row in zip(*columns)]
 
 
@@ -30,7 +33,7 @@ def assert_rows(frame, expected):
     expected = [tuple(map(_in_utc, row)) for row in expected]
     documents = {n for row in expected for n, value in enumerate(row) if isinstance(value, dict)}
     actual = [
-        tuple(json.loads(value) if n in documents and value else value for n, value in enumerate(row))
+        tuple(json.loads(cell) if n in documents and cell else cell for n, cell in enumerate(row))
         for row in rows_of(frame)
     ]
     for got, wanted in zip(sorted(actual, key=_place), sorted(expected, key=_place)):

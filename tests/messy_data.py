@@ -21,6 +21,7 @@ _UNSAFE_SAMPLE_IDS = ["../S1", ".S1", "_S1", "S:1", "S\\1", 'S"\n1', "é" * 95]
 _SAMPLE_IDS = [*(f"S{n}" for n in range(130)), *_ODD_SAMPLE_IDS, *_UNSAFE_SAMPLE_IDS]
 _EMAILS = ["", "a@x.example", " A@X.example ;b@x.example,,a@x.example", "nobody; É@x.example\t"]
 _TEXTS = ["", " ", "a", "A ", "b", "[]", "{}", "null", "12", 'q"\\\n<&>', "größe"]
+_REAL_DATES = ["2024-02-29", "2022-12-31", "1500-03-01"]
 _POOLS = {
     "igoRequestId": _REQUEST_IDS,
     "primaryId": [*_SAMPLE_IDS, *["S0"] * 30],
@@ -33,7 +34,7 @@ _POOLS = {
     "captureName": ["", *(f"pool{n}" for n in range(70))],
     "captureInputNg": ["", "10", " 2.50 ", "-1", "1e3", "1,5", "3.", ".5", "٣", "7\n"],
     "collectionYear": ["2020", "0999", "20", " 2020", "２０２０", "2020\n", ""],
-    "runDate": ["2024-02-29", "2023-02-29", "2024-1-05", "2022-12-31", "0000-01-01", "1500-03-01", ""],
+    "runDate": [*_REAL_DATES, "2023-02-29", "2024-1-05", "0000-01-01", ""],
     "namespace": ["", "n1", "n2"],
     "value": ["", *(f"v{n}" for n in range(400))],
     "boolean": [True, False],
@@ -76,7 +77,8 @@ class _Maker(random.Random):
 
     def uuid(self):
         text = _UUID.format(self.randrange(256))
-        spellings = [text, text.upper(), "{" + text + "}", "URN:uuid:" + text, text.replace("-", "")]
+        plain = text.replace("-", "")
+        spellings = [text, text.upper(), "{" + text + "}", "URN:uuid:" + text, plain]
         return self.choice([*spellings, *["0" * 32] * 8])
 
     def value(self, shape, name=""):
@@ -87,7 +89,8 @@ class _Maker(random.Random):
             self.shuffle(fields)
             record = {field.name: self.value(field.dataType, field.name) for field in fields}
             if self.random() < 0.1:
-                record[self.choice(["extra", "a.b", "", "_unparsed"])] = self.choice([None, 1, {"x": []}])
+                unknown = self.choice(["extra", "a.b", "", "_unparsed"])
+                record[unknown] = self.choice([None, 1, {"x": []}])
             return record
         if isinstance(shape, ArrayType):
             return [self.value(shape.elementType) for _ in range(self.choice([0, 1, 1, 2, 2, 3]))]
@@ -111,21 +114,26 @@ class _Maker(random.Random):
         return records
 
     def text(self, value):
-        text = json.dumps(value, ensure_ascii=self.random() < 0.5, indent=self.choice([None, None, 1]))
-        broken = [text[: len(text) // 2], text[:-1], f"[{text}]", "", " ", "null", "[]", "{}", "7", "oops"]
+        indent = self.choice([None, None, 1])
+        text = json.dumps(value, ensure_ascii=self.random() < 0.5, indent=indent)
+        broken = [text[: len(text) // 2], text[:-1], f"[{text}]"]
+        broken += ["", " ", "null", "[]", "{}", "7", "oops"]
         return self.choice(broken) if self.random() < 0.1 else text
 
     def json_payload(self, value):
         text = self.text(value)
         literal = quoted(text)
-        faults = [None, b"", b'"', b"\xff" + literal, b'"\xff"', literal + b" ", literal + b',"a":"b"']
-        faults += [quoted(text + tail) for tail in (" x", "}", ',"a":1', " {}")] + [text.encode()] * 12
+        faults = [None, b"", b'"', b"\xff" + literal, b'"\xff"', *[text.encode()] * 12]
+        faults += [literal + tail for tail in (b" ", b',"a":"b"')]
+        faults += [quoted(text + tail) for tail in (" x", "}", ',"a":1', " {}")]
         return self.choice(faults) if self.random() < 0.15 else literal
 
     def clinical_payload(self):
-        samples = [(self.choice(_SAMPLE_IDS[:-1]), self.choice(_TEXTS)) for _ in range(self.randrange(5))]
+        ids = self.choices(_SAMPLE_IDS[:-1], k=self.randrange(5))
+        samples = [(primary_id, self.choice(_TEXTS)) for primary_id in ids]
         data = clinical_batch(*samples)
-        oddities = [None, data[:-1], data + b"\x08\x01", data + wire_field(1, b""), data + b"\x00\x00"]
+        oddities = [None, data[:-1]]
+        oddities += [data + tail for tail in (b"\x08\x01", wire_field(1, b""), b"\x00\x00")]
         oddities += [data + wire_field(1, wire_field(2, b"\xff")), wire_field(2, b"\xff") + data]
         return self.choice(oddities) if self.random() < 0.3 else data
 
@@ -137,7 +145,8 @@ class _Maker(random.Random):
             "lab.clinical.release": self.clinical_payload,
             "lab.clinical.update": self.clinical_payload,
         }
-        others = ["", "lab", "lab.", "lab..update", "lab.>.new", "LAB.request.new", "lab.request.new "]
+        others = ["", "lab", "lab.", "lab..update", "lab.>.new"]
+        others += ["LAB.request.new", "lab.request.new "]
         subjects = [*makers] * 8 + ["lab.sample.update"] * 8 + others
         rows = []
         for seq in range(-9, 1200, 3):
@@ -160,7 +169,8 @@ class _Maker(random.Random):
                 record["samples"] = samples[-4:]
             key = f"{record.get(id_field) or ''}_{entity}.json"
             if self.random() < 0.06:
-                key = self.choice([f"sub{entity}.json", key.upper(), f"{key}.gz", "", "x_clinical.json"])
+                misnamed = [f"sub{entity}.json", key.upper(), f"{key}.gz", "", "x_clinical.json"]
+                key = self.choice(misnamed)
             file = self.choices(["lab", "clinical", "Lab"], [30, 1, 1])[0], key, self.text(record)
             files += [file] * self.choice([1, 1, 1, 2])
         ids = self.sample(range(-5, 5000), len(files))
@@ -170,19 +180,25 @@ class _Maker(random.Random):
         ]
 
     def object_calls(self, landed):
-        files = [row[1:3] for row in landed] + [(None, None), ("lab", None), (None, "S0_sample.json")] * 9
+        unnamed = [(None, None), ("lab", None), (None, "S0_sample.json")]
+        files = [row[1:3] for row in landed] + unnamed * 9
         verbs = ["get_request", "get_sample", "get_sample", "delete", "delete", "DELETE"]
         return [(n, self.instant(), self.choice(verbs), *self.choice(files)) for n in range(300)]
 
     def stored(self, keys, shape, labels):
         return [
-            (*key, *self.choices([None, "", "x"], k=labels), self.text(self.record(shape)), stamp(self.time()))
+            (
+                *key,
+                *self.choices([None, "", "x"], k=labels),
+                self.text(self.record(shape)),
+                stamp(self.time()),
+            )
             for key in keys
         ]
 
     def request_records(self):
         rows = [(number, self.value(REQUEST)) for number in range(-2, 60)]
-        barred = [{"requestUuid": ""}, {"igoRequestId": "R1", "samples": [None, {"patientUuid": "x"}]}]
+        barred = [{"requestUuid": ""}, {"samples": [None, {"patientUuid": "x"}]}]
         return rows + list(enumerate(barred, start=100))
 
 

@@ -11,7 +11,8 @@ from tests.compare import assert_rows
 
 def test_messages_reach_the_same_tables_with_and_without_files(spark, tmp_path):
     order = message(1, "new_request", {"igoRequestId": "R1", "samples": [sample("S1")]})[3]
-    rows = [(1, NOON, "orders.placed", order), message(2, "clinical_release", clinical_batch(("S1", "")))]
+    release = message(2, "clinical_release", clinical_batch(("S1", "")))
+    rows = [(1, NOON, "orders.placed", order), release]
     source = f"{write_dataset(tmp_path / 'data', bus_messages=rows)}/bus_messages.parquet"
     lab, clinical, service, tables, direct = (str(tmp_path / name) for name in "abcde")
     subjects = ["--new-request", "orders.placed"]
@@ -22,7 +23,8 @@ def test_messages_reach_the_same_tables_with_and_without_files(spark, tmp_path):
 
     assert os.listdir(clinical) == ["S1_clinical.json"]
     for current in (TableLoad(spark, tables).tables.current(), DirectTables(spark, direct).read()):
-        assert_rows(current.select("IGO_REQUEST_ID", "IGO_PRIMARY_ID"), [("R1", None), ("R1", "S1")])
+        keys = current.select("IGO_REQUEST_ID", "IGO_PRIMARY_ID")
+        assert_rows(keys, [("R1", None), ("R1", "S1")])
 
 
 def test_a_job_is_listed_and_run_by_name(spark, tmp_path, messy_dir, capsys):

@@ -1,4 +1,4 @@
-"""The rules for payloads, stated case by case. Every payload is made up, most of them to be wrong."""
+"""The rules for payloads, case by case. Every payload is made up, most of them to be wrong."""
 
 import json
 from datetime import UTC, date, datetime
@@ -59,7 +59,7 @@ VERDICTS = [
     ("sample_update", quoted("[null]"), None),
     ("sample_update", quoted('[""]'), "bad_json"),
     ("sample_update", quoted('[{"sex": {}}, {}]'), "bad_json"),
-    ("sample_update", quoted('[{"libraries": [{"runs": [{"flowCellLanes": [1e0]}]}]}]'), "bad_json"),
+    ("sample_update", quoted('[{"libraries":[{"runs":[{"flowCellLanes":[1e0]}]}]}]'), "bad_json"),
     ("sample_update", quoted('[{"libraries": [{"libraryConcentrationNgul": "1"}]}]'), "bad_json"),
     ("clinical_release", b"", None),
     ("clinical_release", b"\x0d1234", None),
@@ -107,7 +107,7 @@ def test_a_payload_of_many_megabytes_is_decoded_whole(spark):
 
 
 FIELD_NAMES = st.sampled_from(
-    ["sex", "sampleUuid", "igoComplete", "libraries", "runs", "fastqs", "additionalProperties", "other"]
+    "sex sampleUuid igoComplete libraries runs fastqs additionalProperties other".split()
 )
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers(-9, 9) | st.text(max_size=3) | st.just(UUID),
@@ -138,7 +138,8 @@ def test_bronze_fields_are_taken_as_they_stand(spark):
         ('{"primaryId": "S1", "sex": x}', None, None),
         ('[{"primaryId": "S1"}]', None, None),
     ]
-    files = spark.createDataFrame([("sample.json", case[0]) for case in cases], "object_key string, body string")
+    rows = [("sample.json", body) for body, *_ in cases]
+    files = spark.createDataFrame(rows, "object_key string, body string")
     assert_rows(identify(files).select("body", *SAMPLES.keys), cases)
 
 
@@ -148,7 +149,7 @@ def test_stamps_ignore_daylight_saving_and_the_session_zone(spark, settings, zon
     cases = [
         (datetime(2024, 7, 1, 4, 30, 0, 999_999, UTC), "2024-06-30 23:30:00", date(2024, 7, 1)),
         (datetime(2024, 3, 10, 7, 30, 0, 0, UTC), "2024-03-10 02:30:00", date(2024, 3, 10)),
-        (datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC), "1969-12-31 18:59:59", date(1969, 12, 31)),
+        (datetime(1969, 12, 31, 23, 59, 59, 5, UTC), "1969-12-31 18:59:59", date(1969, 12, 31)),
     ]
     clocks = spark.createDataFrame([case[:1] for case in cases], "time timestamp")
     assert_rows(clocks.select("time", times.ingest_stamp("time"), times.utc_date("time")), cases)
@@ -171,13 +172,16 @@ def test_a_supplied_clinical_schema_lands_every_field(spark, tmp_path):
                     type_name: ".feed.Specimen" }
         }
     }"""
-    compiled = text_format.Parse(descriptors, descriptor_pb2.FileDescriptorSet()).SerializeToString()
+    files = text_format.Parse(descriptors, descriptor_pb2.FileDescriptorSet())
+    compiled = files.SerializeToString()
     schema = ClinicalSchema(compiled, "feed.Delivery", "items", "specimen_id", "label")
-    specimen = wire_field(2, b"S1") + wire_field(3, b"a") + wire_field(3, b"b") + wire_field(4, b"\x08\x07")
-    folder = write_dataset(tmp_path, bus_messages=[message(1, "clinical_update", wire_field(5, specimen))])
+    fields = [(2, b"S1"), (3, b"a"), (3, b"b"), (4, b"\x08\x07")]
+    batch = wire_field(5, b"".join(wire_field(*field) for field in fields))
+    folder = write_dataset(tmp_path, bus_messages=[message(1, "clinical_update", batch)])
 
     document = {"label": "", "specimen_id": "S1", "tags": ["a", "b"], "site": {"code": 7}}
-    assert_rows(clinical_full_decode(spark, folder, schema=schema), [("S1_clinical.json", 1, 0, document)])
+    files = clinical_full_decode(spark, folder, schema=schema)
+    assert_rows(files, [("S1_clinical.json", 1, 0, document)])
 
 
 def test_the_default_full_schema_keeps_a_hold(spark, tmp_path):

@@ -1,37 +1,87 @@
-"""Every job with an exact result, against its brute-force version."""
+"""Every job with an exact result, against its brute-force version and, if it has any, its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
+
+import duckdb
 import pytest
 
 from aliquot.catalog import JOBS
+from aliquot.jobs import bus_sql, feed_sql, history_sql, models, monitors_sql, tables_sql
 from aliquot.operators.timeline import MAX_GROUP_ROWS_SETTING
+from aliquot.schemas import INPUT_TABLES
 from tests.brute_force import EXPECTED
 from tests.brute_force.model import model_of
 from tests.compare import assert_rows
 
 EXACT_JOBS = [name for name in JOBS if name in EXPECTED]
+STATEMENTS = {
+    name.lower(): statement
+    for module in (bus_sql, feed_sql, history_sql, monitors_sql, tables_sql)
+    for name, statement in vars(module).items()
+    if name.lower() in JOBS
+}
 
+# The messy rows get the plans of a large cluster, in a session that is unusual in other ways too.
+MESSY_SETTINGS = {
+    MAX_GROUP_ROWS_SETTING: "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.caseSensitive": "true",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, lab_dir, messy_dir, empty_dir):
+    """The jobs of all selected tests, running side by side, since small jobs mostly wait."""
+    folders = {"lab": lab_dir, "messy": messy_dir, "empty": empty_dir}
+
+    def run(name, data):
+        session = spark.newSession()
+        for key, value in MESSY_SETTINGS.items() if data == "messy" else ():
+            session.conf.set(key, value)
+        return JOBS[name](session, folders[data]).toArrow()
+
+    selected = (item for item in request.session.items if "runs" in item.fixturenames)
+    cases = dict.fromkeys((i.callspec.params["name"], i.callspec.params["data"]) for i in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_on_the_lab_tables(spark, lab_dir, name):
-    assert_rows(JOBS[name](spark, lab_dir), EXPECTED[name](model_of(lab_dir)))
 
+@pytest.fixture
+def result(runs, name, data):
+    return runs[name, data].result()
 
+
+def test_only_models_and_supplied_schemas_lack_a_brute_force_version():
+    exempt = {name for name, job in JOBS.items() if job.__module__ == models.__name__}
+    assert set(JOBS) - set(EXACT_JOBS) == exempt | {"clinical_full_decode"}
+
+
+@pytest.mark.parametrize("data", ["lab", "messy"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_on_messy_rows_with_the_plans_of_a_large_cluster(spark, settings, messy_dir, name):
-    settings(
-        {
-            MAX_GROUP_ROWS_SETTING: "20",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.caseSensitive": "true",
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-        }
-    )
-    expected = list(EXPECTED[name](model_of(messy_dir)))
+def test_job_matches_brute_force(request, result, name, data):
+    expected = list(EXPECTED[name](model_of(request.getfixturevalue(f"{data}_dir"))))
     assert expected
-    result = JOBS[name](spark, messy_dir)
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize("data", ["lab"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(result, lab_dir, name, data):
+    def as_instant(value):
+        return value.replace(tzinfo=UTC) if isinstance(value, datetime) else value
+
+    with duckdb.connect() as database:
+        for table in INPUT_TABLES:
+            database.read_parquet(f"{lab_dir}/{table}.parquet").create_view(table)
+        stated = database.sql(STATEMENTS[name])
+        assert result.column_names == stated.columns
+        assert_rows(result, [map(as_instant, row) for row in stated.fetchall()])
+
+
+@pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_job_gives_no_rows_for_none(result, name, data):
+    assert result.num_rows == 0

@@ -46,13 +46,15 @@ def test_distinct_counts_are_close(spark, data_dir):
 
 
 def test_a_count_of_no_values_is_estimated_as_zero(spark, tmp_path):
-    folder = write_dataset(tmp_path, landed_files=landed((SPRING, {"primaryId": "S1", "cmoPatientId": ""})))
+    files = landed((SPRING, {"primaryId": "S1", "cmoPatientId": ""}))
+    folder = write_dataset(tmp_path, landed_files=files)
     expected = [("2024-02", 1, 1, 0, 0), ("all", 1, 1, 0, 0)]
     assert_rows(models.approx_distinct_entities(spark, folder), expected)
 
 
 def test_lag_percentiles_are_close_in_rank(spark, data_dir):
-    groups = grouped(model_of(data_dir).versions, lambda v: (v.destination, f"{v.modified_at:%Y-%m}"))
+    versions = model_of(data_dir).versions
+    groups = grouped(versions, lambda v: (v.destination, f"{v.modified_at:%Y-%m}"))
     result = models.approx_ingest_lag(spark, data_dir).collect()
     assert sorted(row[:2] for row in result) == sorted(groups)
     for row in result:
@@ -76,9 +78,11 @@ def test_hot_files_are_all_found(spark, data_dir):
 
 def test_hot_files_are_found_among_more_files_than_the_sketch_holds(spark, tmp_path):
     key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 600 = 1 THEN 'warm' ELSE string(id) END"
-    versions = spark.range(600_000, numPartitions=3).selectExpr("'lab' destination", f"{key} object_key")
+    numbers = spark.range(600_000, numPartitions=3)
+    versions = numbers.selectExpr("'lab' AS destination", f"{key} AS object_key")
     versions.write.parquet(str(tmp_path / "landed_files.parquet"))
-    found = {row.object_key: row.versions for row in models.approx_hot_keys(spark, str(tmp_path)).collect()}
+    result = models.approx_hot_keys(spark, str(tmp_path)).collect()
+    found = {row.object_key: row.versions for row in result}
     assert found == {"hot": pytest.approx(200_000, abs=300), "warm": pytest.approx(1000, abs=300)}
 
 
@@ -92,7 +96,8 @@ def test_failure_risks_rank_held_out_samples(spark, data_dir, messy_dir):
     assert sorted(row[:2] for row in result) == sorted(labels.items())
     assert all(0 <= row.risk <= 1 for row in result)
     if data_dir != messy_dir:
-        failed, passed = ([row.risk for row in result if row.failed is label] for label in (True, False))
+        failed = [row.risk for row in result if row.failed]
+        passed = [row.risk for row in result if not row.failed]
         area = fmean((a > b) + (a == b) / 2 for a in failed for b in passed)
         assert area >= (0.75 if len(result) >= 2000 else 0.65)
         if len(result) >= 2000:
@@ -119,7 +124,7 @@ def test_held_out_labels_do_not_move_the_risks(spark, tmp_path):
 def test_tumor_labels_are_predicted_for_held_out_samples(spark, data_dir, messy_dir):
     model, result = model_of(data_dir), models.tumor_normal_imputation(spark, data_dir).collect()
     labels = {
-        primary_id: status if (status := fold(record["tumorOrNormal"])) in ("tumor", "normal") else None
+        primary_id: {"tumor": "tumor", "normal": "normal"}.get(fold(record["tumorOrNormal"]))
         for primary_id, record in model.samples.items()
     }
     expected = [(key, label) for key, label in labels.items() if not label or is_later(model, key)]
@@ -157,7 +162,8 @@ def test_a_flood_moves_no_forecast(spark, tmp_path):
     times = [SPRING + timedelta(day) for day in range(112) for _ in range(daily(day))]
     folder = write_dataset(tmp_path, landed_files=landed(*((time, sample("S1")) for time in times)))
     for row in models.write_volume_forecast(spark, folder).collect():
-        assert row.forecast == pytest.approx(daily((row.write_date - SPRING.date()).days % 7), abs=0.1)
+        weekday = (row.write_date - SPRING.date()).days % 7
+        assert row.forecast == pytest.approx(daily(weekday), abs=0.1)
 
 
 def test_the_forecast_keeps_up_with_growth(spark, tmp_path):
@@ -181,14 +187,14 @@ def test_planted_anomalies_rank_first(spark, tmp_path):
         usual(306, libraries=[{"libraryConcentrationNgul": 9000.0}]),
     ]
     folder = write_dataset(tmp_path, landed_files=landed(*map(usual, range(90)), *planted))
-    ranked = sorted(models.metadata_anomaly_scores(spark, folder).collect(), key=lambda row: row.rank)
+    ranked = models.metadata_anomaly_scores(spark, folder).orderBy("rank").collect()
     oddest = {row.primary_id: row.oddest_field for row in ranked[:3]}
     assert oddest == {"S300": "species", "S303": "baitSet", "S306": "libraryConcentrationNgul"}
     assert all(row.score == 0 and row.oddest_field is None for row in ranked[3:])
 
 
 def test_every_current_sample_gets_an_anomaly_rank(spark, messy_dir):
-    ranked = sorted(models.metadata_anomaly_scores(spark, messy_dir).collect(), key=lambda row: row.rank)
+    ranked = models.metadata_anomaly_scores(spark, messy_dir).orderBy("rank").collect()
     assert sorted(row.primary_id for row in ranked) == sorted(model_of(messy_dir).samples)
     assert [row.rank for row in ranked] == list(range(1, len(ranked) + 1))
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)

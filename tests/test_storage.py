@@ -3,14 +3,16 @@
 import os
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from aliquot.session import run_together
 from aliquot.sources import stored
 from aliquot.sources.landing import LandingZone, StagingZone
 from aliquot.sources.stored import AppendTable, MergedTable
-from aliquot.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from aliquot.workspace import SHARED_FOLDER_SETTING, materialize, scratch, shared_folder
 from tests.compare import assert_rows
 
 SCHEMA = "key string, version int, owner string"
@@ -82,7 +84,8 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, table, monkeypatch):
 def test_keys_cannot_lead_out_of_a_landing_folder(spark, tmp_path):
     (tmp_path / "secret").write_text("outside")
     zone = LandingZone(spark, {"lab": str(tmp_path / "100% lab")})
-    keys = ["../secret", str(tmp_path / "secret"), ".a", "_a", "a:b", "a\\b", "a\n", "", None, "é" * 101]
+    keys = ["../secret", str(tmp_path / "secret"), ".a", "_a", "a:b", "a\\b", "a\n", "", None]
+    keys.append("é" * 101)
     rows = [("lab", key, "x") for key in keys] + [("other", "a", "x"), (None, "a", "x")]
     documents = spark.createDataFrame([*rows, ("lab", "é" * 100, "größe")], DOCUMENTS)
 
@@ -94,7 +97,8 @@ def test_keys_cannot_lead_out_of_a_landing_folder(spark, tmp_path):
 
 def test_a_staging_zone_deletes_only_the_named_files(spark):
     zone = StagingZone(spark)
-    zone.put(spark.createDataFrame([("lab", "a", ""), ("lab", "b", ""), ("clinical", "a", "")], DOCUMENTS))
+    files = [("lab", "a", ""), ("lab", "b", ""), ("clinical", "a", "")]
+    zone.put(spark.createDataFrame(files, DOCUMENTS))
     keys = [("lab", key, None) for key in ("a", "a", "B", "gone", "../clinical/a")]
     assert [zone.delete(spark.createDataFrame(keys, DOCUMENTS)) for _ in range(2)] == [1, 0]
     assert [os.listdir(folder) for folder in zone.folders.values()] == [["b"], ["a"]]
@@ -105,6 +109,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(file.startswith(folder) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_scratch_removes_what_its_block_materialized_and_nothing_else(spark):
+    kept = materialize(spark.range(3))
+    with scratch(spark):
+        (passing,) = run_together(spark, lambda: materialize(spark.range(3)).inputFiles())
+    assert passing and not any(os.path.exists(urlparse(file).path) for file in passing)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):

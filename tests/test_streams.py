@@ -99,8 +99,9 @@ def test_sinks_share_a_consumer_and_survive_a_crash(
 def test_a_message_is_done_only_when_its_files_are_written(spark, tmp_path, monkeypatch):
     output = str(tmp_path / "output")
     folders = {name: str(tmp_path / name) for name in ("lab", "clinical")}
+    samples = [sample("S1"), sample("../S2")]
     rows = [
-        message(1, "new_request", {"igoRequestId": "R1", "samples": [sample("S1"), sample("../S2")]}),
+        message(1, "new_request", {"igoRequestId": "R1", "samples": samples}),
         message(2, "clinical_release", clinical_batch(("S1", "name"))),
         message(3, "sample_update", b"\xff"),
     ]
@@ -128,7 +129,8 @@ def test_an_older_write_leaves_the_file_untouched(spark, tmp_path):
 
     def land(seq):
         update = message(seq, "sample_update", [sample("S1", sampleName=f"at {seq}")])
-        bus_service.land_messages(deliver(spark, tmp_path / "inbox", seq, [update]), folders, output)
+        stream = deliver(spark, tmp_path / "inbox", seq, [update])
+        bus_service.land_messages(stream, folders, output)
         return json.loads(file.read_text())["sampleName"], file.stat().st_mtime_ns
 
     first = land(5)
@@ -141,7 +143,8 @@ def test_a_consumer_gets_only_what_passes_its_filter(spark, tmp_path):
         message(1, "new_request", {"igoRequestId": "R1"}),
         message(2, "request_update", [{"igoRequestId": "R2"}]),
     ]
-    stream, consumer = deliver(spark, tmp_path / "inbox", "all", rows), Consumer("revisions", "*.*.update")
+    stream = deliver(spark, tmp_path / "inbox", "all", rows)
+    consumer = Consumer("revisions", "*.*.update")
     tables = bus_service.load_messages(stream, str(tmp_path / "output"), consumer)
     assert_rows(tables.read().select("IGO_REQUEST_ID"), [("R2",)])
 
@@ -179,7 +182,8 @@ def test_a_folder_is_streamed_file_by_file(spark, tmp_path):
     for _ in range(2):
         load.follow_folder(str(folder))
 
-    names = list(zip(["a%20+[é]_sample.json", "subsample.json", "cut_request.json", "notes.gz", "*"]))
+    loaded = ["a%20+[é]_sample.json", "subsample.json", "cut_request.json", "notes.gz", "*"]
+    names = [(name,) for name in loaded]
     assert_rows(load.raw.read().select("inputFileName"), names)
     assert load.raw.read().select("ingestTime").distinct().count() == 1
     assert_rows(
