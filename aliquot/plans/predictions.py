@@ -159,6 +159,7 @@ def anomaly_scores(landed: DataFrame) -> DataFrame:
     A value's surprise is the negative logarithm of its share among samples in the same context,
     such as a bait set given the panel. A sample scores the bits by which its values are more
     surprising than is usual in their contexts, so a field with many ordinary values adds little.
+    IDs are judged and shown by their shape, such as ``x-x``, and numbers by their power of two.
     """
     traits = _traits()
     entry = "struct<field: string, context: string, value: string>"
