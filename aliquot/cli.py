@@ -122,4 +122,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
-    options.handle(options)
+    try:
+        options.handle(options)
+    except KeyboardInterrupt:
+        raise SystemExit("Stopped. A service resumes when it is given the same output.") from None

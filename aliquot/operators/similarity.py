@@ -11,9 +11,8 @@ from aliquot.operators.joins import skew_join
 from aliquot.operators.timeline import Timeline, total
 from aliquot.workspace import materialize
 
-
-def _at_least(number: Column, share: Fraction, whole: Column) -> Column:
-    return number * share.denominator >= whole * share.numerator
+# The pairs that one set with many owners gives are shared among up to this many tasks.
+MAX_SALTS = 256
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -21,50 +20,102 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
 
     Gives ``owner_a`` < ``owner_b``, the number of ``shared`` items and the ``similarity``.
 
+    Equal sets are compared as one, and their owners are filled in only for the result. Sets stay
+    rows throughout, so a huge one is split like any other hot key.
+    """
+    members = materialize(members.distinct())
+    owners = materialize(_owners_by_set(members, min_size))
+    sets = owners.where("owner = set_id")
+    items = skew_join(members, sets, ["owner"]).drop("owner")
+    with_itself = sets.where("salts > 1").selectExpr(
+        "set_id", "set_id AS other", "salts", "2 * size AS both_sizes", "size AS shared"
+    )
+    return _between_owners(_similar_pairs(items, threshold).unionByName(with_itself), owners)
+
+
+def _owners_by_set(members: DataFrame, min_size: int) -> DataFrame:
+    """Each owner with the ``size`` of its set and a ``set_id``, the smallest owner of an equal set.
+
+    Sets are recognized by a 128-bit fingerprint that doesn't depend on the order of their items.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in ("first", "second"))
+    owners = (
+        members.groupBy("owner")
+        .agg(F.count("*").alias("size"), F.struct(*halves).alias("fingerprint"))
+        .where(F.col("size") >= min_size)
+    )
+    sets = owners.groupBy("size", "fingerprint").agg(
+        F.min("owner").alias("set_id"), F.least(F.count("*"), F.lit(MAX_SALTS)).alias("salts")
+    )
+    return skew_join(owners, sets, ["size", "fingerprint"]).drop("fingerprint")
+
+
+def _at_least(number: Column, share: Fraction, whole: Column) -> Column:
+    return number * share.denominator >= whole * share.numerator
+
+
+def _similar_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """The similar pairs (``set_id``, ``other``) among distinct sets, with the other's ``salts``.
+
     Items are ordered from rare to common, and two similar sets must share one of their first few
     (the prefix and positional filters of Xiao et al., "Efficient Similarity Joins for Near
-    Duplicate Detection", 2008). Only those propose pairs, so an item that is in a great many sets
-    proposes none. Sets stay rows throughout, so a huge one is split like any other hot key.
+    Duplicate Detection", 2008). Only those propose pairs, and a set's most common items don't.
     """
-    members = materialize(members.distinct())
-    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
+    frequencies = items.groupBy("item").agg(F.count("*").alias("frequency"))
+    shareable = skew_join(items, frequencies.where("frequency > 1"), ["item"])
     ranked = materialize(
-        Timeline.of(skew_join(members, frequencies, ["item"]), ["owner"], ["frequency", "item"])
-        .look_back(before=total(F.lit(1)))
+        Timeline.of(shareable, ["set_id"], ["frequency", "item"])
         .look_ahead(after=total(F.lit(1)))
-        .rows.where("frequency > 1")
-        .selectExpr("owner", "item", "before + 1 + after AS size", "1 + after AS rest")
-        .where(F.col("size") >= min_size)
+        .rows.selectExpr("set_id", "item", "size", "1 + after AS rest", "salts")
     )
 
     # From its first shared item on, each set must still hold as many items as the pair must share.
     overlap_share = threshold / (1 + threshold)
     size, rest = F.col("size"), F.col("rest")
-    small = ranked.where(_at_least(rest, 2 * overlap_share, size))
+    small = ranked.where(_at_least(rest, 2 * overlap_share, size)).drop("salts")
     large = ranked.where(_at_least(rest, threshold, size)).toDF(
-        "other", "item", "other_size", "other_rest"
+        "other", "item", "other_size", "other_rest", "salts"
     )
     both_sizes = size + F.col("other_size")
     candidates = (
         skew_join(large, small, ["item"])
-        .where("size < other_size OR (size = other_size AND owner < other)")
+        .where("size < other_size OR (size = other_size AND set_id < other)")
         .where(_at_least(F.least(rest, "other_rest"), overlap_share, both_sizes))
-        .select("owner", "other", both_sizes.alias("both_sizes"))
+        .select("set_id", "other", "salts", both_sizes.alias("both_sizes"))
         .distinct()
     )
 
-    offered = skew_join(ranked.select("owner", "item"), candidates, ["owner"])
-    held = ranked.selectExpr("owner AS other", "item")
-    shared = F.col("shared")
+    offered = skew_join(ranked.select("set_id", "item"), candidates, ["set_id"])
+    held = ranked.selectExpr("set_id AS other", "item")
     return (
         skew_join(offered, held, ["other", "item"], "left_semi")
-        .groupBy("owner", "other", "both_sizes")
+        .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))
-        .where(_at_least(shared, overlap_share, F.col("both_sizes")))
-        .select(
-            F.least("owner", "other").alias("owner_a"),
-            F.greatest("owner", "other").alias("owner_b"),
-            shared,
-            (shared / (F.col("both_sizes") - shared)).alias("similarity"),
+        .where(_at_least(F.col("shared"), overlap_share, F.col("both_sizes")))
+    )
+
+
+def _between_owners(pairs: DataFrame, owners: DataFrame) -> DataFrame:
+    """Pairs of sets as pairs of their owners.
+
+    Few rows go into the second join but very many may come out, which adaptive execution can't
+    foresee. So it is salted.
+    """
+    firsts = skew_join(owners.select("set_id", "owner"), pairs, ["set_id"]).withColumn(
+        "salt", F.pmod(F.xxhash64("owner"), "salts")
+    )
+    seconds = owners.selectExpr(
+        "set_id AS other", "owner AS other_owner", "explode(sequence(0, salts - 1)) AS salt"
+    )
+    tasks = owners.sparkSession.sparkContext.defaultParallelism
+    return (
+        firsts.repartition(tasks, "other", "salt")
+        .join(seconds, ["other", "salt"])
+        .where("set_id != other OR owner < other_owner")
+        .selectExpr(
+            "least(owner, other_owner) AS owner_a",
+            "greatest(owner, other_owner) AS owner_b",
+            "shared",
+            "shared / (both_sizes - shared) AS similarity",
         )
     )

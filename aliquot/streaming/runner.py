@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,9 @@ def _run(writer: DataStreamWriter, checkpoint: str, every: str | None) -> None:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
+        # An interrupt ends a wait in Python cleanly, but breaks off a wait inside the JVM.
+        while every and query.isActive:
+            time.sleep(1)
         query.awaitTermination()
     finally:
         query.stop()
