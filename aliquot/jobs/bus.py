@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from aliquot.consumers import CLINICAL_KINDS, JSON_KINDS, Consumer
 from aliquot.functions.protobuf import ClinicalSchema
 from aliquot.functions.text import byte_size
-from aliquot.operators.strict_json import unquote
 from aliquot.plans import reconcile, routing
 from aliquot.plans.messages import (
     accepted,
@@ -179,9 +178,9 @@ def rejects_replay(spark: SparkSession, data_dir: str, output: str | None = None
     """
     output = output or new_folder(spark, "rejects_replay")
     messages = read_for_parsing(spark, data_dir, "bus_messages")
-    misquoted = route(messages, JSON_KINDS).where(unquote("data").isNull())
-    judged = materialize(reconcile.judge_as_bare_json(once_per_message(misquoted)))
-    applied = explode_writes(decode(messages, JSON_KINDS))
+    decoded = store_decoded(decode(messages, JSON_KINDS))
+    judged = materialize(reconcile.judge_as_bare_json(once_per_message(rejected(decoded))))
+    applied = explode_writes(decoded)
     winners, _ = run_together(
         spark,
         lambda: write_table(reconcile.winning_replays(judged, applied), f"{output}/documents"),

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from aliquot.functions.keys import claims
+from aliquot.operators.joins import never_broadcast
 from aliquot.plans import history
 from aliquot.plans.tables import bronze_rows
 from aliquot.schemas import SAMPLES, Entity
@@ -24,9 +25,10 @@ def _bronze(spark: SparkSession, data_dir: str, entity: Entity | None = None) ->
 def sample_history_scd2(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every sample's dated periods with their documents, and return the periods."""
     output = output or new_folder(spark, "sample_history")
-    documents = read_table(spark, data_dir, "landed_files").where(claims(SAMPLES, "object_key"))
+    versions = read_table(spark, data_dir, "landed_files").where(claims(SAMPLES, "object_key"))
+    documents = never_broadcast(versions.selectExpr("version_id", "body AS SAMPLE_JSON"))
     periods = history.sample_periods(_bronze(spark, data_dir, SAMPLES))
-    table = periods.join(documents.selectExpr("version_id", "body AS SAMPLE_JSON"), "version_id")
+    table = periods.join(documents, "version_id")
     return write_table(table, f"{output}/sample_history").select(*periods.columns)
 
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aliquot.plans import estimates, predictions
+from aliquot.plans import anomalies, estimates, forecast, predictions
 from aliquot.plans.tables import bronze_rows
 from aliquot.schemas import SAMPLES
 from aliquot.sources.dataset import read_for_parsing, read_table
@@ -47,9 +47,9 @@ def tumor_normal_imputation(
 
 def write_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the last four weeks' daily writes, so that stalls and floods stand out."""
-    return predictions.volume_forecast(read_table(spark, data_dir, "landed_files"))
+    return forecast.volume_forecast(read_table(spark, data_dir, "landed_files"))
 
 
 def metadata_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the current samples by how unusual their metadata is, for curators to look at."""
-    return predictions.anomaly_scores(read_table(spark, data_dir, "landed_files"))
+    return anomalies.anomaly_scores(read_table(spark, data_dir, "landed_files"))

@@ -1,4 +1,4 @@
-"""Joins whose hot keys are split over many tasks."""
+"""Joins that hold up under hot keys and misleading size estimates."""
 
 from __future__ import annotations
 
@@ -31,3 +31,8 @@ def skew_join(
     same_hash = F.xxhash64(*keys) == F.xxhash64(*theirs)
     renamed = right.withColumnsRenamed(dict(zip(keys, theirs)))
     return left.join(renamed, [same_hash, *equal], how).drop(*theirs)
+
+
+def never_broadcast(documents: DataFrame) -> DataFrame:
+    """Mark a join input that holds documents, whose size Spark would judge by compressed bytes."""
+    return documents.hint("merge")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aliquot.functions.keys import is_safe_key
 from aliquot.functions.text import byte_size
-from aliquot.operators.joins import skew_join
+from aliquot.operators.joins import never_broadcast, skew_join
 from aliquot.operators.timeline import Timeline, nearest
 from aliquot.plans.current import newest_versions
 from aliquot.plans.extracts import parse_documents
@@ -45,7 +45,7 @@ def look_up(calls: DataFrame, landed: DataFrame) -> DataFrame:
     A file is parsed once per type, however many calls ask for it, and never if none does.
     """
     reads, asked = _reads(calls), [*FILE_KEY, "entity"]
-    files = newest_versions(landed).select(*FILE_KEY, "body")
+    files = never_broadcast(newest_versions(landed).select(*FILE_KEY, "body"))
     found = files.join(reads.select(*asked).distinct(), list(FILE_KEY))
     answers = parse_documents(found, ENTITIES, ["uuid", "genePanel", "body"]).selectExpr(
         *asked,

@@ -1,31 +1,20 @@
-"""Models that are learned from the landed files: risks, missing labels, volume and anomalies."""
+"""Classifiers that learn from earlier samples and score later ones."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aliquot.functions.text import fold, plain_number
 from aliquot.functions.times import utc_date
 from aliquot.operators.classifier import fit_and_score
-from aliquot.operators.joins import skew_join
-from aliquot.operators.timeline import Timeline, total
 from aliquot.plans.current import current_samples
 from aliquot.plans.sequencing import is_failure
-from aliquot.schemas import SAMPLE
 from aliquot.workspace import materialize
 
 TISSUE_FIELDS = ("preservation", "sampleClass", "sampleOrigin", "oncotreeCode")
-DESCRIPTIVE_FIELDS = ("species", "sex", "tumorOrNormal", "sampleType", "tissueLocation")
-ID_FIELDS = ("primaryId", "cmoPatientId", "cmoSampleName", "tubeId")
-
-TEST_WEEKS = 4
-BASELINE_WEEKS = 8
-TRAINING_WEEKS = 16
-LEVEL_HALF_LIFE_WEEKS = 3
-FLOOD_QUANTILE = 0.95
 
 
 def _mean_log(values: Column) -> Column:
@@ -34,11 +23,13 @@ def _mean_log(values: Column) -> Column:
     return F.try_divide(F.aggregate(logs, F.lit(0.0), lambda a, b: a + b), F.array_size(logs))
 
 
-def _log_concentration() -> Column:
+def log_concentration() -> Column:
+    """The mean logarithm of the measured concentrations in a sample's ``libraries``."""
     return _mean_log(F.col("libraries.libraryConcentrationNgul"))
 
 
-def _log_capture_input() -> Column:
+def log_capture_input() -> Column:
+    """The mean logarithm of the readable capture inputs in a sample's ``libraries``."""
     return _mean_log(F.transform("libraries.captureInputNg", plain_number))
 
 
@@ -55,8 +46,8 @@ def failure_risks(landed: DataFrame, train_before: date) -> DataFrame:
             F.exists(F.array_compact("qcReports"), is_failure).alias("failed"),
             (utc_date("modified_at") < train_before).alias("trains"),
             fold("preservation").alias("preservation"),
-            _log_concentration().alias("concentration"),
-            _log_capture_input().alias("capture_input"),
+            log_concentration().alias("concentration"),
+            log_capture_input().alias("capture_input"),
         )
     )
     training, later = samples.where("trains"), samples.where("NOT trains")
@@ -86,116 +77,3 @@ def tumor_probabilities(landed: DataFrame, train_before: date) -> DataFrame:
         "probability AS p_tumor",
         "if(probability >= 0.5, 'tumor', 'normal') AS predicted",
     )
-
-
-def volume_forecast(landed: DataFrame) -> DataFrame:
-    """Daily writes per destination in the last four weeks, and a forecast from the weeks before.
-
-    The forecast is an exponentially weighted level times the weekday's share of the week. Floods
-    are clipped first, so that they stand out instead of raising what is expected. ``baseline`` is
-    the mean of the same weekday in the last eight weeks. After the first count, every step sees
-    only one row per destination and day.
-    """
-    daily = landed.groupBy("destination", utc_date("modified_at").alias("write_date")).agg(
-        F.count("*").alias("actual")
-    )
-    daily = materialize(daily)
-    last_day = F.lit(daily.agg(F.max("write_date")).first()[0]).cast("date")
-    ages = F.sequence(F.lit(0), F.lit(7 * (TEST_WEEKS + TRAINING_WEEKS) - 1))
-    days = (
-        daily.groupBy("destination")
-        .agg(F.min("write_date").alias("first_day"))
-        .withColumn("age", F.explode(ages))
-        .withColumn("write_date", F.date_sub(last_day, F.col("age")))
-        .join(daily, ["destination", "write_date"], "left")
-        .fillna({"actual": 0})
-        .selectExpr("*", "age % 7 AS weekday", f"age div 7 - {TEST_WEEKS} AS weeks_back")
-    )
-
-    of_destination = Window.partitionBy("destination")
-    of_weekday = Window.partitionBy("destination", "weekday")
-    learned = F.expr("if(weeks_back >= 0 AND write_date >= first_day, actual, NULL)")
-    ceiling = F.percentile(learned, FLOOD_QUANTILE).over(of_destination)
-    weight = F.when(learned.isNotNull(), F.pow(0.5, F.col("weeks_back") / LEVEL_HALF_LIFE_WEEKS))
-    usual = F.col("usual")
-    weighted, weights = (F.sum(term).over(of_destination) for term in (weight * usual, weight))
-    level = F.try_divide(weighted, weights)
-    rhythm = F.try_divide(F.avg(usual).over(of_weekday), F.avg(usual).over(of_destination))
-    recent = F.when(F.col("weeks_back").between(0, BASELINE_WEEKS - 1), F.col("actual"))
-    return (
-        days.withColumn("usual", F.when(learned > ceiling, ceiling).otherwise(learned))
-        .withColumn("baseline", F.avg(recent).over(of_weekday))
-        .withColumn("forecast", F.coalesce(level * rhythm, level, F.lit(0.0)))
-        .where("weeks_back < 0")
-        .select("destination", "write_date", "actual", "baseline", "forecast")
-    )
-
-
-def _traits() -> dict[str, tuple[Column, Column]]:
-    """What is judged about a sample: for each trait, the context it is judged in and its value."""
-
-    def shape(text: str) -> Column:
-        return F.regexp_replace(text, r"[A-Za-z0-9]+", "x")
-
-    def magnitude(mean_log: Column) -> Column:
-        return F.pow(2, F.rint(mean_log / F.log(F.lit(2))))
-
-    anywhere, status = F.lit(""), fold("tumorOrNormal")
-    traits = {name: (anywhere, F.col(name)) for name in DESCRIPTIVE_FIELDS}
-    traits |= {name: (status, F.col(name)) for name in TISSUE_FIELDS}
-    traits |= {name: (anywhere, shape(name)) for name in ID_FIELDS}
-    return traits | {
-        "baitSet": (F.col("genePanel"), F.col("baitSet")),
-        "collectionYear": (anywhere, F.col("collectionYear")),
-        "libraries": (anywhere, F.array_size("libraries")),
-        "libraryConcentrationNgul": (fold("preservation"), magnitude(_log_concentration())),
-        "captureInputNg": (anywhere, magnitude(_log_capture_input())),
-    }
-
-
-def anomaly_scores(landed: DataFrame) -> DataFrame:
-    """Rank the current samples by how unusual their metadata is, and name each one's oddest value.
-
-    A value's surprise is the negative logarithm of its share among samples in the same context,
-    such as a bait set given the panel. A sample scores the bits by which its values are more
-    surprising than is usual in their contexts, so a field with many ordinary values adds little.
-    IDs are judged and shown by their shape, such as ``x-x``, and numbers by their power of two.
-    """
-    traits = _traits()
-    entry = "struct<field: string, context: string, value: string>"
-    entries = (
-        F.struct(F.lit(name), context, F.coalesce(value.cast("string"), F.lit(""))).cast(entry)
-        for name, (context, value) in traits.items()
-    )
-    samples = current_samples(landed, "genePanel", *(n for n in traits if n in SAMPLE.names))
-    observed = materialize(samples.select("primary_id", F.inline(F.array(*entries))))
-
-    contexts, values = ["field", "context"], ["field", "context", "value"]
-    counts = observed.groupBy(*values).agg(F.count("*").alias("samples"))
-    typical = counts.groupBy(*contexts).agg(
-        F.expr("sum(samples * log2(samples)) / sum(samples) AS typical")
-    )
-    # Decimal sums don't depend on the order of adding, so equal samples tie and go by ID.
-    bits = "CAST(typical - log2(samples) AS DECIMAL(8, 6)) AS bits"
-    surprises = materialize(
-        skew_join(counts, typical, contexts).selectExpr(*values, bits).where("bits > 0")
-    )
-    unremarkable = observed.where("field = 'primaryId'").select("primary_id")
-    scores = (
-        skew_join(observed, surprises, values)
-        .unionByName(unremarkable, allowMissingColumns=True)
-        .groupBy("primary_id")
-        .agg(
-            (-F.zeroifnull(F.sum("bits"))).alias("plainness"),
-            F.max(F.struct("bits", "field", "value")).alias("oddest"),
-        )
-        .withColumn("everyone", F.lit(0))
-    )
-    ranked = Timeline.of(scores, ["everyone"], ["plainness", "primary_id"])
-    return ranked.look_back(ahead=total(F.lit(1))).rows.selectExpr(
-        "primary_id",
-        "ahead + 1 AS rank",
-        "CAST(-plainness AS DOUBLE) AS score",
-        "oddest.field AS oddest_field",
-        "oddest.value AS oddest_value",
-    )

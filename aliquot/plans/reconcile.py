@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aliquot.consumers import CLINICAL_KINDS, JSON_KINDS
 from aliquot.functions.keys import is_safe_key, object_key
 from aliquot.functions.text import digest
-from aliquot.operators.joins import skew_join
+from aliquot.operators.joins import never_broadcast, skew_join
 from aliquot.operators.latest import latest_per_key
 from aliquot.operators.strict_json import utf8_text
 from aliquot.plans.current import current_requests, current_samples, newest_lab_versions
@@ -36,7 +36,7 @@ def backlog_effects(messages: DataFrame, landed: DataFrame) -> DataFrame:
             _of_last_write("pending").alias("pending"),
         )
     )
-    files = newest_lab_versions(landed).select("object_key", "version_id", "body")
+    files = never_broadcast(newest_lab_versions(landed).select("object_key", "version_id", "body"))
     effect = (
         F.when(F.isnull("version_id"), "create")
         .when(F.isnotnull("reason"), "repair")
@@ -61,7 +61,7 @@ def embedded_drift(landed: DataFrame) -> DataFrame:
     )
     differing = ", ".join(f"if(embedded.{n} <=> own.{n}, NULL, '{n}')" for n in SAMPLE.names)
     return (
-        skew_join(embedded, own, ["primary_id"], "left")
+        skew_join(embedded, never_broadcast(own), ["primary_id"], "left")
         .withColumn("fields", F.expr(f"if(own IS NULL, NULL, concat_ws(',', {differing}))"))
         .selectExpr(
             "request_id",
@@ -100,9 +100,9 @@ def clinical_matches(messages: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
-def judge_as_bare_json(misquoted: DataFrame) -> DataFrame:
-    """Decode ``bad_quoting`` rejects again, taking each payload itself as the JSON text."""
-    bare = misquoted.withColumn("text", utf8_text("data"))
+def judge_as_bare_json(rejects: DataFrame) -> DataFrame:
+    """Decode the ``bad_quoting`` rejects again, taking each payload itself as the JSON text."""
+    bare = rejects.where("reason = 'bad_quoting'").withColumn("text", utf8_text("data"))
     judged = decode_texts(bare, JSON_KINDS, ["body"])
     return judged.withColumn("reason", F.expr("if(text IS NULL, 'bad_json', reason)")).drop("text")
 

@@ -60,13 +60,13 @@ class Ledger(MergedTable):
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row for each message of a batch that no earlier batch had.
 
-        ``seq`` grows with time, so the batch's range lets the scan skip the ledger's older files
-        unless the batch really holds an old message.
+        ``seq`` grows with time, so the batch's range lets the scan skip the older part of the
+        ledger unless the batch really holds an old message.
         """
         if batch_id == 0:
             return once_per_message(batch)
         low, high = batch.agg(F.min("seq"), F.max("seq")).first()
-        nearby = self.read(before=batch_id).where(F.col("seq").between(F.lit(low), F.lit(high)))
+        nearby = self.scan(before=batch_id).where(F.col("seq").between(F.lit(low), F.lit(high)))
         return once_per_message(batch).join(nearby, "seq", "left_anti")
 
 
