@@ -1,15 +1,17 @@
 """Stored tables, landing folders and the shared folder."""
 
 import os
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from aliquot.session import run_together
-from aliquot.sources import stored
+from aliquot.sources import file_actions, stored
 from aliquot.sources.landing import LandingZone, StagingZone
 from aliquot.sources.stored import AppendTable, MergedTable
 from aliquot.workspace import SHARED_FOLDER_SETTING, materialize, scratch, shared_folder
@@ -95,6 +97,19 @@ def test_keys_cannot_lead_out_of_a_landing_folder(spark, tmp_path):
     assert (tmp_path / "secret").read_text() == "outside"
 
 
+def test_calls_to_a_remote_store_overlap_and_keep_their_order():
+    all_started = threading.Barrier(3, timeout=10)
+
+    def name_after_waiting(_file_system, path):
+        all_started.wait()
+        return os.path.basename(path)
+
+    keys = ["c", None, "a", "b"]
+    batches = [(pa.array(["lab"] * len(keys)), pa.array(keys))]
+    results = file_actions.apply(name_after_waiting, {"lab": "mock:///lab"}, pa.string(), batches)
+    assert [batch.to_pylist() for batch in results] == [keys]
+
+
 def test_a_staging_zone_deletes_only_the_named_files(spark):
     zone = StagingZone(spark)
     files = [("lab", "a", ""), ("lab", "b", ""), ("clinical", "a", "")]
