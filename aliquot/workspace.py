@@ -7,7 +7,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -55,17 +55,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table also gives the planner true sizes to choose joins by, and lets each later
     reader prune columns. A checkpoint does neither.
     """
-    parent = _scratch_folder.get() or shared_folder(rows.sparkSession)
+    return _write_step(rows, _scratch_folder.get())
+
+
+def _write_step(rows: DataFrame, parent: str | None) -> DataFrame:
+    parent = parent or shared_folder(rows.sparkSession)
     return write_table(rows, f"{parent}/step-{uuid.uuid4().hex}")
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[None]:
-    """Keep what the block materializes in a new folder, and remove that folder when it ends."""
-    folder = new_folder(spark, "scratch")
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep what the block materializes in a new folder, and remove that folder when it ends.
+
+    It gives a function that stores a result outside that folder, so that it outlives the block.
+    """
+    outer, folder = _scratch_folder.get(), new_folder(spark, "scratch")
     token = _scratch_folder.set(folder)
     try:
-        yield
+        yield lambda result: _write_step(result, outer)
     finally:
         _scratch_folder.reset(token)
         file_system, location = locate(spark, folder)
