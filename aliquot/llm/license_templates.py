@@ -11,15 +11,27 @@ PHRASES = (
     "SPDX-License-Identifier: {}",
 )
 
+# The versions and restrictions of Creative Commons licences.
+CC_VERSIONS = ("2.0", "3.0", "4.0")
+CC_TERMS = {"NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+
 # What each family of licences is called.
 NAMES = {
     "AGPL": ("GNU Affero General Public License", "AGPL-3.0", "AGPLv3"),
     "Apache": ("Apache License, Version 2.0", "Apache License", "Apache-2.0"),
     "BSD": ("BSD License", "BSD-style license", "BSD-2-Clause", "BSD-3-Clause"),
-    "CC-BY": ("Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC BY 3.0"),
-    "CC-BY-NC": ("Creative Commons Attribution-NonCommercial", "CC BY-NC 4.0", "CC BY-NC"),
-    "CC-BY-ND": ("Creative Commons Attribution-NoDerivatives", "CC BY-ND 4.0", "CC BY-ND"),
-    "CC-BY-SA": ("Creative Commons Attribution-ShareAlike", "CC BY-SA 4.0", "CC BY-SA"),
+    "CC-BY": (
+        "Creative Commons Attribution 4.0 International License",
+        *(f"CC BY {version}" for version in CC_VERSIONS),
+    ),
+    **{
+        f"CC-BY-{term}": (
+            f"Creative Commons Attribution-{spelled_out}",
+            f"CC BY-{term}",
+            *(f"CC BY-{term} {version}" for version in CC_VERSIONS),
+        )
+        for term, spelled_out in CC_TERMS.items()
+    },
     "GPL": (
         "GNU General Public License, version 3",
         "GNU General Public License",

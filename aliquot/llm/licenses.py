@@ -9,6 +9,7 @@ probabilities are calibrated on examples that it wasn't fitted to.
 from __future__ import annotations
 
 import random
+import re
 from dataclasses import dataclass
 from string import ascii_lowercase
 
@@ -37,6 +38,8 @@ from aliquot.operators.evaluation import with_column_once
 
 CLASSES = ["none", "unknown", *NAMES]
 NONE, UNKNOWN = 0, 1
+FILLER = "something"
+SURE_WITHOUT_TEMPLATE = 0.9
 TEMPLATES = [
     (CLASSES.index(family), text)
     for family, names in NAMES.items()
@@ -129,7 +132,8 @@ class LicenseModel:
         """The paragraphs that are more likely a notice than prose, with spans in characters.
 
         ``family`` is the ``predicted`` class if its ``probability`` and its ``similarity`` to a
-        template of that class reach the given bounds, and otherwise ``unknown``.
+        template of that class reach the given bounds. Otherwise it is ``unknown``, and the
+        paragraph counts only if it is almost surely some notice.
         """
 
         def prepare():
@@ -154,7 +158,8 @@ class LicenseModel:
                     probability=probability,
                     similarity=similarity,
                 )
-                return lists_of(paragraphs.owners[notices], len(texts), found)
+                stands = confirmed | (1 - chances[notices, NONE] >= SURE_WITHOUT_TEMPLATE)
+                return lists_of(paragraphs.owners[notices[stands]], len(texts), found.filter(stands))
 
             return scan
 
@@ -162,10 +167,19 @@ class LicenseModel:
 
 
 def _examples(prose: list[str], per_class: int, seed: int) -> tuple[pa.Array, np.ndarray]:
-    """Paragraphs with their classes: notices of every kind, prose, and prose with stray terms."""
+    """Paragraphs with their classes: notices of every kind, prose, and prose with fragments."""
     chance = random.Random(seed)
     known_names = sum(NAMES.values(), ())
-    terms = " ".join([*PHRASES, *(text for _, text in TEMPLATES)]).split()
+    names = {" ".join(re.findall(r"\w+", name)) for name in known_names}
+    phrasing = re.findall(r"\w+", " ".join([*PHRASES * 3, *sum(NOTICES.values(), ())]))
+    ordinary = [word for word in phrasing if word.islower()]
+    worded = [re.findall(r"\w+", text) for _, text in TEMPLATES]
+    runs = (" ".join(w[at : at + size]) for w in worded for size in (1, 2) for at in range(len(w)))
+    fragments = [run for run in (*phrasing, *runs) if run not in names]
+
+    def reworded(text: str, share: float) -> str:
+        is_lost = (chance.random() < share and "{}" not in word for word in text.split())
+        return " ".join(FILLER if lost else word for word, lost in zip(text.split(), is_lost))
 
     def notice(label: int) -> str:
         if label == UNKNOWN:
@@ -175,20 +189,20 @@ def _examples(prose: list[str], per_class: int, seed: int) -> tuple[pa.Array, np
             return chance.choice(PHRASES).format(invented + kind + version)
         text = chance.choice([text for family, text in TEMPLATES if family == label])
         if text in known_names:
-            return chance.choice(PHRASES).format(text)
-        words = text.split()
-        return " ".join(word for word in words if len(words) < 8 or chance.random() > 0.05)
+            return reworded(chance.choice(PHRASES), chance.choice([0, 0.5, 1])).format(text)
+        return reworded(text, 0.05 if text.count(" ") > 6 else 0)
+
+    def scattered(terms: list[str]) -> str:
+        strays = chance.choices(terms, k=chance.choice([0, 1, 2, 4, 8, 12]))
+        return "".join(f"{term}{' the' * (chance.random() < 0.3)} {FILLER} " for term in strays)
 
     def in_prose(text: str) -> str:
         before, after = (chance.choice(prose) * (chance.random() < 0.3) for _ in range(2))
-        return f"{before} {text} {after}"
-
-    def stray_terms() -> str:
-        return " other ".join(chance.choices(terms, k=chance.randint(0, 12)))
+        return f"{before} {scattered(ordinary)} {text} {after}"
 
     labels = [*range(UNKNOWN, len(CLASSES)), UNKNOWN] * per_class
     texts = [in_prose(notice(label)) for label in labels]
-    texts += [in_prose(stray_terms()) for _ in labels[::2]]
+    texts += [in_prose(scattered(fragments)) for _ in labels]
     texts += chance.choices(prose, k=len(labels) // 2)
     return pa.array(texts), np.array(labels + [NONE] * (len(texts) - len(labels)))
 

@@ -68,8 +68,8 @@ class StreamingViterbi:
     def split(self, text) -> Iterator[list[str]]:
         """The pieces of any iterable of characters, a run at a time, as they become final.
 
-        In a long run of one character, paths may stay apart until its end. The window then doubles
-        between looks for their meeting point, which keeps the time linear.
+        In a long run of one character, paths may stay apart until its end. The window then grows
+        by a quarter between looks for their meeting point, which keeps the time linear.
         """
         moves, is_free, merges, window = self._moves, self._is_free, self._merges, self._longest
         last, totals, begun = [""], [0.0], ""
@@ -87,7 +87,7 @@ class StreamingViterbi:
                 meeting = self._meeting_point(last, len(begun))
                 yield self._path(last, meeting)
                 del last[:meeting], totals[:meeting]
-                window = max(self._longest, 2 * len(last))
+                window = max(self._longest, len(last) * 5 // 4)
         yield self._path(last, len(last) - 1)
 
     @staticmethod
