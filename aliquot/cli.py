@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from aliquot.catalog import JOBS
 from aliquot.consumers import KINDS, Consumer
 from aliquot.functions.protobuf import ClinicalSchema
-from aliquot.schemas import CLINICAL, INPUT_TABLES, LAB
+from aliquot.schemas import CLINICAL, INPUT_TABLES, LAB, UUID_FIELDS, UuidNames
 from aliquot.sources.dataset import MAX_BATCH_BYTES, stream_parquet
 from aliquot.streaming.bus_service import land_messages, load_messages
 from aliquot.streaming.table_load import TableLoad
-from aliquot.workspace import write_table
+from aliquot.workspace import scratch, write_table
 
 
 def _session() -> SparkSession:
@@ -28,6 +28,13 @@ def _add_bus_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("output", help="folder for the service's tables and position")
     command.add_argument("--every", help='keep polling at an interval such as "1 minute"')
     command.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES)
+    command.add_argument(
+        "--uuid-fields",
+        nargs=3,
+        default=UUID_FIELDS,
+        metavar=("REQUEST", "SAMPLE", "PATIENT"),
+        help=f"what the feed calls its UUID fields; default: {' '.join(UUID_FIELDS)}",
+    )
     for setting in ("subject_filter", *KINDS):
         option, default = f"--{setting.replace('_', '-')}", getattr(Consumer, setting)
         command.add_argument(option, default=default, metavar="SUBJECT", help=f"default: {default}")
@@ -35,7 +42,7 @@ def _add_bus_options(command: argparse.ArgumentParser) -> None:
 
 def _consumer(options: argparse.Namespace, schema: ClinicalSchema | None = None) -> Consumer:
     subjects = {setting: getattr(options, setting) for setting in ("subject_filter", *KINDS)}
-    return Consumer(**subjects, clinical_schema=schema)
+    return Consumer(**subjects, clinical_schema=schema, uuid_names=UuidNames(*options.uuid_fields))
 
 
 def _messages(options: argparse.Namespace) -> DataFrame:
@@ -58,11 +65,14 @@ def _ingest(options: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    load = TableLoad(_session(), options.output)
+    load = TableLoad(_session(), options.output, options.publish)
     if options.new_files_only:
-        load.follow_folder(options.landing_folder)
+        load.follow_folder(options.landing_folder, options.every)
+    elif options.every:
+        load.watch_folder(options.landing_folder, options.every, options.inventory)
     else:
-        load.rescan_folder(options.landing_folder)
+        listing = load.spark.read.parquet(options.inventory) if options.inventory else None
+        load.rescan_folder(options.landing_folder, listing)
 
 
 def _list(_options: argparse.Namespace) -> None:
@@ -75,11 +85,12 @@ def _run(options: argparse.Namespace) -> None:
     if options.output and "output" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} keeps no tables; use --result to save its rows")
     stored = {"output": options.output} if options.output else {}
-    result = job(_session(), options.data_dir, **stored)
-    if options.result:
-        write_table(result, options.result)
-    else:
-        result.show(truncate=40)
+    with scratch(spark := _session()):
+        result = job(spark, options.data_dir, **stored)
+        if options.result:
+            write_table(result, options.result)
+        else:
+            result.show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -105,7 +116,13 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, "load a landing folder's new and overwritten files into five tables")
     load.add_argument("landing_folder")
     load.add_argument("output", help="folder for the tables and the load's position")
-    load.add_argument("--new-files-only", action="store_true", help="read each name only once")
+    load.add_argument("--every", help='keep polling at an interval such as "1 minute"')
+    load.add_argument("--publish", metavar="DATABASE", help="keep a view of each table there")
+    finding = load.add_mutually_exclusive_group()
+    finding.add_argument("--new-files-only", action="store_true", help="read each name only once")
+    finding.add_argument(
+        "--inventory", help="Parquet table of object_key, modified_at and size to use as the listing"
+    )
 
     _add_bus_options(add("ingest", _ingest, "keep bronze and silver tables straight from the bus"))
 

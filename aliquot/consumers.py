@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aliquot.functions.protobuf import ClinicalSchema
 from aliquot.functions.subjects import passes_filter
+from aliquot.schemas import UuidNames
 
 JSON_KINDS = ("new_request", "request_update", "sample_update")
 CLINICAL_KINDS = ("clinical_release", "clinical_update")
@@ -19,7 +20,7 @@ IGNORED = "ignored"
 
 @dataclass(frozen=True)
 class Consumer:
-    """A subject filter, the exact subject of each kind of message, and the clinical schema."""
+    """A subject filter, the exact subject of each kind of message, and the feed's schemas."""
 
     name: str = "main"
     subject_filter: str = ">"
@@ -29,6 +30,7 @@ class Consumer:
     clinical_release: str = "lab.clinical.release"
     clinical_update: str = "lab.clinical.update"
     clinical_schema: ClinicalSchema | None = None
+    uuid_names: UuidNames = UuidNames()
 
     @property
     def routes(self) -> dict[str, str]:
@@ -40,7 +42,9 @@ class Consumer:
 
     def receives(self, subject: Column) -> Column:
         """Whether the bus delivers a subject to this consumer at all."""
-        return passes_filter(subject, self.subject_filter)
+        if self.subject_filter == ">":
+            return F.lit(True)
+        return passes_filter(subject, F.lit(self.subject_filter))
 
     def kind_of(self, subject: Column) -> Column:
         """The kind that a subject stands for, or ``ignored``."""

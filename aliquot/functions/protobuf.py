@@ -30,6 +30,18 @@ class ClinicalSchema:
     id_field: str = "primaryId"
     name_field: str = "cmoSampleName"
 
+    @classmethod
+    def of_batch(cls, descriptor_set: bytes, message: str) -> ClinicalSchema:
+        """A batch whose only repeated message field holds the samples."""
+        from google.protobuf import descriptor_pb2, message_factory
+
+        files = descriptor_pb2.FileDescriptorSet.FromString(descriptor_set).file
+        batch = descriptor_pb2.DescriptorProto()
+        message_factory.GetMessages(files)[message].DESCRIPTOR.CopyToProto(batch)
+        repeated = (field for field in batch.field if field.label == field.LABEL_REPEATED)
+        (samples,) = (field.name for field in repeated if field.type == field.TYPE_MESSAGE)
+        return cls(descriptor_set, message, samples)
+
     @classmethod
     def flat(cls, **more_fields: str) -> ClinicalSchema:
         """A batch whose field 1 repeats a sample of 1 ``primaryId`` and 2 ``cmoSampleName``.
@@ -57,10 +69,13 @@ class ClinicalSchema:
         return cls(files.SerializeToString(), "ClinicalBatch")
 
 
-def decode_batch(data: Column | str, schema: ClinicalSchema | None = None) -> Column:
-    """The samples of a batch, each with its ID, its name and all its fields as a JSON ``body``.
+def decode_batch(
+    data: Column | str, schema: ClinicalSchema | None = None, describe: bool = False
+) -> Column:
+    """The samples of a batch with ID and name and, if ``describe``, all fields as a JSON ``body``.
 
-    A null payload is an empty batch. A broken one gives null, never the samples before the fault.
+    A null payload is an empty batch. One that is broken, or holds a value that JSON can't express,
+    gives null, never the samples before the fault.
     """
     schema = schema or ClinicalSchema.flat()
     # The task sees plain values only, so executors don't need this package installed.
@@ -77,18 +92,22 @@ def decode_batch(data: Column | str, schema: ClinicalSchema | None = None) -> Co
         encode = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
         fields = [(name, pa.string()) for name in ("primaryId", "cmoSampleName", "body")]
 
-        def describe(sample):
+        def body_of(sample):
             document = json_format.MessageToDict(
                 sample, always_print_fields_with_no_presence=True, preserving_proto_field_name=True
             )
-            return getattr(sample, id_field), getattr(sample, name_field), encode(document)
+            return encode(document)
+
+        def read(sample):
+            body = body_of(sample) if describe else None
+            return getattr(sample, id_field), getattr(sample, name_field, ""), body
 
         def decode(payload):
             try:
                 batch = batch_class.FromString(payload or b"")
-            except DecodeError:
+                return [read(sample) for sample in getattr(batch, samples_field)]
+            except (DecodeError, json_format.Error, ValueError, TypeError, OverflowError):
                 return None
-            return [describe(sample) for sample in getattr(batch, samples_field)]
 
         for payloads in batches:
             yield pa.array(list(map(decode, payloads.to_pylist())), pa.list_(pa.struct(fields)))

@@ -11,44 +11,46 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DoubleType,
-    NullType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, DoubleType, NullType, StringType, StructType
 
+from aliquot.functions.text import sql_name, sql_string
 from aliquot.functions.uuids import canonical_uuid_sql, valid_uuid_sql
-from aliquot.schemas import NEVER_NULL, UUID_FIELDS
+from aliquot.schemas import NEVER_NULL, UUID_FIELDS, UuidNames
 
 _DEFAULTS = {"string": "''", "boolean": "false", "bigint": "0L", "double": "0D"}
 
 
-def as_sent(data_type: DataType) -> DataType:
-    """The type with a variant in place of every string."""
+def type_sql(data_type: DataType, text_type: str, names: UuidNames = UuidNames()) -> str:
+    """The type in SQL, with ``text_type`` in place of every string and with a feed's names."""
     if isinstance(data_type, StructType):
-        return StructType([StructField(field.name, as_sent(field.dataType)) for field in data_type])
+        fields = (
+            f"{sql_name(names.in_json(field.name))}: {type_sql(field.dataType, text_type, names)}"
+            for field in data_type
+        )
+        return f"struct<{', '.join(fields)}>"
     if isinstance(data_type, ArrayType):
-        return ArrayType(as_sent(data_type.elementType))
-    return VariantType() if isinstance(data_type, StringType) else data_type
+        return f"array<{type_sql(data_type.elementType, text_type, names)}>"
+    return text_type if isinstance(data_type, StringType) else data_type.simpleString()
 
 
-def normal_sql(value: str, data_type: DataType, depth: int = 0) -> str:
+def normal_sql(
+    value: str, data_type: DataType, depth: int = 0, names: UuidNames = UuidNames()
+) -> str:
     """SQL for the normal form: canonical UUIDs, and defaults for missing scalars at every depth.
 
     Null arrays and optional structs stay null, so they remain different from empty ones.
     """
     if isinstance(data_type, StructType):
-        fields = (f"'{f.name}', {field_sql(value, data_type, f.name, depth)}" for f in data_type)
+        fields = (
+            f"{sql_string(names.in_json(name))}, {field_sql(value, data_type, name, depth, names)}"
+            for name in data_type.names
+        )
         filled = f"named_struct({', '.join(fields)})"
         return filled if data_type in NEVER_NULL else f"if({value} IS NULL, NULL, {filled})"
     if isinstance(data_type, ArrayType):
         item = f"item{depth}"
-        return f"transform({value}, {item} -> {normal_sql(item, data_type.elementType, depth + 1)})"
+        normal_item = normal_sql(item, data_type.elementType, depth + 1, names)
+        return f"transform({value}, {item} -> {normal_item})"
     if isinstance(data_type, NullType):
         return "NULL"
     if isinstance(data_type, StringType):
@@ -59,16 +61,18 @@ def normal_sql(value: str, data_type: DataType, depth: int = 0) -> str:
     return f"coalesce({value}, {_DEFAULTS[data_type.simpleString()]})"
 
 
-def field_sql(record: str, schema: StructType, name: str, depth: int = 0) -> str:
+def field_sql(
+    record: str, schema: StructType, name: str, depth: int = 0, names: UuidNames = UuidNames()
+) -> str:
     """SQL for one field of a record's normal form."""
     if name in UUID_FIELDS:
         return canonical_uuid_sql(f"CAST({record}.{name} AS STRING)")
-    return normal_sql(f"{record}.{name}", schema[name].dataType, depth)
+    return normal_sql(f"{record}.{name}", schema[name].dataType, depth, names)
 
 
-def document_sql(record: str, schema: StructType) -> str:
+def document_sql(record: str, schema: StructType, names: UuidNames = UuidNames()) -> str:
     """SQL for a record's document: its normal form as compact JSON, in order, nulls included."""
-    return f"to_json({normal_sql(record, schema)}, map('ignoreNullFields', 'false'))"
+    return f"to_json({normal_sql(record, schema, names=names)}, map('ignoreNullFields', 'false'))"
 
 
 def _text_tests(

@@ -6,18 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def passes_filter(subject: Column, subject_filter: str) -> Column:
+def passes_filter(subject: Column, subject_filter: Column) -> Column:
     """Match token for token: ``*`` is any one token, a final ``>`` is one or more."""
-    if subject_filter == ">":
-        return F.lit(True)
-    wanted = subject_filter.split(".")
-    tokens = F.split(subject, r"\.")
-    if wanted[-1] == ">":
-        passes = F.array_size(tokens) >= len(wanted)
-        wanted.pop()
-    else:
-        passes = F.array_size(tokens) == len(wanted)
-    for position, token in enumerate(wanted):
-        if token != "*":
-            passes &= F.get(tokens, position) == token
-    return passes
+    tokens, wanted = F.split(subject, r"\."), F.split(subject_filter, r"\.")
+    is_open = F.element_at(wanted, -1) == ">"
+    surplus = F.array_size(tokens) - F.array_size(wanted)
+    fixed = F.array_size(wanted) - is_open.cast("int")
+    matches = F.zip_with(
+        F.slice(wanted, 1, fixed),
+        F.slice(tokens, 1, fixed),
+        lambda want, token: (want == "*") | want.eqNullSafe(token),
+    )
+    return ((surplus == 0) | (is_open & (surplus > 0))) & ~F.array_contains(matches, False)

@@ -6,6 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sql_string(text: str) -> str:
+    """The text as a literal in Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """The name as an identifier in Spark SQL."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def fold(text: Column | str) -> Column:
     """The text without outer spaces and in lower case, for comparing hand-typed values."""
     return F.lower(F.trim(text))

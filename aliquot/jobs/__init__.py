@@ -2,7 +2,7 @@
 
 A job that stores something also takes an ``output`` folder, and without one uses a new folder under
 ``spark.checkpoint.dir``. A stream or merge that is given the same ``output`` again resumes there.
-Any other job refuses to write over a table that exists.
+Any other job adds a new run of its tables, which ``aliquot.workspace.read_last_run`` finds.
 
 Beside some modules, a ``*_sql`` module states the same results in DuckDB's SQL, in constants that
 are named after the jobs. The tests hold the two against each other.

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from aliquot.consumers import CLINICAL_KINDS, JSON_KINDS, Consumer
 from aliquot.functions.protobuf import ClinicalSchema
 from aliquot.functions.text import byte_size
+from aliquot.operators.strict_json import from_json_sql
 from aliquot.plans import reconcile, routing
+from aliquot.plans.causes import with_causes
 from aliquot.plans.messages import (
     accepted,
     decode,
@@ -22,12 +24,17 @@ from aliquot.plans.messages import (
 )
 from aliquot.plans.receipts import sample_name_list
 from aliquot.plans.tables import SILVER_KEY
-from aliquot.schemas import CLINICAL, DESTINATIONS, SAMPLES
+from aliquot.schemas import CLINICAL, DESTINATIONS, SAMPLES, UuidNames
 from aliquot.session import run_together
-from aliquot.sources.dataset import read_consumers, read_for_parsing, read_table, stream_table
+from aliquot.sources.dataset import (
+    newest_clinical_schema,
+    read_for_parsing,
+    read_table,
+    stream_table,
+)
 from aliquot.streaming.bus_service import Outbox, OutcomeLog, land_messages, load_messages
 from aliquot.streaming.consumer import consume, deliver
-from aliquot.workspace import materialize, new_folder, scratch, write_table
+from aliquot.workspace import materialize, new_folder, scratch, write_run
 
 
 def bus_to_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,8 +42,8 @@ def bus_to_landing(spark: SparkSession, data_dir: str, output: str | None = None
     output = output or new_folder(spark, "bus_to_landing")
     folders = {destination: f"{output}/landing/{destination}" for destination in DESTINATIONS}
     files = land_messages(stream_table(spark, data_dir, "bus_messages"), folders, output).read()
-    ids = "json_tuple(body, 'requestUuid', 'sampleUuid', 'cmoSampleName')"
-    return files.selectExpr("*", f"{ids} AS (request, sample, name)").selectExpr(
+    ids = from_json_sql("body", "requestUuid string, sampleUuid string, cmoSampleName string")
+    return files.selectExpr("*", f"inline(array({ids})) AS (request, sample, name)").selectExpr(
         *files.columns, "coalesce(request, sample) AS uuid", "name AS cmo_sample_name"
     )
 
@@ -49,10 +56,10 @@ def clinical_full_decode(
 ) -> DataFrame:
     """Land every field that a protobuf schema knows of each clinical sample, and return the files.
 
-    The default schema also reads the sample's fields 3 and 4, as ``holdLabel`` and ``onHold``.
+    Without a ``schema``, it takes the newest of ``clinical_schemas`` or else the two-field one.
     """
     output = output or new_folder(spark, "clinical_full_decode")
-    schema = schema or ClinicalSchema.flat(holdLabel="string", onHold="bool")
+    schema = schema or newest_clinical_schema(spark, data_dir)
     batches = route(stream_table(spark, data_dir, "bus_messages"), CLINICAL_KINDS)
     folders = {CLINICAL: f"{output}/landing/{CLINICAL}"}
     files = land_messages(batches, folders, output, Consumer(clinical_schema=schema)).read()
@@ -81,8 +88,8 @@ def _ingest(
         decoded = store_decoded(decode(distinct, kinds, [*fields, "body"]))
         documents, _ = run_together(
             spark,
-            lambda: write_table(to_documents(decoded), f"{output}/documents"),
-            lambda: write_table(rejected(decoded), f"{output}/rejects"),
+            lambda: write_run(to_documents(decoded), f"{output}/documents"),
+            lambda: write_run(with_causes(rejected(decoded)), f"{output}/rejects"),
         )
     return documents
 
@@ -162,15 +169,33 @@ def clinical_ingest(spark: SparkSession, data_dir: str, output: str | None = Non
     return _ingest(messages, CLINICAL_KINDS, ["cmoSampleName"], to_documents, output)
 
 
+def _quarantine(
+    spark: SparkSession, data_dir: str, output: str | None, uuid_names: UuidNames
+) -> DataFrame:
+    messages = read_for_parsing(spark, data_dir, "bus_messages")
+    rejects = once_per_message(rejected(decode(messages, consumer=Consumer(uuid_names=uuid_names))))
+    output = output or new_folder(spark, "quarantine")
+    return write_run(with_causes(rejects, uuid_names), f"{output}/rejects")
+
+
 def reject_undecodable(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each message that can't be decoded, once, with its reason and its bytes."""
-    output = output or new_folder(spark, "reject_undecodable")
-    rejects = once_per_message(rejected(decode(read_for_parsing(spark, data_dir, "bus_messages"))))
-    return write_table(rejects, f"{output}/rejects").select(
+    return _quarantine(spark, data_dir, output, UuidNames()).select(
         "seq", "ts", "kind", "reason", byte_size("data").alias("payload_bytes")
     )
 
 
+def reject_causes(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    uuid_names: UuidNames = UuidNames(),
+) -> DataFrame:
+    """Say which fields made each rejected message undecodable, so that its sender can mend it."""
+    causes = _quarantine(spark, data_dir, output, uuid_names).selectExpr("*", "inline(causes)")
+    return causes.select("seq", "path", "kind", "reason", "expected", "found", "found_text")
+
+
 def rejects_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recover messages whose sender forgot the outer quotes, without overwriting anything newer.
 
@@ -183,8 +208,8 @@ def rejects_replay(spark: SparkSession, data_dir: str, output: str | None = None
     applied = explode_writes(decoded)
     winners, _ = run_together(
         spark,
-        lambda: write_table(reconcile.winning_replays(judged, applied), f"{output}/documents"),
-        lambda: write_table(rejected(judged), f"{output}/rejects"),
+        lambda: write_run(reconcile.winning_replays(judged, applied), f"{output}/documents"),
+        lambda: write_run(rejected(judged), f"{output}/rejects"),
     )
     return reconcile.replay_outcomes(judged, winners)
 
@@ -221,10 +246,10 @@ def message_log_scan(spark: SparkSession, data_dir: str, output: str | None = No
     """Deliver to each consumer, once, the messages that pass its subject filter."""
     output = output or new_folder(spark, "message_log_scan")
     messages = stream_table(spark, data_dir, "bus_messages")
-    return deliver(messages, read_consumers(spark, data_dir), output)
+    return deliver(messages, read_table(spark, data_dir, "bus_consumers"), output)
 
 
 def route_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each consumer's routes get from the log, and what its filter keeps away."""
     messages = read_table(spark, data_dir, "bus_messages")
-    return routing.route_totals(messages, read_consumers(spark, data_dir))
+    return routing.route_totals(messages, read_table(spark, data_dir, "bus_consumers"))

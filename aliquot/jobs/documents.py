@@ -14,7 +14,7 @@ from aliquot.schemas import ENTITIES, FILE_KEY, LAB
 from aliquot.session import run_together
 from aliquot.sources.dataset import read_for_parsing, read_table
 from aliquot.sources.landing import LandingZone, StagingZone
-from aliquot.workspace import materialize, new_folder, write_table
+from aliquot.workspace import materialize, new_folder, scratch, write_run
 
 
 def normalize_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +32,8 @@ def export_records(records: DataFrame, landing_folder: str, output: str) -> Data
     winners = winning_documents(records, ["uuid", "genePanel", "body"]).withColumn("status", status)
     report, _ = run_together(
         spark,
-        lambda: write_table(winners, f"{output}/report"),
-        lambda: write_table(records.where(has_invalid_uuid()), f"{output}/rejects"),
+        lambda: write_run(winners, f"{output}/report"),
+        lambda: write_run(records.where(has_invalid_uuid()), f"{output}/rejects"),
     )
     LandingZone(spark, {LAB: landing_folder}).put(report)
     return report.selectExpr(
@@ -62,9 +62,13 @@ def document_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     against what was put.
     """
     records = read_for_parsing(spark, data_dir, "request_records")
+    with scratch(spark) as keep:
+        return keep(_put_get_and_delete(records, StagingZone(spark, [LAB])))
+
+
+def _put_get_and_delete(records: DataFrame, zone: StagingZone) -> DataFrame:
     winners = winning_documents(records, embed_samples=True)
     put = materialize(winners.where(is_safe_key("object_key")))
-    zone = StagingZone(spark, [LAB])
     zone.put(put)
 
     files = zone.with_body(put.select(*FILE_KEY, "entity", digest("body").alias("as_put")))

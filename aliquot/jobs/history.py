@@ -13,7 +13,7 @@ from aliquot.plans import history
 from aliquot.plans.tables import bronze_rows
 from aliquot.schemas import SAMPLES, Entity
 from aliquot.sources.dataset import read_for_parsing, read_table
-from aliquot.workspace import new_folder, write_table
+from aliquot.workspace import new_folder, write_run
 
 DEFAULT_FREEZES = (date(2024, 3, 31), date(2024, 6, 30), date(2024, 9, 30))
 
@@ -29,7 +29,7 @@ def sample_history_scd2(spark: SparkSession, data_dir: str, output: str | None =
     documents = never_broadcast(versions.selectExpr("version_id", "body AS SAMPLE_JSON"))
     periods = history.sample_periods(_bronze(spark, data_dir, SAMPLES))
     table = periods.join(documents, "version_id")
-    return write_table(table, f"{output}/sample_history").select(*periods.columns)
+    return write_run(table, f"{output}/sample_history").select(*periods.columns)
 
 
 def samples_as_of(

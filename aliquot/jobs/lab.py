@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aliquot.plans import cohorts, identity, reconcile, sequencing
+from aliquot.plans import cohorts, identity, reassembly, reconcile, sequencing
 from aliquot.plans.tables import silver_rows
-from aliquot.schemas import SAMPLES
+from aliquot.schemas import SAMPLES, UuidNames
+from aliquot.session import run_together
 from aliquot.sources.dataset import read_for_parsing, read_table
-from aliquot.workspace import new_folder, write_table
+from aliquot.workspace import new_folder, scratch, write_run
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,28 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish one flat row per sample, with its project and its library and run totals."""
     output = output or new_folder(spark, "sample_catalog")
-    return write_table(sequencing.catalog(_landed(spark, data_dir)), f"{output}/sample_catalog")
+    return write_run(sequencing.catalog(_landed(spark, data_dir)), f"{output}/sample_catalog")
+
+
+def request_reassembly(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    uuid_names: UuidNames = UuidNames(),
+) -> DataFrame:
+    """Put each request and its separately landed samples back together as one document.
+
+    Stores those as ``requests``, which is returned, and samples without a request as ``set_aside``.
+    """
+    output = output or new_folder(spark, "request_reassembly")
+    with scratch(spark):
+        whole, strays = reassembly.whole_requests(_landed(spark, data_dir), uuid_names)
+        requests, _ = run_together(
+            spark,
+            lambda: write_run(whole, f"{output}/requests"),
+            lambda: write_run(strays, f"{output}/set_aside"),
+        )
+    return requests
 
 
 def fastq_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +86,7 @@ def identifier_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def alias_crosswalk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the lookup from outside patient and sample aliases to the lab's own IDs."""
     output = output or new_folder(spark, "alias_crosswalk")
-    return write_table(identity.crosswalk(_landed(spark, data_dir)), f"{output}/alias_crosswalk")
+    return write_run(identity.crosswalk(_landed(spark, data_dir)), f"{output}/alias_crosswalk")
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from aliquot.session import run_together
 from aliquot.sources.dataset import read_for_parsing, read_table, stream_parquet, stream_table
 from aliquot.streaming.lab_tables import FILE_TIEBREAK, merge_into_silver, seed_silver, silver_table
 from aliquot.streaming.runner import append_to_table, for_each_batch
-from aliquot.workspace import new_folder, write_table
+from aliquot.workspace import new_folder, write_run
 
 
 def bronze_raw(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -120,8 +120,9 @@ def raw_retention(
     """Write a smaller raw table that still rebuilds both silver tables, and account for it."""
     output = output or new_folder(spark, "raw_retention")
     raw = raw_from_versions(read_for_parsing(spark, data_dir, "landed_files"))
-    kept = write_table(table_checks.retained(raw, days), f"{output}/bronze_raw")
-    return table_checks.retention_totals(raw, kept)
+    verdicts = table_checks.retention_verdicts(raw, days)
+    write_run(table_checks.retained(raw, verdicts), f"{output}/bronze_raw")
+    return table_checks.retention_totals(verdicts)
 
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:

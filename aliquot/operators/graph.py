@@ -6,14 +6,20 @@ the shuffle or a join that can be split. Each pass is stored, so lineage stays s
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aliquot.operators.joins import skew_join
-from aliquot.workspace import materialize
+from aliquot.workspace import materialize, scratch
+
+HOPS_PER_PASS = 3
+
+# Most searches end within this many passes, and never pay for building shortcuts.
+PASSES_WITHOUT_SHORTCUTS = 5
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -80,37 +86,76 @@ def follow_links(links: DataFrame) -> DataFrame:
     )
 
 
+def _shortcuts(bridges: DataFrame) -> Iterator[DataFrame]:
+    """Ways (``group``, ``target``, ``length``) along chains, each table twice as long as the last.
+
+    A node that is in exactly two groups links them, and a chain goes on through every group with
+    exactly two links. So no table has more rows than there are links in both directions.
+    """
+    ends = bridges.groupBy("node").agg(F.min("group"), F.max("group"), F.count("*").alias("n"))
+    pairs = ends.where("n = 2").drop("node", "n").toDF("a", "b")
+    links = materialize(pairs.selectExpr("stack(2, a, b, b, a) AS (group, target)").distinct())
+    passable = links.groupBy("group").agg((F.count("*") == 2).alias("passable"))
+    ways = skew_join(links, passable, ["group"]).selectExpr(
+        "group", "passable", "target AS second", "group AS last_but_one", "target"
+    )
+    length, longest = 1, links.count()
+    while length < longest:
+        onward = ways.where("passable").selectExpr("group AS target", "struct(*) AS onward")
+        longer = skew_join(ways, onward, ["target"]).where("onward.second != last_but_one")
+        ways = materialize(longer.select(*ways.columns[:3], "onward.last_but_one", "onward.target"))
+        if ways.isEmpty():
+            return
+        length *= 2
+        yield ways.select("group", "target", F.lit(length).alias("length"))
+
+
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search where nodes are neighbours if they share a group.
+    """A search for shortest ways where nodes are neighbours if they share a group.
 
     Takes distinct ``memberships`` (``node``, ``group``) and ``sources`` (``node``). Gives each
     reachable ``node`` with its fewest ``hops`` and the smallest ``source`` at that distance.
 
     The search moves from group to group, so it never lists the pairs within one. It reads only the
-    nodes that are in several groups, and the others are filled in at the end. It takes one pass
-    for each step of the longest shortest way.
+    nodes that are in several groups, and the others are filled in at the end. In each pass, groups
+    whose label has improved offer it over several hops and over all shortcuts built so far. So a
+    chain takes logarithmically many passes, and the labels are exact once none improves.
     """
 
     def closest(labels: DataFrame, key: str) -> DataFrame:
         return labels.groupBy(key).agg(F.min("label").alias("label"))
 
-    def labelled(rows: DataFrame, key: str, hops: int, source: str) -> DataFrame:
-        return rows.selectExpr(key, f"struct({hops} AS hops, {source} AS source) AS label")
-
-    origins = labelled(sources, "node", 0, "node")
-    in_several = memberships.groupBy("node").count().where("count > 1").select("node")
-    bridges = materialize(skew_join(memberships, in_several, ["node"], "left_semi"))
-
-    first = labelled(skew_join(memberships, sources, ["node"], "left_semi"), "group", 1, "node")
-    levels = [materialize(closest(first, "group"))]
-    for hops in count(2):
-        if levels[-1].isEmpty():
-            break
-        crossing = closest(skew_join(bridges, levels[-1], ["group"]), "node")
-        offered = labelled(skew_join(bridges, crossing, ["node"]), "group", hops, "label.source")
-        # A group that was reached before can only lie on one of the last two levels.
-        best = closest(reduce(DataFrame.union, levels[-2:], offered), "group")
-        levels.append(materialize(best.where(f"label.hops = {hops}")))
-
-    members = skew_join(memberships, reduce(DataFrame.union, levels), ["group"])
-    return closest(members.select("node", "label").union(origins), "node").select("node", "label.*")
+    def label(hops: int | str, source: str = "label.source") -> str:
+        return f"struct({hops} AS hops, {source} AS source) AS label"
+
+    def one_hop(groups: DataFrame) -> DataFrame:
+        crossing = closest(skew_join(bridges, groups, ["group"]), "node")
+        offered = skew_join(bridges, crossing, ["node"])
+        return closest(offered.selectExpr("group", label("label.hops + 1")), "group")
+
+    with scratch(memberships.sparkSession) as keep:
+        in_several = memberships.groupBy("node").count().where("count > 1").select("node")
+        bridges = materialize(skew_join(memberships, in_several, ["node"], "left_semi"))
+        starts = skew_join(memberships, sources, ["node"], "left_semi")
+        first = closest(starts.selectExpr("group", label(1, "node")), "group")
+        groups = materialize(first.withColumn("improved", F.lit(True)))
+
+        shortcuts = []
+        upcoming = chain(repeat(None, PASSES_WITHOUT_SHORTCUTS), _shortcuts(bridges))
+        while not (frontier := groups.where("improved").drop("improved")).isEmpty():
+            offers = [frontier]
+            for _ in range(HOPS_PER_PASS):
+                offers.append(one_hop(offers[-1]))
+            if (longer := next(upcoming, None)) is not None:
+                shortcuts.append(longer)
+            if shortcuts:
+                jumps = skew_join(reduce(DataFrame.union, shortcuts), frontier, ["group"])
+                offers.append(jumps.selectExpr("target", label("label.hops + length")))
+            offered = reduce(DataFrame.union, offers[1:]).withColumn("improved", F.lit(True))
+            rivals = groups.withColumn("improved", F.lit(False)).union(offered)
+            best = rivals.groupBy("group").agg(F.min(F.struct("label", "improved")).alias("best"))
+            groups = materialize(best.select("group", "best.*"))
+
+        members = skew_join(memberships, groups, ["group"]).select("node", "label")
+        origins = sources.selectExpr("node", label(0, "node"))
+        return keep(closest(members.union(origins), "node").select("node", "label.*"))

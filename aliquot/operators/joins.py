@@ -36,3 +36,20 @@ def skew_join(
 def never_broadcast(documents: DataFrame) -> DataFrame:
     """Mark a join input that holds documents, whose size Spark would judge by compressed bytes."""
     return documents.hint("merge")
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, salts: str, by: str) -> DataFrame:
+    """An inner join that shares the pairs of each key among as many tasks as its ``salts``.
+
+    Where few rows go into a join but very many come out, adaptive execution sees no skew. So
+    ``left`` is dealt out by the hash of the column ``by``, and ``right`` is repeated for each share.
+    Both sides have the column ``salts``, with one value per key.
+    """
+    spark = left.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, spark.sparkContext.defaultParallelism)
+    dealt = left.withColumn("_salt", F.pmod(F.xxhash64(by), F.col(salts)))
+    shares = F.explode(F.sequence(F.lit(0), F.col(salts).cast("bigint") - 1))
+    repeated = right.withColumn("_salt", shares).drop(salts)
+    dealt, repeated = (side.repartition(tasks, key, "_salt") for side in (dealt, repeated))
+    return dealt.join(repeated, [key, "_salt"]).drop("_salt")

@@ -7,12 +7,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aliquot.operators.joins import skew_join
+from aliquot.operators.joins import salted_join, skew_join
 from aliquot.operators.timeline import Timeline, total
 from aliquot.workspace import materialize
 
-# The pairs that one set with many owners gives are shared among up to this many tasks.
+# The pairs that a common item or a set with many owners gives are shared among this many tasks.
 MAX_SALTS = 256
+SETS_PER_SALT = 50
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -63,10 +64,11 @@ def _similar_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
     """
     frequencies = items.groupBy("item").agg(F.count("*").alias("frequency"))
     shareable = skew_join(items, frequencies.where("frequency > 1"), ["item"])
+    item_salts = f"least(ceil(frequency / {SETS_PER_SALT}), {MAX_SALTS}) AS item_salts"
     ranked = materialize(
         Timeline.of(shareable, ["set_id"], ["frequency", "item"])
         .look_ahead(after=total(F.lit(1)))
-        .rows.selectExpr("set_id", "item", "size", "1 + after AS rest", "salts")
+        .rows.selectExpr("set_id", "item", "size", "1 + after AS rest", "salts", item_salts)
     )
 
     # From its first shared item on, each set must still hold as many items as the pair must share.
@@ -74,11 +76,11 @@ def _similar_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
     size, rest = F.col("size"), F.col("rest")
     small = ranked.where(_at_least(rest, 2 * overlap_share, size)).drop("salts")
     large = ranked.where(_at_least(rest, threshold, size)).toDF(
-        "other", "item", "other_size", "other_rest", "salts"
+        "other", "item", "other_size", "other_rest", "salts", "item_salts"
     )
     both_sizes = size + F.col("other_size")
     candidates = (
-        skew_join(large, small, ["item"])
+        salted_join(large, small, "item", "item_salts", by="other")
         .where("size < other_size OR (size = other_size AND set_id < other)")
         .where(_at_least(F.least(rest, "other_rest"), overlap_share, both_sizes))
         .select("set_id", "other", "salts", both_sizes.alias("both_sizes"))
@@ -96,21 +98,11 @@ def _similar_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _between_owners(pairs: DataFrame, owners: DataFrame) -> DataFrame:
-    """Pairs of sets as pairs of their owners.
-
-    Few rows go into the second join but very many may come out, which adaptive execution can't
-    foresee. So it is salted.
-    """
-    firsts = skew_join(owners.select("set_id", "owner"), pairs, ["set_id"]).withColumn(
-        "salt", F.pmod(F.xxhash64("owner"), "salts")
-    )
-    seconds = owners.selectExpr(
-        "set_id AS other", "owner AS other_owner", "explode(sequence(0, salts - 1)) AS salt"
-    )
-    tasks = owners.sparkSession.sparkContext.defaultParallelism
+    """Pairs of sets as pairs of their owners."""
+    firsts = skew_join(owners.select("set_id", "owner"), pairs, ["set_id"])
+    seconds = owners.selectExpr("set_id AS other", "owner AS other_owner", "salts")
     return (
-        firsts.repartition(tasks, "other", "salt")
-        .join(seconds, ["other", "salt"])
+        salted_join(firsts, seconds, "other", "salts", by="owner")
         .where("set_id != other OR owner < other_owner")
         .selectExpr(
             "least(owner, other_owner) AS owner_a",

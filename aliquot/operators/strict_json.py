@@ -7,25 +7,72 @@
   hash, so the frame comes back with exactly these two keys only if it held exactly one value.
 * It turns any JSON value into a string. So text fields are parsed as variants, whose types are then
   checked.
+
+Its parser also refuses long strings, long names and deep nesting, none of which is a fault.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from aliquot.functions.records import as_sent, invalid_uuid_sql, mistyped_text_sql
+from aliquot.functions.records import invalid_uuid_sql, mistyped_text_sql, type_sql
+from aliquot.functions.text import sql_string
+from aliquot.schemas import UuidNames
 
 UNPARSED = "_unparsed"
 STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": UNPARSED,
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
+# Variants are built by recursion, so one that is deeper than this could overflow the stack.
+MAX_VARIANT_DEPTH = 1_000
+
+# No option lifts the parser's limit of 50,000 UTF-16 units on a name.
+MAX_NAME_CHARS = 25_000
+_CHARACTER = r'''(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'''
+_LONG_NAME = rf'(?<!\\)("{_CHARACTER}{{{MAX_NAME_CHARS}}}+){_CHARACTER}++(?="\s*:)'
+
+
+def _short_names_sql(text: str) -> str:
+    """SQL that cuts off overlong names. No known field has one, so no record changes."""
+    shortened = f"regexp_replace({text}, {sql_string(_LONG_NAME)}, '$1')"
+    is_refused = f"json_array_length(concat('[', {text}, ']')) IS NULL"
+    return f"if(octet_length({text}) > {2 * MAX_NAME_CHARS} AND {is_refused}, {shortened}, {text})"
+
+
+def _parse_sql(text: str, schema: str, **overrides: object) -> str:
+    options = ", ".join(f"'{key}', '{value}'" for key, value in (STANDARD_JSON | overrides).items())
+    return f"from_json({text}, {sql_string(schema)}, map({options}))"
+
+
+def from_json_sql(text: str, schema: str) -> str:
+    """SQL for ``from_json`` on standard JSON of any size and depth."""
+    return _parse_sql(_short_names_sql(text), schema)
+
+
+def shallow_sql(text: str, depth: int = 100) -> str:
+    """SQL that empties the containers below ``depth`` in a valid JSON array that is too deep.
+
+    Spark can skip any nesting, but can't hand on as text what is deeper than a thousand levels.
+    """
+    up_to_bracket = sql_string(r'''(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)*+[\[\]{}]''')
+    step = "if(right(run, 1) IN ('[', '{'), 1, -1)"
+    crossings = f"""aggregate(runs, struct(0 AS depth, 0 AS n, array_repeat(0, 0) AS at),
+        (so_far, run) -> struct(so_far.depth + {step}, so_far.n + 1,
+            so_far.at || array_repeat(so_far.n, int(2 * so_far.depth + {step} = {2 * depth + 1}))))"""
+    kept = """CASE WHEN size(filter(crossings, at -> at < n)) % 2 = 0 THEN run
+                   WHEN array_contains(crossings, n) THEN right(run, 1) END"""
+    emptied = f"""transform(array(regexp_extract_all({text}, {up_to_bracket}, 0)), runs ->
+        transform(array({crossings}.at), crossings -> transform(runs, (run, n) -> {kept}))[0])[0]"""
+    return f"if(json_array_length({text}) IS NULL, array_join({emptied}, ''), {text})"
+
 
 def _framed_sql(slot: str, text: str) -> str:
     tag = f"string(xxhash64({text}))"
@@ -37,11 +84,41 @@ def _frame_keys_sql(text: str) -> str:
     return f"array({tag}, {tag} || '.')"
 
 
-def _from_frame_sql(framed: str, slots: Iterable[str], result: str) -> str:
-    """SQL for an array of the one ``result``, in which ``frame`` is the parsed frame."""
-    options = ", ".join(f"'{key}', '{value}'" for key, value in STANDARD_JSON.items())
-    schema = ", ".join([*slots, f"{UNPARSED} string"])
-    return f"transform(array(from_json({framed}, '{schema}', map({options}))), frame -> {result})"
+def _frame_type(slots: Mapping[str, str]) -> str:
+    fields = "".join(f"{name}: map<string, {content}>, " for name, content in slots.items())
+    return f"struct<{fields}{UNPARSED}: string>"
+
+
+def _only_value_sql(text: str, slot: str, content: str, **overrides: object) -> str:
+    """SQL for the value of a text that is exactly one JSON value, and null for any other."""
+    frame = _parse_sql(_framed_sql(f"'{slot}'", text), _frame_type({slot: content}), **overrides)
+    intact = f"frame.{UNPARSED} IS NULL AND map_keys(frame.{slot}) = {_frame_keys_sql(text)}"
+    return f"transform(array({frame}), frame -> if({intact}, {parsed(slot)}, NULL))[0]"
+
+
+def variant_sql(text: str) -> str:
+    """SQL for exactly one JSON value as a variant. It is null beyond ``MAX_VARIANT_DEPTH``."""
+    value = _only_value_sql("whole", "anything", "variant", maxNestingDepth=MAX_VARIANT_DEPTH)
+    return f"transform(array({_short_names_sql(text)}), whole -> {value})[0]"
+
+
+def _frame_as_sent_sql(framed: str, shapes: Mapping[str, DataType], names: UuidNames) -> str:
+    """SQL that parses a frame with variants for its text fields, under the default names.
+
+    A text with very many brackets is first parsed with plain strings, which needs no recursion and
+    fails if a text field holds deep nesting. Unknown fields are skipped at any depth.
+    """
+
+    def frame_type(text_type: str, spelled: UuidNames) -> str:
+        return _frame_type({slot: type_sql(shapes[slot], text_type, spelled) for slot in shapes})
+
+    brackets = f"octet_length({framed}) - octet_length(replace(replace({framed}, '['), '{{'))"
+    fails = f"{_parse_sql(framed, frame_type('string', names))}.{UNPARSED} IS NOT NULL"
+    safe = f"if({brackets} > {MAX_VARIANT_DEPTH} AND {fails}, NULL, {framed})"
+    frame = _parse_sql(safe, frame_type("variant", names))
+    if names == UuidNames():
+        return frame
+    return f"CAST({frame} AS {frame_type('variant', UuidNames())})"
 
 
 def utf8_text(data: str) -> Column:
@@ -52,14 +129,9 @@ def utf8_text(data: str) -> Column:
 def unquote(data: str) -> Column:
     """The text inside a column of bytes that are exactly one JSON string literal, or null."""
     literal = f"string({data})"
-    intact = f"frame.{UNPARSED} IS NULL AND map_keys(frame.literal) = {_frame_keys_sql(literal)}"
-    content = _from_frame_sql(
-        _framed_sql("'literal'", literal),
-        ["literal map<string, string>"],
-        f"if({intact}, {parsed('literal')}, NULL)",
-    )
+    content = _only_value_sql(literal, "literal", "string")
     quoted = f"""startswith({literal}, '"') AND endswith({literal}, '"')"""
-    return F.expr(f"if({quoted} AND is_valid_utf8({literal}), {content}[0], NULL)")
+    return F.expr(f"if({quoted} AND is_valid_utf8({literal}), {content}, NULL)")
 
 
 def parsed(shape: str) -> str:
@@ -73,6 +145,7 @@ def parse_strictly(
     shape: str,
     shapes: Mapping[str, DataType],
     outputs: Mapping[str, str],
+    uuid_names: UuidNames = UuidNames(),
 ) -> DataFrame:
     """Parse the column ``text`` as the type that the column ``shape`` names in ``shapes``.
 
@@ -82,9 +155,8 @@ def parse_strictly(
     Also adds the ``outputs``, which are SQL expressions over ``parsed(shape)`` and mean nothing on
     rows with a reason. The whole value is checked, but only they are ever copied into a row.
     """
-    slots, keys, mistyped, bad_uuid = [], [], [], []
+    keys, mistyped, bad_uuid = [], [], []
     for name, data_type in shapes.items():
-        slots.append(f"{name} map<string, {as_sent(data_type).simpleString()}>")
         keys.append(f"map_keys(frame.{name})")
         mistyped.append(mistyped_text_sql(f"map_values(frame.{name})", ArrayType(data_type)))
         bad_uuid.append(invalid_uuid_sql(f"map_values(frame.{name})", ArrayType(data_type)))
@@ -96,9 +168,9 @@ def parse_strictly(
     added = {"reason": reason, **outputs}
     result = f"named_struct({', '.join(f'{name!r}, {sql}' for name, sql in added.items())})"
 
-    framed = rows.selectExpr(
-        "*", f"{_framed_sql(shape, text)} AS _framed", f"{_frame_keys_sql(text)} AS _frame_keys"
-    )
+    framed = _short_names_sql(_framed_sql(shape, text))
+    frames = f"transform(array({framed}), whole -> {_frame_as_sent_sql('whole', shapes, uuid_names)})"
+    tagged = rows.selectExpr("*", f"{_frame_keys_sql(text)} AS _frame_keys")
     kept = [name for name in rows.columns if name not in added]
     # Spark pushes no filter through a generator's output, so each text is parsed only once.
-    return framed.selectExpr(*kept, f"inline({_from_frame_sql('_framed', slots, result)})")
+    return tagged.selectExpr(*kept, f"inline(transform({frames}, frame -> {result}))")

@@ -45,7 +45,8 @@ def look_up(calls: DataFrame, landed: DataFrame) -> DataFrame:
     A file is parsed once per type, however many calls ask for it, and never if none does.
     """
     reads, asked = _reads(calls), [*FILE_KEY, "entity"]
-    files = never_broadcast(newest_versions(landed).select(*FILE_KEY, "body"))
+    versions = skew_join(landed, reads.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")
+    files = never_broadcast(newest_versions(versions).select(*FILE_KEY, "body"))
     found = files.join(reads.select(*asked).distinct(), list(FILE_KEY))
     answers = parse_documents(found, ENTITIES, ["uuid", "genePanel", "body"]).selectExpr(
         *asked,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,10 @@ EMAIL_FIELDS = (
 
 
 def cube(landed: DataFrame) -> DataFrame:
-    """Exact counts by tumor code, gene panel and tumor status, with all subtotals."""
+    """Exact counts by tumor code, gene panel and tumor status, with all subtotals.
+
+    Samples are first summed up by patient and by request, and only those sums are expanded.
+    """
     samples = current_samples(
         landed, "oncotreeCode", "genePanel", "tumorOrNormal", "igoComplete", "cmoPatientId"
     )
@@ -34,14 +38,24 @@ def cube(landed: DataFrame) -> DataFrame:
         "gene_panel": F.col("genePanel"),
         "tumor_or_normal": fold("tumorOrNormal"),
     }
-    return (
+    owners = "stack(2, true, cmoPatientId, false, request_id) AS (is_patient, owner)"
+    finest = (
         samples.withColumns(dimensions)
-        .cube(*dimensions)
+        .selectExpr(*dimensions, "igoComplete", owners)
+        .groupBy(*dimensions, "is_patient", "owner")
+        .agg(F.count("*").alias("samples"), F.count_if("igoComplete").alias("complete"))
+    )
+    subsets = (subset for size in range(4) for subset in combinations(dimensions, size))
+    grains = [[*subset, "is_patient", "owner"] for subset in subsets]
+    return (
+        finest.groupingSets(grains, *grains[-1])
+        .agg(F.sum("samples").alias("samples"), F.sum("complete").alias("complete"))
+        .groupBy(*dimensions)
         .agg(
-            F.count("*").alias("samples"),
-            F.count_if("igoComplete").alias("complete"),
-            F.count_distinct(non_empty("cmoPatientId")).alias("patients"),
-            F.count_distinct(non_empty("request_id")).alias("requests"),
+            F.expr("sum(samples) FILTER (WHERE is_patient) AS samples"),
+            F.expr("sum(complete) FILTER (WHERE is_patient) AS complete"),
+            F.expr("count_if(is_patient AND owner != '') AS patients"),
+            F.expr("count_if(NOT is_patient AND owner != '') AS requests"),
         )
     )
 

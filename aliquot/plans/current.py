@@ -9,7 +9,7 @@ from aliquot.functions.keys import claims
 from aliquot.operators.latest import latest_per_key
 from aliquot.plans.extracts import key_of_extract, parse_documents
 from aliquot.plans.tables import FILE_ORDER
-from aliquot.schemas import FILE_KEY, LAB, REQUESTS, SAMPLES, Entity
+from aliquot.schemas import FILE_KEY, LAB, REQUESTS, SAMPLES, Entity, UuidNames
 
 
 def newest_versions(landed: DataFrame) -> DataFrame:
@@ -22,23 +22,31 @@ def newest_lab_versions(landed: DataFrame) -> DataFrame:
     return latest_per_key(landed.where(F.col("destination") == LAB), ["object_key"], FILE_ORDER)
 
 
-def _current(landed: DataFrame, entity: Entity, fields: tuple[str, ...]) -> DataFrame:
+def _current(
+    landed: DataFrame, entity: Entity, fields: tuple[str, ...], uuid_names: UuidNames
+) -> DataFrame:
     newest = newest_lab_versions(landed.where(claims(entity, "object_key")))
-    records = parse_documents(newest.select("object_key", "modified_at", "body"), [entity], fields)
+    files = newest.select("object_key", "modified_at", "body")
+    records = parse_documents(files, [entity], fields, uuid_names)
     return records.where((F.col("record_id") != "") & (F.col("object_key") == key_of_extract()))
 
 
-def current_samples(landed: DataFrame, *fields: str) -> DataFrame:
+def current_samples(
+    landed: DataFrame, *fields: str, uuid_names: UuidNames = UuidNames()
+) -> DataFrame:
     """One row per sample whose newest file is well-formed and named after its non-empty ID.
 
     Gives ``primary_id``, the sample's own ``request_id``, the file's ``modified_at`` and some
     ``fields`` of its extract. Superseded versions are dropped before anything is parsed.
     """
-    return _current(landed, SAMPLES, fields).select(
+    return _current(landed, SAMPLES, fields, uuid_names).select(
         F.col("record_id").alias("primary_id"), "request_id", "modified_at", *fields
     )
 
 
-def current_requests(landed: DataFrame, *fields: str) -> DataFrame:
-    """The same for requests: ``request_id`` and some ``fields``."""
-    return _current(landed, REQUESTS, fields).select("request_id", *fields)
+def current_requests(
+    landed: DataFrame, *fields: str, uuid_names: UuidNames = UuidNames()
+) -> DataFrame:
+    """The same for requests: ``request_id`` and some ``fields``, which may name ``modified_at``."""
+    extracted = tuple(name for name in fields if name != "modified_at")
+    return _current(landed, REQUESTS, extracted, uuid_names).select("request_id", *fields)

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from aliquot.functions.keys import object_key
 from aliquot.functions.records import document_sql, field_sql
 from aliquot.operators.strict_json import parse_strictly, parsed
-from aliquot.schemas import CLINICAL, LAB, REQUEST, REQUESTS, SAMPLE, SAMPLES, Entity
+from aliquot.schemas import CLINICAL, LAB, REQUEST, REQUESTS, SAMPLE, SAMPLES, Entity, UuidNames
 
 _ALWAYS = ("entity", "record_id", "request_id")
 _FIELD_TYPES = {field.name: field.dataType.simpleString() for field in (*REQUEST, *SAMPLE)}
@@ -45,7 +45,11 @@ def extracts_type(fields: Sequence[str]) -> str:
 
 
 def extract_sql(
-    record: str, entity: Entity, fields: Sequence[str], schema: StructType | None = None
+    record: str,
+    entity: Entity,
+    fields: Sequence[str],
+    schema: StructType | None = None,
+    uuid_names: UuidNames = UuidNames(),
 ) -> str:
     """SQL for the extract of a request or sample, whose schema may be overridden."""
     schema = schema or entity.schema
@@ -56,7 +60,7 @@ def extract_sql(
         "record_id": record_id,
         "request_id": record_id,
         "uuid": field_sql(record, schema, entity.uuid_field),
-        "body": document_sql(record, schema),
+        "body": document_sql(record, schema, uuid_names),
     }
     if entity is SAMPLES:
         values["request_id"] = f"{field_sql(record, schema, 'additionalProperties')}.igoRequestId"
@@ -65,25 +69,30 @@ def extract_sql(
     return _struct_sql(values, fields)
 
 
-def extracts_sql(records: str, entity: Entity, fields: Sequence[str]) -> str:
+def extracts_sql(
+    records: str, entity: Entity, fields: Sequence[str], uuid_names: UuidNames = UuidNames()
+) -> str:
     """SQL for the extracts of an array of records."""
-    return f"transform({records}, record -> {extract_sql('record', entity, fields)})"
+    extract = extract_sql("record", entity, fields, uuid_names=uuid_names)
+    return f"transform({records}, record -> {extract})"
 
 
-def request_and_samples_sql(request: str, fields: Sequence[str], schema: StructType) -> str:
+def request_and_samples_sql(
+    request: str, fields: Sequence[str], schema: StructType, uuid_names: UuidNames = UuidNames()
+) -> str:
     """SQL for the extracts of a request, read by ``schema``, and then of each of its samples."""
-    samples = extracts_sql(f"{request}.samples", SAMPLES, fields)
-    own = extract_sql(request, REQUESTS, fields, schema)
+    samples = extracts_sql(f"{request}.samples", SAMPLES, fields, uuid_names)
+    own = extract_sql(request, REQUESTS, fields, schema, uuid_names)
     return f"concat(array({own}), coalesce({samples}, array()))"
 
 
 def clinical_extracts_sql(batch: str, fields: Sequence[str]) -> str:
-    """SQL for the extracts of a decoded clinical batch."""
+    """SQL for the extracts of a decoded clinical batch. A sample without a body has two fields."""
     values = {
         "entity": "'clinical'",
         "record_id": "record.primaryId",
         "cmoSampleName": "record.cmoSampleName",
-        "body": "record.body",
+        "body": "coalesce(record.body, to_json(struct(record.primaryId, record.cmoSampleName)))",
     }
     return f"transform({batch}, record -> {_struct_sql(values, fields)})"
 
@@ -99,7 +108,10 @@ def destination_of_extract() -> Column:
 
 
 def parse_documents(
-    rows: DataFrame, entities: Sequence[Entity], fields: Sequence[str] = ()
+    rows: DataFrame,
+    entities: Sequence[Entity],
+    fields: Sequence[str] = (),
+    uuid_names: UuidNames = UuidNames(),
 ) -> DataFrame:
     """Replace each row's JSON ``body`` by the columns of its extract and a ``reason``.
 
@@ -108,8 +120,8 @@ def parse_documents(
     """
     shape = F.col("entity") if len(entities) > 1 else F.lit(entities[0].name)
     cases = " ".join(
-        f"WHEN '{entity.name}' THEN {extracts_sql(f'array({parsed(entity.name)})', entity, fields)}"
-        for entity in entities
+        f"WHEN '{e.name}' THEN {extracts_sql(f'array({parsed(e.name)})', e, fields, uuid_names)}"
+        for e in entities
     )
     judged = parse_strictly(
         rows.withColumn("entity", shape),
@@ -117,6 +129,7 @@ def parse_documents(
         "entity",
         {entity.name: entity.schema for entity in entities},
         {"_extract": f"get(CASE entity {cases} END, 0)"},
+        uuid_names,
     )
     kept = [name for name in rows.columns if name not in ("entity", "body")]
     extract = (f"if(reason IS NULL, _extract.{n}, NULL) AS {n}" for n in (*_ALWAYS[1:], *fields))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, StructField, StructType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, StructField, StructType
 
 from aliquot.consumers import JSON_KINDS
 from aliquot.functions.text import fold
+from aliquot.operators.evaluation import with_column_once
+from aliquot.operators.strict_json import from_json_sql, shallow_sql
 from aliquot.operators.timeline import Timeline, greatest, nearest
 from aliquot.plans.messages import SAMPLE_KINDS, UPDATE_KINDS, accepted, decode, explode_writes
 from aliquot.schemas import REQUEST, SAMPLE
@@ -87,37 +91,52 @@ def stale_overwrites(messages: DataFrame) -> DataFrame:
     )
 
 
-def _unknown_fields_sql(objects: str, schema: StructType, parent: str, depth: int = 0) -> str:
-    """SQL for the (parent, field) of every unknown key within an array of JSON objects as text."""
-    text, children = f"text{depth}", f"children{depth}"
-    known = ", ".join(f"'{name}'" for name in schema.names)
-    found = f"""transform(filter(json_object_keys({text}), name -> name NOT IN ({known})),
-                          name -> named_struct('parent', '{parent}', 'field', name))"""
+def _as_requests(messages: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The accepted messages, each with its ``text`` wrapped so that it is an array of requests."""
+    wrapped = """CASE kind WHEN 'request_update' THEN text
+                           WHEN 'new_request' THEN '[' || text || ']'
+                           ELSE '[{"samples":' || text || '}]' END AS wrapped"""
+    texts = accepted(decode(messages, kinds)).selectExpr("seq", "ts", "kind", wrapped)
+    return with_column_once(texts, "text", F.expr(shallow_sql("wrapped")))
+
 
+def _unknown_keys(
+    value: str, data_type: DataType, parent: str, depth: int
+) -> tuple[str, str] | None:
+    """For the objects that lie ``depth`` levels down: a type that reads them as maps, and SQL
+    for the (parent, field) of the unknown ones. It is None if there are no objects so deep.
+    """
+    if isinstance(data_type, ArrayType):
+        item = f"item{depth}"
+        if not (inner := _unknown_keys(item, data_type.elementType, parent, depth)):
+            return None
+        found = f"flatten(transform({value}, {item} -> {inner[1]}))"
+        return f"array<{inner[0]}>", f"coalesce({found}, array())"
+    if not isinstance(data_type, StructType):
+        return None
+    parent = "sample" if data_type == SAMPLE else parent
+    if depth == 0:
+        known = ", ".join(f"'{name}'" for name in data_type.names)
+        found = f"""transform(
+            array_distinct(filter(map_keys({value}), name -> name NOT IN ({known}))),
+            name -> named_struct('parent', '{parent}', 'field', name))"""
+        return "map<string, string>", f"coalesce({found}, array())"
     slots, below = [], []
-    for field in schema:
-        repeats = isinstance(field.dataType, ArrayType)
-        child = field.dataType.elementType if repeats else field.dataType
-        if isinstance(child, StructType):
-            slots.append(f"{field.name} {'array<string>' if repeats else 'string'}")
-            texts = f"{children}.{field.name}" if repeats else f"array({children}.{field.name})"
-            name = "sample" if child == SAMPLE else f"{parent}.{field.name}"
-            below.append(_unknown_fields_sql(texts, child, name, depth + 1))
-    found = f"array_distinct({found})"
-    if below:
-        opened = f"array(from_json({text}, '{', '.join(slots)}'))"
-        found = f"flatten(transform({opened}, {children} -> concat({found}, {', '.join(below)})))"
-    return f"coalesce(flatten(transform(array_compact({objects}), {text} -> {found})), array())"
+    for name, field in zip(data_type.names, data_type):
+        if inner := _unknown_keys(f"{value}.{name}", field.dataType, f"{parent}.{name}", depth - 1):
+            slots.append(f"{name}: {inner[0]}")
+            below.append(inner[1])
+    return (f"struct<{', '.join(slots)}>", f"concat({', '.join(below)})") if slots else None
 
 
 def unknown_fields(messages: DataFrame) -> DataFrame:
     """The keys that senders include and the schemas drop, in all records of accepted messages."""
-    records = "if(kind = 'new_request', array(text), from_json(text, 'array<string>'))"
-    found = f"""if(kind = 'sample_update', {_unknown_fields_sql(records, SAMPLE, "sample")},
-                                           {_unknown_fields_sql(records, REQUEST, "request")})"""
+    levels = []
+    while level := _unknown_keys("read", ArrayType(REQUEST), "request", len(levels)):
+        levels.append(f"transform(array({from_json_sql('text', level[0])}), read -> {level[1]})[0]")
     return (
-        accepted(decode(messages, JSON_KINDS))
-        .selectExpr("seq", "ts", f"posexplode({found}) AS (pos, found)")
+        _as_requests(messages, JSON_KINDS)
+        .selectExpr("seq", "ts", f"posexplode(concat({', '.join(levels)})) AS (pos, found)")
         .distinct()
         .groupBy("found.parent", "found.field")
         .agg(
@@ -132,9 +151,8 @@ def unknown_fields(messages: DataFrame) -> DataFrame:
 def defaulted_fields(messages: DataFrame) -> DataFrame:
     """How often each field of a written sample was sent missing, null, empty or filled."""
     states = ("missing", "null", "empty", "filled")
-    written = """if(kind = 'new_request',
-        from_json(text, 'samples array<map<string, string>>').samples,
-        slice(from_json(text, 'array<map<string, string>>'), -1, 1))"""
+    samples = from_json_sql("text", "array<struct<samples: array<map<string, string>>>>")
+    written = f"if(kind = 'new_request', {samples}[0].samples, slice({samples}[0].samples, -1, 1))"
     nested = ", ".join(f"'{f.name}'" for f in SAMPLE if not isinstance(f.dataType, AtomicType))
     state = rf"""CASE
         WHEN value IS NULL THEN 'null'
@@ -145,7 +163,7 @@ def defaulted_fields(messages: DataFrame) -> DataFrame:
     in_order = f"transform({names}, name -> coalesce(try_element_at(sent, name), 'missing'))"
     # Most samples share one pattern of states, so patterns are counted before they are taken apart.
     patterns = (
-        accepted(decode(messages, SAMPLE_KINDS))
+        _as_requests(messages, SAMPLE_KINDS)
         .selectExpr("seq", "kind", f"posexplode({written}) AS (pos, sample)")
         .selectExpr("seq", "pos", "kind", f"transform(array({sent}), sent -> {in_order})[0] states")
         .distinct()

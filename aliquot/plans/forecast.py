@@ -10,13 +10,12 @@ from aliquot.workspace import materialize
 
 TEST_WEEKS = 4
 BASELINE_WEEKS = 8
-TRAINING_WEEKS = 16
 LEVEL_HALF_LIFE_WEEKS = 3
 FLOOD_QUANTILE = 0.95
 
 
 def volume_forecast(landed: DataFrame) -> DataFrame:
-    """Daily writes per destination in the last four weeks, and a forecast from the weeks before.
+    """Daily writes per destination in the last four weeks, and a forecast from all days before.
 
     The forecast is an exponentially weighted level times the weekday's share of the week. Floods
     are clipped first, so that they stand out instead of raising what is expected. ``baseline`` is
@@ -28,7 +27,8 @@ def volume_forecast(landed: DataFrame) -> DataFrame:
     )
     daily = materialize(daily)
     last_day = F.lit(daily.agg(F.max("write_date")).first()[0]).cast("date")
-    ages = F.sequence(F.lit(0), F.lit(7 * (TEST_WEEKS + TRAINING_WEEKS) - 1))
+    baseline_age = F.lit(7 * (TEST_WEEKS + BASELINE_WEEKS) - 1)
+    ages = F.sequence(F.lit(0), F.greatest(F.datediff(last_day, "first_day"), baseline_age))
     days = (
         daily.groupBy("destination")
         .agg(F.min("write_date").alias("first_day"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from aliquot.functions.text import digest
 from aliquot.functions.times import stamp_date, whole_seconds
 from aliquot.operators.latest import latest_per_key
+from aliquot.operators.strict_json import from_json_sql
 from aliquot.operators.timeline import Timeline, nearest, total
 from aliquot.plans.tables import FILE_ORDER, LOAD_ORDER, SILVER_KEY
 from aliquot.schemas import SAMPLES
@@ -94,7 +95,7 @@ def order_doubts(bronze: DataFrame) -> DataFrame:
 
 def turnaround(bronze_samples: DataFrame) -> DataFrame:
     """Per primary ID, in file order: time from first version to completion, and reopenings."""
-    is_complete = F.from_json("body", "igoComplete boolean")["igoComplete"].eqNullSafe(True)
+    is_complete = F.expr(f"{from_json_sql('body', 'igoComplete boolean')}.igoComplete <=> true")
     versions = bronze_samples.where("IGO_PRIMARY_ID != ''").select(
         F.col("IGO_PRIMARY_ID").alias("primary_id"), *FILE_ORDER, is_complete.alias("complete")
     )

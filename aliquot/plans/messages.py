@@ -8,6 +8,7 @@ moves less data, from the few columns that they keep.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from aliquot.plans.extracts import (
     key_of_extract,
     request_and_samples_sql,
 )
-from aliquot.schemas import REQUEST, REQUEST_HEADER, REQUESTS, SAMPLE, SAMPLES
+from aliquot.schemas import REQUEST, REQUEST_HEADER, REQUESTS, SAMPLE, SAMPLES, UuidNames
 from aliquot.session import default_settings
 from aliquot.workspace import materialize
 
@@ -74,32 +75,37 @@ def decode(
       writes its header and then each sample, an update the last record of its history, and a
       clinical batch every sample.
     * ``history_length`` and, if ``history_fields`` is given, the extracts of the whole ``history``.
+
+    JSON and clinical messages are read apart, each with its own filter, so only the latter go
+    through Python.
     """
-    decoded = route(messages, kinds, consumer)
+    types = {"text": "string", "reason": "string", "writes": extracts_type(fields)}
+    types |= {"history_length": "int", "history": extracts_type(history_fields or ())}
+    blanks = {name: F.lit(None).cast(data_type) for name, data_type in types.items()}
+    branches = []
     if json_kinds := [kind for kind in kinds if kind in PAYLOAD_TYPES]:
-        text = F.when(F.col("kind").isin(json_kinds), unquote("data"))
-        decoded = decode_texts(decoded.withColumn("text", text), json_kinds, fields, history_fields)
-    else:
-        types = {"text": "string", "reason": "string", "history_length": "int"}
-        types |= {"writes": extracts_type(fields), "history": extracts_type(history_fields or ())}
-        decoded = decoded.selectExpr("*", *(f"CAST(NULL AS {types[n]}) AS {n}" for n in types))
-    if any(kind in CLINICAL_KINDS for kind in kinds):
-        decoded = _decode_clinical(decoded, fields, consumer)
-    return decoded
+        texts = route(messages, json_kinds, consumer).withColumn("text", unquote("data"))
+        names = consumer.uuid_names
+        branches.append(decode_texts(texts, json_kinds, fields, history_fields, names))
+    if clinical_kinds := [kind for kind in kinds if kind in CLINICAL_KINDS]:
+        batches = route(messages, clinical_kinds, consumer).withColumns(blanks)
+        branches.append(_decode_clinical(batches, fields, consumer))
+    if IGNORED in kinds:
+        branches.append(route(messages, [IGNORED], consumer).withColumns(blanks))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), branches)
 
 
 def _is_kind(kinds: Sequence[str]) -> str:
     return f"kind IN ({', '.join(map(repr, kinds))})"
 
 
-def _decode_clinical(decoded: DataFrame, fields: Sequence[str], consumer: Consumer) -> DataFrame:
-    """Fill in the clinical rows. Only their payloads go to Python, so the log is read just once."""
-    is_clinical = _is_kind(CLINICAL_KINDS)
-    batch = decode_batch(F.expr(f"if({is_clinical}, data, NULL)"), consumer.clinical_schema)
-    return with_column_once(decoded, "batch", batch).selectExpr(
+def _decode_clinical(batches: DataFrame, fields: Sequence[str], consumer: Consumer) -> DataFrame:
+    describe = consumer.clinical_schema is not None and "body" in fields
+    batch = decode_batch("data", consumer.clinical_schema, describe)
+    return with_column_once(batches, "batch", batch).selectExpr(
         "* EXCEPT (batch, reason, writes)",
-        "if(batch IS NULL, 'bad_protobuf', reason) AS reason",
-        f"if({is_clinical}, {clinical_extracts_sql('batch', fields)}, writes) AS writes",
+        "if(batch IS NULL, 'bad_protobuf', NULL) AS reason",
+        f"{clinical_extracts_sql('batch', fields)} AS writes",
     )
 
 
@@ -108,6 +114,7 @@ def decode_texts(
     kinds: Sequence[str],
     fields: Sequence[str] = (),
     history_fields: Sequence[str] | None = None,
+    uuid_names: UuidNames = UuidNames(),
 ) -> DataFrame:
     """The second half of ``decode``, for routed messages whose JSON is already in ``text``."""
 
@@ -115,12 +122,12 @@ def decode_texts(
         branches = (f"WHEN '{kind}' THEN {cases.get(kind, 'NULL')}" for kind in kinds)
         return f"CASE kind {' '.join(branches)} END"
 
-    writes = {"new_request": request_and_samples_sql(parsed("new_request"), fields, REQUEST_HEADER)}
-    lengths, histories = {}, {}
+    split = request_and_samples_sql(parsed("new_request"), fields, REQUEST_HEADER, uuid_names)
+    writes, lengths, histories = {"new_request": split}, {}, {}
     for kind, entity in UPDATED_ENTITY.items():
-        writes[kind] = extracts_sql(f"slice({parsed(kind)}, -1, 1)", entity, fields)
+        writes[kind] = extracts_sql(f"slice({parsed(kind)}, -1, 1)", entity, fields, uuid_names)
         lengths[kind] = f"coalesce(array_size({parsed(kind)}), 0)"
-        histories[kind] = extracts_sql(parsed(kind), entity, history_fields or ())
+        histories[kind] = extracts_sql(parsed(kind), entity, history_fields or (), uuid_names)
     outputs = {"writes": by_kind(writes), "history_length": f"CAST({by_kind(lengths)} AS INT)"}
     if history_fields is not None:
         outputs["history"] = by_kind(histories)
@@ -130,7 +137,7 @@ def decode_texts(
                       WHEN text IS NULL THEN 'bad_quoting'
                       WHEN reason IS NOT NULL THEN reason
                       WHEN history_length = 0 THEN 'empty_history' END"""
-    return parse_strictly(routed, "text", "kind", shapes, outputs).selectExpr(
+    return parse_strictly(routed, "text", "kind", shapes, outputs, uuid_names).selectExpr(
         f"* EXCEPT (reason, {', '.join(outputs)})",
         f"{reason} AS reason",
         *(f"if({reason} IS NULL, {name}, NULL) AS {name}" for name in outputs),

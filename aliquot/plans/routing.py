@@ -2,43 +2,80 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aliquot.consumers import Consumer
+from aliquot.consumers import IGNORED, KINDS
+from aliquot.functions.subjects import passes_filter
 from aliquot.functions.text import byte_size, digest
+from aliquot.operators.joins import skew_join
+from aliquot.workspace import materialize
 
 
-def deliveries(messages: DataFrame, consumers: Sequence[Consumer]) -> DataFrame:
+def _subscriptions(subjects: DataFrame, consumers: DataFrame) -> DataFrame:
+    """Each row of distinct subjects with every consumer whose filter it passes.
+
+    A filter is tried only on subjects with its first token, unless that is a wildcard.
+    """
+    head = F.substring_index("subject_filter", ".", 1)
+    filters = consumers.withColumn("head", F.when(head == ">", "*").otherwise(head))
+    heads = F.array_distinct(F.array(F.substring_index("subject", ".", 1), F.lit("*")))
+    paired = skew_join(subjects.withColumn("head", F.explode(heads)), filters, ["head"])
+    return paired.where(passes_filter(F.col("subject"), F.col("subject_filter")))
+
+
+def deliveries(messages: DataFrame, consumers: DataFrame) -> DataFrame:
     """One row per consumer and message that passes its filter."""
-    subject = F.col("subject")
-    receivers = F.array(*(F.when(each.receives(subject), each.name) for each in consumers))
-    receiver = F.explode(F.array_compact(receivers.cast("array<string>")))
-    return messages.select(receiver.alias("consumer"), "*")
+    subscribed = _subscriptions(messages.select("subject").distinct(), consumers)
+    return skew_join(messages, subscribed.select("consumer", "subject"), ["subject"])
 
 
-def route_totals(messages: DataFrame, consumers: Sequence[Consumer]) -> DataFrame:
-    """For each consumer and kind, the messages routed there and how many its filter delivers."""
-    subject = F.col("subject")
-    per_subject = messages.groupBy(subject).agg(
-        F.count_distinct("seq").alias("messages"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
+def route_totals(messages: DataFrame, consumers: DataFrame) -> DataFrame:
+    """For each consumer and kind, the messages routed there and how many its filter delivers.
+
+    A consumer isn't paired with all subjects. It ignores all messages but those of its five routes,
+    so the first that it ignores is the first of one of the six earliest subjects, and likewise the
+    last.
+    """
+    subjects = materialize(
+        messages.groupBy("subject").agg(
+            F.count_distinct("seq").alias("messages"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+        )
     )
-    routes = F.array(
-        *(F.struct(F.lit(c.name), c.kind_of(subject), c.receives(subject)) for c in consumers)
-    ).cast("array<struct<consumer: string, kind: string, passes: boolean>>")
+    total = subjects.agg(F.zeroifnull(F.sum("messages"))).first()[0]
+    orders = F.asc("first_seq"), F.desc("last_seq")
+    extremes = [row.subject for by in orders for row in subjects.orderBy(by).take(len(KINDS) + 1)]
+    telling = F.explode(F.array_distinct(F.array(*KINDS, *map(F.lit, extremes))))
+    examined = skew_join(consumers.withColumn("subject", telling), subjects, ["subject"])
+
+    route = F.coalesce(*(F.when(F.col("subject") == F.col(name), name) for name in KINDS))
+    kind, routed = F.coalesce(route, F.lit(IGNORED)), F.nvl2(route, "messages", F.lit(0))
+    span = F.col("first_seq"), F.col("last_seq")
+
+    def share(rows: DataFrame, *figures: Column | str | int | None) -> DataFrame:
+        names = "consumer", "kind", "messages", "delivered", "first_seq", "last_seq"
+        return rows.select("consumer", *map(F.lit, figures)).toDF(*names)
+
+    shares = [
+        share(consumers, IGNORED, total, 0, None, None),
+        share(examined, IGNORED, -routed, 0, None, None),
+        share(examined, kind, routed, 0, *span),
+        share(_subscriptions(subjects, consumers), kind, 0, F.col("messages"), *span),
+    ]
     return (
-        per_subject.select("*", F.inline(routes))
+        reduce(DataFrame.union, shares)
         .groupBy("consumer", "kind")
         .agg(
             F.sum("messages").alias("messages"),
-            F.sum(F.expr("if(passes, messages, 0)")).alias("delivered"),
+            F.sum("delivered").alias("delivered"),
             F.min("first_seq").alias("first_seq"),
             F.max("last_seq").alias("last_seq"),
         )
+        .where("messages > 0")
     )
 
 

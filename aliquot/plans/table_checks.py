@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aliquot.functions.keys import entity_of_key, is_safe_key
-from aliquot.functions.text import non_empty
+from aliquot.functions.text import byte_size, non_empty
+from aliquot.functions.times import stamp_date
 from aliquot.operators.joins import skew_join
 from aliquot.operators.latest import latest_per_key
 from aliquot.plans.current import newest_lab_versions
 from aliquot.plans.extracts import key_of_extract, parse_documents
-from aliquot.plans.tables import LOAD_ORDER, SILVER_KEY, bronze_from_raw
+from aliquot.plans.tables import LOAD_ORDER, SILVER_KEY, raw_documents, with_ids
 from aliquot.schemas import ENTITIES, SAMPLES, Entity
 from aliquot.workspace import materialize
 
@@ -78,25 +79,40 @@ def request_rollup(silver: DataFrame) -> DataFrame:
     )
 
 
-def retained(raw: DataFrame, days: int) -> DataFrame:
-    """The raw rows of the last ``days`` before the newest ingest date, and older silver winners."""
-    newest = raw.agg(F.max("ingestDate")).first()[0]
-    is_recent = F.datediff(F.lit(newest), "ingestDate") <= days
-    winners = latest_per_key(bronze_from_raw(raw), SILVER_KEY, LOAD_ORDER).select("version_id")
-    old_winners = raw.where(~is_recent).join(winners, "version_id", "left_semi")
-    return raw.where(is_recent).unionByName(old_winners)
-
-
-def retention_totals(before: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows and bytes of two raw tables per ingest date of the first."""
-
-    def totals(raw: DataFrame, suffix: str) -> DataFrame:
-        return raw.groupBy(F.col("ingestDate").alias("ingest_date")).agg(
-            F.count("*").alias(f"rows_{suffix}"),
-            F.sum("fileMetadata.file_size").alias(f"bytes_{suffix}"),
-        )
-
-    return totals(before, "before").join(totals(kept, "kept"), "ingest_date", "left").fillna(0)
+def retention_verdicts(raw: DataFrame, days: int) -> DataFrame:
+    """Each raw row's ``version_id``, ``ingest_date`` and ``size``, and whether it is ``kept``.
+
+    Rows of the last ``days`` before the newest ingest date are kept, and so are older ones that a
+    silver table holds. The documents are read once.
+    """
+    facts = stamp_date("INGEST_TIME").alias("ingest_date"), byte_size("body").alias("size")
+    rows = materialize(with_ids(raw_documents(raw)).select(*SILVER_KEY, *LOAD_ORDER, *facts))
+    newest = rows.agg(F.max("ingest_date")).first()[0]
+    is_recent = F.datediff(F.lit(newest), "ingest_date") <= days
+    winners = latest_per_key(rows.dropna(subset="entity"), SILVER_KEY, LOAD_ORDER)
+    marked = rows.join(winners.selectExpr("version_id", "true AS wins"), "version_id", "left")
+    kept = (is_recent | F.isnotnull("wins")).alias("kept")
+    return materialize(marked.select("version_id", "ingest_date", "size", kept))
+
+
+def retained(raw: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The raw rows that are kept. Those of dates that lose no row aren't shuffled."""
+    last_thinned = verdicts.where("NOT kept").agg(F.max("ingest_date")).first()[0]
+    if last_thinned is None:
+        return raw
+    is_old = F.col("ingestDate") <= last_thinned
+    survivors = raw.where(is_old).join(verdicts.where("kept"), "version_id", "left_semi")
+    return raw.where(~is_old).unionByName(survivors)
+
+
+def retention_totals(verdicts: DataFrame) -> DataFrame:
+    """Rows and bytes per ingest date, before retention and after it."""
+    return verdicts.groupBy("ingest_date").agg(
+        F.expr("count(*) AS rows_before"),
+        F.expr("sum(size) AS bytes_before"),
+        F.expr("count_if(kept) AS rows_kept"),
+        F.expr("sum(if(kept, size, 0)) AS bytes_kept"),
+    )
 
 
 def merge_outcomes(stored: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:

@@ -20,7 +20,7 @@ from aliquot.functions.text import byte_size
 from aliquot.functions.times import ingest_stamp, stamp_date
 from aliquot.operators.evaluation import with_column_once
 from aliquot.operators.latest import latest_per_key
-from aliquot.operators.strict_json import STANDARD_JSON, UNPARSED
+from aliquot.operators.strict_json import UNPARSED, from_json_sql
 from aliquot.schemas import LAB, SAMPLES, Entity
 
 DEFAULT_DATASOURCE = "/landing/lab"
@@ -43,6 +43,7 @@ _SAMPLE_FIELDS = {
     "CFDNA2DBARCODE": "cfDNA2dBarcode",
     "CMO_PATIENT_ID": "cmoPatientId",
 }
+LABEL_FIELDS = tuple(_SAMPLE_FIELDS.values())
 
 
 def is_loadable() -> Column:
@@ -85,8 +86,19 @@ def raw_from_files(files: DataFrame, folder: str) -> DataFrame:
     return _raw(files.where("body != ''"), folder, F.col("path"), F.current_timestamp(), no_version)
 
 
+def identify_writes(writes: DataFrame) -> DataFrame:
+    """Give the bronze columns to decoded writes whose extracts have the ``LABEL_FIELDS``."""
+    labels = {name: F.col(field) for name, field in _SAMPLE_FIELDS.items()}
+    return writes.withColumns({"IGO_REQUEST_ID": F.col("request_id"), **labels})
+
+
 def identify(documents: DataFrame) -> DataFrame:
-    """Keep the rows whose ``object_key`` names an entity, and add the IDs in their ``body``.
+    """Keep the rows whose ``object_key`` names an entity, and add the IDs in their ``body``."""
+    return with_ids(documents).dropna(subset="entity")
+
+
+def with_ids(documents: DataFrame) -> DataFrame:
+    """Add the ``entity`` that each ``object_key`` names, if any, and the IDs in the ``body``.
 
     Fields are taken as they stand: nothing is defaulted, and a value that isn't text gives its JSON
     text. A body that is broken or no JSON object keeps its row, with nulls.
@@ -96,11 +108,11 @@ def identify(documents: DataFrame) -> DataFrame:
 
     def unless_broken(fields: Column) -> Column:
         # A mistyped additionalProperties is reported like broken JSON, but harms no other field.
-        is_object = F.from_json("body", flat, STANDARD_JSON)[UNPARSED].isNull()
+        is_object = F.expr(from_json_sql("body", flat))[UNPARSED].isNull()
         return F.when(fields[UNPARSED].isNull() | is_object, fields)
 
-    fields = F.transform(F.array(F.from_json("body", schema, STANDARD_JSON)), unless_broken)
-    claimed = documents.withColumn("entity", entity_of_key("object_key")).dropna(subset="entity")
+    fields = F.transform(F.array(F.expr(from_json_sql("body", schema))), unless_broken)
+    claimed = documents.withColumn("entity", entity_of_key("object_key"))
     return with_column_once(claimed, "_ids", F.get(fields, 0)).selectExpr(
         "* EXCEPT (_ids)",
         """if(entity = 'sample', _ids.additionalProperties.igoRequestId, _ids.igoRequestId)
@@ -109,17 +121,20 @@ def identify(documents: DataFrame) -> DataFrame:
     )
 
 
+def raw_documents(raw: DataFrame) -> DataFrame:
+    """Raw rows under the column names that bronze rows have."""
+    return raw.selectExpr(
+        "version_id",
+        "inputFileName AS object_key",
+        "fileMetadata.file_modification_time AS modified_at",
+        "ingestTime AS INGEST_TIME",
+        "value AS body",
+    )
+
+
 def bronze_from_raw(raw: DataFrame) -> DataFrame:
     """The bronze rows of both entities for some raw rows."""
-    return identify(
-        raw.selectExpr(
-            "version_id",
-            "inputFileName AS object_key",
-            "fileMetadata.file_modification_time AS modified_at",
-            "ingestTime AS INGEST_TIME",
-            "value AS body",
-        )
-    )
+    return identify(raw_documents(raw))
 
 
 def bronze_rows(landed: DataFrame, entity: Entity | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql.types import (
     ArrayType,
@@ -103,7 +104,20 @@ REQUEST_HEADER = _record(
     *((field.name, NullType() if field.name == "samples" else field.dataType) for field in REQUEST)
 )
 
-UUID_FIELDS = ("requestUuid", "sampleUuid", "patientUuid")
+
+class UuidNames(NamedTuple):
+    """What a feed and its documents call the three UUID fields. Columns keep the default names."""
+
+    requestUuid: str = "requestUuid"
+    sampleUuid: str = "sampleUuid"
+    patientUuid: str = "patientUuid"
+
+    def in_json(self, field: str) -> str:
+        """The name that any field has in JSON."""
+        return self._asdict().get(field, field)
+
+
+UUID_FIELDS = UuidNames._fields
 
 # A null struct of these types becomes a struct of defaults. Every other null struct stays null.
 NEVER_NULL = (REQUEST, REQUEST_HEADER, SAMPLE, SAMPLE_ID_FIELDS)
@@ -176,4 +190,7 @@ INPUT_TABLES = {
     "stored_requests": _record(*(column.lower() for column in REQUESTS.columns)),
     "stored_samples": _record(*(column.lower() for column in SAMPLES.columns)),
     "request_records": _record(("record_id", LongType()), ("request", REQUEST)),
+    "clinical_schemas": _record(
+        ("schema_id", LongType()), "batch_message", ("descriptor_set", BinaryType())
+    ),
 }

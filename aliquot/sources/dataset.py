@@ -7,13 +7,12 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from aliquot.consumers import Consumer
+from aliquot.functions.protobuf import ClinicalSchema
 from aliquot.operators.evaluation import spread
 from aliquot.schemas import INPUT_TABLES
-from aliquot.sources.folders import is_file
+from aliquot.sources.folders import is_file, names_in
 
 MAX_BATCH_BYTES = 64 * 2**30
-MAX_CONSUMERS = 500
 
 # By default, a file stream skips any file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
@@ -49,9 +48,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
 
 
-def read_consumers(spark: SparkSession, data_dir: str) -> list[Consumer]:
-    """The settings of the services that read the bus. They become constants in query plans."""
-    rows = read_table(spark, data_dir, "bus_consumers").take(MAX_CONSUMERS + 1)
-    if len(rows) > MAX_CONSUMERS:
-        raise ValueError(f"bus_consumers is a settings table of at most {MAX_CONSUMERS} rows")
-    return [Consumer(*row) for row in rows]
+def newest_clinical_schema(spark: SparkSession, data_dir: str) -> ClinicalSchema | None:
+    """The last revision in ``clinical_schemas``, if the data folder has any."""
+    if "clinical_schemas.parquet" not in names_in(spark, data_dir):
+        return None
+    revisions = read_table(spark, data_dir, "clinical_schemas")
+    newest = revisions.orderBy("schema_id", ascending=False).first()
+    return newest and ClinicalSchema.of_batch(bytes(newest.descriptor_set), newest.batch_message)

@@ -3,11 +3,14 @@
 This module travels with the tasks, so it must import nothing else from the package.
 """
 
+import os
 import uuid
+import zlib
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType
 
 # An object store answers each call slowly but takes many at once.
 REMOTE_CALLS_PER_TASK = 16
@@ -15,6 +18,9 @@ REMOTE_CALLS_PER_TASK = 16
 # File systems on which a finished write appears at once. Others get the same from a rename.
 ATOMIC_WRITES = ("s3", "gcs")
 
+NAMES_PER_BATCH = 10_000
+LISTING = pa.schema({"object_key": pa.string(), "millis": pa.int64(), "size": pa.int64()})
+
 
 def write(file_system: FileSystem, path: str, body: bytes) -> bool:
     """Create or replace a file, so that no reader ever sees half of it."""
@@ -53,6 +59,27 @@ def delete(file_system: FileSystem, path: str) -> bool:
     return True
 
 
+def _files_in(uri: str, share: int, shares: int):
+    """A share of a mounted folder's files. A store's listing can't be split, and is share 0."""
+    file_system, folder = FileSystem.from_uri(uri)
+    if file_system.type_name != "local":
+        yield from file_system.get_file_info(FileSelector(folder)) if share == 0 else ()
+        return
+    with os.scandir(folder.encode()) as entries:
+        for entry in entries:
+            if zlib.crc32(entry.name) % shares == share:
+                yield file_system.get_file_info(entry.path.decode(errors="replace"))
+
+
+def list_shares(uri: str, shares: int, batches):
+    """For batches of share numbers, batches of their files' names, times and sizes."""
+    for share in (number for batch in batches for number in batch.column(0).to_pylist()):
+        files = (info for info in _files_in(uri, share, shares) if info.type == FileType.File)
+        rows = ((file.base_name, file.mtime_ns // 10**6, file.size) for file in files)
+        for some in batched(rows, NAMES_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*some))), LISTING)
+
+
 def apply(action, folder_uris: dict[str, str], result_type: pa.DataType, batches):
     """Run an action on batches of (destination, key, arguments). A null key gives null."""
     folders = {name: FileSystem.from_uri(uri) for name, uri in folder_uris.items()}

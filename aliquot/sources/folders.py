@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system for a path, and its form of that path."""
     context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
@@ -37,3 +37,15 @@ def ensure_folder(spark: SparkSession, folder: str) -> str:
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, unescaped, as Spark reports the paths of files."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all that it holds. It must be one that this run has made."""
+    file_system, location = locate(spark, folder)
+    file_system.delete(location, True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 from typing import Iterator, Tuple
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from aliquot.functions.keys import is_safe_key
 from aliquot.schemas import DESTINATIONS
 from aliquot.sources import file_actions
 from aliquot.sources.dataset import ANY_FILE_AGE
-from aliquot.sources.folders import ensure_folder
+from aliquot.sources.folders import ensure_folder, full_path
 from aliquot.workspace import new_folder
 
 cloudpickle.register_pickle_by_value(file_actions)
@@ -24,6 +25,10 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 _ARROW_TYPES = {"boolean": pa.bool_(), "bigint": pa.int64(), "binary": pa.binary()}
 
 
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return re.sub(r"^s3[an]:", "s3:", ensure_folder(spark, folder))
+
+
 class LandingZone:
     """Bulk access by key. Executors touch the files directly, and no folder is ever listed.
 
@@ -33,10 +38,7 @@ class LandingZone:
 
     def __init__(self, spark: SparkSession, folders: Mapping[str, str]):
         self.folders = dict(folders)
-        self._uris = {
-            destination: re.sub(r"^s3[an]:", "s3:", ensure_folder(spark, folder))
-            for destination, folder in folders.items()
-        }
+        self._uris = {name: _arrow_uri(spark, folder) for name, folder in folders.items()}
 
     def put(self, documents: DataFrame) -> int:
         """Write each row's ``body`` over any earlier file, and count the files.
@@ -94,27 +96,33 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def _described(files: DataFrame) -> DataFrame:
-    return files.select(
-        "path",
-        F.substring_index("path", "/", -1).alias("object_key"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size"),
-        F.col("content").cast("string").alias("body"),
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``object_key``, ``modified_at`` and ``size`` of each file in a folder, listed by executors."""
+    shares = spark.sparkContext.defaultParallelism
+    list_shares = partial(file_actions.list_shares, _arrow_uri(spark, folder), shares)
+    listed = spark.range(shares, numPartitions=shares).mapInArrow(
+        list_shares, "object_key string, millis bigint, size bigint"
     )
+    return listed.select("object_key", F.timestamp_millis("millis").alias("modified_at"), "size")
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, ``object_key``, ``modified_at`` and ``size`` of each visible, non-empty file."""
-    reader = spark.read.format("binaryFile").option("ignoreMissingFiles", True)
-    return _described(reader.load(folder)).drop("body")
+def path_in(spark: SparkSession, folder: str) -> Column:
+    """The full path of the file in a folder that a row's ``object_key`` names."""
+    return F.concat(F.lit(full_path(spark, folder).rstrip("/") + "/"), "object_key")
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The same as a stream, with each file's whole ``body``. A name comes in one batch only.
+    """A stream of each visible file's ``path``, ``object_key``, ``modified_at`` and whole ``body``.
 
-    Within that batch it may repeat: Spark lists a batch's files once more for each of them whose
-    name has a pattern character, such as ``[`` or ``*``.
+    Each name comes once. Without the recursive lookup, Spark would list a batch's files once more
+    for each of them whose name has a pattern character, such as ``[`` or ``*``.
     """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _described(reader.options(maxFileAge=ANY_FILE_AGE, ignoreMissingFiles=True).load(folder))
+    options = {"maxFileAge": ANY_FILE_AGE, "ignoreMissingFiles": True, "recursiveFileLookup": True}
+    files = reader.load(folder, **options).select(
+        "path",
+        F.substring_index("path", "/", -1).alias("object_key"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+    return files.where(F.col("path") == path_in(spark, folder))

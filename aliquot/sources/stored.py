@@ -1,26 +1,42 @@
 """Parquet tables that are written batch by batch and survive a crash at any point.
 
 Every batch goes to a new folder, ``batch=<id>/part=<first id>-<attempt>``, which counts once Spark
-has put its ``_SUCCESS`` marker there. Nothing is overwritten or removed. So a failed write leaves
-the table as it was, a replayed batch is recognized and skipped, and a replay can still read the
-table as it stood before its batch. A table has one writer at a time.
+has put its ``_SUCCESS`` marker there. Nothing is overwritten. So a failed write leaves the table as
+it was, a replayed batch is recognized and skipped, and a replay can still read the table as it
+stood before its batch.
+
+A table has one writer at a time. It removes a part that it wrote itself a few batches after that
+was superseded. What earlier runs left behind is only listed, by ``unused_folders``.
 """
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aliquot.functions.text import sql_name
 from aliquot.operators.joins import skew_join
 from aliquot.operators.latest import latest_per_key
-from aliquot.sources.folders import is_file, names_in, total_bytes
+from aliquot.sources.folders import full_path, is_file, names_in, remove_folder, total_bytes
+from aliquot.workspace import MARK_SUCCESS
 
 SMALL_PART_BYTES = 16 * 2**20
+FULL_PART_BYTES = 8 * 2**30
+PARTS_PER_TIER = 8
+
+# A superseded part outlives this many more batches, for a replay and for readers that have begun.
+GRACE_BATCHES = 2
+
+# A lookup of up to this many keys also hands them to the scan, which skips row groups by them.
+MAX_PUSHED_KEYS = 1_000
 
 
 class _Part(NamedTuple):
@@ -30,20 +46,20 @@ class _Part(NamedTuple):
     last: int
     path: str
 
-
-def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    return skew_join(rows, wanted, wanted.columns, "left_semi", match_nulls=True)
+    @property
+    def batches(self) -> int:
+        return self.last - self.first + 1
 
 
 class _BatchedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a batch has been stored completely."""
-        return self._part(batch_id) is not None
+        self.partition_by = partition_by
+        self._superseded_at: dict[_Part, int | None] = {}
 
     def next_batch_id(self) -> int:
         """The ID that follows the last stored batch."""
@@ -54,6 +70,17 @@ class _BatchedTable:
         """The rows as they are stored, from all batches or from those before one."""
         return self._load(list(self._parts(before)))
 
+    def scan_sql(self) -> str:
+        """A query that gives the rows of ``scan`` in any session."""
+        typed = [(sql_name(field.name), field.dataType.simpleString()) for field in self.schema]
+        nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in typed)
+        selects, columns = [f"SELECT {nulls} WHERE false"], ", ".join(name for name, _ in typed)
+        for part in self._parts():
+            if names_in(self.spark, part.path) != ["_SUCCESS"]:
+                source = sql_name(full_path(self.spark, part.path))
+                selects.append(f"SELECT {columns} FROM parquet.{source}")
+        return " UNION ALL ".join(selects)
+
     def unused_folders(self) -> list[str]:
         """Failed attempts and superseded parts that no replay needs, for housekeeping to expire."""
         newest = self.next_batch_id() - 1
@@ -71,12 +98,13 @@ class _BatchedTable:
         names = sorted(names_in(self.spark, folder))
         return [f"{folder}/{name}" for name in names if name.startswith("part=")]
 
+    def _complete_parts(self, batch_id: int) -> list[_Part]:
+        """The parts that end with a batch, from the one that holds most batches."""
+        done = (path for path in self._attempts(batch_id) if is_file(self.spark, f"{path}/_SUCCESS"))
+        return sorted(_Part(int(p.rpartition("part=")[2].split("-")[0]), batch_id, p) for p in done)
+
     def _part(self, batch_id: int) -> _Part | None:
-        for path in self._attempts(batch_id):
-            if is_file(self.spark, f"{path}/_SUCCESS"):
-                first = path.rpartition("part=")[2].partition("-")[0]
-                return _Part(int(first), batch_id, path)
-        return None
+        return next(iter(self._complete_parts(batch_id)), None)
 
     def _newest_part(self, before: int | None) -> _Part | None:
         """Batch IDs are consecutive as a rule, so the table is listed only to cross a gap."""
@@ -92,37 +120,73 @@ class _BatchedTable:
             before = part.first
 
     def _load(self, parts: Sequence[_Part]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
-        # The limit tells the optimizer that there are no rows, which spares whole joins.
-        return rows if parts else rows.limit(0)
+        reader = self.spark.read.schema(self.schema)
+        if not parts:
+            # The limit tells the optimizer that there are no rows, which spares whole joins.
+            return reader.parquet().limit(0)
+        if self.partition_by:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*(part.path for part in parts)).select(*self.schema.names)
 
     def _is_replay(self, batch_id: int) -> bool:
-        if self.has_batch(batch_id + 1):
+        newest = self.next_batch_id() - 1
+        if newest > batch_id:
             raise ValueError(f"{self.path} is ahead of batch {batch_id}: was a checkpoint reset?")
-        return self.has_batch(batch_id)
+        return newest == batch_id
+
+    def _store(self, rows: DataFrame, path: str) -> None:
+        writer = rows.select(*self.schema.names).write.options(**MARK_SUCCESS)
+        writer.parquet(path, partitionBy=list(self.partition_by))
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        path = f"{self.path}/batch={last}/part={first}-{uuid.uuid4().hex}"
-        writer = rows.select(*self.schema.names).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        part = _Part(first, last, f"{self.path}/batch={last}/part={first}-{uuid.uuid4().hex}")
+        self._store(rows, part.path)
+        for own, since in list(self._superseded_at.items()):
+            if since is None and own.first >= first:
+                self._superseded_at[own] = last
+            elif since is not None and last - since >= GRACE_BATCHES:
+                self._remove_own(own)
+        self._superseded_at[part] = None
+
+    def _remove_own(self, part: _Part) -> None:
+        remove_folder(self.spark, part.path)
+        del self._superseded_at[part]
+        if not names_in(self.spark, batch_folder := posixpath.dirname(part.path)):
+            remove_folder(self.spark, batch_folder)
 
 
 class AppendTable(_BatchedTable):
-    """An append-only table that holds each batch exactly once."""
+    """An append-only table that holds each batch exactly once.
+
+    Every few parts that span about as many batches are packed into one, until parts are full. So a
+    reader opens logarithmically many parts besides the full ones.
+    """
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless an earlier attempt already has."""
-        if not self._is_replay(batch_id):
-            self._write(rows, batch_id, batch_id)
+        if self._is_replay(batch_id):
+            return
+        while parts := self._parts_to_pack(batch_id):
+            self._write(self._load(parts), parts[-1].first, parts[0].last)
+        self._write(rows, batch_id, batch_id)
 
     def read(self) -> DataFrame:
         """All rows."""
         return self.scan()
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch; none if it isn't stored."""
-        part = self._part(batch_id)
-        return self._load([part] if part else [])
+        """The rows of the newest batch, or of one that hasn't been packed yet; none for others."""
+        alone = [part for part in self._complete_parts(batch_id) if part.first == batch_id]
+        return self._load(alone[:1])
+
+    def _parts_to_pack(self, batch_id: int) -> list[_Part]:
+        parts = []
+        for part in islice(self._parts(before=batch_id), PARTS_PER_TIER):
+            parts.append(part)
+            if part.batches >= PARTS_PER_TIER * parts[0].batches:
+                return []
+        sizes = (total_bytes(self.spark, part.path) for part in parts)
+        return parts if len(parts) == PARTS_PER_TIER and sum(sizes) <= FULL_PART_BYTES else []
 
 
 class MergedTable(_BatchedTable):
@@ -170,15 +234,25 @@ class MergedTable(_BatchedTable):
         Rows are picked before they are merged, so a small lookup shuffles little of a large table.
         """
         parts = list(self._parts(before))
-        return self._merged(_matching(self._load(parts), wanted), parts)
+        return self._merged(self._matching(parts, wanted), parts)
 
     def search(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """A ``lookup`` on columns that, unlike the table's ``keys``, a later batch may change."""
         parts = list(self._parts())
-        ever_matched = _matching(self._load(parts), wanted)
+        ever_matched = self._matching(parts, wanted)
         if len(parts) <= 1:
             return ever_matched
-        return _matching(self.lookup(ever_matched.select(*keys).distinct()), wanted)
+        current = self.lookup(ever_matched.select(*keys).distinct())
+        return skew_join(current, wanted, wanted.columns, "left_semi", match_nulls=True)
+
+    def _matching(self, parts: Sequence[_Part], wanted: DataFrame) -> DataFrame:
+        rows = self._load(parts)
+        is_large = bool(parts) and total_bytes(self.spark, parts[-1].path) > SMALL_PART_BYTES
+        if is_large and len(keys := wanted.take(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
+            for column, values in zip(map(F.col, wanted.columns), map(set, zip(*keys))):
+                is_null = column.isNull() & F.lit(None in values)
+                rows = rows.where(column.isin(list(values - {None})) | is_null)
+        return skew_join(rows, wanted, wanted.columns, "left_semi", match_nulls=True)
 
     def _merged(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
         return self.merge(rows) if len(parts) > 1 else rows

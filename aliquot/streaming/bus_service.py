@@ -13,10 +13,11 @@ from aliquot.functions.keys import is_safe_key
 from aliquot.functions.times import ingest_stamp
 from aliquot.operators.evaluation import spread
 from aliquot.operators.latest import latest_per_key
+from aliquot.plans.causes import CAUSES, with_causes
 from aliquot.plans.messages import WRITE_ORDER, explode_writes, rejected
 from aliquot.plans.receipts import notices, outcomes
-from aliquot.plans.tables import identify
-from aliquot.schemas import CLINICAL, FILE_KEY, LAB
+from aliquot.plans.tables import LABEL_FIELDS, identify_writes
+from aliquot.schemas import CLINICAL, FILE_KEY, LAB, UuidNames
 from aliquot.session import run_together
 from aliquot.sources.landing import LandingZone
 from aliquot.sources.stored import AppendTable, MergedTable
@@ -50,11 +51,18 @@ class _LogSink(Sink):
 
 
 class Quarantine(_LogSink):
-    """Every message that can't be decoded, with its reason and its original bytes."""
+    """Every message that can't be decoded, with its reason, its causes and its original bytes."""
 
     name = "rejects"
-    schema = "seq bigint, ts timestamp, subject string, data binary, kind string, reason string"
-    rows = staticmethod(rejected)
+    schema = f"""seq bigint, ts timestamp, subject string, data binary, kind string, reason string,
+                 causes {CAUSES}"""
+
+    def __init__(self, spark: SparkSession, folder: str, uuid_names: UuidNames = UuidNames()):
+        super().__init__(spark, folder)
+        self.uuid_names = uuid_names
+
+    def rows(self, decoded: DataFrame) -> DataFrame:
+        return with_causes(rejected(decoded), self.uuid_names)
 
 
 class OutcomeLog(_LogSink):
@@ -133,15 +141,14 @@ class DirectTables(Sink):
     """Bronze and silver tables that take documents straight from the bus, stamped by ``ts``."""
 
     kinds = JSON_KINDS
-    fields = ("body",)
+    fields = ("body", *LABEL_FIELDS)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.tables = LabTables(spark, folder, MESSAGE_TIEBREAK)
 
     def write(self, decoded: DataFrame, batch_id: int) -> None:
-        stamp = ingest_stamp("ts").alias("INGEST_TIME")
-        documents = explode_writes(decoded).select(*WRITE_ORDER, "object_key", "body", stamp)
-        self.tables.append_bronze(identify(documents), batch_id)
+        writes = explode_writes(decoded).withColumn("INGEST_TIME", ingest_stamp("ts"))
+        self.tables.append_bronze(identify_writes(writes), batch_id)
         self.tables.upsert_silver(batch_id)
 
     def read(self) -> DataFrame:
@@ -164,7 +171,7 @@ def land_messages(
     """
     spark = messages.sparkSession
     landing = Landing(spark, output, landing_folders)
-    sinks = [landing, Quarantine(spark, output), UnsafeKeyLog(spark, output)]
+    sinks = [landing, Quarantine(spark, output, consumer.uuid_names), UnsafeKeyLog(spark, output)]
     receipts = [OutcomeLog(spark, output), Outbox(spark, output)]
     kinds = [kind for destination in landing_folders for kind in KINDS_FOR[destination]]
     consume(messages, output, sinks, receipts, consumer, every, kinds)
@@ -177,7 +184,8 @@ def log_documents(
     """Append every document that a stream of messages writes to a log in ``output``, once."""
     spark = messages.sparkSession
     log = DocumentLog(spark, output)
-    consume(messages, output, [log, Quarantine(spark, output)], consumer=consumer, every=every)
+    sinks = [log, Quarantine(spark, output, consumer.uuid_names)]
+    consume(messages, output, sinks, consumer=consumer, every=every)
     return log
 
 
@@ -187,5 +195,6 @@ def load_messages(
     """Keep bronze and silver tables in ``output`` up to date from a stream, without files."""
     spark = messages.sparkSession
     tables = DirectTables(spark, output)
-    consume(messages, output, [tables, Quarantine(spark, output)], consumer=consumer, every=every)
+    sinks = [tables, Quarantine(spark, output, consumer.uuid_names)]
+    consume(messages, output, sinks, consumer=consumer, every=every)
     return tables

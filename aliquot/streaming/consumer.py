@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,18 +61,21 @@ class Ledger(MergedTable):
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row for each message of a batch that no earlier batch had.
 
-        ``seq`` grows with time, so the batch's range lets the scan skip the older part of the
-        ledger unless the batch really holds an old message.
+        ``seq`` grows with time, so the scan can skip most of the ledger. The batch is described by
+        one range for each power of two of age, so an old message opens only its own surroundings.
         """
         if batch_id == 0:
             return once_per_message(batch)
-        low, high = batch.agg(F.min("seq"), F.max("seq")).first()
-        nearby = self.scan(before=batch_id).where(F.col("seq").between(F.lit(low), F.lit(high)))
+        newest = F.lit(batch.agg(F.max("seq")).first()[0]).cast("double")
+        age = F.floor(F.log2(newest - F.col("seq") + 1))
+        ranges = batch.groupBy(age).agg(F.min("seq"), F.max("seq")).collect()
+        within = (F.col("seq").between(low, high) for _, low, high in ranges)
+        nearby = self.scan(before=batch_id).where(reduce(or_, within, F.lit(False)))
         return once_per_message(batch).join(nearby, "seq", "left_anti")
 
 
 def deliver(
-    messages: DataFrame, consumers: Sequence[Consumer], folder: str, every: str | None = None
+    messages: DataFrame, consumers: DataFrame, folder: str, every: str | None = None
 ) -> DataFrame:
     """Log each message of a stream once for every consumer that it reaches, and return the log."""
     spark = messages.sparkSession

@@ -14,7 +14,7 @@ from aliquot.plans.tables import as_table
 from aliquot.schemas import ENTITIES, Entity
 from aliquot.session import run_together
 from aliquot.sources.stored import AppendTable, MergedTable
-from aliquot.workspace import materialize
+from aliquot.workspace import materialize, scratch
 
 # INGEST_TIME counts whole seconds, so the tables also store what decides among equal times.
 FILE_TIEBREAK = {"modified_at": "timestamp", "version_id": "bigint", "object_key": "string"}
@@ -46,9 +46,13 @@ def seed_silver(table: MergedTable, entity: Entity, stored: DataFrame) -> None:
 
 def merge_into_silver(table: MergedTable, entity: Entity, bronze: DataFrame) -> DataFrame:
     """Upsert bronze rows as the table's next batch, and return it with each key's ``outcome``."""
-    changes = materialize(table.merge(as_table(bronze, entity, list(FILE_TIEBREAK))))
-    outcomes = merge_outcomes(table.read(), changes, entity)
-    table.upsert(changes, table.next_batch_id())
+    with scratch(table.spark) as keep:
+        changes = materialize(table.merge(as_table(bronze, entity, list(FILE_TIEBREAK))))
+        outcomes, _ = run_together(
+            table.spark,
+            partial(keep, merge_outcomes(table.read(), changes, entity)),
+            partial(table.upsert, changes, table.next_batch_id()),
+        )
     return skew_join(table.read().select(*entity.columns), outcomes, entity.keys, match_nulls=True)
 
 

@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aliquot.functions.text import byte_size
+from aliquot.functions.keys import is_safe_key
+from aliquot.functions.text import byte_size, sql_string
 from aliquot.functions.times import stamp_date
 from aliquot.plans.tables import RAW_SCHEMA, bronze_from_raw, raw_from_files, raw_from_versions
 from aliquot.schemas import LAB
 from aliquot.session import default_settings
-from aliquot.sources.landing import LandingZone, list_files, small_file_settings, stream_files
+from aliquot.sources.landing import (
+    LandingZone,
+    list_files,
+    path_in,
+    small_file_settings,
+    stream_files,
+)
 from aliquot.sources.stored import AppendTable, MergedTable
 from aliquot.streaming.lab_tables import FILE_TIEBREAK, LabTables
 from aliquot.streaming.runner import for_each_batch
+from aliquot.streaming.views import publish_views
+from aliquot.workspace import materialize, scratch
 
 
 def _raw_table(spark: SparkSession, output: str) -> AppendTable:
-    return AppendTable(spark, f"{output}/bronze_raw", RAW_SCHEMA)
+    return AppendTable(spark, f"{output}/bronze_raw", RAW_SCHEMA, partition_by=["ingestDate"])
 
 
 def _for_each_raw_batch(
@@ -30,12 +40,9 @@ def _for_each_raw_batch(
     handle: Callable[[DataFrame, int], None],
     every: str | None,
 ) -> None:
-    def handle_once(raw: DataFrame, batch_id: int) -> None:
-        handle(raw.dropDuplicates(["inputFileName"]), batch_id)
-
     with default_settings(spark, small_file_settings(spark)):
         raw = raw_from_files(stream_files(spark, landing_folder), landing_folder)
-        for_each_batch(raw, output, handle_once, every)
+        for_each_batch(raw, output, handle, every)
 
 
 def archive_folder(
@@ -68,23 +75,36 @@ class FolderScanner:
     def ingest(self, listing: DataFrame | None = None) -> int:
         """Store the next scan's raw rows and return its batch ID.
 
-        Until that scan is committed, another call gives the same batch. ``listing`` may replace
-        Spark's own, which passes through one machine, by an object store's inventory report.
+        Until that scan is committed, another call gives the same batch. If nothing has changed,
+        nothing is stored and the ID stays free. ``listing`` (``object_key``, ``modified_at``,
+        ``size``) may stand in for listing the folder, such as an object store's inventory report.
         """
         scan_id = self.seen.next_batch_id()
-        with default_settings(self.spark, small_file_settings(self.spark)):
-            files = list_files(self.spark, self.folder) if listing is None else listing
-            version = ["object_key", "modified_at", "size"]
-            changed = files.join(self.seen.read(), version, "left_anti")
+        if self.is_pending(scan_id):
+            return scan_id
+        files = list_files(self.spark, self.folder) if listing is None else listing
+        version = ["object_key", "modified_at", "size"]
+        loadable = files.select(*version).where(is_safe_key("object_key") & (F.col("size") > 0))
+        with scratch(self.spark):
+            changed = materialize(loadable.join(self.seen.read(), version, "left_anti"))
+            if changed.isEmpty():
+                return scan_id
             # A name is small, but it stands for a call to storage, so every core gets a share.
             shared = changed.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
+            where = {"destination": F.lit(LAB), "path": path_in(self.spark, self.folder)}
             zone = LandingZone(self.spark, {LAB: self.folder})
-            fetched = zone.with_body(shared.withColumn("destination", F.lit(LAB)))
+            fetched = zone.with_body(shared.withColumns(where))
             self.raw.append(raw_from_files(fetched, self.folder), scan_id)
         return scan_id
 
+    def is_pending(self, scan_id: int) -> bool:
+        """Whether a scan has stored a batch."""
+        return self.raw.next_batch_id() > scan_id
+
     def commit(self, scan_id: int) -> None:
         """Remember a scan's files, so that later scans pass them over."""
+        if not self.is_pending(scan_id):
+            return
         ingested = self.raw.read_batch(scan_id).select(
             F.col("inputFileName").alias("object_key"),
             F.col("fileMetadata.file_modification_time").alias("modified_at"),
@@ -99,13 +119,17 @@ class TableLoad:
 
     Each table is filled from the stored table before it, and skips a batch that it already has. So
     a load that crashed between two writes goes on from there when it is run again.
+
+    With a ``database``, the tables are published there as views, now and after each whole batch.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, database: str | None = None):
         self.spark = spark
         self.output = output
+        self.database = database
         self.raw = _raw_table(spark, output)
         self.tables = LabTables(spark, output, FILE_TIEBREAK)
+        self._publish()
 
     def follow_versions(self, landed: DataFrame, every: str | None = None) -> None:
         """Load a stream of landed versions."""
@@ -117,11 +141,30 @@ class TableLoad:
 
     def rescan_folder(self, landing_folder: str, listing: DataFrame | None = None) -> int:
         """Load what is new or overwritten since the last scan, and return the batch ID."""
+        return self._rescan(FolderScanner(self.spark, landing_folder, self.output), listing)
+
+    def watch_folder(
+        self,
+        landing_folder: str,
+        every: str,
+        inventory: str | None = None,
+        goes_on: Callable[[], bool] = lambda: True,
+    ) -> None:
+        """Rescan a folder at an interval such as ``"1 minute"``, and so load overwrites too.
+
+        It runs until it is interrupted or ``goes_on``, which is asked after each poll, says no.
+        ``inventory`` is a Parquet table that each poll reads instead of listing the folder.
+        """
+        interval = self.spark.sql(f"SELECT INTERVAL {sql_string(every)}").first()[0].total_seconds()
         scanner = FolderScanner(self.spark, landing_folder, self.output)
-        scan_id = scanner.ingest(listing)
-        self._pass_on(scan_id)
-        scanner.commit(scan_id)
-        return scan_id
+        while True:
+            due = time.monotonic() + interval
+            self._rescan(scanner, self.spark.read.parquet(inventory) if inventory else None)
+            # Stamps count whole seconds, and a later poll must get a later one.
+            due = max(due, time.monotonic() + 1 - time.time() % 1)
+            if not goes_on():
+                return
+            time.sleep(max(due - time.monotonic(), 0))
 
     def daily_totals(self) -> DataFrame:
         """Rows, document bytes and the last ingest time of each table on each ingest date."""
@@ -132,8 +175,8 @@ class TableLoad:
                 for entity, table in stored.items()
             ]
         sizes = (
-            rows.select(F.lit(name), time, byte_size(body)).toDF("table_name", "time", "size")
-            for name, rows, time, body in tables
+            rows.select(F.lit(name), stamp, byte_size(body)).toDF("table_name", "time", "size")
+            for name, rows, stamp, body in tables
         )
         return (
             reduce(DataFrame.union, sizes)
@@ -145,6 +188,13 @@ class TableLoad:
             )
         )
 
+    def _rescan(self, scanner: FolderScanner, listing: DataFrame | None) -> int:
+        scan_id = scanner.ingest(listing)
+        if scanner.is_pending(scan_id):
+            self._pass_on(scan_id)
+            scanner.commit(scan_id)
+        return scan_id
+
     def _load_batch(self, raw: DataFrame, batch_id: int) -> None:
         self.raw.append(raw, batch_id)
         self._pass_on(batch_id)
@@ -152,3 +202,8 @@ class TableLoad:
     def _pass_on(self, batch_id: int) -> None:
         self.tables.append_bronze(bronze_from_raw(self.raw.read_batch(batch_id)), batch_id)
         self.tables.upsert_silver(batch_id)
+        self._publish()
+
+    def _publish(self) -> None:
+        if self.database:
+            publish_views(self.database, self.raw, self.tables)

@@ -13,9 +13,10 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aliquot.sources.folders import locate
+from aliquot.sources.folders import is_file, names_in, remove_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
@@ -39,16 +40,37 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used before. It ends with any ``scratch``."""
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table and return them as read from there."""
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").options(**MARK_SUCCESS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _runs(spark: SparkSession, path: str) -> list[int]:
+    names = (re.fullmatch(r"run=(\d+)", name) for name in names_in(spark, path))
+    return sorted(int(name[1]) for name in names if name)
+
+
+def write_run(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table anew, in the next folder ``run=<n>`` of its path, and return it from there.
+
+    Earlier runs stay as they are, so a job can be repeated after success or failure alike.
+    """
+    return write_table(rows, f"{path}/run={max(_runs(rows.sparkSession, path), default=0) + 1}")
+
+
+def read_last_run(spark: SparkSession, path: str) -> DataFrame:
+    """The newest table that ``write_run`` has written completely."""
+    for number in reversed(_runs(spark, path)):
+        if is_file(spark, f"{path}/run={number}/_SUCCESS"):
+            return spark.read.parquet(f"{path}/run={number}")
+    raise FileNotFoundError(f"No run has completed {path}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that outlives any executor.
 
@@ -75,5 +97,4 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield lambda result: _write_step(result, outer)
     finally:
         _scratch_folder.reset(token)
-        file_system, location = locate(spark, folder)
-        file_system.delete(location, True)
+        remove_folder(spark, folder)

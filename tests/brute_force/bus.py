@@ -356,3 +356,34 @@ def samples_written(model):
 
 def document_keys(model):
     return [(w.seq, w.pos, w.destination, w.key, is_safe(w.key)) for w in model.writes]
+
+
+_JSON_TYPES = {dict: "object", list: "array", str: "text", bool: "boolean"}
+_DUE_TYPES = {"struct": "object", "string": "text", "double": "number", "long": "integer"}
+
+
+def _faults(value, shape, path, reason):
+    due = "uuid" if path.endswith("Uuid") else _DUE_TYPES.get(shape.typeName(), shape.typeName())
+    found = _JSON_TYPES.get(type(value), "number")
+    if found == due == "object":
+        for field in shape:
+            yield from _faults(value.get(field.name), field.dataType, f"{path}.{field.name}", reason)
+    elif found == due == "array":
+        for number, element in enumerate(value):
+            yield from _faults(element, shape.elementType, f"{path}[{number}]", reason)
+    elif (due, found) == ("uuid", "text"):
+        if reason == "bad_uuid" and records.canonical(value) is None:
+            yield path, due, found, value
+    elif value is not None and found != due and (due, type(value)) != ("integer", int):
+        yield path, due, found, value if found == "text" else None
+
+
+def reject_causes(model):
+    for m in (message for message in model.messages if message.reason):
+        try:
+            value = records.load(m.text) if m.kind in _JSON else None
+        except records.Rejected:
+            value = None
+        faults = list(_faults(value, records.SHAPES.get(m.kind, REQUEST), "$", m.reason))
+        for path, *details in faults or [("", None, None, None)]:
+            yield m.seq, path, m.kind, m.reason, *details

@@ -299,3 +299,13 @@ def stream_write_bursts(model):
             if len(burst) >= 3:
                 span = burst[0].modified_at, burst[-1].modified_at
                 yield *file, *span, len(burst), sum(size(version.body) for version in burst)
+
+
+def request_reassembly(model):
+    members = grouped(sorted(model.samples), lambda name: records.request_id(model.samples[name]))
+    for request_id, request in model.requests.items():
+        names = members[request_id]
+        keys = [f"{request_id}_request.json", *(f"{name}_sample.json" for name in names)]
+        modified = max(model.newest["lab", key].modified_at for key in keys)
+        body = request | {"samples": [model.samples[name] for name in names]}
+        yield request_id, len(names), ",".join(names), modified, body

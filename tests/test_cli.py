@@ -1,10 +1,12 @@
 """The commands, run one after the other as a deployment would."""
 
+import json
 import os
 
 from aliquot.cli import main
-from aliquot.streaming.bus_service import DirectTables
+from aliquot.streaming.bus_service import DirectTables, Quarantine
 from aliquot.streaming.table_load import TableLoad
+from aliquot.workspace import shared_folder
 from tests.builders import NOON, clinical_batch, message, sample, write_dataset
 from tests.compare import assert_rows
 
@@ -32,3 +34,23 @@ def test_a_job_is_listed_and_run_by_name(spark, tmp_path, messy_dir, capsys):
     assert "duplicate_messages" in capsys.readouterr().out
     main(["run", "duplicate_messages", messy_dir, "--result", str(tmp_path / "result")])
     assert not spark.read.parquet(str(tmp_path / "result")).isEmpty()
+
+
+def test_a_finished_run_leaves_nothing_in_the_shared_folder(spark, tmp_path, messy_dir):
+    before = set(os.listdir(shared_folder(spark)))
+    for job in ("embedded_sample_drift", "rejects_replay"):
+        main(["run", job, messy_dir, "--result", str(tmp_path / job)])
+    assert set(os.listdir(shared_folder(spark))) == before
+
+
+def test_the_service_keeps_uuids_under_the_names_of_the_feed(spark, tmp_path):
+    uuid = "0f8fad5b-d9cb-469f-a165-70867728950e"
+    updates = [sample("S1", tube=uuid.upper()), sample("S2", donor="?"), sample("S3", sex=1)]
+    rows = [message(seq, "sample_update", [update]) for seq, update in enumerate(updates)]
+    source = f"{write_dataset(tmp_path / 'data', bus_messages=rows)}/bus_messages.parquet"
+    folders = ["--lab-folder", f"{tmp_path}/lab", "--clinical-folder", f"{tmp_path}/clinical"]
+    main(["land", source, f"{tmp_path}/out", *folders, "--uuid-fields", "order", "tube", "donor"])
+
+    assert json.loads((tmp_path / "lab" / "S1_sample.json").read_text())["tube"] == uuid
+    rejects = Quarantine(spark, f"{tmp_path}/out").read()
+    assert_rows(rejects.select("seq", "causes.path"), [(1, ["$[0].donor"]), (2, ["$[0].sex"])])

@@ -4,20 +4,23 @@ import json
 from datetime import UTC, date, datetime
 
 import pytest
-from google.protobuf import descriptor_pb2, text_format
+from google.protobuf import descriptor_pb2, text_format, timestamp_pb2
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from aliquot.functions import times
 from aliquot.functions.protobuf import ClinicalSchema
-from aliquot.jobs.bus import clinical_full_decode
+from aliquot.jobs.bus import clinical_full_decode, reject_causes
+from aliquot.jobs.lab import request_reassembly
 from aliquot.plans.extracts import parse_documents
 from aliquot.plans.messages import decode, explode_writes
 from aliquot.plans.tables import identify
-from aliquot.schemas import INPUT_TABLES, REQUEST, SAMPLE, SAMPLES
-from tests.brute_force import records
-from tests.builders import clinical_batch, message, quoted, sample, wire_field, write_dataset
+from aliquot.schemas import INPUT_TABLES, REQUEST, SAMPLE, SAMPLES, UuidNames
+from aliquot.streaming.bus_service import Quarantine
+from tests.brute_force import EXPECTED, records
+from tests.brute_force.model import model_of
+from tests.builders import NOON, clinical_batch, message, quoted, sample, wire_field, write_dataset
 from tests.compare import assert_rows
 
 UUID = "0f8fad5b-d9cb-469f-a165-70867728950e"
@@ -184,8 +187,62 @@ def test_a_supplied_clinical_schema_lands_every_field(spark, tmp_path):
     assert_rows(files, [("S1_clinical.json", 1, 0, document)])
 
 
-def test_the_default_full_schema_keeps_a_hold(spark, tmp_path):
+def test_the_newest_stored_clinical_schema_is_the_default(spark, tmp_path):
     held = wire_field(1, wire_field(1, b"S1") + wire_field(3, b"hold-1") + b"\x20\x01")
-    folder = write_dataset(tmp_path, bus_messages=[message(1, "clinical_release", held)])
+    schemas = {2: ClinicalSchema.flat(holdLabel="string", onHold="bool"), 1: ClinicalSchema.flat()}
+    folder = write_dataset(
+        tmp_path,
+        bus_messages=[message(1, "clinical_release", held)],
+        clinical_schemas=[(n, each.message, each.descriptor_set) for n, each in schemas.items()],
+    )
     document = {"primaryId": "S1", "cmoSampleName": "", "holdLabel": "hold-1", "onHold": True}
     assert_rows(clinical_full_decode(spark, folder), [("S1_clinical.json", 1, 0, document)])
+
+
+def test_a_time_that_json_cannot_express_quarantines_only_its_batch(spark, tmp_path):
+    files = descriptor_pb2.FileDescriptorSet.FromString(ClinicalSchema.flat().descriptor_set)
+    timestamp_pb2.DESCRIPTOR.CopyToProto(files.file.add())
+    files.file[0].dependency.append(files.file[1].name)
+    files.file[0].message_type[0].field.add(
+        name="drawnAt", number=3, type="TYPE_MESSAGE", type_name=".google.protobuf.Timestamp"
+    )
+
+    def release(seq, seconds):
+        drawn = wire_field(3, timestamp_pb2.Timestamp(seconds=seconds).SerializeToString())
+        return message(seq, "clinical_release", wire_field(1, wire_field(1, b"S%d" % seq) + drawn))
+
+    rows = [release(1, 1_700_000_000), release(2, 1_700_000_000_000), release(3, 0)]
+    schema, output = ClinicalSchema(files.SerializeToString(), "ClinicalBatch"), f"{tmp_path}/out"
+    landed = clinical_full_decode(spark, write_dataset(tmp_path, bus_messages=rows), output, schema)
+    assert_rows(landed.select("seq"), [(1,), (3,)])
+    assert_rows(Quarantine(spark, output).read().select("seq", "reason"), [(2, "bad_protobuf")])
+
+
+def test_each_reject_is_explained_as_by_hand(spark, tmp_path):
+    lanes = [{"runs": [{"flowCellLanes": [1, 1.0, None, "2", [3]], "fastqs": {}}, 7]}]
+    several = [{"sex": 1, "libraries": lanes, "libraries[]/runs": 5}, {"sampleUuid": "x"}, True]
+    payloads = [(kind, data) for kind, data, _ in VERDICTS] + [("sample_update", several)]
+    rows = [message(seq, kind, data) for seq, (kind, data) in enumerate(payloads)]
+    folder = write_dataset(tmp_path, bus_messages=rows)
+    expected = list(EXPECTED["reject_causes"](model_of(folder)))
+    assert "$[0].libraries[0].runs[0].flowCellLanes[1]" in {row[1] for row in expected}
+    assert_rows(reject_causes(spark, folder), expected)
+
+
+def test_a_feed_may_have_its_own_names_for_the_uuid_fields(spark, tmp_path):
+    names = UuidNames("orderGuid", "specimen's guid", "donor.guid")
+    member = sample("S1") | {"specimen's guid": UUID.upper(), "donor.guid": UUID, "sampleUuid": "x"}
+    files = {"R1_request.json": {"igoRequestId": "R1", "orderGuid": UUID}, "S1_sample.json": member}
+    folder = write_dataset(
+        tmp_path,
+        landed_files=[(len(k), "lab", k, NOON, NOON, json.dumps(v)) for k, v in files.items()],
+        bus_messages=[
+            message(1, "sample_update", [member]),
+            message(2, "new_request", {"samples": [member, {"donor.guid": "none"}]}),
+        ],
+    )
+    whole = json.loads(request_reassembly(spark, folder, uuid_names=names).first().body)
+    assert list(whole.items())[0] == ("orderGuid", UUID)
+    assert list(whole["samples"][0].items())[:2] == [(name, UUID) for name in names[1:]]
+    cause = 2, "$.samples[1].donor.guid", "new_request", "bad_uuid", "uuid", "text", "none"
+    assert_rows(reject_causes(spark, folder, uuid_names=names), [cause])

@@ -174,6 +174,13 @@ def test_the_forecast_keeps_up_with_growth(spark, tmp_path):
     assert error <= 1.05 * fmean(abs(row.baseline - row.actual) for row in rows)
 
 
+def test_the_forecast_learns_from_all_earlier_days(spark, tmp_path):
+    times = [SPRING + timedelta(day) for day in [*range(0, 140, 7), 399] for _ in range(3)]
+    folder = write_dataset(tmp_path, landed_files=landed(*((t, sample("S1")) for t in times)))
+    rows = models.write_volume_forecast(spark, folder).where("forecast > 0").collect()
+    assert [row.write_date.weekday() for row in rows] == [SPRING.weekday()] * 4
+
+
 def test_planted_anomalies_rank_first(spark, tmp_path):
     def usual(number, **changes):
         panel = f"panel {number % 3}"

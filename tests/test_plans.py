@@ -1,12 +1,14 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from aliquot.catalog import JOBS
-from aliquot.operators.joins import skew_join
+from aliquot.operators import similarity
+from aliquot.operators.joins import salted_join, skew_join
 from aliquot.operators.latest import latest_per_key
 from aliquot.operators.timeline import MAX_GROUP_ROWS_SETTING, Timeline, total
 
@@ -31,11 +33,18 @@ def skewed(spark):
 def test_json_is_decoded_once_on_the_jvm_after_a_pushed_filter(spark, lab_dir, plan_of):
     plan = plan_of(JOBS["parent_id_mismatch"](spark, lab_dir))
     assert "Python" not in plan
-    assert plan.count("from_json(StructField(new_request") == 1
+    assert len(re.findall(r"from_json\(StructField\(new_request\S*requestUuid,Variant", plan)) == 1
     assert plan.count("from_json(StructField(literal") == 1
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(subject,lab.request.new\)", plan)
 
 
+def test_only_clinical_messages_go_through_python(spark, lab_dir, plan_of):
+    plan = plan_of(JOBS["document_keys"](spark, lab_dir))
+    above, below = plan.split("ArrowEvalPython")
+    assert "from_json" in above and "from_json" not in below
+    assert re.search(r"PushedFilters: \[In\(subject, \[lab.clinical.\w+,lab.clinical.\w+]", below)
+
+
 @pytest.mark.parametrize(
     ("name", "unread"),
     [
@@ -84,3 +93,17 @@ def test_no_task_gets_the_whole_of_a_hot_timeline(skewed, settings):
     hot = numbered.withColumn("task", F.spark_partition_id()).where("key = 0 AND earlier = id / 3")
     per_task = [row["count"] for row in hot.groupBy("task").count().collect()]
     assert sum(per_task) == 30_000 and max(per_task) < 10_000
+
+
+def test_the_candidates_of_a_common_item_are_spread_over_tasks(spark, monkeypatch):
+    joins = []
+
+    def recorded_join(*arguments, **options):
+        joins.append(salted_join(*arguments, **options))
+        return joins[-1]
+
+    monkeypatch.setattr(similarity, "salted_join", recorded_join)
+    members = spark.range(2_500).selectExpr("id AS owner", "explode(array(id, -1, -2)) AS item")
+    similarity.similar_sets(members, Fraction(1, 2))
+    per_task = [row["count"] for row in joins[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2_500**2 and max(per_task) < sum(per_task) / 3

@@ -14,7 +14,14 @@ from aliquot.session import run_together
 from aliquot.sources import file_actions, stored
 from aliquot.sources.landing import LandingZone, StagingZone
 from aliquot.sources.stored import AppendTable, MergedTable
-from aliquot.workspace import SHARED_FOLDER_SETTING, materialize, scratch, shared_folder
+from aliquot.workspace import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    read_last_run,
+    scratch,
+    shared_folder,
+    write_run,
+)
 from tests.compare import assert_rows
 
 SCHEMA = "key string, version int, owner string"
@@ -83,6 +90,56 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, table, monkeypatch):
     assert_rows(table.search(owners.where("owner = 'owner 11'"), ["key"]), [])
 
 
+class MarkersOnly(AppendTable):
+    """Keeps a table's folders without any rows, which is quick enough for very many batches."""
+
+    def _load(self, parts):
+        return [part.path for part in parts]
+
+    def _store(self, rows, path):
+        os.makedirs(path)
+        Path(path, "_SUCCESS").touch()
+
+
+def test_a_thousand_batches_are_read_from_few_parts(spark, tmp_path):
+    log = MarkersOnly(spark, str(tmp_path), "id bigint")
+    for batch_id in range(1_000):
+        log.append(None, batch_id)
+    assert len(log.read()) <= (stored.PARTS_PER_TIER - 1) * 4
+    assert len(list(tmp_path.glob("*/*"))) <= len(log.read()) + stored.PARTS_PER_TIER
+
+
+def test_packing_keeps_every_row_across_restarts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "PARTS_PER_TIER", 3)
+    for run in (range(5), range(4, 14)):
+        log = AppendTable(spark, str(tmp_path), "id bigint, parity bigint", partition_by=["parity"])
+        from_earlier_run = set(tmp_path.glob("*/*"))
+        for batch_id in run:
+            log.append(spark.range(batch_id, batch_id + 1).selectExpr("*", "id % 2 parity"), batch_id)
+    assert_rows(log.read(), [(n, n % 2) for n in range(14)])
+    assert_rows(spark.sql(log.scan_sql()), [(n, n % 2) for n in range(14)])
+    assert_rows(log.read_batch(13), [(13, 1)])
+    assert len({Path(file).parents[1] for file in log.read().inputFiles()}) == 4
+    assert from_earlier_run <= set(map(Path, log.unused_folders()))
+
+
+def test_a_running_writer_keeps_few_copies_of_its_table(table, tmp_path):
+    for batch_id in range(8):
+        upsert(table, batch_id, ("a", batch_id, "x"))
+    assert sorted(os.listdir(tmp_path)) == ["batch=5", "batch=6", "batch=7"]
+    assert_rows(table.read(before=7), [("a", 6, "x")])
+    with pytest.raises(ValueError, match="ahead"):
+        upsert(table, 0, ("a", 0, "x"))
+
+
+def test_the_last_complete_run_of_a_table_is_read(spark, tmp_path):
+    for size in (1, 2):
+        write_run(spark.range(size), str(tmp_path))
+    with pytest.raises(Exception, match="staged failure"):
+        write_run(spark.range(3).where(F.raise_error("staged failure").isNull()), str(tmp_path))
+    assert read_last_run(spark, str(tmp_path)).count() == 2
+
+
 def test_keys_cannot_lead_out_of_a_landing_folder(spark, tmp_path):
     (tmp_path / "secret").write_text("outside")
     zone = LandingZone(spark, {"lab": str(tmp_path / "100% lab")})

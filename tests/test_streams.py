@@ -2,20 +2,23 @@
 
 import json
 import os
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from aliquot.catalog import JOBS
+from aliquot.cli import main
 from aliquot.consumers import Consumer
 from aliquot.schemas import INPUT_TABLES, SAMPLES
 from aliquot.sources import stored
 from aliquot.sources.dataset import read_table, stream_parquet
-from aliquot.sources.landing import LandingZone
+from aliquot.sources.landing import LandingZone, list_files, stream_files
 from aliquot.streaming import bus_service, monitors
 from aliquot.streaming.consumer import consume
 from aliquot.streaming.lab_tables import LabTables
+from aliquot.streaming.runner import append_to_table
 from aliquot.streaming.table_load import TableLoad, archive_folder
 from tests.brute_force import EXPECTED
 from tests.brute_force.model import model_of
@@ -218,6 +221,65 @@ def test_a_rescan_loads_overwritten_files_and_no_others(spark, tmp_path, monkeyp
     assert_rows(keys, [("R1", "S1"), ("R2", "S1"), ("R1", "S2"), ("R1", "S3")])
 
 
+def test_names_with_pattern_characters_are_streamed_once(spark, tmp_path):
+    folder, names = tmp_path / "landing", [f"{n}{'[1]' * (n < 20)}.json" for n in range(100)]
+    for name in names:
+        put_file(folder, name, name, 100)
+    put_file(folder / "below", "elsewhere.json", "not directly in the folder", 100)
+    streamed = append_to_table(stream_files(spark, str(folder)), str(tmp_path), "files")
+    assert_rows(streamed.select("object_key", "body"), zip(names, names))
+
+
+def test_a_running_load_carries_overwrites_into_silver(spark, tmp_path):
+    folder, output = tmp_path / "landing zone", str(tmp_path / "tables")
+    load, seen = TableLoad(spark, output), []
+    changes = [("S1_sample.json", sample("S1", sampleName="new"), 50), ("_hidden", "text", 60)]
+
+    def observe_and_change():
+        name = load.tables.silver[SAMPLES].read().first().IGO_SAMPLE_NAME
+        seen.append((name, load.raw.next_batch_id()))
+        return bool(changes) and not put_file(folder, *changes.pop(0))
+
+    put_file(folder, "S1_sample.json", sample("S1", sampleName="old"), 100)
+    put_file(folder, "a._COPYING_", "text", 100)
+    load.watch_folder(str(folder), "1 second", goes_on=observe_and_change)
+    TableLoad(spark, output).watch_folder(str(folder), "1 minute", goes_on=observe_and_change)
+
+    assert seen == [("old", 1), ("new", 2), ("new", 2), ("new", 2)]
+    paths = [(f"file:{folder}/{name}",) for name in ("a._COPYING_", *["S1_sample.json"] * 2)]
+    assert_rows(load.raw.read().select("fullFilePath"), paths)
+
+
+def test_an_inventory_stands_in_for_listing_the_folder(spark, tmp_path):
+    folder, inventory, output = tmp_path / "landing", f"{tmp_path}/inventory", f"{tmp_path}/tables"
+    put_file(folder, "S1_sample.json", sample("S1"), 100)
+    listed = list_files(spark, str(folder))
+    listed.union(listed.replace("S1_sample.json", "gone_sample.json")).write.parquet(inventory)
+    put_file(folder, "S2_sample.json", sample("S2"), 100)
+    main(["load", str(folder), output, "--inventory", inventory])
+    assert_rows(TableLoad(spark, output).tables.current().select("IGO_PRIMARY_ID"), [("S1",)])
+
+
+def test_published_names_show_what_is_loaded(spark, tmp_path, messy_dir, unmerged_parts, capsys):
+    rows, model = messy_tables()["landed_files"], model_of(messy_dir)
+    load, reader = TableLoad(spark, str(tmp_path / "the tables"), "published"), spark.newSession()
+    assert reader.sql("SELECT * FROM published.silver_samples").isEmpty()
+    for part in range(3):
+        load.follow_versions(deliver(spark, tmp_path / "inbox", part, rows[part::3], "landed_files"))
+
+    assert load.tables.silver[SAMPLES].scan().count() > load.tables.silver[SAMPLES].read().count()
+    for name in ("silver_samples", "silver_requests"):
+        assert_rows(reader.sql(f"SELECT * FROM published.{name}"), EXPECTED[name](model))
+    assert reader.table("published.bronze_samples").count() == len(model.bronze_samples)
+    assert [bool(view.description) for view in reader.catalog.listTables("published")] == [True] * 5
+
+    day = model.raw[0].date
+    of_day = reader.sql(f"SELECT value FROM published.bronze_raw WHERE ingestDate = '{day}'")
+    assert_rows(of_day, [(row.body,) for row in model.raw if row.date == day])
+    of_day.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*ingestDate", capsys.readouterr().out)
+
+
 def test_merging_the_same_changes_again_alters_no_row(spark, tmp_path, messy_dir):
     JOBS["silver_samples_merge"](spark, messy_dir, str(tmp_path))
     again = JOBS["silver_samples_merge"](spark, messy_dir, str(tmp_path))
