@@ -14,10 +14,10 @@ merging the whole text gives. So both kinds get the IDs that SentencePiece itsel
 from __future__ import annotations
 
 import math
-import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -28,19 +28,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from aliquot.llm.arrays import bounds_of, owners_of, sliced_udf
+from aliquot.llm.arrays import Segments, bounds_of, owners_of, sliced_udf, utf8
 from aliquot.llm.corpus import whole_text
 from aliquot.operators.evaluation import with_column_once
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 MEMO_ENTRIES = 400_000
+REMEMBERED_STEPS = 1_000_000
 LONGEST_REMEMBERED_WORD = 48
 
 
 class _Memo(dict):
     """Remembers a function's results for short keys, and starts afresh when it is full."""
 
+    __slots__ = ["_compute"]
+
     def __init__(self, compute: Callable):
         self._compute = compute
 
@@ -61,9 +64,9 @@ class StreamingViterbi:
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._longest = max(map(len, scores))
         self._beginnings = {piece[:end] for piece in scores for end in range(len(piece))}
-        self._moves = _Memo(self._move)
-        self._histories = _Memo(self._history)
-        self._is_free = _Memo(self._stay_apart)
+        self._states = _Memo(lambda begun: _Memo(lambda character: self._move(begun + character)))
+        self._endings, self._histories = _Memo(self._ending), _Memo(self._history)
+        self._steps_known = 0
 
     def split(self, text) -> Iterator[list[str]]:
         """The pieces of any iterable of characters, a run at a time, as they become final.
@@ -71,25 +74,29 @@ class StreamingViterbi:
         In a long run of one character, paths may stay apart until its end. The window then grows
         by a quarter between looks for their meeting point, which keeps the time linear.
         """
-        moves, is_free, merges, window = self._moves, self._is_free, self._merges, self._longest
-        last, totals, begun = [""], [0.0], ""
+        state, merges, window = self._states[""], self._merges, self._longest
+        last, totals = [""], [0.0]
         for character in text:
-            begun, endings = moves[begun + character]
+            state, reach, endings = state[character]
             if merges:
-                for piece, back, _ in endings:
-                    if is_free[last[back], piece]:
+                for piece, back, is_free_after in endings:
+                    if is_free_after[last[back]]:
                         break
             else:
-                piece, back, score = max(endings, key=lambda ending: totals[ending[1]] + ending[2])
+                piece, back, score = max(endings, key=partial(self._total, totals))
                 totals.append(totals[back] + score)
             last.append(piece)
             if len(last) > window:
-                meeting = self._meeting_point(last, len(begun))
+                meeting = self._meeting_point(last, reach)
                 yield self._path(last, meeting)
                 del last[:meeting], totals[:meeting]
                 window = max(self._longest, len(last) * 5 // 4)
         yield self._path(last, len(last) - 1)
 
+    @staticmethod
+    def _total(totals: list[float], ending: tuple[str, int, float]) -> float:
+        return totals[ending[1]] + ending[2]
+
     @staticmethod
     def _meeting_point(last: list[str], reach: int) -> int:
         """The newest boundary that lies on the paths to all of the last ``reach + 1``."""
@@ -108,15 +115,18 @@ class StreamingViterbi:
             boundary -= len(piece)
         return pieces[::-1]
 
-    def _move(self, recent: str) -> tuple[str, list[tuple[str, int, float]]]:
-        """The longest end of a text that could begin a piece, and the pieces that it ends in."""
+    def _move(self, recent: str) -> tuple[_Memo, int, list[tuple]]:
+        """The next state, how far back an unfinished piece may begin, and the pieces that end."""
         tails = [recent[start:] for start in range(len(recent) + 1)]
-        endings = [
-            (tail, -len(tail), self._scores.get(tail, self._unknown_score))
-            for tail in tails
-            if tail in self._scores or len(tail) == 1
-        ]
-        return next(tail for tail in tails if tail in self._beginnings), endings
+        begun = next(tail for tail in tails if tail in self._beginnings)
+        endings = [self._endings[tail] for tail in tails if tail in self._scores or len(tail) == 1]
+        return self._states[begun], len(begun), endings
+
+    def _ending(self, piece: str) -> tuple[str, int, _Memo | float]:
+        """A piece, the way back to its start, and its score or the pieces that it may follow."""
+        score = self._scores.get(piece, self._unknown_score)
+        is_free_after = _Memo(partial(self._may_follow, piece))
+        return piece, -len(piece), is_free_after if self._merges else score
 
     def _history(self, piece: str) -> list[tuple[str, str, float]] | None:
         """How merging builds a piece: at each step, its first and last part and the next score.
@@ -133,11 +143,15 @@ class StreamingViterbi:
             at = offers.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+    def _may_follow(self, piece: str, previous: str) -> bool:
         """Whether two neighbouring pieces are both built before any merge joins parts of them."""
-        if (right := self._histories[pair[1]]) is None or not pair[0]:
+        self._steps_known += 1
+        if self._steps_known % REMEMBERED_STEPS == 0:
+            for _, _, is_free_after in self._endings.values():
+                is_free_after.clear()
+        if (right := self._histories[piece]) is None or not previous:
             return right is not None
-        left, at_left, at_right = self._histories[pair[0]], 0, 0
+        left, at_left, at_right = self._histories[previous], 0, 0
         while True:
             (_, end, left_score), (start, _, right_score) = left[at_left], right[at_right]
             across = self._scores.get(end + start, -math.inf)
@@ -185,7 +199,7 @@ class PieceModel:
         return cls(
             serialized,
             merges=spec.model_type == TrainerSpec.BPE,
-            scores={p.piece: p.score for p in model.pieces if p.type == kinds.NORMAL},
+            scores={surface(p).decode(): p.score for p in model.pieces if p.type == kinds.NORMAL},
             surfaces=[surface(entry) for entry in model.pieces],
             adds_space=model.normalizer_spec.add_dummy_prefix,
         )
@@ -205,6 +219,18 @@ class PieceModel:
         return sliced_udf(lambda: _decoder(*settings), "string")(known)
 
 
+def _sure_boundaries(pieces: Iterable[str]) -> Callable[[np.ndarray], np.ndarray]:
+    """Marks each character that no piece joins to the next.
+
+    All paths meet there. So the words between such marks are searched alone, and remembered.
+    """
+    joinable = np.zeros((256, 256), bool)
+    joinable[:, 0x80:0xC0] = True
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        joinable[pair] = True
+    return lambda data: ~joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
+
 def _encoder(serialized: bytes, scores: dict[str, float], merges: bool):
     # SentencePiece supplies the model's text normalization and its table of IDs.
     vocabulary = sentencepiece.SentencePieceProcessor(model_proto=serialized)
@@ -213,21 +239,23 @@ def _encoder(serialized: bytes, scores: dict[str, float], merges: bool):
     search = StreamingViterbi(scores, merges)
 
     def pack_piece(piece: str) -> bytes:
-        spelled = (byte_ids[byte] for byte in piece.encode())
-        return array("i", [vocabulary.piece_to_id(piece)] if piece in scores else spelled).tobytes()
+        if piece in scores:
+            return array("i", [vocabulary.piece_to_id(piece.replace(" ", SPACE))]).tobytes()
+        return array("i", [byte_ids[byte] for byte in piece.encode()]).tobytes()
 
     def pack_word(word: str) -> bytes:
         return b"".join([pieces[piece] for run in search.split(word) for piece in run])
 
-    # If no piece reaches into the next word, all paths meet there, and words can be remembered.
-    joins_words = any(SPACE in piece.lstrip(SPACE) for piece in scores)
-    words_of = re.compile("(?s).+" if joins_words else f"{SPACE}*+[^{SPACE}]+|{SPACE}+").findall
-    pieces, words = _Memo(pack_piece), _Memo(pack_word)
+    pieces, words, find_ends = _Memo(pack_piece), _Memo(pack_word), _sure_boundaries(scores)
 
     def encode(texts: pa.Array) -> pa.ListArray:
-        normalized = map(vocabulary.normalize, texts.to_pylist())
-        packed = [b"".join(map(words.__getitem__, words_of(text))) for text in normalized]
-        ids, bounds = np.frombuffer(b"".join(packed), np.int32), bounds_of([*map(len, packed)]) // 4
+        normalized = [vocabulary.normalize(text).replace(SPACE, " ") for text in texts.to_pylist()]
+        segments = Segments(pa.array(normalized, pa.large_string()), find_ends)
+        numbered = segments.texts.dictionary_encode()
+        different = numbered.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array(map(words.__getitem__, different), pa.large_binary())
+        data, offsets = utf8(packed.take(numbered.indices))
+        ids, bounds = data.view(np.int32), offsets[segments.bounds] // 4
         if (is_unknown := ids == unknown).any():
             goes_on = is_unknown[1:] & is_unknown[:-1] & (np.diff(owners_of(bounds)) == 0)
             stays = np.concatenate([[True], ~goes_on])
