@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from aliquot.llm.arrays import (
     Segments,
     Words,
+    bounds_of,
     distinct_pairs,
     follows,
     is_full_stop,
@@ -61,13 +62,19 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners[long_enough], stems
 
 
-def _occurrences(texts: pa.Array, cues: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """Each occurrence of a cue, as the numbers of its text and of the cue."""
+def _occurrences(texts: pa.Array, cues: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts that hold a cue, how often each does, and the cues' numbers in that order."""
     found = []
     for owners, keys in _features(texts):
         numbers = cues.get_indexer(keys)
-        found.append((owners[numbers >= 0], numbers[numbers >= 0]))
-    return tuple(map(np.concatenate, zip(*found)))
+        found.append(owners[numbers >= 0] << 32 | numbers[numbers >= 0])
+    ordered = np.sort(np.concatenate(found))
+    return *np.unique(ordered >> 32, return_counts=True), ordered & 0xFFFFFFFF
+
+
+def _hazards(weights: np.ndarray, sizes: np.ndarray, cues: np.ndarray) -> np.ndarray:
+    """For each sentence with cues, the negative logarithm of the chance that it is harmless."""
+    return np.logaddexp(0, SENTENCE_BIAS + np.add.reduceat(weights[cues], bounds_of(sizes)[:-1]))
 
 
 @dataclass(frozen=True)
@@ -93,10 +100,8 @@ class ToxicityModel:
 
     def _judge(self, texts: pa.Array, index: pd.Index) -> pa.StructArray:
         sentences = _sentences(texts)
-        holders, cues = _occurrences(sentences.texts, index)
-        suspects, places = np.unique(holders, return_inverse=True)
-        owners = sentences.owners[suspects]
-        hazards = np.logaddexp(0, SENTENCE_BIAS + np.bincount(places, self.weights[cues]))
+        suspects, sizes, cues = _occurrences(sentences.texts, index)
+        owners, hazards = sentences.owners[suspects], _hazards(self.weights, sizes, cues)
         scores = 1 - (1 - self.leak) * np.exp(-np.bincount(owners, hazards, len(texts)))
 
         own_scores, worst = -np.expm1(-hazards), np.zeros(len(texts))
@@ -114,22 +119,23 @@ class ToxicityModel:
 
 def _document_counts(texts: pa.Array) -> pd.Series:
     """In how many of the texts each word and stem occurs."""
-    counts = [pd.Series([], pd.Index([], np.uint64), np.int64)]
+    totals = pd.Series([], pd.Index([], np.uint64), np.float64)
     for part in slices(texts):
-        for owners, keys in _features(texts[part]):
-            numbers, known = pd.factorize(keys)
-            counts.append(pd.Series(np.bincount(distinct_pairs(owners, numbers)[1]), known))
-    return pd.concat(counts).groupby(level=0).sum()
+        owners, keys = map(np.concatenate, zip(*_features(texts[part])))
+        numbers, known = pd.factorize(keys, sort=True)
+        counts = pd.Series(np.bincount(distinct_pairs(owners, numbers)[1]), known)
+        totals = totals.add(counts, fill_value=0)
+    return totals
 
 
 def _candidate_cues(texts: pa.Array, toxic: np.ndarray, max_cues: int) -> np.ndarray:
-    """The features that are significantly more common in toxic documents, the clearest first."""
+    """The features that are significantly more common in toxic documents, and in more than one."""
 
     def log_likelihood(hits, trials):
         return sum(n * np.log(np.maximum(n, 1) / trials) for n in (hits, trials - hits))
 
     n_toxic, n_clean = toxic.sum(), (~toxic).sum()
-    in_toxic = _document_counts(texts.filter(toxic))
+    in_toxic = _document_counts(texts.filter(toxic)).loc[lambda counts: counts > 1]
     in_clean = _document_counts(texts.filter(~toxic)).reindex(in_toxic.index, fill_value=0)
     apart = log_likelihood(in_toxic, n_toxic) + log_likelihood(in_clean, n_clean)
     evidence = 2 * (apart - log_likelihood(in_toxic + in_clean, len(toxic)))
@@ -144,21 +150,20 @@ def fit_noisy_or(
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
     candidates = _candidate_cues(texts, toxic, max_cues)
-    index, sentences, found = pd.Index(candidates), _sentences(texts), [np.zeros((2, 0), np.int64)]
-    for part in slices(sentences.texts):
-        holders, cues = _occurrences(sentences.texts[part], index)
-        found.append(np.stack([holders + part.start, cues]))
-    holders, cues = np.concatenate(found, axis=1)
-    suspects, places = np.unique(holders, return_inverse=True)
-    owners = sentences.owners[suspects]
+    index, found = pd.Index(candidates), []
+    for part in slices(texts):
+        sentences = _sentences(texts[part])
+        suspects, sizes, cues = _occurrences(sentences.texts, index)
+        found.append((part.start + sentences.owners[suspects], sizes, cues))
+    owners, sizes, cues = map(np.concatenate, zip(*found))
 
     def gradient(point: np.ndarray) -> np.ndarray:
         leak_hazard, weights = np.exp(point[0]), point[1:]
-        hazards = np.logaddexp(0, SENTENCE_BIAS + np.bincount(places, weights[cues]))
+        hazards = _hazards(weights, sizes, cues)
         totals = leak_hazard + np.bincount(owners, hazards, len(toxic))
         by_total = importance * np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1)
         by_logit = by_total[owners] * -np.expm1(-hazards)
-        by_weight = np.bincount(cues, by_logit[places], len(weights)) + penalty
+        by_weight = np.bincount(cues, np.repeat(by_logit, sizes), len(weights)) + penalty
         return np.concatenate([[by_total.sum() * leak_hazard], by_weight])
 
     start = np.concatenate([[np.log(toxic.mean() / 10)], np.ones(len(candidates))])
