@@ -29,7 +29,8 @@ class _Node:
         if len(members) > LEAF_SIZE:
             axes = np.column_stack([inside, sizes[members]])
             order = np.argsort(axes[:, np.ptp(axes, axis=0).argmax()], kind="stable")
-            self.children = [_Node(points, sizes, half) for half in np.array_split(members[order], 2)]
+            halves = np.array_split(members[order], 2)
+            self.children = [_Node(points, sizes, half) for half in halves]
 
 
 class CountTree:

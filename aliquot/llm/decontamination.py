@@ -79,7 +79,7 @@ class _PassageIndex:
         bits = min((32 * len(grams)).bit_length(), 23)
         self._shift = np.uint64(64 - bits)
         order = np.argsort(grams)
-        self._entries = grams[order], owners[order].astype(np.int32), offsets[order].astype(np.int32)
+        self._entries = grams[order], *(each[order].astype(np.int32) for each in (owners, offsets))
         sizes = np.bincount(self._slots(grams), minlength=2**bits)
         self._chains, self._is_used = bounds_of(sizes).astype(np.int32), sizes > 0
 
@@ -193,7 +193,8 @@ def benchmark_passages(benchmark: DataFrame, passage_chars: int, min_chars: int)
             if len(text) < max(min_chars, 1):
                 return []
             parts = math.ceil(len(text) / passage_chars)
-            return [text[a:b] for a, b in pairwise(n * len(text) // parts for n in range(parts + 1))]
+            cuts = (n * len(text) // parts for n in range(parts + 1))
+            return [text[start:end] for start, end in pairwise(cuts)]
 
         return lambda items: pa.array(map(cut, items.to_pylist()), pa.list_(pa.string()))
 

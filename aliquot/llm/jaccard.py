@@ -170,7 +170,12 @@ def _all_tile_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     partners = F.expr("sequence(0, n_loose + if(loose, n_settled, 0) - 1)")
     placed = skew_join(members, counts.where("n_loose > 0"), ["hub"]).withColumn("tile", tile)
     return placed.withColumn("other", F.explode(partners)).selectExpr(
-        "hub", "least(tile, other) AS left", "greatest(tile, other) AS right", "node", "label", "tile"
+        "hub",
+        "least(tile, other) AS left",
+        "greatest(tile, other) AS right",
+        "node",
+        "label",
+        "tile",
     )
 
 
@@ -180,7 +185,8 @@ def _search(placed: DataFrame, texts: DataFrame, similarity: Similarity, spannin
     def search_unit(unit: pa.Table) -> pa.Table:
         unit = unit.sort_by([("tile", "ascending"), ("node", "ascending")])
         nodes, labels, tiles = (unit[name].to_numpy() for name in ("node", "label", "tile"))
-        queries, indexed = (np.flatnonzero(tiles == unit[end][0].as_py()) for end in ("left", "right"))
+        left, right = unit["left"][0].as_py(), unit["right"][0].as_py()
+        queries, indexed = np.flatnonzero(tiles == left), np.flatnonzero(tiles == right)
         pairs = []
         if len(queries) and len(indexed):
             whole = unit["text"].combine_chunks()
@@ -190,7 +196,8 @@ def _search(placed: DataFrame, texts: DataFrame, similarity: Similarity, spannin
         return pa.table(list(nodes[np.array(pairs, np.int64).reshape(-1, 2).T]), ["node", "other"])
 
     filled = skew_join(placed, never_broadcast(texts), ["node"])
-    return filled.groupBy("hub", "left", "right").applyInArrow(search_unit, "node bigint, other bigint")
+    units = filled.groupBy("hub", "left", "right")
+    return units.applyInArrow(search_unit, "node bigint, other bigint")
 
 
 def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
@@ -245,7 +252,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         group = F.coalesce(alone, F.col("label").cast("string").cast("binary"), "digest")
         joined = skew_join(summaries, labels, ["digest"], "left")
         grouped = materialize(joined.select(*ROW, "n_shingles", group.alias("group")))
-        groups = grouped.groupBy("group").agg(first_row().alias("first"), F.count("*").alias("size"))
+        size = F.count("*").alias("size")
+        groups = grouped.groupBy("group").agg(first_row().alias("first"), size)
         return keep(
             skew_join(grouped, groups, ["group"]).select(
                 *ROW,

@@ -65,7 +65,7 @@ def main_text(html: Column) -> Column:
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of the trigram at each byte, and each text's bounds. 0 holds those of no letters."""
+    """The bucket of the trigram at each byte, 0 if it has no letters, and each text's bounds."""
     data, bounds = spaced_utf8(pc.utf8_lower(texts))
     letters = np.append(data * (is_alphanumeric(data) & (data > ord("9"))), np.zeros(2, np.uint8))
     grams = letters[2:].astype(np.uint32)
@@ -189,7 +189,7 @@ def identify_languages(
     def with_tally(rows: DataFrame, key: str) -> DataFrame:
         tallies = evidence.where(F.col(key) != "").groupBy(key).agg(tally.alias("tally"))
         joined = skew_join(rows, tallies, [key], "left")
-        others = F.zip_with(F.coalesce("tally", "vote"), "vote", lambda all_, own: F.abs(all_ - own))
+        others = F.zip_with(F.coalesce("tally", "vote"), "vote", lambda n, own: F.abs(n - own))
         return with_column_once(joined.drop("others"), "others", others).drop("tally")
 
     def pointing_at(language: Column, otherwise: Column) -> Column:

@@ -52,7 +52,7 @@ FINDINGS = (
 
 
 def _paragraphs(texts: pa.Array) -> Segments:
-    """Paragraphs end at a blank line or with a line that ends a sentence, so wrapping is harmless."""
+    """Paragraphs end at a blank line or with a line that ends a sentence, but not where wrapped."""
 
     def find_ends(data: np.ndarray) -> np.ndarray:
         is_break = data == ord("\n")
@@ -111,7 +111,8 @@ class _Templates:
     def __init__(self, grams: _Grams):
         features = grams(pa.array([text for _, text in TEMPLATES]))
         self._grams, self._shares = grams, np.zeros((grams.count, len(TEMPLATES)))
-        self._shares[features.columns, features.rows] = 1 / np.bincount(features.rows)[features.rows]
+        sizes = np.bincount(features.rows)
+        self._shares[features.columns, features.rows] = 1 / sizes[features.rows]
 
     def similarities(self, texts: pa.Array) -> np.ndarray:
         """For each text and class, the share for the best template of that class."""
@@ -159,7 +160,8 @@ class LicenseModel:
                     similarity=similarity,
                 )
                 stands = confirmed | (1 - chances[notices, NONE] >= SURE_WITHOUT_TEMPLATE)
-                return lists_of(paragraphs.owners[notices[stands]], len(texts), found.filter(stands))
+                owners = paragraphs.owners[notices[stands]]
+                return lists_of(owners, len(texts), found.filter(stands))
 
             return scan
 

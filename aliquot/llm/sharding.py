@@ -56,7 +56,8 @@ def assign_shards(
     sizes = placed.groupBy("shard", "part").count()
     offsets = sizes.select("shard", "part", (so_far - F.col("count")).alias("offset"))
     place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("rank"))
-    numbered = placed.withColumn("place", place).join(F.broadcast(offsets), ["shard", "part"], "left")
+    counted = placed.withColumn("place", place)
+    numbered = counted.join(F.broadcast(offsets), ["shard", "part"], "left")
     carried = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
     return numbered.select(
         *(F.col("row")[name].alias(name) for name in carried),

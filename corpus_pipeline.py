@@ -32,7 +32,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of rows that five-word shingles link at a similarity of 0.8, keep one with the smallest ID."""
+    """Of rows that five-word shingles link at a similarity of 0.8, keep the smallest ID, once."""
     return keep_one_per_group(docs, near_duplicates(docs))
 
 

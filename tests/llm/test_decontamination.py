@@ -78,7 +78,8 @@ def test_odd_rows_restyled_quotes_and_partial_quotes(spark):
 
 
 def test_repetitive_text_gives_one_match(spark):
-    found = benchmark_matches(documents(spark, [(1, "a" * 30_000)]), benchmark(spark, [(2, "a" * 90)]))
+    docs = documents(spark, [(1, "a" * 30_000)])
+    found = benchmark_matches(docs, benchmark(spark, [(2, "a" * 90)]))
     assert_rows(found.select("doc_id", "item_id", "start", "edits"), [(1, 2, 0, 0)])
 
 

@@ -64,7 +64,8 @@ def test_no_link_between_different_sets_is_lost(spark):
     rows = families()
     pairs, members = similar_pairs(documents(spark, rows), SMALL_TILES)
     digests, sets = dict(rows_of(members.drop("n_shingles"))), [shingles(t) for _, t in rows]
-    expected = {tuple(sorted([digests[a], digests[b]])) for a, b in links(sets) if sets[a] != sets[b]}
+    different = ((a, b) for a, b in links(sets) if sets[a] != sets[b])
+    expected = {tuple(sorted([digests[a], digests[b]])) for a, b in different}
     assert_rows(pairs, expected)
 
 
@@ -79,7 +80,8 @@ class CountingTree(CountTree):
 def test_the_tree_verifies_neither_strangers_nor_all_pairs_of_near_copies():
     strangers = [f"{prose('shared', 100)} {prose(n, 100)}" for n in range(300)]
     copies = [reworded(prose("base", 200), n, 1) for n in range(300)]
-    tree, everyone = CountingTree(shingle_sets(pa.array(strangers + copies), 5), 80, 256), np.arange(600)
+    tree = CountingTree(shingle_sets(pa.array(strangers + copies), 5), 80, 256)
+    everyone = np.arange(600)
     assert len(list(tree.search(everyone, everyone, everyone, spanning=True))) == 299
     assert tree.verified == 299
 

@@ -26,7 +26,7 @@ def pages(spark, rows):
 
 @pytest.fixture(scope="module")
 def profiles(spark):
-    rows = [(code.upper(), prose(n, 50, parts)) for code, parts in SYLLABLES.items() for n in range(20)]
+    rows = [(code.upper(), prose(n, 50, SYLLABLES[code])) for code in SYLLABLES for n in range(20)]
     rows += [(None, "no label"), ("not a code", None), ("?", "text"), ("en", None), ("en-GB", "")]
     return train_profiles(spark.createDataFrame(rows, "lang string, text string"))
 
@@ -71,7 +71,8 @@ def test_the_prior_is_smoothed_from_suffix_to_host(spark, profiles):
 
 def test_markup_is_read(spark):
     html = F.lit(
-        '<HTML dir=ltr><meta content="pt-BR" http-equiv="Content-Language"><script>a="</p>"</script>'
+        '<HTML dir=ltr><meta content="pt-BR" http-equiv="Content-Language">'
+        '<script>a="</p>"</script>'
         "<nav>menu</nav><!-- <b>note</b> -->one&nbsp;<b>two</b><style>never closed"
     )
     read = spark.range(1).select(declared_language(html), main_text(html)).first()

@@ -57,7 +57,8 @@ def test_odd_rows_and_several_notices(spark, model):
 def test_empty_table(spark):
     untaught = train_license_model(documents(spark, []))
     assert not scan_licenses(documents(spark, []), untaught).collect()
-    scanned = scan_licenses(documents(spark, [(1, "Licensed under Apache-2.0."), (2, "")]), untaught)
+    docs = documents(spark, [(1, "Licensed under Apache-2.0."), (2, "")])
+    scanned = scan_licenses(docs, untaught)
     assert_rows(scanned.select("doc_id", "license"), [(1, "Apache"), (2, "none")])
 
 

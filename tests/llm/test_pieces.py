@@ -33,9 +33,10 @@ def as_unigram(serialized):
 
 def awkward_rows():
     chance = random.Random(5)
-    bits = [" ", "  ", " " * 9, "\n", "a", "aa", "the", "ing", "=", "--", "é", "漢", "🙂", "\U0010ffff"]
+    bits = [" ", "  ", " " * 9, "\n", *"a aa the ing = -- é 漢 🙂 \U0010ffff".split()]
     mixed = ["".join(chance.choices(bits, k=chance.randint(1, 60))) for _ in range(400)]
-    return [*enumerate([*mixed, "<s> <unk> <0x41>", *(" " * n + "x" for n in range(40))]), *ODD_ROWS]
+    indented = [" " * n + "x" for n in range(40)]
+    return [*enumerate([*mixed, "<s> <unk> <0x41>", *indented]), *ODD_ROWS]
 
 
 def test_bpe_ids_are_those_of_sentencepiece_and_decode_to_the_text(spark, serialized):

@@ -36,7 +36,8 @@ class PlainTree:
     def smoothed(self, context, token, left_out=0):
         counts, total = self.followers[context], self.totals[context]
         own = max(counts[token] - left_out - 1, 0)
-        return (own + 2 * len(counts) * self.p(context[1:], token)) / (total - left_out + len(counts))
+        inherited = 2 * len(counts) * self.p(context[1:], token)
+        return (own + inherited) / (total - left_out + len(counts))
 
     def p(self, history, token):
         if not history:

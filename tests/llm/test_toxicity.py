@@ -69,6 +69,7 @@ def test_empty_tables(spark, model):
 
 def test_job_is_accurate_on_held_out_labels(spark, data_root):
     truth = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
-    judged = jobs.toxicity_scores(spark, f"{data_root}/sf0.1").where("held_out").join(truth, "doc_id")
+    scores = jobs.toxicity_scores(spark, f"{data_root}/sf0.1")
+    judged = scores.where("held_out").join(truth, "doc_id")
     flagged = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] > 0.85 and flagged[0] < 0.01
