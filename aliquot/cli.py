@@ -121,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     finding = load.add_mutually_exclusive_group()
     finding.add_argument("--new-files-only", action="store_true", help="read each name only once")
     finding.add_argument(
-        "--inventory", help="Parquet table of object_key, modified_at and size to use as the listing"
+        "--inventory", help="Parquet table of object_key, modified_at and size that lists the files"
     )
 
     _add_bus_options(add("ingest", _ingest, "keep bronze and silver tables straight from the bus"))

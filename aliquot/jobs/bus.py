@@ -203,15 +203,16 @@ def rejects_replay(spark: SparkSession, data_dir: str, output: str | None = None
     """
     output = output or new_folder(spark, "rejects_replay")
     messages = read_for_parsing(spark, data_dir, "bus_messages")
-    decoded = store_decoded(decode(messages, JSON_KINDS))
-    judged = materialize(reconcile.judge_as_bare_json(once_per_message(rejected(decoded))))
-    applied = explode_writes(decoded)
-    winners, _ = run_together(
-        spark,
-        lambda: write_run(reconcile.winning_replays(judged, applied), f"{output}/documents"),
-        lambda: write_run(rejected(judged), f"{output}/rejects"),
-    )
-    return reconcile.replay_outcomes(judged, winners)
+    with scratch(spark) as keep:
+        decoded = store_decoded(decode(messages, JSON_KINDS))
+        judged = materialize(reconcile.judge_as_bare_json(once_per_message(rejected(decoded))))
+        applied = explode_writes(decoded)
+        winners, _ = run_together(
+            spark,
+            lambda: write_run(reconcile.winning_replays(judged, applied), f"{output}/documents"),
+            lambda: write_run(rejected(judged), f"{output}/rejects"),
+        )
+        return keep(reconcile.replay_outcomes(judged, winners))
 
 
 def message_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

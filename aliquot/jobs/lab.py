@@ -70,7 +70,8 @@ def pool_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedded_sample_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare samples embedded in requests, which reach no sample table, with their own files."""
-    return reconcile.embedded_drift(_landed(spark, data_dir))
+    with scratch(spark) as keep:
+        return keep(reconcile.embedded_drift(_landed(spark, data_dir)))
 
 
 def patient_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

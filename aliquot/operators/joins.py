@@ -42,7 +42,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, salts: str, by: str
     """An inner join that shares the pairs of each key among as many tasks as its ``salts``.
 
     Where few rows go into a join but very many come out, adaptive execution sees no skew. So
-    ``left`` is dealt out by the hash of the column ``by``, and ``right`` is repeated for each share.
+    ``left`` is dealt out by the hash of the column ``by``, and each share gets all of ``right``.
     Both sides have the column ``salts``, with one value per key.
     """
     spark = left.sparkSession

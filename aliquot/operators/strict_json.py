@@ -64,9 +64,10 @@ def shallow_sql(text: str, depth: int = 100) -> str:
     """
     up_to_bracket = sql_string(r'''(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)*+[\[\]{}]''')
     step = "if(right(run, 1) IN ('[', '{'), 1, -1)"
+    crosses = f"2 * so_far.depth + {step} = {2 * depth + 1}"
     crossings = f"""aggregate(runs, struct(0 AS depth, 0 AS n, array_repeat(0, 0) AS at),
         (so_far, run) -> struct(so_far.depth + {step}, so_far.n + 1,
-            so_far.at || array_repeat(so_far.n, int(2 * so_far.depth + {step} = {2 * depth + 1}))))"""
+            so_far.at || array_repeat(so_far.n, int({crosses}))))"""
     kept = """CASE WHEN size(filter(crossings, at -> at < n)) % 2 = 0 THEN run
                    WHEN array_contains(crossings, n) THEN right(run, 1) END"""
     emptied = f"""transform(array(regexp_extract_all({text}, {up_to_bracket}, 0)), runs ->
@@ -169,7 +170,8 @@ def parse_strictly(
     result = f"named_struct({', '.join(f'{name!r}, {sql}' for name, sql in added.items())})"
 
     framed = _short_names_sql(_framed_sql(shape, text))
-    frames = f"transform(array({framed}), whole -> {_frame_as_sent_sql('whole', shapes, uuid_names)})"
+    frame = _frame_as_sent_sql("whole", shapes, uuid_names)
+    frames = f"transform(array({framed}), whole -> {frame})"
     tagged = rows.selectExpr("*", f"{_frame_keys_sql(text)} AS _frame_keys")
     kept = [name for name in rows.columns if name not in added]
     # Spark pushes no filter through a generator's output, so each text is parsed only once.

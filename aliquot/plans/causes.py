@@ -51,7 +51,8 @@ def _faults_sql(text: str, names: UuidNames) -> str:
     content = "CAST(node.value AS STRING)"
     is_sound = f"""CASE due
         WHEN 'integer' THEN {sent_type} = 'BIGINT'
-        WHEN 'uuid' THEN {sent_type} = 'STRING' AND (reason = 'bad_json' OR {valid_uuid_sql(content)})
+        WHEN 'uuid' THEN {sent_type} = 'STRING'
+            AND (reason = 'bad_json' OR {valid_uuid_sql(content)})
         ELSE {found} = due END"""
 
     def node(path: str, place: str, value: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aliquot.functions.keys import entity_of_key, is_safe_key
-from aliquot.functions.text import byte_size
+from aliquot.functions.text import byte_size, sql_string
 from aliquot.functions.times import ingest_stamp, stamp_date
 from aliquot.operators.evaluation import with_column_once
 from aliquot.operators.latest import latest_per_key
@@ -45,6 +45,9 @@ _SAMPLE_FIELDS = {
 }
 LABEL_FIELDS = tuple(_SAMPLE_FIELDS.values())
 
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?"
+_RESPELLED_NUMBER = r'\A(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
+
 
 def is_loadable() -> Column:
     """Whether a load sees a landed version: it is in the lab's folder, visible and not empty."""
@@ -103,7 +106,8 @@ def with_ids(documents: DataFrame) -> DataFrame:
     Fields are taken as they stand: nothing is defaulted, and a value that isn't text gives its JSON
     text. A body that is broken or no JSON object keeps its row, with nulls.
     """
-    flat = ", ".join(f"{n} string" for n in ("igoRequestId", *_SAMPLE_FIELDS.values(), UNPARSED))
+    names = ("igoRequestId", *LABEL_FIELDS)
+    flat = ", ".join(f"{name} string" for name in (*names, UNPARSED))
     schema = f"{flat}, additionalProperties struct<igoRequestId: string>"
 
     def unless_broken(fields: Column) -> Column:
@@ -111,7 +115,16 @@ def with_ids(documents: DataFrame) -> DataFrame:
         is_object = F.expr(from_json_sql("body", flat))[UNPARSED].isNull()
         return F.when(fields[UNPARSED].isNull() | is_object, fields)
 
-    fields = F.transform(F.array(F.expr(from_json_sql("body", schema))), unless_broken)
+    def as_spelled(fields: Column) -> Column:
+        # The parser respells fractions, so the rare body with such an ID is read again with quotes.
+        ids = F.array(fields["additionalProperties"]["igoRequestId"], *(fields[n] for n in names))
+        is_respelled = F.exists(ids, lambda text: text.rlike(_RESPELLED_NUMBER))
+        number = sql_string(rf'("(?:{"|".join(names)})"\s*:\s*)({_JSON_NUMBER})')
+        quoted = from_json_sql(f"""regexp_replace(body, {number}, '$1"$2"')""", schema)
+        return F.when(is_respelled, F.expr(quoted)).otherwise(fields)
+
+    parsed = F.transform(F.array(F.expr(from_json_sql("body", schema))), unless_broken)
+    fields = F.transform(parsed, as_spelled)
     claimed = documents.withColumn("entity", entity_of_key("object_key"))
     return with_column_once(claimed, "_ids", F.get(fields, 0)).selectExpr(
         "* EXCEPT (_ids)",

@@ -97,7 +97,7 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``object_key``, ``modified_at`` and ``size`` of each file in a folder, listed by executors."""
+    """Each file's ``object_key``, ``modified_at`` and ``size``. Executors list the folder."""
     shares = spark.sparkContext.defaultParallelism
     list_shares = partial(file_actions.list_shares, _arrow_uri(spark, folder), shares)
     listed = spark.range(shares, numPartitions=shares).mapInArrow(

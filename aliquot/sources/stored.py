@@ -100,7 +100,7 @@ class _BatchedTable:
 
     def _complete_parts(self, batch_id: int) -> list[_Part]:
         """The parts that end with a batch, from the one that holds most batches."""
-        done = (path for path in self._attempts(batch_id) if is_file(self.spark, f"{path}/_SUCCESS"))
+        done = (p for p in self._attempts(batch_id) if is_file(self.spark, f"{p}/_SUCCESS"))
         return sorted(_Part(int(p.rpartition("part=")[2].split("-")[0]), batch_id, p) for p in done)
 
     def _part(self, batch_id: int) -> _Part | None:

@@ -38,8 +38,8 @@ def publish_views(database: str, raw: AppendTable, tables: LabTables) -> None:
             f"Every loaded version of every {entity.name} document, with its identifying fields",
             f"SELECT {columns} FROM ({tables.bronze[entity].scan_sql()})",
         )
-        ranked = f"""SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {newest_first}) AS age
-                     FROM ({tables.silver[entity].scan_sql()})"""
+        age = f"row_number() OVER (PARTITION BY {keys} ORDER BY {newest_first})"
+        ranked = f"SELECT *, {age} AS age FROM ({tables.silver[entity].scan_sql()})"
         publish(
             f"silver_{entity.name}s",
             f"The latest {entity.name} document for each {keys}",

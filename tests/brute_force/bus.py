@@ -367,7 +367,8 @@ def _faults(value, shape, path, reason):
     found = _JSON_TYPES.get(type(value), "number")
     if found == due == "object":
         for field in shape:
-            yield from _faults(value.get(field.name), field.dataType, f"{path}.{field.name}", reason)
+            below = f"{path}.{field.name}"
+            yield from _faults(value.get(field.name), field.dataType, below, reason)
     elif found == due == "array":
         for number, element in enumerate(value):
             yield from _faults(element, shape.elementType, f"{path}[{number}]", reason)

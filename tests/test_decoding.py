@@ -136,6 +136,8 @@ def test_bronze_fields_are_taken_as_they_stand(spark):
         ('{"primaryId": "S1", "additionalProperties": {}}', None, "S1"),
         ('{"additionalProperties": 5, "primaryId": "S1", "sex": 1}', None, "S1"),
         ('{"primaryId": [1, true], "additionalProperties": {"igoRequestId": 7}}', "7", "[1,true]"),
+        ('{"primaryId": 1.50, "additionalProperties": {"igoRequestId" : 1e3}}', "1e3", "1.50"),
+        ('{"primaryId": 0.1000000000000000000001}', None, "0.1000000000000000000001"),
         ('{"PRIMARYID": "S1", "igoRequestId": "R1"}', None, None),
         ('{"primaryId": "S1", "sex": ', None, None),
         ('{"primaryId": "S1", "sex": x}', None, None),

@@ -115,7 +115,8 @@ def test_packing_keeps_every_row_across_restarts(spark, tmp_path, monkeypatch):
         log = AppendTable(spark, str(tmp_path), "id bigint, parity bigint", partition_by=["parity"])
         from_earlier_run = set(tmp_path.glob("*/*"))
         for batch_id in run:
-            log.append(spark.range(batch_id, batch_id + 1).selectExpr("*", "id % 2 parity"), batch_id)
+            row = spark.range(batch_id, batch_id + 1).selectExpr("*", "id % 2 AS parity")
+            log.append(row, batch_id)
     assert_rows(log.read(), [(n, n % 2) for n in range(14)])
     assert_rows(spark.sql(log.scan_sql()), [(n, n % 2) for n in range(14)])
     assert_rows(log.read_batch(13), [(13, 1)])

@@ -264,8 +264,9 @@ def test_published_names_show_what_is_loaded(spark, tmp_path, messy_dir, unmerge
     rows, model = messy_tables()["landed_files"], model_of(messy_dir)
     load, reader = TableLoad(spark, str(tmp_path / "the tables"), "published"), spark.newSession()
     assert reader.sql("SELECT * FROM published.silver_samples").isEmpty()
-    for part in range(3):
-        load.follow_versions(deliver(spark, tmp_path / "inbox", part, rows[part::3], "landed_files"))
+    for part in range(2):
+        stream = deliver(spark, tmp_path / "inbox", part, rows[part::2], "landed_files")
+        load.follow_versions(stream)
 
     assert load.tables.silver[SAMPLES].scan().count() > load.tables.silver[SAMPLES].read().count()
     for name in ("silver_samples", "silver_requests"):
