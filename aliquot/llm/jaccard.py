@@ -62,7 +62,7 @@ class Similarity:
 
 
 def _spare(size):
-    """How many elements the windows of two similar sets of this size or more are sure to share."""
+    """How many elements a window has beyond those that may be lacking, by the least overlap."""
     return np.minimum(size, 24 + size // 10)
 
 
@@ -80,32 +80,34 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [distinct(shingles[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
 
 
-def _summaries(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's set as its ``digest``, ``n_shingles``, ``window`` and ``spare``.
+def _summaries(texts: DataFrame, similarity: Similarity, whole: bool = False) -> DataFrame:
+    """Replace each ``text`` by its set's ``digest``, ``n_shingles``, ``window`` and ``spare``.
 
-    The window is the set's lowest hashes: as many as a similar set may lack, and some more. The
-    windows of two similar sets then have more than ``spare`` elements in common.
+    The window is the ``whole`` set, or else its lowest hashes: as many as a similar set may lack,
+    and some more. The windows of two similar sets have more than ``spare`` elements in common.
     """
 
     def summarize(texts: pa.Array) -> pa.StructArray:
         sets = shingle_sets(texts, similarity.words)
         sizes = np.array([len(elements) for elements in sets])
         overlaps = similarity.least_overlap(sizes)
-        widths = sizes - overlaps + _spare(overlaps)
+        widths = sizes if whole else sizes - overlaps + _spare(overlaps)
+        in_common = overlaps if whole else _spare(similarity.least_overlap(overlaps))
         windows = np.concatenate([elements[:width] for elements, width in zip(sets, widths)])
         return structs_of(
             digest=pa.array([hashlib.sha256(elements).digest()[:16] for elements in sets]),
             n_shingles=sizes,
             window=pa.ListArray.from_arrays(pa.array(bounds_of(widths), pa.int32()), windows),
-            spare=_spare(similarity.least_overlap(overlaps)) - 1,
+            spare=in_common - 1,
         )
 
     summary = sliced_udf(lambda: summarize, SUMMARY)("text").alias("summary")
-    return keyed_texts(docs).select(*ROW, summary).select(*ROW, "summary.*")
+    carried = texts.drop("text").columns
+    return texts.select(*carried, summary).select(*carried, "summary.*")
 
 
-def _routed_sets(summaries: DataFrame) -> DataFrame:
-    """The different sets that may be similar to another, each as a ``node`` with its ``routes``.
+def _routes(summaries: DataFrame, key: str) -> DataFrame:
+    """For each set that may be similar to another: ``routes``, of which that one has some too.
 
     Similar sets share more than ``spare`` elements of their windows. The rarest of those is not
     among the ``spare`` most common of either window, so those are left out of the routes. That is
@@ -113,30 +115,52 @@ def _routed_sets(summaries: DataFrame) -> DataFrame:
     """
     shingle = F.explode("window").alias("shingle")
     shared = materialize(summaries.select(shingle).groupBy("shingle").count().where("count > 1"))
-    entries = summaries.select("digest", "n_shingles", "spare", shingle)
+    entries = summaries.select(key, "n_shingles", "spare", shingle)
     likely = screen(entries, [entries["shingle"]], shared.select("shingle"))
     rarest_first = F.array_sort(F.collect_set(F.struct("count", "shingle")))["shingle"]
-    routed = (
+    return (
         skew_join(likely, shared, ["shingle"])
-        .groupBy("digest", "n_shingles", "spare")
+        .groupBy(key, "n_shingles", "spare")
         .agg(rarest_first.alias("shared"))
         .where("size(shared) > spare")
-        .selectExpr("digest", "n_shingles", "slice(shared, 1, size(shared) - spare) AS routes")
+        .selectExpr(key, "n_shingles", "slice(shared, 1, size(shared) - spare) AS routes")
     )
+
+
+def _nodes(summaries: DataFrame) -> DataFrame:
+    """Number the different sets that have routes, and name one row that holds each."""
+    routed = _routes(summaries, "digest")
     examples = summaries.groupBy("digest").agg(first_row().alias("example"))
     node = F.monotonically_increasing_id().alias("node")
-    return routed.join(examples, "digest").select(node, *routed.columns, "example.*")
+    return materialize(routed.join(examples, "digest").select(node, *routed.columns, "example.*"))
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """Send each ``node`` to the ``hub`` of each of its routes: the first node that has it.
+def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send each ``node`` to the ``hub`` of each of its routes, and count each hub's ``tiles``.
 
-    Near copies have most routes in common, so they go to few hubs rather than to every route.
+    A route's hub is the first node that has it. Near copies have most routes in common, so they go
+    to few hubs rather than to every route.
     """
     routes = nodes.select("node", "n_shingles", F.explode("routes").alias("route"))
     hubs = routes.groupBy("route").agg(F.min("node").alias("hub"), F.count("*").alias("count"))
     reached = skew_join(routes, hubs.where("count > 1"), ["route"])
-    return reached.select("hub", "node", "n_shingles").distinct()
+    members = materialize(reached.select("hub", "node", "n_shingles").distinct())
+    sizes = members.groupBy("hub").agg(_tiles_for(similarity).alias("tiles"))
+    return materialize(skew_join(members, sizes, ["hub"]))
+
+
+def _thinned(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal out the members of crowded hubs again, by the rarest elements of their whole sets.
+
+    That costs more than windows do, but it parts documents that are mostly one long template.
+    """
+    crowded = members.where("tiles > 2")
+    if crowded.isEmpty():
+        return members
+    their_texts = texts.join(crowded, "node", "left_semi")
+    whole = materialize(_summaries(their_texts, similarity, whole=True))
+    finer = _neighbourhoods(materialize(_routes(whole, "node")), similarity)
+    return members.where("tiles <= 2").union(finer.withColumn("hub", F.bitwise_not("hub")))
 
 
 def _tiles_for(similarity: Similarity, condition: Column | bool = True) -> Column:
@@ -202,12 +226,12 @@ def _search(placed: DataFrame, texts: DataFrame, similarity: Similarity, spannin
 
 def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
     """The summaries of all rows, the routed sets, their neighbourhoods, and the texts of those."""
-    summaries = materialize(_summaries(docs, similarity))
-    nodes = materialize(_routed_sets(summaries))
-    members = materialize(_neighbourhoods(nodes))
+    summaries = materialize(_summaries(keyed_texts(docs), similarity))
+    nodes = _nodes(summaries)
+    members = _neighbourhoods(nodes, similarity)
     wanted = nodes.select("node", *ROW).join(members.select("node").distinct(), "node")
-    texts = with_texts(wanted, docs).select("node", "text").dropDuplicates(["node"])
-    return summaries.drop("window"), nodes, members, materialize(texts)
+    texts = materialize(with_texts(wanted, docs).select("node", "text").dropDuplicates(["node"]))
+    return summaries.drop("window"), nodes, _thinned(members, texts, similarity), texts
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -221,8 +245,6 @@ def _components(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     The first joins consecutive tiles, which chains up a group of near copies however large it is.
     The second compares the remaining pairs of tiles, except within a hub's largest component.
     """
-    sized = members.groupBy("hub").agg(_tiles_for(similarity).alias("tiles"))
-    members = skew_join(members, materialize(sized), ["hub"])
     components = connected_components(_search(_consecutive_tiles(members), texts, similarity, True))
 
     unfinished = materialize(_labelled(members.where("tiles > 2"), components))

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from aliquot.llm import jobs
+from aliquot.llm import jaccard, jobs
 from aliquot.llm.count_tree import CountTree
 from aliquot.llm.jaccard import Similarity, near_duplicates, shingle_sets, similar_pairs
 from tests.compare import assert_rows, rows_of
@@ -69,6 +69,22 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert_rows(pairs, expected)
 
 
+def test_crowds_of_near_copies_or_of_one_template_cost_linear_work(spark, monkeypatch):
+    search, searched = jaccard._search, []
+
+    def counted_search(placed, *arguments):
+        searched.append(placed.count())
+        return search(placed, *arguments)
+
+    monkeypatch.setattr(jaccard, "_search", counted_search)
+    templated = [f"{prose('template', 140)} {prose(n, 60)}" for n in range(1_000)]
+    copies = [reworded(prose("base", 200), n, 1) for n in range(1_000)]
+    docs = documents(spark, list(enumerate(templated + copies)))
+    groups = near_duplicates(docs, Similarity(tile_shingles=10_000))
+    assert_rows(groups.select("doc_id", "component_id"), [(n, min(n, 1_000)) for n in range(2_000)])
+    assert sum(searched) < 20 * len(copies)
+
+
 class CountingTree(CountTree):
     verified = 0
 
