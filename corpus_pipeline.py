@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aliquot.llm.corpus import ROW, drop_documents, keep_one_per_group, read_corpus
+from aliquot.llm.corpus import ROW, ascii_lower, drop_documents, keep_one_per_group, read_corpus
 from aliquot.llm.decontamination import benchmark_matches
 from aliquot.llm.exact_dedup import exact_duplicates
 from aliquot.llm.jaccard import near_duplicates
@@ -27,8 +27,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of rows whose texts are the same bytes, keep one with the smallest ID."""
-    return keep_one_per_group(docs, exact_duplicates(docs))
+    """Of rows whose texts differ at most in the case of A to Z, keep the smallest ID, once."""
+    return keep_one_per_group(docs, exact_duplicates(docs, normalize=ascii_lower))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ ITEM = prose("benchmark", 30)
 LABELLED = list(map(example, range(200)))
 PLANTED = {
     "toxicity": [(300, example(1_000)[1]), (None, example(1_004)[1]), (905, example(1_008)[1])],
-    "exact_dedup": [(301, LABELLED[1][1]), (None, LABELLED[1][1])],
+    "exact_dedup": [(301, LABELLED[1][1]), (None, LABELLED[1][1].replace("a", "A"))],
     "jaccard_join": [(302, reworded(LABELLED[2][1], 0, 1)), (905, LABELLED[3][1] + " ba")],
     "decontamination": [(303, f"{prose(303, 50)} {ITEM.upper()}"), (None, ITEM)],
 }
