@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aliquot.functions.times import utc_date
@@ -11,7 +11,13 @@ from aliquot.workspace import materialize
 TEST_WEEKS = 4
 BASELINE_WEEKS = 8
 LEVEL_HALF_LIFE_WEEKS = 3
+
+# A weighted mean lags behind a trend. This share of that lag is made up for.
+TREND_DAMPING = 0.25
+
+# A day is a flood among the days of its own season, so that growth isn't taken for one.
 FLOOD_QUANTILE = 0.95
+SEASON_WEEKS = 16
 
 
 def volume_forecast(landed: DataFrame) -> DataFrame:
@@ -41,12 +47,19 @@ def volume_forecast(landed: DataFrame) -> DataFrame:
 
     of_destination = Window.partitionBy("destination")
     of_weekday = Window.partitionBy("destination", "weekday")
+    of_season = Window.partitionBy("destination", F.floor(F.col("weeks_back") / SEASON_WEEKS))
     learned = F.expr("if(weeks_back >= 0 AND write_date >= first_day, actual, NULL)")
-    ceiling = F.percentile(learned, FLOOD_QUANTILE).over(of_destination)
+    ceiling = F.percentile(learned, FLOOD_QUANTILE).over(of_season)
     weight = F.when(learned.isNotNull(), F.pow(0.5, F.col("weeks_back") / LEVEL_HALF_LIFE_WEEKS))
     usual = F.col("usual")
-    weighted, weights = (F.sum(term).over(of_destination) for term in (weight * usual, weight))
-    level = F.try_divide(weighted, weights)
+    age = F.col("weeks_back")
+
+    def mean(term: Column) -> Column:
+        return F.try_divide(*(F.sum(each).over(of_destination) for each in (weight * term, weight)))
+
+    slope = F.try_divide(mean(age * usual) - mean(age) * mean(usual), mean(age**2) - mean(age) ** 2)
+    lag = F.greatest(-F.zeroifnull(slope) * mean(age), -mean(usual))
+    level = mean(usual) + TREND_DAMPING * lag
     rhythm = F.try_divide(F.avg(usual).over(of_weekday), F.avg(usual).over(of_destination))
     recent = F.when(F.col("weeks_back").between(0, BASELINE_WEEKS - 1), F.col("actual"))
     return (
