@@ -1,4 +1,4 @@
-"""Strict JSON decoding with Spark's lenient ``from_json``, in one parse per text.
+"""Strict JSON decoding with Spark's lenient ``from_json``, as a rule in one parse per text.
 
 ``from_json`` forgives two things that must reject a record:
 
@@ -8,7 +8,8 @@
 * It turns any JSON value into a string. So text fields are parsed as variants, whose types are then
   checked.
 
-Its parser also refuses long strings, long names and deep nesting, none of which is a fault.
+Its parser also refuses long strings, long names and deep nesting, none of which is a fault. Those
+limits are lifted or worked around here.
 """
 
 from __future__ import annotations

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from aliquot.functions.text import sql_name
 from aliquot.operators.joins import skew_join
 from aliquot.operators.latest import latest_per_key
-from aliquot.sources.folders import full_path, is_file, names_in, remove_folder, total_bytes
+from aliquot.sources.folders import exists, full_path, is_file, names_in, remove_folder, total_bytes
 from aliquot.workspace import MARK_SUCCESS
 
 SMALL_PART_BYTES = 16 * 2**20
@@ -60,6 +60,7 @@ class _BatchedTable:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
         self._superseded_at: dict[_Part, int | None] = {}
+        self._own_folders: set[str] = set()
 
     def next_batch_id(self) -> int:
         """The ID that follows the last stored batch."""
@@ -139,7 +140,10 @@ class _BatchedTable:
         writer.parquet(path, partitionBy=list(self.partition_by))
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        part = _Part(first, last, f"{self.path}/batch={last}/part={first}-{uuid.uuid4().hex}")
+        folder = f"{self.path}/batch={last}"
+        if not exists(self.spark, folder):
+            self._own_folders.add(folder)
+        part = _Part(first, last, f"{folder}/part={first}-{uuid.uuid4().hex}")
         self._store(rows, part.path)
         for own, since in list(self._superseded_at.items()):
             if since is None and own.first >= first:
@@ -151,8 +155,10 @@ class _BatchedTable:
     def _remove_own(self, part: _Part) -> None:
         remove_folder(self.spark, part.path)
         del self._superseded_at[part]
-        if not names_in(self.spark, batch_folder := posixpath.dirname(part.path)):
-            remove_folder(self.spark, batch_folder)
+        folder = posixpath.dirname(part.path)
+        if folder in self._own_folders and not names_in(self.spark, folder):
+            remove_folder(self.spark, folder)
+            self._own_folders.remove(folder)
 
 
 class AppendTable(_BatchedTable):
