@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aliquot.functions.keys import is_safe_key
 from aliquot.functions.text import byte_size
-from aliquot.operators.joins import never_broadcast, skew_join
+from aliquot.operators.joins import never_broadcast, screen, skew_join
 from aliquot.operators.timeline import Timeline, nearest
 from aliquot.plans.current import newest_versions
 from aliquot.plans.extracts import parse_documents
@@ -42,10 +42,10 @@ def deletion_list(calls: DataFrame, landed: DataFrame) -> DataFrame:
 def look_up(calls: DataFrame, landed: DataFrame) -> DataFrame:
     """Answer each read with the newest version of its file, as the record type that it asks for.
 
-    A file is parsed once per type, however many calls ask for it, and never if none does.
+    A file is parsed once per type, however many calls ask for it, and isn't shuffled if none does.
     """
     reads, asked = _reads(calls), [*FILE_KEY, "entity"]
-    versions = skew_join(landed, reads.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")
+    versions = screen(landed, [landed[name] for name in FILE_KEY], reads.select(*FILE_KEY))
     files = never_broadcast(newest_versions(versions).select(*FILE_KEY, "body"))
     found = files.join(reads.select(*asked).distinct(), list(FILE_KEY))
     answers = parse_documents(found, ENTITIES, ["uuid", "genePanel", "body"]).selectExpr(

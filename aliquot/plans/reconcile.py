@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aliquot.consumers import CLINICAL_KINDS, JSON_KINDS
 from aliquot.functions.keys import is_safe_key, object_key
 from aliquot.functions.text import digest
-from aliquot.operators.joins import never_broadcast, skew_join
+from aliquot.operators.joins import never_broadcast, screen, skew_join
 from aliquot.operators.latest import latest_per_key
 from aliquot.operators.strict_json import utf8_text
 from aliquot.plans.current import current_requests, current_samples, newest_lab_versions
@@ -54,8 +54,8 @@ def embedded_drift(landed: DataFrame) -> DataFrame:
         .selectExpr("request_id", "posexplode(samples) AS (sample_pos, embedded)")
         .withColumn("primary_id", F.col("embedded.primaryId"))
     )
-    wanted = embedded.select(object_key("primary_id", "sample").alias("object_key")).distinct()
-    own_files = skew_join(landed, wanted, ["object_key"], "left_semi")
+    wanted = embedded.select(object_key("primary_id", "sample").alias("object_key"))
+    own_files = screen(landed, [landed["object_key"]], wanted)
     own = current_samples(own_files, *SAMPLE.names).select(
         "primary_id", F.struct(*SAMPLE.names).alias("own")
     )

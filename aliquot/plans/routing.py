@@ -11,6 +11,7 @@ from aliquot.consumers import IGNORED, KINDS
 from aliquot.functions.subjects import passes_filter
 from aliquot.functions.text import byte_size, digest
 from aliquot.operators.joins import skew_join
+from aliquot.session import run_together
 from aliquot.workspace import materialize
 
 
@@ -46,9 +47,13 @@ def route_totals(messages: DataFrame, consumers: DataFrame) -> DataFrame:
             F.max("seq").alias("last_seq"),
         )
     )
-    total = subjects.agg(F.zeroifnull(F.sum("messages"))).first()[0]
-    orders = F.asc("first_seq"), F.desc("last_seq")
-    extremes = [row.subject for by in orders for row in subjects.orderBy(by).take(len(KINDS) + 1)]
+    (total,), earliest, latest = run_together(
+        messages.sparkSession,
+        lambda: subjects.agg(F.zeroifnull(F.sum("messages"))).first(),
+        lambda: subjects.orderBy(F.asc("first_seq")).take(len(KINDS) + 1),
+        lambda: subjects.orderBy(F.desc("last_seq")).take(len(KINDS) + 1),
+    )
+    extremes = [row.subject for row in earliest + latest]
     telling = F.explode(F.array_distinct(F.array(*KINDS, *map(F.lit, extremes))))
     examined = skew_join(consumers.withColumn("subject", telling), subjects, ["subject"])
 
