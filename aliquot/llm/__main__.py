@@ -17,8 +17,8 @@ JOBS = {
         jobs.document_licenses,
         jobs.document_shards,
         jobs.exact_copies,
+        jobs.languages,
         jobs.near_copies,
-        jobs.page_languages,
         jobs.piece_ids,
         jobs.pseudonymous_texts,
         jobs.text_likelihoods,

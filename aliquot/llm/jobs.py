@@ -84,10 +84,18 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(spread(docs), train_license_model(docs))
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide on each web page's language, with text profiles learned from the documents."""
-    profiles = train_profiles(spread(_documents(spark, data_dir)))
-    return identify_languages(spread(read_corpus(spark, data_dir, "pages")), profiles)
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide on the language of each web page and each document, by ``page_id`` or ``doc_id``.
+
+    The text profiles are learned from the documents' own labels. A document has no markup, and its
+    source stands in for a host.
+    """
+    docs, pages = (spread(read_corpus(spark, data_dir, name)) for name in ("documents", "pages"))
+    as_pages = docs.selectExpr("doc_id", "'//' || source AS url", "replace(text, '<', ' ') AS html")
+    both = pages.unionByName(as_pages, allowMissingColumns=True)
+    named = both.withColumn("page_id", F.struct("page_id", "doc_id"))
+    decided = identify_languages(named, train_profiles(docs))
+    return decided.select("page_id.*", *decided.columns[1:])
 
 
 def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

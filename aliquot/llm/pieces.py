@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -31,6 +32,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from aliquot.llm.arrays import Segments, bounds_of, owners_of, sliced_udf, utf8
 from aliquot.llm.corpus import whole_text
 from aliquot.operators.evaluation import with_column_once
+from aliquot.sources.folders import locate
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -177,8 +179,10 @@ class PieceModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PieceModel:
-        """Read a model file from any place that Spark can read."""
-        return cls.parse(bytes(spark.read.format("binaryFile").load(path).first()["content"]))
+        """Read a model file from any place that Spark can read. Executors needn't reach it."""
+        file_system, location = locate(spark, path)
+        with closing(file_system.open(location)) as stream:
+            return cls.parse(bytes(stream.readAllBytes()))
 
     @classmethod
     def parse(cls, serialized: bytes) -> PieceModel:

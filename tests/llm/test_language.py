@@ -86,9 +86,12 @@ def test_empty_tables(spark, profiles):
     assert_rows(result.select("language", "probability"), [("und", 1.0)])
 
 
-def test_job_agrees_with_the_language_in_each_path(spark, lab_dir):
+def test_job_agrees_with_the_language_in_each_path_and_label(spark, lab_dir):
     urls = spark.read.parquet(f"{lab_dir}/pages.parquet").select("page_id", "url")
-    judged = jobs.page_languages(spark, lab_dir).join(urls, "page_id").toPandas()
+    decided = jobs.languages(spark, lab_dir)
+    judged = decided.join(urls, "page_id").toPandas()
     truth = judged.url.str.split("/").str[3]
     assert (judged.text_language == truth).mean() > 0.95
     assert (judged.language == truth).mean() >= (judged.text_language == truth).mean()
+    docs = spark.read.parquet(f"{lab_dir}/documents.parquet")
+    assert decided.join(docs, "doc_id").where("language = lang").count() > 0.97 * docs.count()
