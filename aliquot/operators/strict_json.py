@@ -107,17 +107,19 @@ def variant_sql(text: str) -> str:
 def _frame_as_sent_sql(framed: str, shapes: Mapping[str, DataType], names: UuidNames) -> str:
     """SQL that parses a frame with variants for its text fields, under the default names.
 
-    A text with very many brackets is first parsed with plain strings, which needs no recursion and
-    fails if a text field holds deep nesting. Unknown fields are skipped at any depth.
+    Only a text that fails within the parser's limits is tried again without them. It is then first
+    parsed with plain strings, which needs no recursion and fails if a text field holds deep
+    nesting. Unknown fields are skipped at any depth.
     """
 
-    def frame_type(text_type: str, spelled: UuidNames) -> str:
+    def frame_type(text_type: str, spelled: UuidNames = names) -> str:
         return _frame_type({slot: type_sql(shapes[slot], text_type, spelled) for slot in shapes})
 
-    brackets = f"octet_length({framed}) - octet_length(replace(replace({framed}, '['), '{{'))"
-    fails = f"{_parse_sql(framed, frame_type('string', names))}.{UNPARSED} IS NOT NULL"
-    safe = f"if({brackets} > {MAX_VARIANT_DEPTH} AND {fails}, NULL, {framed})"
-    frame = _parse_sql(safe, frame_type("variant", names))
+    limited = _parse_sql(framed, frame_type("variant"), maxNestingDepth=MAX_VARIANT_DEPTH)
+    is_safe = f"{_parse_sql('shortened', frame_type('string'))}.{UNPARSED} IS NULL"
+    unlimited = _parse_sql(f"if({is_safe}, shortened, NULL)", frame_type("variant"))
+    retry = f"transform(array({_short_names_sql(framed)}), shortened -> {unlimited})[0]"
+    frame = f"transform(array({limited}), tried -> if(tried.{UNPARSED} IS NULL, tried, {retry}))[0]"
     if names == UuidNames():
         return frame
     return f"CAST({frame} AS {frame_type('variant', UuidNames())})"
@@ -170,9 +172,8 @@ def parse_strictly(
     added = {"reason": reason, **outputs}
     result = f"named_struct({', '.join(f'{name!r}, {sql}' for name, sql in added.items())})"
 
-    framed = _short_names_sql(_framed_sql(shape, text))
     frame = _frame_as_sent_sql("whole", shapes, uuid_names)
-    frames = f"transform(array({framed}), whole -> {frame})"
+    frames = f"transform(array({_framed_sql(shape, text)}), whole -> {frame})"
     tagged = rows.selectExpr("*", f"{_frame_keys_sql(text)} AS _frame_keys")
     kept = [name for name in rows.columns if name not in added]
     # Spark pushes no filter through a generator's output, so each text is parsed only once.
