@@ -183,7 +183,7 @@ class _Searcher:
 
 
 def benchmark_passages(benchmark: DataFrame, passage_chars: int, min_chars: int) -> DataFrame:
-    """Each item's folded ``text`` in equal parts, numbered by ``passage``."""
+    """Each item's folded ``text`` in equal parts that overlap by half, numbered by ``passage``."""
 
     def prepare():
         fold = _Folding()
@@ -192,9 +192,9 @@ def benchmark_passages(benchmark: DataFrame, passage_chars: int, min_chars: int)
             text = fold([item])[0].tobytes().decode("utf-32-le").strip()
             if len(text) < max(min_chars, 1):
                 return []
-            parts = math.ceil(len(text) / passage_chars)
-            cuts = (n * len(text) // parts for n in range(parts + 1))
-            return [text[start:end] for start, end in pairwise(cuts)]
+            halves = 2 * math.ceil(len(text) / passage_chars)
+            cuts = [n * len(text) // halves for n in range(halves + 1)]
+            return [text[start:end] for start, end in zip(cuts, cuts[2:])]
 
         return lambda items: pa.array(map(cut, items.to_pylist()), pa.list_(pa.string()))
 
@@ -215,10 +215,10 @@ def benchmark_matches(
     """Find where documents quote the items (``item_id``, ``text``) of a benchmark.
 
     Case is ignored, and any run of other characters than letters and digits is one space. Items
-    are cut into equal passages of at most ``passage_chars``, and a passage matches with up to
-    ``error_rate`` edits per character. So partial quotes are found, and an item that occurs within
-    that rate always has a passage that does. Null items and those of fewer than ``min_chars``
-    prove no leak and match nothing, and a repeated item counts once.
+    are cut into overlapping passages of at most ``passage_chars``, and a passage matches with up
+    to ``error_rate`` edits per character. So an item that occurs within that rate is always found,
+    and so is any literal excerpt as long as a passage and a half. Null items and those of fewer
+    than ``min_chars`` prove no leak and match nothing, and a repeated item counts once.
 
     Gives the best match of each passage in each row, whatever its ID: ``doc_id``, ``text_key``,
     ``item_id``, ``passage``, ``edits``, and ``start`` and ``end`` in the original's characters.

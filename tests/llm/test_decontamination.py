@@ -77,6 +77,15 @@ def test_odd_rows_restyled_quotes_and_partial_quotes(spark):
     assert (quoting[0][1][hit.start : hit.end], hit.item_id, hit.edits) == (restyled, 7, 0)
 
 
+def test_an_excerpt_is_found_wherever_in_the_item_it_begins(spark):
+    item = fold(prose("item", 250))[:999] + "a"
+    excerpts = [(start, item[start : start + 300]) for start in range(0, 701, 7)]
+    rows = [(start, f"{prose(start, 20)} {text} {prose(-start, 20)}") for start, text in excerpts]
+    docs = documents(spark, [*rows, (-1, item[500:560])])
+    found = benchmark_matches(docs, benchmark(spark, [(1, item)]))
+    assert_rows(found.select("doc_id").distinct(), [(start,) for start, _ in excerpts])
+
+
 def test_repetitive_text_gives_one_match(spark):
     docs = documents(spark, [(1, "a" * 30_000)])
     found = benchmark_matches(docs, benchmark(spark, [(2, "a" * 90)]))
