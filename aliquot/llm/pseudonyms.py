@@ -24,6 +24,12 @@ FEISTEL_STEPS = 10
 # These two centuries have 17 * 4297 days.
 FIRST_DAY, LAST_DAY, DAY_RADICES = date(1900, 1, 1), date(2099, 12, 31), (17, 4297)
 
+MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+SHORT_MONTHS = [name[:3] for name in MONTHS]
+_MONTH_NAME = f"(?i:{'|'.join(MONTHS + SHORT_MONTHS)})"
+
 
 @dataclass(frozen=True)
 class Format:
@@ -149,20 +155,35 @@ def _fielded(kind: str, pattern: str, fields: Sequence[_Field]) -> Format:
     )
 
 
-def _dated(pattern: str, order: str) -> Format:
-    """A date whose three numbers stand in an ``order`` such as ``dmy``."""
+def _month_name(month: Column, like: Column) -> Column:
+    """The English name of a month, as short as another name and in the same case."""
+    names = F.when(F.initcap(like).isin(MONTHS), F.lit(MONTHS)).otherwise(F.lit(SHORT_MONTHS))
+    name = names[month - 1]
+    cased = (F.when(like == case(like), case(name)) for case in (F.upper, F.lower))
+    return F.coalesce(*cased, name)
+
+
+def _dated(pattern: str, order: str, named_month: bool = False) -> Format:
+    """A date whose three parts stand in an ``order`` such as ``dmy``."""
+
+    def parts_of(value: Column) -> list[Column]:
+        return [_all(value, r"\w+")[order.index(part)] for part in "ymd"]
 
     def day_number(value: Column) -> Column:
-        parts = (_all(value, r"\d+")[order.index(part)] for part in "ymd")
-        return F.datediff(F.concat_ws("-", *parts).try_cast("date"), F.lit(FIRST_DAY))
+        year, month, day = parts_of(value)
+        if named_month:
+            month = F.array_position(F.lit(SHORT_MONTHS), F.initcap(F.substring(month, 1, 3)))
+        return F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(FIRST_DAY))
 
     def read(value: Column) -> Column:
         return _let(day_number(value), lambda day: F.array((day / era).cast("int"), day % era))
 
     def write(value: Column, digits: Column) -> Column:
         day = F.date_add(F.lit(FIRST_DAY), digits[0] * era + digits[1])
-        parts = F.split(day.cast("string"), "-")
-        return _refill(value, r"\d+", F.array(*(parts["ymd".index(part)] for part in order)))
+        parts = {part: F.split(day.cast("string"), "-")[n] for n, part in enumerate("ymd")}
+        if named_month:
+            parts["m"] = _month_name(F.month(day), like=parts_of(value)[1])
+        return _refill(value, r"\w+", F.array(*(parts[part] for part in order)))
 
     era = DAY_RADICES[1]
     return Format(
@@ -230,6 +251,8 @@ FORMATS = (
     _dated(r"\d{4}[-/]\d\d[-/]\d\d", "ymd"),
     _dated(r"\d\d?\.\d\d?\.\d{4}", "dmy"),
     _dated(r"\d\d?/\d\d?/\d{4}", "mdy"),
+    _dated(rf"\d\d?[ -]{_MONTH_NAME}\.?[ -](?:19|20)\d\d", "dmy", named_month=True),
+    _dated(rf"{_MONTH_NAME}\.? \d\d?,? (?:19|20)\d\d", "mdy", named_month=True),
 )
 
 # A value is no part of a longer word or number, though a time of day may follow a date.
@@ -268,8 +291,9 @@ def pseudonymize(docs: DataFrame, secret: str, inverse: bool = False) -> DataFra
     the ``kind`` and new ``value`` of each replacement in order. What fails its check is left
     alone, and a null text stays null. Nothing is shuffled.
 
-    ``inverse`` restores the originals, with days and months padded to two digits. A key derived
-    from the secret is part of the query plan, so guard plans and event logs as you do the secret.
+    ``inverse`` restores the originals, with days and months padded to two digits. A short month
+    name that became "May" comes back in full. A key derived from the secret is part of the query
+    plan, so guard plans and event logs as you do the secret.
     """
     if not secret:
         raise ValueError("Pseudonyms need a secret")

@@ -121,3 +121,25 @@ def test_job_leaves_no_address_or_phone_number(spark, lab_dir):
     after = personal(jobs.pseudonymous_texts(spark, lab_dir, SECRET))
     assert len(after) == len(before) > 0 and len(set(after)) == len(set(before))
     assert not set(before) & set(after)
+
+
+def test_dates_with_month_names_keep_their_style_and_stay_linked(spark):
+    styles = ["%Y-%m-%d", "%d %B %Y", "%B %d, %Y", "%d-%b-%Y", "%b. %d %Y"]
+
+    def spelled(day, styles):
+        text = "; ".join(map(day.strftime, styles))
+        return f"{text}; {text.upper()}; {text.lower()}"
+
+    days = [date(1900 + 17 * month - 9, month, 2 * month) for month in range(1, 13) if month != 5]
+    impossible = "31 April 2020, February 29, 1900, Marching 3, 2021 and May 2021"
+    rows = [*enumerate(spelled(day, styles) for day in days), (-1, impossible), (-2, "2 Jan 1908")]
+    replaced = pseudonymize(documents(spark, rows), SECRET)
+    texts = dict(replaced.select("doc_id", "text").collect())
+    restored = dict(pseudonymize(replaced, SECRET, inverse=True).select("doc_id", "text").collect())
+    for doc_id, day in enumerate(days):
+        pseudonym = date.fromisoformat(texts[doc_id][:10])
+        assert pseudonym != day and texts[doc_id] == spelled(pseudonym, styles)
+        in_full = [style.replace("%b", "%B") for style in styles]
+        assert restored[doc_id] == spelled(day, in_full if pseudonym.month == 5 else styles)
+    assert texts[-1] == impossible
+    assert texts[-2] == date.fromisoformat(texts[0][:10]).strftime("%d %b %Y")
