@@ -8,12 +8,14 @@ so they are emitted and forgotten.
 What is best depends on the model. In a unigram model it is the greatest sum of scores. In a BPE
 model, a step from one piece to the next is free if merging their characters would give these two
 pieces, and impossible otherwise. Exactly one path takes only free steps, and it is the one that
-merging the whole text gives. So both kinds get the IDs that SentencePiece itself gives.
+merging the whole text gives. So both kinds get the IDs that SentencePiece itself gives, except that
+it lets 32-bit rounding choose among unigram paths that tie, as in a run of one character.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
@@ -35,7 +37,12 @@ from aliquot.operators.evaluation import with_column_once
 from aliquot.sources.folders import locate
 
 SPACE = "▁"
+
+# In a unigram model: how far an unknown piece scores below all others, and what a user-defined
+# piece scores for each byte after its first.
 UNKNOWN_PENALTY = 10.0
+USER_PIECE_BONUS = 0.1
+
 MEMO_ENTRIES = 400_000
 REMEMBERED_STEPS = 1_000_000
 LONGEST_REMEMBERED_WORD = 48
@@ -169,11 +176,15 @@ class StreamingViterbi:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A unigram or BPE model, as column functions that encode and decode without a shuffle."""
+    """A unigram or BPE model, as column functions that encode and decode without a shuffle.
+
+    The user-defined pieces of a BPE model are ``frozen``: cut out first, and never merged.
+    """
 
     serialized: bytes
     merges: bool
     scores: dict[str, float]
+    frozen: frozenset[str]
     surfaces: list[bytes]
     adds_space: bool
 
@@ -189,28 +200,34 @@ class PieceModel:
         """Read the content of a model file."""
         model, kinds = ModelProto.FromString(serialized), ModelProto.SentencePiece
         spec = model.trainer_spec
-        has_specials = any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in model.pieces)
-        is_plain = not (has_specials or spec.treat_whitespace_as_suffix)
-        if spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or not is_plain:
-            raise ValueError("Only unigram and BPE models without user-defined pieces can be used")
+        if spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
+            raise ValueError("Only unigram and BPE models can be used")
+        if spec.treat_whitespace_as_suffix or any(p.type == kinds.UNUSED for p in model.pieces):
+            raise ValueError("Models with unused pieces or with spaces as suffixes can't be used")
 
         def surface(entry) -> bytes:
             if entry.type == kinds.BYTE:
                 return bytes.fromhex(entry.piece[3:5])
-            texts = {kinds.NORMAL: entry.piece.replace(SPACE, " "), kinds.UNKNOWN: spec.unk_surface}
-            return texts.get(entry.type, "").encode()
-
+            if entry.type in (kinds.NORMAL, kinds.USER_DEFINED):
+                return entry.piece.replace(SPACE, " ").encode()
+            return spec.unk_surface.encode() if entry.type == kinds.UNKNOWN else b""
+
+        merges = spec.model_type == TrainerSpec.BPE
+        scores = {surface(p).decode(): p.score for p in model.pieces if p.type == kinds.NORMAL}
+        defined = [surface(p).decode() for p in model.pieces if p.type == kinds.USER_DEFINED]
+        bonuses = {piece: USER_PIECE_BONUS * (len(piece.encode()) - 1) for piece in defined}
         return cls(
             serialized,
-            merges=spec.model_type == TrainerSpec.BPE,
-            scores={surface(p).decode(): p.score for p in model.pieces if p.type == kinds.NORMAL},
+            merges,
+            scores=scores if merges else scores | bonuses,
+            frozen=frozenset(defined if merges else ()),
             surfaces=[surface(entry) for entry in model.pieces],
             adds_space=model.normalizer_spec.add_dummy_prefix,
         )
 
     def encode(self, text: Column | str) -> Column:
         """A text's IDs, without start or end marks. A null or empty text has none."""
-        settings = self.serialized, self.scores, self.merges
+        settings = self.serialized, self.scores, self.frozen, self.merges
         return sliced_udf(lambda: _encoder(*settings), "array<int>")(whole_text(text))
 
     def decode(self, ids: Column | str) -> Column:
@@ -235,22 +252,29 @@ def _sure_boundaries(pieces: Iterable[str]) -> Callable[[np.ndarray], np.ndarray
     return lambda data: ~joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
 
 
-def _encoder(serialized: bytes, scores: dict[str, float], merges: bool):
+def _encoder(serialized: bytes, scores: dict[str, float], frozen: frozenset[str], merges: bool):
     # SentencePiece supplies the model's text normalization and its table of IDs.
     vocabulary = sentencepiece.SentencePieceProcessor(model_proto=serialized)
     unknown = vocabulary.unk_id()
     byte_ids = vocabulary.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
     search = StreamingViterbi(scores, merges)
+    longest_frozen = re.compile(f"({'|'.join(map(re.escape, sorted(frozen, reverse=True)))})")
+
+    def split_around_frozen(word: str) -> Iterator[list[str]]:
+        for place, part in enumerate(longest_frozen.split(word)):
+            yield from [[part]] if place % 2 else search.split(part)
 
     def pack_piece(piece: str) -> bytes:
-        if piece in scores:
+        if piece in scores or piece in frozen:
             return array("i", [vocabulary.piece_to_id(piece.replace(" ", SPACE))]).tobytes()
         return array("i", [byte_ids[byte] for byte in piece.encode()]).tobytes()
 
     def pack_word(word: str) -> bytes:
-        return b"".join([pieces[piece] for run in search.split(word) for piece in run])
+        return b"".join([pieces[piece] for run in split(word) for piece in run])
 
-    pieces, words, find_ends = _Memo(pack_piece), _Memo(pack_word), _sure_boundaries(scores)
+    split = split_around_frozen if frozen else search.split
+    pieces, words = _Memo(pack_piece), _Memo(pack_word)
+    find_ends = _sure_boundaries([*scores, *frozen])
 
     def encode(texts: pa.Array) -> pa.ListArray:
         normalized = [vocabulary.normalize(text).replace(SPACE, " ") for text in texts.to_pylist()]

@@ -53,6 +53,28 @@ def test_unigram_ids_are_those_of_sentencepiece(spark, serialized):
     assert_rows(encoded.drop("n_pieces"), [(n, library.encode(text or "")) for n, text in rows])
 
 
+@pytest.mark.parametrize("unigram", [False, True])
+def test_user_defined_pieces_are_kept_whole(spark, serialized, unigram):
+    # Made-up markers, some of which begin or overlap one another.
+    markers = ["<turn>", "<turn>>", "<tu", "rn>x", "▁<mask>", "\n\n", "\t"]
+    model = ModelProto.FromString(as_unigram(serialized) if unigram else serialized)
+    for marker in markers:
+        model.pieces.add(piece=marker, type=ModelProto.SentencePiece.USER_DEFINED)
+    extended, chance = model.SerializeToString(), random.Random(6)
+    bits = [" ", "\n", *"the ing x < > é".split(), *(each.replace("▁", " ") for each in markers)]
+    rows = [(n, "".join(chance.choices(bits, k=chance.randint(1, 30)))) for n in range(300)]
+    library, pieces = SentencePieceProcessor(model_proto=extended), PieceModel.parse(extended)
+    encoded = encode_documents(documents(spark, rows), pieces)
+    found = encoded.orderBy("doc_id").select("ids", pieces.decode("ids")).collect()
+    for (_, text), (ids, decoded) in zip(rows, found, strict=True):
+        assert decoded == library.decode(ids)
+        if unigram and "\n\n\n" in text:
+            # The unknown single line break may stand anywhere in the run, at the same total score.
+            assert list(filter(None, ids)) == list(filter(None, library.encode(text)))
+        else:
+            assert ids == library.encode(text)
+
+
 @settings(max_examples=300, deadline=None)
 @given(
     st.dictionaries(st.text("ab", min_size=1, max_size=4), st.integers(-4, 0), min_size=1),
