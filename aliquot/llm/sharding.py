@@ -42,8 +42,9 @@ def assign_shards(
     that tie in them, such as repeated rows or null IDs, take neighbouring slots in any order.
     All columns stay, but an earlier ``shard`` or ``slot`` is replaced.
 
-    No task sees a whole shard or a whole ``key``. Rows are numbered within many parts of each
-    shard, and the offsets of the parts, whose number is fixed, are broadcast.
+    Rows are numbered within many parts of each shard, and the offsets of the parts, whose number
+    is fixed, are broadcast. So a shard or a hot ``key`` is shared among tasks as far as
+    ``order_by`` tells its rows apart.
     """
     rank = F.xxhash64(*order_by)
     placed = rows.select(
