@@ -10,41 +10,59 @@ where ``total`` tokens of ``kinds`` different kinds have followed the context. A
 it is frequent, and retained if its distribution diverges from its parent's. Each token is scored by
 its state: the longest retained context that the text before it ends in.
 
-The tree's shape has a bounded size and travels with the tasks. Its distributions grow with the
-corpus and stay in a table. That holds the log ratio between each node and its parent, so that a
-state's log probability is a sum along its path, and a text's score is a join and a sum.
+Contexts and distributions both grow with the corpus, and stay in a table of word sequences. That
+holds the log ratio between each node and its parent, so that a state's log probability is a sum
+along its path, and a text's score is a join and a sum.
 
-Tokens are 64-bit hashes. Two of a hundred million different words share one in 1 case of 3,700.
+Tokens and their sequences are 64-bit hashes. Two of a hundred million different ones share a hash
+in 1 case of 3,700.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aliquot.llm.arrays import Words, lists_of, mix, owners_of, sliced_udf, slices, structs_of
 from aliquot.llm.corpus import ROW, keyed_texts, whole_text
+from aliquot.operators.joins import skew_join
 from aliquot.workspace import materialize, scratch
 
 # The token after a text's last word. As a context, it stands before the first.
 END = 0
 
+# The key of the empty sequence.
+ROOT = 0x6A09E667F3BCC908
+
+# The bitmap that screens keys before a shuffle has 2**21 words of 64 bits.
+SCREEN_ADDRESS_BITS = 21
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 LOOKUP = (
     "struct<known: struct<n_tokens: bigint, n_known: bigint, base: double, total: double>, "
     "missing: array<bigint>>"
 )
 
 
-def _salts(nodes: np.ndarray) -> np.ndarray:
-    """What turns a token, by exclusive or, into the key of that token at a node."""
-    return mix(nodes).view(np.int64)
+def _extend(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The keys of sequences with one more token at their end, by a step of xorshift."""
+    stirred = (keys ^ (keys << 7)).view(np.uint64)
+    return (stirred ^ (stirred >> np.uint64(9))).view(np.int64) ^ tokens
+
+
+def _extended(key: str) -> Column:
+    """``_extend`` for a column of keys and the column ``token``."""
+    stirred = F.col(key).bitwiseXOR(F.shiftleft(key, 7))
+    return stirred.bitwiseXOR(F.shiftrightunsigned(stirred, 9)).bitwiseXOR(F.col("token"))
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,63 +72,91 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return stream, words.bounds + np.arange(len(words.bounds))
 
 
-class _Walker:
-    """Descends the tree for all tokens at once. Node ``n`` is ``contexts[n]``, and 0 the root."""
+class _Screen:
+    """A bitmap of a table's ``key`` column that tasks can ask. It misses no key.
 
-    def __init__(self, contexts: list[tuple[int, ...]]):
-        numbers = {context: number for number, context in enumerate(contexts)}
-        self.parents = np.array([numbers[context[1:]] for context in contexts])
-        self.salts = _salts(np.arange(len(contexts)))
-        oldest = np.array([context[0] for context in contexts[1:]], np.int64)
-        self._edges = pd.Index(self.salts[self.parents[1:]] ^ oldest)
-        self._depth = len(contexts[-1])
+    Other keys slip through as it fills up, so an exact join has to follow.
+    """
 
-    def levels(self, stream: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth: the places in the stream that have a context so long, and its node."""
-        places, nodes = np.arange(1, len(stream)), np.zeros(len(stream) - 1, np.int64)
+    def __init__(self, table: DataFrame):
+        self._shift = 64 - SCREEN_ADDRESS_BITS
+        bits = F.expr("bit_or(shiftleft(1L, int(key & 63)) | shiftleft(1L, int((key >> 6) & 63)))")
+        used = table.groupBy(F.shiftrightunsigned("key", self._shift)).agg(bits).toArrow()
+        words = np.zeros(2**SCREEN_ADDRESS_BITS, np.int64)
+        words[used[0].to_numpy()] = used[1].to_numpy()
+        self.words = table.sparkSession.sparkContext.broadcast(words)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        """The places of the keys that may be in the table."""
+        words = self.words.value[(keys.view(np.uint64) >> np.uint64(self._shift)).view(np.int64)]
+        return np.flatnonzero((words >> (keys & 63)) & (words >> ((keys >> 6) & 63)) & 1)
+
+
+def _levels(
+    stream: np.ndarray, screen: _Screen | None, depth: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each depth: the places in the stream that may have a context so long, and its key."""
+    places, nodes = np.arange(len(stream) - 1), np.full(len(stream) - 1, ROOT)
+    yield places + 1, nodes
+    for _ in range(depth):
+        nodes = _extend(nodes, stream[places])
+        found = screen(nodes)
+        places, nodes = places[found] + 1, nodes[found]
         yield places, nodes
-        for back in range(1, self._depth + 1):
-            children = self._edges.get_indexer(self.salts[nodes] ^ stream[places - back]) + 1
-            found = np.flatnonzero(children)
-            places, nodes = places[found], children[found]
-            yield places, nodes
+        goes_on = stream[places] != END
+        places, nodes = places[goes_on], nodes[goes_on]
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model.
+    """A trained model, whose longest contexts have ``depth`` words.
 
-    ``backoffs`` has each node's log10 ratio to its parent for tokens that it has no entry for,
-    which is 0 for a context that wasn't retained. ``entries`` has a row for each ``key``: its
-    ``count``, whether it is ``at_root``, and the ``weight`` that it adds to the backoff.
+    ``entries`` has a row for the ``key`` of each sequence, with its ``count`` and whether it is
+    ``at_root``. If it ``is_context``, its ``backoff`` is that node's log10 ratio to its parent for
+    tokens without an entry, or 0 if it wasn't retained. ``weight`` is what the sequence's last
+    token adds to the backoff of the words before it. The root's backoff is ``unseen``.
     """
 
-    contexts: list[tuple[int, ...]]
-    backoffs: np.ndarray
     entries: DataFrame
+    depth: int
+    unseen: float
     n_tokens: int
 
 
-def _count_followers(docs: DataFrame, walker: _Walker) -> DataFrame:
-    """How often each ``token`` follows each ``node`` of the deepest level."""
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle when the step ends, and not at a garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def _count_followers(docs: DataFrame, screen: _Screen | None, depth: int) -> DataFrame:
+    """How often each ``token`` follows each ``node`` of a depth that passes the screen."""
 
     def followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
             stream, _ = _tokens(texts)
-            *_, (places, nodes) = walker.levels(stream)
+            *_, (places, nodes) = _levels(stream, screen, depth)
             yield pa.record_batch([nodes, stream[places]], ["node", "token"])
 
     texts = docs.select(whole_text().alias("text"))
     return texts.mapInArrow(followers, "node bigint, token bigint").groupBy("node", "token").count()
 
 
-def _smooth(counts: DataFrame, above: DataFrame, walker: _Walker) -> DataFrame:
+def _smooth(counts: DataFrame, above: DataFrame) -> DataFrame:
     """Each repeated follower with its node's totals, and its ``parent_p`` from the level above."""
-    shape = {"node": np.arange(len(walker.salts)), "parent": walker.parents, "salt": walker.salts}
+    # Most followers occur once. They only add to their node's totals, so their tokens aren't kept.
+    counts = materialize(counts.withColumn("token", F.expr("if(count > 1, token, NULL)")))
     totals = counts.groupBy("node").agg(F.sum("count").alias("total"), F.count("*").alias("kinds"))
-    nodes = totals.join(F.broadcast(counts.sparkSession.createDataFrame(pa.table(shape))), "node")
-    repeated = counts.where("count > 1").join(F.broadcast(nodes), "node")
-    return repeated.join(above.toDF("parent", "token", "parent_p"), ["parent", "token"]).selectExpr(
+    contexts = above.where("is_context").selectExpr("key AS node", "suffix AS parent")
+    repeated = skew_join(counts.where("count > 1"), totals.join(contexts, "node"), ["node"])
+    repeated = repeated.withColumn("suffix", _extended("parent")).drop("parent")
+    inherited = skew_join(repeated, above.selectExpr("key AS suffix", "p AS parent_p"), ["suffix"])
+    return materialize(inherited).selectExpr(
         "*",
         "2 * kinds / (total + kinds) AS backoff",
         "(count - 1 + 2 * kinds * parent_p) / (total + kinds) AS p",
@@ -131,81 +177,91 @@ def _diverging(smoothed: DataFrame, min_divergence: float) -> DataFrame:
     return sums.where(divergence >= min_divergence).select("node", "backoff")
 
 
+def _weigh(smoothed: DataFrame, retained: DataFrame, min_count: int) -> DataFrame:
+    """A level's sequences, each with the key of its ``suffix`` and its last token's ``p``."""
+    judged = skew_join(smoothed, retained.selectExpr("node", "true AS retained"), ["node"], "left")
+    return judged.withColumn("key", _extended("node")).selectExpr(
+        "key",
+        "count",
+        f"count >= {min_count} AND token != {END} AS is_context",
+        f"if(count >= {min_count}, suffix, NULL) AS suffix",
+        "false AS at_root",
+        "if(retained, p, parent_p) AS p",
+        "if(retained, log10(p / backoff / parent_p), 0) AS weight",
+    )
+
+
 def train_suffix_tree(
-    docs: DataFrame,
-    max_depth: int = 3,
-    min_share: float = 1e-4,
-    min_count: int = 20,
-    min_divergence: float = 0.01,
+    docs: DataFrame, max_depth: int = 3, min_count: int = 20, min_divergence: float = 0.01
 ) -> SuffixTree:
     """Learn from every row of ``docs``, repeats included, in one pass for each depth.
 
-    Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end. A
-    context is tried if it makes up ``min_share`` of all tokens and occurs ``min_count`` times, so
-    each depth has at most ``1 / min_share`` nodes. ``min_divergence`` is in nats.
+    Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end. Every
+    context that occurs ``min_count`` times is tried, however large the corpus is.
+    ``min_divergence`` is in nats.
     """
-    spark, contexts = docs.sparkSession, [()]
-    with scratch(spark) as keep:
-        counts = materialize(_count_followers(docs, _Walker(contexts)))
+    spark = docs.sparkSession
+    with scratch(spark) as keep, _short_lived_shuffles(spark):
+        counts = materialize(_count_followers(docs, None, 0))
         n_tokens, n_kinds = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
         scale = n_tokens + n_kinds + 1
-        backoffs = {0: -math.log10(scale)}
-        above = counts.select("node", "token", (F.col("count") + 1) / scale)
-        entries = counts.selectExpr("token", "count", "true", "log10(count + 1)")
-
-        for _ in range(max_depth):
-            frequent = counts.where(F.col("count") >= max(min_count, min_share * n_tokens))
-            longer = frequent.where(f"token != {END} OR node = 0").collect()
-            if not longer:
-                break
-            contexts += sorted((*contexts[node], token) for node, token, _ in longer)
-            walker = _Walker(contexts)
-            counts = materialize(_count_followers(docs, walker))
-            smoothed = materialize(_smooth(counts, above, walker))
-            retained = _diverging(smoothed, min_divergence).toArrow()
-            backoffs |= zip(retained["node"].to_pylist(), np.log10(retained["backoff"].to_numpy()))
-
-            marks = spark.createDataFrame(retained).selectExpr("node", "true AS retained")
-            judged = smoothed.join(F.broadcast(marks), "node", "left")
-            above = judged.selectExpr("node", "token", "if(retained, p, parent_p)")
-            weighed = "salt ^ token", "count", "false", "log10(p / backoff / parent_p)"
-            entries = entries.union(judged.where("retained").selectExpr(*weighed))
-
-        return SuffixTree(
-            contexts,
-            np.array([backoffs.get(node, 0.0) for node in range(len(contexts))]),
-            keep(entries.toDF("key", "count", "at_root", "weight")),
-            n_tokens,
+        sequences = level = counts.withColumn("key", _extended("node")).selectExpr(
+            "key",
+            "count",
+            f"count >= {min_count} AS is_context",
+            "node AS suffix",
+            "true AS at_root",
+            f"(count + 1) / {scale} AS p",
+            "log10(count + 1) AS weight",
         )
+        depth, backoffs = 0, level.selectExpr("key", "0D AS backoff").limit(0)
+
+        while depth < max_depth and not level.where("is_context").isEmpty():
+            depth, screen = depth + 1, _Screen(sequences.where("is_context"))
+            with scratch(spark) as keep_level:
+                smoothed = _smooth(_count_followers(docs, screen, depth), level)
+                retained = keep_level(_diverging(smoothed, min_divergence))
+                level = keep_level(_weigh(smoothed, retained, min_count))
+            screen.words.destroy()
+            sequences = sequences.union(level)
+            backoffs = backoffs.union(retained.selectExpr("node", "log10(backoff)"))
+
+        entries = sequences.where("is_context OR weight != 0").join(backoffs, "key", "left")
+        columns = "key", "count", "at_root", "is_context", "weight", "nvl(backoff, 0) AS backoff"
+        return SuffixTree(keep(entries.selectExpr(*columns)), depth, -math.log10(scale), n_tokens)
 
 
 def _look_up_common(tree: SuffixTree, common_share: float):
     """A column function that sums up a text's common entries and lists the keys of the rest."""
     common = tree.entries.where(F.col("count") >= common_share * tree.n_tokens)
     table = tree.entries.sparkSession.sparkContext.broadcast(
-        [column.to_numpy() for column in common.select("key", "weight").toArrow()]
+        [column.to_numpy() for column in common.select("key", "weight", "backoff").toArrow()]
     )
-    walker, backoffs = _Walker(tree.contexts), tree.backoffs
+    screen, depth, unseen = _Screen(tree.entries), tree.depth, tree.unseen
 
     def prepare():
-        index, weights = pd.Index(table.value[0]), np.append(table.value[1], 0.0)
+        index = pd.Index(table.value[0])
+        weights, backoffs = (np.append(column, 0.0) for column in table.value[1:])
 
         def look_up(texts: pa.Array) -> pa.StructArray:
             stream, bounds = _tokens(texts)
-            text_of, sums, lacking, missing = owners_of(bounds), [], [], []
-            for places, nodes in walker.levels(stream):
-                owners, keys = text_of[places - 1], walker.salts[nodes] ^ stream[places]
+            text_of, n_tokens = owners_of(bounds), np.diff(bounds)
+            sums, lacking, missing = [n_tokens * unseen], [], []
+            for places, nodes in _levels(stream, screen, depth):
+                owners, keys = text_of[places - 1], _extend(nodes, stream[places])
+                if lacking:
+                    likely = screen(keys)
+                    owners, keys = owners[likely], keys[likely]
                 entries = index.get_indexer(keys)
-                sums.append(np.bincount(owners, backoffs[nodes] + weights[entries], len(texts)))
-                is_missing = (entries < 0) & ((backoffs[nodes] != 0) | (nodes == 0))
-                lacking.append(owners[is_missing])
-                missing.append(keys[is_missing])
-            n_tokens = np.diff(bounds)
-            n_known = n_tokens - np.bincount(lacking[0], minlength=len(texts))
+                for terms in (weights, backoffs):
+                    sums.append(np.bincount(owners, terms[entries], len(texts)))
+                lacking.append(owners[entries < 0])
+                missing.append(keys[entries < 0])
+            n_known, base = n_tokens - np.bincount(lacking[0], minlength=len(texts)), sum(sums[:2])
             owners = np.concatenate(lacking)
             order = np.argsort(owners, kind="stable")
             return structs_of(
-                known=structs_of(n_tokens=n_tokens, n_known=n_known, base=sums[0], total=sum(sums)),
+                known=structs_of(n_tokens=n_tokens, n_known=n_known, base=base, total=sum(sums)),
                 missing=lists_of(owners[order], len(texts), np.concatenate(missing)[order]),
             )
 
@@ -235,13 +291,17 @@ def score_texts(docs: DataFrame, tree: SuffixTree, common_share: float = 5e-7) -
         "if(place > 0, NULL, known) AS known",
     )
     answered = requests.join(tree.entries.drop("count"), "key", "left").selectExpr(
-        *ROW, "known.*", "if(is_asked, weight, NULL) AS weight", "is_asked AND at_root AS at_root"
+        *ROW,
+        "known.*",
+        "if(is_asked, weight, NULL) AS weight",
+        "backoff",
+        "is_asked AND at_root AS at_root",
     )
     sums = {
         "n_tokens": "max(n_tokens)",
         "n_known": "max(n_known) + count_if(at_root) DIV count(n_tokens)",
         "base_score": "max(base) + sum(if(at_root, weight, 0)) / count(n_tokens)",
-        "score": "max(total) + coalesce(sum(weight), 0) / count(n_tokens)",
+        "score": "max(total) + coalesce(sum(weight + backoff), 0) / count(n_tokens)",
         "repeats": "count(n_tokens)",
     }
     scores = answered.groupBy(*ROW).agg(*(F.expr(sql).alias(name) for name, sql in sums.items()))

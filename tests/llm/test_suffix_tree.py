@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from aliquot.llm import jobs
+from aliquot.llm import jobs, suffix_tree
 from aliquot.llm.suffix_tree import score_texts, train_suffix_tree
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
@@ -84,12 +84,27 @@ def tree(spark, training):
 def test_scores_are_those_of_the_longest_states(spark, training, tree, common_share):
     plain = PlainTree([text for _, text in training], depth=3, least_count=5)
     assert {("old", "red"), ("the", "big", "red")} <= plain.retained
-    assert len(plain.retained) == (tree.backoffs[1:] != 0).sum() < len(tree.contexts) - 1
+    contexts = tree.entries.where("is_context")
+    assert len(plain.retained) == contexts.where("backoff != 0").count() < contexts.count()
     rows = [(n, phrased(n)) for n in range(130, 170)] + ODD_ROWS
     scores = score_texts(documents(spark, rows), tree, common_share)
     assert_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in rows])
 
 
+@pytest.mark.parametrize("screen_is_full", [False, True])
+def test_a_context_is_learned_however_small_its_share(spark, monkeypatch, screen_is_full):
+    if screen_is_full:
+        monkeypatch.setattr(suffix_tree, "SCREEN_ADDRESS_BITS", 1)
+    rare = ["one small grey owl", "two small grey mice"]
+    texts = [*rare * 20, *["nearly enough"] * 19, *map(phrased, range(150)), "la " * 500_000]
+    plain = PlainTree(texts, depth=3, least_count=20)
+    assert {("one",), ("one", "small"), ("one", "small", "grey")} <= plain.retained
+    tree = train_suffix_tree(documents(spark, list(enumerate(texts))))
+    rows = list(enumerate([*rare, "one small grey mice", "nearly enough", phrased(1)]))
+    scores = score_texts(documents(spark, rows), tree, common_share=1e-4)
+    assert_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in rows])
+
+
 def test_each_state_has_a_proper_distribution(training):
     plain = PlainTree([text for _, text in training], depth=3, least_count=5)
     for context in plain.retained:
