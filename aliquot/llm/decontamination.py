@@ -4,6 +4,9 @@ By the q-gram lemma, a passage of ``m`` characters that occurs with at most ``k`
 least ``m + 1 - q * (k + 1)`` q-grams with the text, all on ``k + 1`` neighbouring diagonals. So
 counting shared q-grams in overlapping bands of diagonals loses no occurrence, and only the bands
 that reach the bound are aligned (Rasmussen, Stoye and Myers, 2006).
+
+The same bound holds for an excerpt. Where a passage doesn't occur whole, a window as long as an
+excerpt slides along each band, and is aligned at every place where it holds enough q-grams.
 """
 
 from __future__ import annotations
@@ -64,17 +67,30 @@ class _Folding:
         return folded.take(origins), np.searchsorted(origins, text_bounds), origins
 
 
+def _budget(length, error_rate: float):
+    """The edits that a match of this length may have."""
+    return np.int64(length * error_rate + 1e-9)
+
+
+def _needed(length, error_rate: float, q: int):
+    """The q-grams that a match of this length shares with the text at least."""
+    return length + 1 - q * (_budget(length, error_rate) + 1)
+
+
 class _PassageIndex:
     """The q-grams of passages that share one ``q``, in a hash table with chained slots."""
 
-    def __init__(self, passages: Sequence[str], budgets: np.ndarray, q: int):
-        self.q, self.budgets = q, budgets
-        self.lengths = np.array([len(passage) for passage in passages])
-        self.needed = self.lengths + 1 - q * (budgets + 1)
-        self.reach = int(budgets.max())
+    def __init__(
+        self, passages: Sequence[str], lengths: np.ndarray, error_rate: float, excerpt: int, q: int
+    ):
+        self.q, self.lengths, self.error_rate, self.excerpt = q, lengths, error_rate, excerpt
+        self.spans = np.array([len(passage) for passage in passages])
+        searched = np.stack([lengths, np.where(self.spans >= excerpt, excerpt, lengths)])
+        self.needed = _needed(searched, error_rate, q).min(axis=0)
+        self.reach = int(_budget(searched.max(), error_rate))
         self.letters = np.array(passages).view(np.uint32).reshape(len(passages), -1)
 
-        owners, offsets = expand(self.lengths - q + 1)
+        owners, offsets = expand(self.spans - q + 1)
         grams = self._grams(self.letters.ravel())[owners * self.letters.shape[1] + offsets]
         bits = min((32 * len(grams)).bit_length(), 23)
         self._shift = np.uint64(64 - bits)
@@ -106,7 +122,7 @@ class _PassageIndex:
             yield at[same], passages[entries[same]], offsets[entries[same]]
 
     def bands(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The text, passage and first diagonal of each band that has enough shared q-grams.
+        """The text, passage, first diagonal and count of each band that has enough shared q-grams.
 
         Diagonals are counted in strips of ``reach + 1``, and a band is a strip with the next one.
         """
@@ -127,21 +143,52 @@ class _PassageIndex:
         passages, strips = passages[enough], strips[enough]
         texts = np.searchsorted(first_strips, strips, "right") - 1
         diagonals = bounds[texts] + (strips - first_strips[texts]) * strip - longest
-        return np.column_stack([texts, passages, diagonals])
+        return np.column_stack([texts, passages, diagonals, counts[enough].astype(np.int64)])
+
+    def wholes(self, bands: np.ndarray) -> np.ndarray:
+        """The text, passage, diagonal, offset and length of each passage that may occur whole."""
+        lengths = self.lengths[bands[:, 1]]
+        regions = np.column_stack([bands[:, :3], np.zeros_like(lengths), lengths])
+        return regions[bands[:, 3] >= _needed(lengths, self.error_rate, self.q)]
+
+    def excerpts(self, codes: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """As ``wholes``, for each window along the bands that has enough shared q-grams.
 
-    def align(self, codes: np.ndarray, bounds: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """The text, passage, edits, start and end of each band's best alignment within budget."""
-        texts, passages, diagonals = bands.T
-        width, lengths = 3 * self.reach + 1, self.lengths[passages]
+        These are half as long as in the index, so that a few common words don't reach the bound.
+        """
+        texts, passages, diagonals, _ = bands.T
+        q, width, longest = (self.q + 1) // 2, 3 * self.reach + 1, self.letters.shape[1]
+
+        def grams(letters: np.ndarray) -> np.ndarray:
+            packed = first_bytes(octets(letters.astype(np.uint8).ravel()), q)
+            return packed.astype(np.uint32).reshape(letters.shape)
+
+        places = (diagonals - self.reach)[:, None] + np.arange(longest + width)
+        wanted, present = grams(self.letters[passages]), grams(codes.take(places, mode="clip"))
+        shared = np.zeros(wanted.shape, bool)
+        for shift in range(width):
+            shared |= wanted == present[:, shift : shift + longest]
+        sums = np.pad(shared.cumsum(axis=1, dtype=np.int32), ((0, 0), (1, 0)))
+        counts = sums[:, self.excerpt - q + 1 :] - sums[:, : q - 1 - self.excerpt]
+        at, offsets = np.nonzero(counts >= _needed(self.excerpt, self.error_rate, q))
+        place = diagonals[at] + offsets, offsets, np.full(len(at), self.excerpt)
+        regions = np.column_stack([texts[at], passages[at], *place])
+        return regions[offsets + self.excerpt <= self.spans[passages[at]]]
+
+    def align(self, codes: np.ndarray, bounds: np.ndarray, regions: np.ndarray) -> np.ndarray:
+        """The text, passage, edits, start and end of each region's best alignment within budget."""
+        texts, passages, diagonals, offsets, lengths = regions.T
+        width, firsts = 3 * self.reach + 1, passages * self.letters.shape[1] + offsets
+        letters = self.letters.take(firsts[:, None] + np.arange(lengths.max()), mode="clip")
         left, low, high = diagonals - self.reach, bounds[texts], bounds[texts + 1] - 1
         places = left[:, None] + np.arange(lengths.max() + width)
         inside = (places >= low[:, None]) & (places < high[:, None])
         window = np.where(inside, codes.take(places, mode="clip"), 0)
 
         # A cell holds edits * width + the diagonal on which its alignment began.
-        row = np.tile(np.arange(width), (len(bands), 1))
+        row = np.tile(np.arange(width), (len(regions), 1))
         insertions, last_row = np.arange(width) * width, np.empty_like(row)
-        for step, letter in enumerate(self.letters[passages, : lengths.max()].T):
+        for step, letter in enumerate(letters.T):
             below = row + width * (window[:, step : step + width] != letter[:, None])
             np.minimum(below[:, :-1], row[:, 1:] + width, out=below[:, :-1])
             row = np.minimum.accumulate(below - insertions, axis=1) + insertions
@@ -150,20 +197,27 @@ class _PassageIndex:
         starts = np.maximum(left + began, low)
         ends = np.minimum(left + last_row.argmin(axis=1) + lengths, high)
         alignments = np.column_stack([texts, passages, edits, starts, ends])
-        return alignments[edits <= self.budgets[passages]]
+        return alignments[edits <= _budget(lengths, self.error_rate)]
+
+
+def _portions(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[first : first + BANDS_AT_ONCE] for first in range(0, len(rows), BANDS_AT_ONCE))
 
 
 class _Searcher:
     """Searches texts for a block of passages, each with the longest q-grams that are safe."""
 
-    def __init__(self, passages: Sequence[str], error_rate: float):
-        lengths = np.array([len(passage) for passage in passages])
-        budgets = (lengths * error_rate + 1e-9).astype(np.int64)
-        safe = np.minimum(lengths // (budgets + 1), LONGEST_GRAM)
+    def __init__(
+        self, passages: Sequence[str], lengths: np.ndarray, error_rate: float, excerpt: int
+    ):
+        has_excerpts = np.array([len(passage) >= excerpt for passage in passages])
+        searched = np.stack([lengths, np.where(has_excerpts, excerpt, lengths)])
+        safe = np.minimum(searched // (_budget(searched, error_rate) + 1), LONGEST_GRAM).min(axis=0)
         self._fold, self._indexes = _Folding(), []
         for q in np.unique(safe):
             numbers = np.flatnonzero(safe == q)
-            index = _PassageIndex([passages[n] for n in numbers], budgets[numbers], q)
+            chosen = [passages[n] for n in numbers]
+            index = _PassageIndex(chosen, lengths[numbers], error_rate, excerpt, q)
             self._indexes.append((numbers, index))
 
     def __call__(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
@@ -172,9 +226,13 @@ class _Searcher:
         found = [np.zeros((0, 5), np.int64)]
         for numbers, index in self._indexes:
             bands = index.bands(codes, bounds)
-            for first in range(0, len(bands), BANDS_AT_ONCE):
-                found.append(index.align(codes, bounds, bands[first : first + BANDS_AT_ONCE]))
-                found[-1][:, 1] = numbers[found[-1][:, 1]]
+            aligned = [index.align(codes, bounds, some) for some in _portions(index.wholes(bands))]
+            wholes, pair = np.concatenate([found[0], *aligned]), [len(numbers), 1]
+            unmatched = bands[~np.isin(bands[:, :2] @ pair, wholes[:, :2] @ pair)]
+            windows = (index.excerpts(codes, some) for some in _portions(unmatched))
+            parts = [index.align(codes, bounds, some) for at in windows for some in _portions(at)]
+            found.append(np.concatenate([wholes, *parts]))
+            found[-1][:, 1] = numbers[found[-1][:, 1]]
         ordered = np.unique(np.concatenate(found), axis=0)
         _, best = np.unique(ordered[:, :2], axis=0, return_index=True)
         owners, passages, edits, starts, ends = ordered[best].T
@@ -182,26 +240,36 @@ class _Searcher:
         return owners, passages, origins[starts] - offsets, origins[ends - 1] + 1 - offsets, edits
 
 
-def benchmark_passages(benchmark: DataFrame, passage_chars: int, min_chars: int) -> DataFrame:
-    """Each item's folded ``text`` in equal parts that overlap by half, numbered by ``passage``."""
+def benchmark_passages(
+    benchmark: DataFrame, passage_chars: int, min_chars: int, excerpt_chars: int
+) -> DataFrame:
+    """Each item's folded ``text`` in equal parts that overlap by half, numbered by ``passage``.
+
+    A part has ``length`` characters. Its text runs on as far as is needed to hold every excerpt
+    that begins before the next part.
+    """
 
     def prepare():
-        fold = _Folding()
+        fold, part = _Folding(), pa.struct([("text", pa.string()), ("length", pa.int64())])
 
-        def cut(item: str) -> list[str]:
+        def cut(item: str) -> list[tuple[str, int]]:
             text = fold([item])[0].tobytes().decode("utf-32-le").strip()
             if len(text) < max(min_chars, 1):
                 return []
             halves = 2 * math.ceil(len(text) / passage_chars)
             cuts = [n * len(text) // halves for n in range(halves + 1)]
-            return [text[start:end] for start, end in zip(cuts, cuts[2:])]
+            return [
+                (text[start : max(end, middle + excerpt_chars - 1)], end - start)
+                for start, middle, end in zip(cuts, cuts[1:], cuts[2:])
+            ]
 
-        return lambda items: pa.array(map(cut, items.to_pylist()), pa.list_(pa.string()))
+        return lambda items: pa.array(map(cut, items.to_pylist()), pa.list_(part))
 
-    parts = sliced_udf(prepare, "array<string>")(whole_text())
+    parts = sliced_udf(prepare, "array<struct<text: string, length: bigint>>")(whole_text())
     items = with_column_once(benchmark.select("item_id", "text"), "parts", parts)
-    passages = F.posexplode("parts").alias("passage", "text")
-    return items.select(F.col("item_id").cast("bigint"), passages).distinct()
+    passages = F.posexplode("parts").alias("passage", "part")
+    numbered = items.select(F.col("item_id").cast("bigint"), passages)
+    return numbered.select("item_id", "passage", "part.*").distinct()
 
 
 def benchmark_matches(
@@ -211,32 +279,36 @@ def benchmark_matches(
     passage_chars: int = 200,
     min_chars: int = 20,
     passages_per_block: int = 10_000,
+    excerpt_chars: int = 80,
 ) -> DataFrame:
     """Find where documents quote the items (``item_id``, ``text``) of a benchmark.
 
     Case is ignored, and any run of other characters than letters and digits is one space. Items
     are cut into overlapping passages of at most ``passage_chars``, and a passage matches with up
     to ``error_rate`` edits per character. So an item that occurs within that rate is always found,
-    and so is any literal excerpt as long as a passage and a half. Null items and those of fewer
+    and so is any excerpt of ``excerpt_chars``, wherever it begins. Null items and those of fewer
     than ``min_chars`` prove no leak and match nothing, and a repeated item counts once.
 
     Gives the best match of each passage in each row, whatever its ID: ``doc_id``, ``text_key``,
     ``item_id``, ``passage``, ``edits``, and ``start`` and ``end`` in the original's characters.
+    That is the whole passage if it matches, and otherwise its closest excerpt.
 
     Documents are never shuffled. They are scanned once for each block of ``passages_per_block``,
     and only one block is collected and broadcast at a time.
     """
     if not 0 <= error_rate < 0.5:
         raise ValueError("error_rate must be at least 0 and less than 0.5")
+    if excerpt_chars < 1:
+        raise ValueError("excerpt_chars must be at least 1")
     spark = docs.sparkSession
 
     def search_block(block: Sequence[tuple]) -> DataFrame:
         shared = spark.sparkContext.broadcast(list(zip(*block)))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            item_ids, numbers, passages = shared.value
+            item_ids, numbers, passages, lengths = shared.value
             items = pa.array(item_ids, pa.int64()), pa.array(numbers, pa.int32())
-            searcher = _Searcher(passages, error_rate)
+            searcher = _Searcher(passages, np.array(lengths), error_rate, excerpt_chars)
             names = [*ROW, "item_id", "passage", "start", "end", "edits"]
             for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
                 owners, found, *place = searcher(rows["text"].to_pylist())
@@ -247,8 +319,8 @@ def benchmark_matches(
         shared.destroy()
         return matches
 
-    passages = benchmark_passages(benchmark, passage_chars, min_chars).toLocalIterator()
-    blocks = [search_block(block) for block in batched(passages, passages_per_block)]
+    passages = benchmark_passages(benchmark, passage_chars, min_chars, excerpt_chars)
+    blocks = list(map(search_block, batched(passages.toLocalIterator(), passages_per_block)))
     return reduce(DataFrame.union, blocks or [spark.createDataFrame([], MATCHES)])
 
 

@@ -30,6 +30,20 @@ def fewest_edits(passage, text):
     return int(row.min())
 
 
+def fewest_excerpt_edits(item, text, size=80):
+    """The least ``fewest_edits`` of all the item's excerpts of a size."""
+    if len(item) < size:
+        return size
+    excerpts = np.lib.stride_tricks.sliding_window_view(list(map(ord, item)), size)
+    letters, ramp = np.array(list(map(ord, text))), np.arange(len(text) + 1, dtype=np.int16)
+    rows = np.zeros((len(excerpts), len(ramp)), np.int16)
+    for column in excerpts.T:
+        below = rows + 1
+        below[:, 1:] = np.minimum(below[:, 1:], rows[:, :-1] + (letters != column[:, None]))
+        rows = np.minimum.accumulate(below - ramp, axis=1) + ramp
+    return int(rows.min())
+
+
 def garbled(text, chance, edits):
     """Deliberately corrupted text, with edits that often all shift it the same way."""
     letters, kinds = list(text), chance.choice([["", "q", "qq"], [""], ["qq"]])
@@ -52,6 +66,9 @@ def test_matches_are_those_of_a_full_alignment(spark, error_rate):
     distances = [(d, i, fewest_edits(item, text)) for d, text in rows for i, item in items]
     expected = [row for row in distances if row[2] <= len(items[row[1]][1]) * error_rate + 1e-9]
     assert 40 < len(expected) < 135
+    others = [row[:2] for row in distances if row not in expected]
+    partial = [(d, i, fewest_excerpt_edits(items[i][1], rows[d][1])) for d, i in others]
+    expected += [row for row in partial if row[2] <= 80 * error_rate]
     found = benchmark_matches(
         documents(spark, rows), benchmark(spark, items), error_rate, 200, 1, passages_per_block=4
     )
@@ -86,6 +103,28 @@ def test_an_excerpt_is_found_wherever_in_the_item_it_begins(spark):
     assert_rows(found.select("doc_id").distinct(), [(start,) for start, _ in excerpts])
 
 
+def test_every_excerpt_of_the_least_length_is_found_and_placed(spark):
+    items = [(size, fold(prose(size, 150)).replace(" ", "x")[:size]) for size in (190, 201, 450)]
+    quotes = [(size, item[at : at + 80]) for size, item in items for at in range(size - 79)]
+    rows = [(n, f"{'0' * (n % 30)}{quote}{'0' * (n % 7)}") for n, (_, quote) in enumerate(quotes)]
+    docs = documents(spark, rows)
+    result = contamination(docs, benchmark_matches(docs, benchmark(spark, items)))
+    expected = [(n, True, 1, item, n % 30, n % 30 + 80, 0) for n, (item, _) in enumerate(quotes)]
+    assert_rows(result, expected)
+
+
+def test_edited_excerpts_are_those_of_a_full_alignment(spark):
+    chance, item = random.Random(2), fold(prose("item", 40))
+    starts = range(len(item) - 80)
+    quotes = [garbled(item[at : at + 80], chance, chance.randint(6, 11)) for at in starts]
+    rows = [(n, fold(f"{prose(n, n % 3)} {text} {prose(-n, 3)}")) for n, text in enumerate(quotes)]
+    distances = [(n, fewest_excerpt_edits(item, text)) for n, text in rows]
+    expected = [row for row in distances if row[1] <= 8]
+    assert 20 < len(expected) < len(rows) - 20
+    found = benchmark_matches(documents(spark, rows), benchmark(spark, [(1, item)]))
+    assert_rows(found.groupBy("doc_id").min("edits"), expected)
+
+
 def test_repetitive_text_gives_one_match(spark):
     docs = documents(spark, [(1, "a" * 30_000)])
     found = benchmark_matches(docs, benchmark(spark, [(2, "a" * 90)]))
