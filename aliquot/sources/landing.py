@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import Iterator, Tuple
@@ -16,12 +17,15 @@ from aliquot.functions.keys import is_safe_key
 from aliquot.schemas import DESTINATIONS
 from aliquot.sources import file_actions
 from aliquot.sources.dataset import ANY_FILE_AGE
-from aliquot.sources.folders import ensure_folder, full_path
-from aliquot.workspace import new_folder
+from aliquot.sources.folders import ensure_folder, exists, full_path
+from aliquot.workspace import materialize, new_folder, scratch
 
 cloudpickle.register_pickle_by_value(file_actions)
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The names that Spark's own readers take for hidden files or unfinished copies.
+_HIDDEN_NAME = r"\A\.|\A_[^=]*\z|\._COPYING_\z"
+
+_ARRIVALS = "object_key string, modified_at timestamp"
 _ARROW_TYPES = {"boolean": pa.bool_(), "bigint": pa.int64(), "binary": pa.binary()}
 
 
@@ -29,6 +33,16 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return re.sub(r"^s3[an]:", "s3:", ensure_folder(spark, folder))
 
 
+def _file_function(action: Callable, uris: Mapping[str, str], result_type: str) -> Callable:
+    """A column function of a folder's name in ``uris``, a file's name and further arguments."""
+    arrow_type, apply = _ARROW_TYPES[result_type], file_actions.apply
+
+    def per_file(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        return apply(action, uris, arrow_type, batches)
+
+    return F.arrow_udf(per_file, result_type).asNondeterministic()
+
+
 class LandingZone:
     """Bulk access by key. Executors touch the files directly, and no folder is ever listed.
 
@@ -58,13 +72,8 @@ class LandingZone:
         return keys.withColumn(name, self._per_file(file_actions.size, "bigint"))
 
     def _per_file(self, action: Callable, result_type: str, *arguments: Column) -> Column:
-        uris, arrow_type, apply = self._uris, _ARROW_TYPES[result_type], file_actions.apply
-
-        def per_file(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            return apply(action, uris, arrow_type, batches)
-
-        names_file = F.col("destination").isin(*uris) & is_safe_key("object_key")
-        function = F.arrow_udf(per_file, result_type).asNondeterministic()
+        names_file = F.col("destination").isin(*self._uris) & is_safe_key("object_key")
+        function = _file_function(action, self._uris, result_type)
         return function("destination", F.when(names_file, F.col("object_key")), *arguments)
 
 
@@ -87,15 +96,6 @@ def _count_true(rows: DataFrame, outcome: Column) -> int:
     return rows.select(outcome.alias("done")).agg(F.count_if("done")).first()[0]
 
 
-def small_file_settings(spark: SparkSession) -> dict[str, str]:
-    """SQL settings for reading a landing folder. Spark's own would give a task 32 files at most."""
-    listing_tasks = 2 * spark.sparkContext.defaultParallelism
-    return {
-        "spark.sql.files.openCostInBytes": str(16 * 2**10),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
-    }
-
-
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's ``object_key``, ``modified_at`` and ``size``. Executors list the folder."""
     shares = spark.sparkContext.defaultParallelism
@@ -111,18 +111,45 @@ def path_in(spark: SparkSession, folder: str) -> Column:
     return F.concat(F.lit(full_path(spark, folder).rstrip("/") + "/"), "object_key")
 
 
-def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+def _log_arrivals(spark: SparkSession, folder: str, log: str, skip: DataFrame | None) -> None:
+    """Add the visible files of a folder to a log, except those that it has or ``skip`` names.
+
+    Each poll writes a folder of its own, so what a failed one leaves out is logged by the next.
+    """
+    ensure_folder(spark, log)
+    known = spark.read.schema(_ARRIVALS).parquet(log, recursiveFileLookup=True).select("object_key")
+    known = known if skip is None else known.union(skip)
+    files = list_files(spark, folder).where("size > 0").drop("size")
+    visible = files.where(~F.col("object_key").rlike(_HIDDEN_NAME))
+    with scratch(spark):
+        new = materialize(visible.join(known, "object_key", "left_anti"))
+        if not new.isEmpty():
+            new.hint("rebalance").write.parquet(f"{log}/poll-{uuid.uuid4().hex}")
+
+
+def stream_files(
+    spark: SparkSession, folder: str, log: str | None = None, skip: DataFrame | None = None
+) -> DataFrame:
     """A stream of each visible file's ``path``, ``object_key``, ``modified_at`` and whole ``body``.
 
-    Each name comes once. Without the recursive lookup, Spark would list a batch's files once more
-    for each of them whose name has a pattern character, such as ``[`` or ``*``.
+    A file stream on the folder itself would have the driver list, check and remember every file. So
+    executors list the folder and add new names to the table ``log``. The stream follows that table,
+    and executors read the files that it names.
+
+    Each call polls the folder once. Call again with the same ``log`` for files that arrive later.
+    Each name comes once, as soon as its file isn't empty, unless it is a row of ``skip``.
     """
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    options = {"maxFileAge": ANY_FILE_AGE, "ignoreMissingFiles": True, "recursiveFileLookup": True}
-    files = reader.load(folder, **options).select(
-        "path",
-        F.substring_index("path", "/", -1).alias("object_key"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"There is no landing folder {folder}")
+    log = log or new_folder(spark, "arrivals")
+    _log_arrivals(spark, folder, log, skip)
+    reader = spark.readStream.schema(_ARRIVALS).option("maxFileAge", ANY_FILE_AGE)
+    arrivals = reader.parquet(log, recursiveFileLookup=True)
+    read = _file_function(file_actions.read, {folder: _arrow_uri(spark, folder)}, "binary")
+    files = arrivals.repartition(spark.sparkContext.defaultParallelism, "object_key").select(
+        path_in(spark, folder).alias("path"),
+        "object_key",
+        "modified_at",
+        read(F.lit(folder), "object_key").cast("string").alias("body"),
     )
-    return files.where(F.col("path") == path_in(spark, folder))
+    return files.where("body IS NOT NULL")

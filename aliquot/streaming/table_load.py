@@ -14,14 +14,7 @@ from aliquot.functions.text import byte_size, sql_string
 from aliquot.functions.times import stamp_date
 from aliquot.plans.tables import RAW_SCHEMA, bronze_from_raw, raw_from_files, raw_from_versions
 from aliquot.schemas import LAB
-from aliquot.session import default_settings
-from aliquot.sources.landing import (
-    LandingZone,
-    list_files,
-    path_in,
-    small_file_settings,
-    stream_files,
-)
+from aliquot.sources.landing import LandingZone, list_files, path_in, stream_files
 from aliquot.sources.stored import AppendTable, MergedTable
 from aliquot.streaming.lab_tables import FILE_TIEBREAK, LabTables
 from aliquot.streaming.runner import for_each_batch
@@ -33,6 +26,10 @@ def _raw_table(spark: SparkSession, output: str) -> AppendTable:
     return AppendTable(spark, f"{output}/bronze_raw", RAW_SCHEMA, partition_by=["ingestDate"])
 
 
+def _seconds(spark: SparkSession, interval: str) -> float:
+    return spark.sql(f"SELECT INTERVAL {sql_string(interval)}").first()[0].total_seconds()
+
+
 def _for_each_raw_batch(
     spark: SparkSession,
     landing_folder: str,
@@ -40,9 +37,16 @@ def _for_each_raw_batch(
     handle: Callable[[DataFrame, int], None],
     every: str | None,
 ) -> None:
-    with default_settings(spark, small_file_settings(spark)):
-        raw = raw_from_files(stream_files(spark, landing_folder), landing_folder)
-        for_each_batch(raw, output, handle, every)
+    interval = _seconds(spark, every) if every else 0
+    while True:
+        due = time.monotonic() + interval
+        # The raw table may be older than the log of arrivals.
+        loaded = _raw_table(spark, output).read().select("inputFileName")
+        files = stream_files(spark, landing_folder, f"{output}/arrivals", skip=loaded)
+        for_each_batch(raw_from_files(files, landing_folder), output, handle)
+        if not every:
+            return
+        time.sleep(max(due - time.monotonic(), 0))
 
 
 def archive_folder(
@@ -155,7 +159,7 @@ class TableLoad:
         It runs until it is interrupted or ``goes_on``, which is asked after each poll, says no.
         ``inventory`` is a Parquet table that each poll reads instead of listing the folder.
         """
-        interval = self.spark.sql(f"SELECT INTERVAL {sql_string(every)}").first()[0].total_seconds()
+        interval = _seconds(self.spark, every)
         scanner = FolderScanner(self.spark, landing_folder, self.output)
         while True:
             due = time.monotonic() + interval

@@ -230,6 +230,22 @@ def test_names_with_pattern_characters_are_streamed_once(spark, tmp_path):
     assert_rows(streamed.select("object_key", "body"), zip(names, names))
 
 
+def test_an_archive_keeps_no_entry_per_file_in_its_checkpoint(spark, tmp_path):
+    folder, output = tmp_path / "landing", tmp_path / "archive"
+    names = [f"S{n}_sample.json" for n in range(300)] + ["n" * 230]
+    for name in names:
+        put_file(folder, name, name, 100)
+    for hidden in (".a", "_a", "a._COPYING_"):
+        put_file(folder, hidden, "text", 100)
+    archive = archive_folder(spark, str(folder), str(output))
+
+    assert_rows(archive.select("inputFileName", "value"), zip(names, names))
+    kept = [file for file in (output / "checkpoint").rglob("*") if file.is_file()]
+    assert 0 < sum(file.stat().st_size for file in kept) < 5_000
+    with pytest.raises(FileNotFoundError):
+        archive_folder(spark, str(tmp_path / "mistyped"), str(output))
+
+
 def test_a_running_load_carries_overwrites_into_silver(spark, tmp_path):
     folder, output = tmp_path / "landing zone", str(tmp_path / "tables")
     load, seen = TableLoad(spark, output), []
