@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = 2 * 2**20
+
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -24,6 +26,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the block's actions hand rows to Python a few MB at a time, however wide they are."""
+    setting = {"spark.sql.execution.arrow.maxBytesPerBatch": str(ARROW_BATCH_BYTES)}
+    return default_settings(spark, setting)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side. Once all have ended, return or raise for each."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -18,6 +18,10 @@ REMOTE_CALLS_PER_TASK = 16
 # File systems on which a finished write appears at once. Others get the same from a rename.
 ATOMIC_WRITES = ("s3", "gcs")
 
+# A name is small but its file isn't, so results are passed on by size, a few files at a time.
+FILES_PER_STEP = 4 * REMOTE_CALLS_PER_TASK
+RESULT_BYTES = 2**20
+
 NAMES_PER_BATCH = 10_000
 LISTING = pa.schema({"object_key": pa.string(), "millis": pa.int64(), "size": pa.int64()})
 
@@ -81,7 +85,10 @@ def list_shares(uri: str, shares: int, batches):
 
 
 def apply(action, folder_uris: dict[str, str], result_type: pa.DataType, batches):
-    """Run an action on batches of (destination, key, arguments). A null key gives null."""
+    """Run an action on batches of (destination, key, arguments). A null key gives null.
+
+    A task holds ``RESULT_BYTES`` of content and one step's files at most, however long a batch is.
+    """
     folders = {name: FileSystem.from_uri(uri) for name, uri in folder_uris.items()}
     is_local = all(file_system.type_name == "local" for file_system, _ in folders.values())
 
@@ -94,5 +101,13 @@ def apply(action, folder_uris: dict[str, str], result_type: pa.DataType, batches
     with ThreadPoolExecutor(REMOTE_CALLS_PER_TASK) as pool:
         run_all = map if is_local else pool.map
         for batch in batches:
-            results = run_all(act, *(column.to_pylist() for column in batch))
-            yield pa.array(list(results), result_type)
+            results, held = [], 0
+            for start in range(0, len(batch[0]), FILES_PER_STEP):
+                step = (column.slice(start, FILES_PER_STEP).to_pylist() for column in batch)
+                for result in run_all(act, *step):
+                    if held >= RESULT_BYTES:
+                        yield pa.array(results, result_type)
+                        results, held = [], 0
+                    results.append(result)
+                    held += len(result) if isinstance(result, bytes) else 0
+            yield pa.array(results, result_type)

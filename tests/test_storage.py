@@ -168,6 +168,16 @@ def test_calls_to_a_remote_store_overlap_and_keep_their_order():
     assert [batch.to_pylist() for batch in results] == [keys]
 
 
+def test_the_files_of_a_long_batch_are_not_all_held_at_once(tmp_path):
+    bodies = {f"{n}.json": bytes([n]) * 100_000 for n in range(200)}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body)
+    batches = [(pa.array(["lab"] * 201), pa.array([*bodies, "missing.json"]))]
+    read = list(file_actions.apply(file_actions.read, {"lab": str(tmp_path)}, pa.binary(), batches))
+    assert pa.concat_arrays(read).to_pylist() == [*bodies.values(), None]
+    assert max(part.nbytes for part in read) < 2 * 2**20
+
+
 def test_a_staging_zone_deletes_only_the_named_files(spark):
     zone = StagingZone(spark)
     files = [("lab", "a", ""), ("lab", "b", ""), ("clinical", "a", "")]
