@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aliquot.functions.keys import is_safe_key
 from aliquot.schemas import DESTINATIONS
+from aliquot.session import small_arrow_batches
 from aliquot.sources import file_actions
 from aliquot.sources.dataset import ANY_FILE_AGE
 from aliquot.sources.folders import ensure_folder, exists, full_path
@@ -61,7 +62,8 @@ class LandingZone:
         can be retried.
         """
         written = self._per_file(file_actions.write, "boolean", F.col("body").cast("binary"))
-        return _count_true(documents, written)
+        with small_arrow_batches(documents.sparkSession):
+            return _count_true(documents, written)
 
     def with_body(self, keys: DataFrame, name: str = "body") -> DataFrame:
         """Add the text of each row's file, or null if there is none."""

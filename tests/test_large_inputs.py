@@ -2,13 +2,16 @@
 
 import json
 
+import pyarrow as pa
 import pytest
 
 from aliquot.catalog import JOBS
 from aliquot.consumers import KINDS, Consumer
 from aliquot.plans.messages import decode
 from aliquot.plans.tables import identify
+from aliquot.sources import file_actions
 from aliquot.sources.dataset import read_table
+from aliquot.sources.landing import LandingZone
 from tests.brute_force import EXPECTED
 from tests.brute_force.model import model_of
 from tests.builders import NOON, message, quoted, sample, write_dataset
@@ -29,6 +32,18 @@ def test_a_huge_request_lands_all_its_files(spark, huge_request_dir):
     assert JOBS["bus_to_landing"](spark, huge_request_dir).count() == 401
 
 
+def test_documents_reach_the_file_writer_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    def is_batch_small(_action, _folders, _result_type, batches):
+        for _, keys, bodies in batches:
+            yield pa.array([bodies.nbytes < 4 * 2**20] * len(keys))
+
+    monkeypatch.setattr(file_actions, "apply", is_batch_small)
+    documents = spark.range(200, numPartitions=1).selectExpr(
+        "'lab' AS destination", "string(id) AS object_key", "lpad(id, 100000, ' ') AS body"
+    )
+    assert LandingZone(spark, {"lab": str(tmp_path)}).put(documents) == 200
+
+
 def test_a_huge_request_counts_in_the_feed_checks(spark, huge_request_dir):
     census = JOBS["unknown_field_census"](spark, huge_request_dir)
     assert_rows(census, [("sample", "novel", 400, 1, NOON, NOON)])
