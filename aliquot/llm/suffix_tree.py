@@ -12,7 +12,8 @@ its state: the longest retained context that the text before it ends in.
 
 Contexts and distributions both grow with the corpus, and stay in a table of word sequences. That
 holds the log ratio between each node and its parent, so that a state's log probability is a sum
-along its path, and a text's score is a join and a sum.
+along its path, and a text's score is a join and a sum. Counting and joining handle several
+sequences for each word, so they shuffle packed records, in as many buckets as the corpus needs.
 
 Tokens and their sequences are 64-bit hashes. Two of a hundred million different ones share a hash
 in 1 case of 3,700.
@@ -24,45 +25,53 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aliquot.llm.arrays import Words, lists_of, mix, owners_of, sliced_udf, slices, structs_of
+from aliquot.llm.arrays import Words, mix, owners_of, slices
+from aliquot.llm.buckets import PACKED, Bucket, Records, bucket_count, per_bucket
 from aliquot.llm.corpus import ROW, keyed_texts, whole_text
-from aliquot.operators.joins import skew_join
+from aliquot.session import small_arrow_batches
 from aliquot.workspace import materialize, scratch
 
 # The token after a text's last word. As a context, it stands before the first.
-END = 0
-
-# The key of the empty sequence.
-ROOT = 0x6A09E667F3BCC908
+END = 0x6A09E667F3BCC908
 
 # The bitmap that screens keys before a shuffle has 2**21 words of 64 bits.
 SCREEN_ADDRESS_BITS = 21
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A suffix this frequent is broadcast, so that the sequences that end in it need not share a bucket.
+HOT_COUNT = 2**17
+
+# Texts are scored in a few shares, one after the other, so that the disk holds one share's shuffle.
+MAX_SHARES = 3
+MIN_SHARE_BYTES = 2**25
 
-LOOKUP = (
-    "struct<known: struct<n_tokens: bigint, n_known: bigint, base: double, total: double>, "
-    "missing: array<bigint>>"
-)
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A sequence without its last token is its ``node``, and without its first its ``suffix``.
+TOKENS = Records(0, key=np.int64)
+SUFFIXES = Records(0, key=np.int64, p=float, is_context=bool)
+FOLLOWERS = Records(1, node=np.int64, suffix=np.int64, count=np.int32)
+CONTEXTS = Records(0, key=np.int64, count=np.int64)
+REPEATED = Records(1, node=np.int64, count=np.int64, goes_on=bool, parent_p=float, key=np.int64)
+ENTRIES = Records(0, key=np.int64, weight=float, backoff=float, at_root=bool)
+LOOKUPS = Records(1, key=np.int64, row=np.int64)
+SUMS = Records(2, row=np.int64, n_tokens=np.int64, n_known=np.int64, base_score=float, score=float)
 
-def _extend(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The keys of sequences with one more token at their end, by a step of xorshift."""
-    stirred = (keys ^ (keys << 7)).view(np.uint64)
-    return (stirred ^ (stirred >> np.uint64(9))).view(np.int64) ^ tokens
+LEVEL = "key bigint, count bigint, is_context boolean, p double, weight double, backoff double"
+SCORES = "row bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-def _extended(key: str) -> Column:
-    """``_extend`` for a column of keys and the column ``token``."""
-    stirred = F.col(key).bitwiseXOR(F.shiftleft(key, 7))
-    return stirred.bitwiseXOR(F.shiftrightunsigned(stirred, 9)).bitwiseXOR(F.col("token"))
+def _key_of(nodes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of sequences of several tokens. A single token is its own key."""
+    return mix(nodes).view(np.int64) + suffixes
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,6 +81,10 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return stream, words.bounds + np.arange(len(words.bounds))
 
 
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in slices(batch["text"]))
+
+
 class _Screen:
     """A bitmap of a table's ``key`` column that tasks can ask. It misses no key.
 
@@ -87,24 +100,28 @@ class _Screen:
         self.words = table.sparkSession.sparkContext.broadcast(words)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        """The places of the keys that may be in the table."""
+        """Which keys may be in the table."""
         words = self.words.value[(keys.view(np.uint64) >> np.uint64(self._shift)).view(np.int64)]
-        return np.flatnonzero((words >> (keys & 63)) & (words >> ((keys >> 6) & 63)) & 1)
+        return ((words >> (keys & 63)) & (words >> ((keys >> 6) & 63)) & 1).astype(bool)
 
 
-def _levels(
-    stream: np.ndarray, screen: _Screen | None, depth: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each depth: the places in the stream that may have a context so long, and its key."""
-    places, nodes = np.arange(len(stream) - 1), np.full(len(stream) - 1, ROOT)
-    yield places + 1, nodes
-    for _ in range(depth):
-        nodes = _extend(nodes, stream[places])
-        found = screen(nodes)
-        places, nodes = places[found] + 1, nodes[found]
-        yield places, nodes
-        goes_on = stream[places] != END
-        places, nodes = places[goes_on], nodes[goes_on]
+class _Keyed:
+    """Records that can be found by their ``key``. Of two that share a hash, the first counts."""
+
+    def __init__(self, records: np.ndarray):
+        self.records, self.keys = records, pd.Index(records["key"].copy())
+        if not self.keys.is_unique:
+            self.records, self.keys = records[~self.keys.duplicated()], self.keys.unique()
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key stands in ``records``, or -1."""
+        return self.keys.get_indexer(np.ascontiguousarray(keys))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys have a record, and those records."""
+        places = self.places(keys)
+        found = places >= 0
+        return found, self.records.take(places.compress(found))
 
 
 @dataclass(frozen=True)
@@ -124,71 +141,107 @@ class SuffixTree:
 
 
 @contextmanager
-def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each step's shuffle when the step ends, and not at a garbage collection."""
+def _lean_steps(spark: SparkSession) -> Iterator[None]:
+    """Have Spark hand small batches to Python, and free each step's shuffle when the step ends."""
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        yield
+        with small_arrow_batches(spark):
+            yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
-def _count_followers(docs: DataFrame, screen: _Screen | None, depth: int) -> DataFrame:
-    """How often each ``token`` follows each ``node`` of a depth that passes the screen."""
-
-    def followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
-            stream, _ = _tokens(texts)
-            *_, (places, nodes) = _levels(stream, screen, depth)
-            yield pa.record_batch([nodes, stream[places]], ["node", "token"])
-
-    texts = docs.select(whole_text().alias("text"))
-    return texts.mapInArrow(followers, "node bigint, token bigint").groupBy("node", "token").count()
-
-
-def _smooth(counts: DataFrame, above: DataFrame) -> DataFrame:
-    """Each repeated follower with its node's totals, and its ``parent_p`` from the level above."""
-    # Most followers occur once. They only add to their node's totals, so their tokens aren't kept.
-    counts = materialize(counts.withColumn("token", F.expr("if(count > 1, token, NULL)")))
-    totals = counts.groupBy("node").agg(F.sum("count").alias("total"), F.count("*").alias("kinds"))
-    contexts = above.where("is_context").selectExpr("key AS node", "suffix AS parent")
-    repeated = skew_join(counts.where("count > 1"), totals.join(contexts, "node"), ["node"])
-    repeated = repeated.withColumn("suffix", _extended("parent")).drop("parent")
-    inherited = skew_join(repeated, above.selectExpr("key AS suffix", "p AS parent_p"), ["suffix"])
-    return materialize(inherited).selectExpr(
-        "*",
-        "2 * kinds / (total + kinds) AS backoff",
-        "(count - 1 + 2 * kinds * parent_p) / (total + kinds) AS p",
-    )
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """The ``key`` and ``count`` of each token."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (TOKENS.of(_tokens(batch["text"])[0][1:]) for batch in _sliced(batches))
+        for tokens in TOKENS.gathered(parts):
+            yield pa.record_batch([*np.unique(tokens["key"], return_counts=True)], ["key", "count"])
+
+    counts = texts.mapInArrow(count, "key bigint, count bigint")
+    return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _diverging(smoothed: DataFrame, min_divergence: float) -> DataFrame:
-    """The nodes whose Kullback-Leibler divergence from their parent is large enough.
+def _tally(followers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each different sequence among ``FOLLOWERS``: one of its records, its key and count."""
+    groups, keys = pd.factorize(_key_of(followers["node"], followers["suffix"]))
+    examples = np.empty(len(keys), np.int64)
+    examples[groups] = np.arange(len(groups))
+    return followers.take(examples), keys, np.bincount(groups, followers["count"])
 
-    Each occurrence is predicted without its own count. Otherwise a context would seem to diverge
-    merely because most words are too rare to have followed it.
+
+def _repeated_followers(
+    texts: DataFrame, above: DataFrame, depth: int, buckets: int, node_buckets: int
+) -> tuple[DataFrame, list[Broadcast]]:
+    """Packed ``REPEATED`` records for the contexts of a depth, and the broadcasts that they need.
+
+    A sequence is counted in the bucket of its suffix, whose probability it takes from ``above``.
     """
-    gain = "count * ln((count - 2 + 2 * kinds * parent_p) / (total - 1 + kinds) / parent_p)"
-    sums = smoothed.groupBy("node", "total", "backoff").agg(
-        F.sum(F.expr(gain)).alias("gain"), F.sum("count").alias("repeats")
-    )
-    divergence = F.expr("(gain + (total - repeats) * ln(backoff)) / total")
-    return sums.where(divergence >= min_divergence).select("node", "backoff")
-
-
-def _weigh(smoothed: DataFrame, retained: DataFrame, min_count: int) -> DataFrame:
-    """A level's sequences, each with the key of its ``suffix`` and its last token's ``p``."""
-    judged = skew_join(smoothed, retained.selectExpr("node", "true AS retained"), ["node"], "left")
-    return judged.withColumn("key", _extended("node")).selectExpr(
-        "key",
-        "count",
-        f"count >= {min_count} AND token != {END} AS is_context",
-        f"if(count >= {min_count}, suffix, NULL) AS suffix",
-        "false AS at_root",
-        "if(retained, p, parent_p) AS p",
-        "if(retained, log10(p / backoff / parent_p), 0) AS weight",
-    )
+    screen, is_hot = _Screen(above.where("is_context")), F.col("count") >= HOT_COUNT
+    hot = SUFFIXES.broadcast(above.where(is_hot))
+
+    def followers_in(batch: pa.RecordBatch) -> np.ndarray:
+        keys, _ = _tokens(batch["text"])
+        for _ in range(depth - 1):
+            keys = _key_of(keys[:-1], keys[1:])
+        places = np.flatnonzero(screen(keys[:-1]))
+        return FOLLOWERS.of(keys[places], keys[places + 1], 1)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        everywhere = _Keyed(hot.value)
+        for followers in FOLLOWERS.gathered(map(followers_in, _sliced(batches))):
+            followers, keys, counts = _tally(followers)
+            followers["count"], suffixes = counts, followers["suffix"]
+            by = np.where(everywhere.places(suffixes) >= 0, keys, suffixes)
+            yield FOLLOWERS.pack(followers, buckets, by)
+
+    def count(bucket: Bucket) -> Iterator[pa.RecordBatch]:
+        known = _Keyed(SUFFIXES.concat([hot.value, bucket.whole(SUFFIXES)]))
+        followers, keys, counts = _tally(bucket.whole(FOLLOWERS))
+        again = np.flatnonzero(counts > 1)
+        found, suffixes = known.find(followers["suffix"][again])
+        again, goes_on = again[found], suffixes["is_context"] & (suffixes["key"] != END)
+        columns = followers["node"][again], counts[again], goes_on, suffixes["p"], keys[again]
+        yield REPEATED.pack(REPEATED.of(*columns), node_buckets)
+
+    packed = texts.mapInArrow(deal, PACKED).union(SUFFIXES.pack_rows(above.where(~is_hot), buckets))
+    return per_bucket(packed, buckets, count), [screen.words, hot]
+
+
+def _judge(bucket: Bucket, min_count: int, min_divergence: float) -> Iterator[pa.RecordBatch]:
+    """``LEVEL`` rows: each repeated follower's sequence, then each retained node's ``backoff``.
+
+    A node is retained if its Kullback-Leibler divergence from its parent is large enough. Each
+    occurrence is predicted without its own count. Otherwise a context would seem to diverge merely
+    because most words are too rare to have followed it.
+    """
+    contexts, repeated = _Keyed(bucket.whole(CONTEXTS)), bucket.whole(REPEATED)
+    nodes = contexts.places(repeated["node"])
+    repeated, nodes = repeated.compress(nodes >= 0), nodes[nodes >= 0]
+    total, count, parent_p = contexts.records["count"], repeated["count"], repeated["parent_p"]
+    per_node = partial(np.bincount, nodes, minlength=len(total))
+
+    # Most followers occur once. They are what the repeated ones leave of their node's total.
+    singles = total - per_node(count)
+    kinds = singles + per_node()
+    backoff = 2 * kinds / (total + kinds)
+    inherited, mass = 2 * kinds[nodes] * parent_p, (total + kinds)[nodes]
+    gain = per_node(count * np.log((count - 2 + inherited) / (mass - 1) / parent_p))
+    retained = (gain + singles * np.log(backoff)) / total >= min_divergence
+
+    p = (count - 1 + inherited) / mass
+    sequences = {
+        "key": repeated["key"].copy(),
+        "count": count.copy(),
+        "is_context": (count >= min_count) & repeated["goes_on"],
+        "p": np.where(retained[nodes], p, parent_p),
+        "weight": np.where(retained[nodes], np.log10(p / backoff[nodes] / parent_p), 0),
+    }
+    backoffs = {"key": contexts.records["key"][retained], "backoff": np.log10(backoff[retained])}
+    tables = [pa.table(sequences), pa.table(backoffs)]
+    yield from pa.concat_tables(tables, promote_options="default").to_batches(2**16)
 
 
 def train_suffix_tree(
@@ -200,74 +253,115 @@ def train_suffix_tree(
     context that occurs ``min_count`` times is tried, however large the corpus is.
     ``min_divergence`` is in nats.
     """
-    spark = docs.sparkSession
-    with scratch(spark) as keep, _short_lived_shuffles(spark):
-        counts = materialize(_count_followers(docs, None, 0))
+    spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
+    judge = partial(_judge, min_count=min_count, min_divergence=min_divergence)
+    with scratch(spark) as keep, _lean_steps(spark):
+        counts = materialize(_count_tokens(texts))
         n_tokens, n_kinds = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
         scale = n_tokens + n_kinds + 1
-        sequences = level = counts.withColumn("key", _extended("node")).selectExpr(
+        sequences = level = counts.selectExpr(
             "key",
             "count",
             f"count >= {min_count} AS is_context",
-            "node AS suffix",
-            "true AS at_root",
             f"(count + 1) / {scale} AS p",
             "log10(count + 1) AS weight",
+            "true AS at_root",
         )
         depth, backoffs = 0, level.selectExpr("key", "0D AS backoff").limit(0)
 
-        while depth < max_depth and not level.where("is_context").isEmpty():
-            depth, screen = depth + 1, _Screen(sequences.where("is_context"))
-            with scratch(spark) as keep_level:
-                smoothed = _smooth(_count_followers(docs, screen, depth), level)
-                retained = keep_level(_diverging(smoothed, min_divergence))
-                level = keep_level(_weigh(smoothed, retained, min_count))
-            screen.words.destroy()
+        while depth < max_depth:
+            sizes = level.selectExpr("sum(count) FILTER (WHERE is_context)", "count(*)")
+            n_followers, n_above = sizes.first()
+            if not n_followers:
+                break
+            depth, buckets = depth + 1, bucket_count(spark, n_followers + n_above)
+            # At most every second follower gives a repeated sequence, and in prose far fewer do.
+            node_buckets = bucket_count(spark, n_followers // 4)
+            repeated, broadcasts = _repeated_followers(texts, level, depth, buckets, node_buckets)
+            packed = repeated.union(CONTEXTS.pack_rows(level.where("is_context"), node_buckets))
+            judged = materialize(per_bucket(packed, node_buckets, judge, LEVEL))
+            for broadcast in broadcasts:
+                broadcast.destroy()
+            level = judged.where("count > 0").selectExpr("* EXCEPT (backoff)", "false AS at_root")
             sequences = sequences.union(level)
-            backoffs = backoffs.union(retained.selectExpr("node", "log10(backoff)"))
+            backoffs = backoffs.union(judged.where("backoff != 0").select("key", "backoff"))
 
-        entries = sequences.where("is_context OR weight != 0").join(backoffs, "key", "left")
+        contexts = sequences.where("is_context").join(backoffs, "key", "left")
+        others = sequences.where("NOT is_context AND weight != 0")
+        entries = contexts.unionByName(others, allowMissingColumns=True)
         columns = "key", "count", "at_root", "is_context", "weight", "nvl(backoff, 0) AS backoff"
         return SuffixTree(keep(entries.selectExpr(*columns)), depth, -math.log10(scale), n_tokens)
 
 
-def _look_up_common(tree: SuffixTree, common_share: float):
-    """A column function that sums up a text's common entries and lists the keys of the rest."""
-    common = tree.entries.where(F.col("count") >= common_share * tree.n_tokens)
-    table = tree.entries.sparkSession.sparkContext.broadcast(
-        [column.to_numpy() for column in common.select("key", "weight", "backoff").toArrow()]
-    )
-    screen, depth, unseen = _Screen(tree.entries), tree.depth, tree.unseen
-
-    def prepare():
-        index = pd.Index(table.value[0])
-        weights, backoffs = (np.append(column, 0.0) for column in table.value[1:])
-
-        def look_up(texts: pa.Array) -> pa.StructArray:
-            stream, bounds = _tokens(texts)
-            text_of, n_tokens = owners_of(bounds), np.diff(bounds)
-            sums, lacking, missing = [n_tokens * unseen], [], []
-            for places, nodes in _levels(stream, screen, depth):
-                owners, keys = text_of[places - 1], _extend(nodes, stream[places])
-                if lacking:
-                    likely = screen(keys)
-                    owners, keys = owners[likely], keys[likely]
-                entries = index.get_indexer(keys)
-                for terms in (weights, backoffs):
-                    sums.append(np.bincount(owners, terms[entries], len(texts)))
-                lacking.append(owners[entries < 0])
-                missing.append(keys[entries < 0])
-            n_known, base = n_tokens - np.bincount(lacking[0], minlength=len(texts)), sum(sums[:2])
-            owners = np.concatenate(lacking)
-            order = np.argsort(owners, kind="stable")
-            return structs_of(
-                known=structs_of(n_tokens=n_tokens, n_known=n_known, base=base, total=sum(sums)),
-                missing=lists_of(owners[order], len(texts), np.concatenate(missing)[order]),
-            )
-
-        return look_up
-
-    return sliced_udf(prepare, LOOKUP)
+def _add_entries(sums: np.ndarray, owners: np.ndarray, entries: np.ndarray) -> None:
+    """Add each of some ``ENTRIES`` to the ``SUMS`` record of its owner."""
+    at_root, weights = np.flatnonzero(entries["at_root"]), entries["weight"]
+    sums["n_known"] += np.bincount(owners[at_root], minlength=len(sums))
+    sums["base_score"] += np.bincount(owners[at_root], weights[at_root], len(sums))
+    sums["score"] += np.bincount(owners, weights + entries["backoff"], len(sums))
+
+
+def _look_up_common(tree: SuffixTree, common_share: float, buckets: int):
+    """A function from texts to packed ``SUMS`` of common entries, and ``LOOKUPS`` of the rest."""
+    table = ENTRIES.broadcast(tree.entries.where(F.col("count") >= common_share * tree.n_tokens))
+    screen, depth, unseen = _Screen(tree.entries.where("backoff != 0")), tree.depth, tree.unseen
+
+    def sequences(keys: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        yield keys[1:], owners
+        retained = screen(keys)
+        for skipped in range(depth):
+            # A sequence has a weight only if its node was retained, and a backoff if it was itself.
+            keys, matters = _key_of(keys[:-1], keys[1:]), retained[:-1]
+            retained = screen(keys) if skipped + 1 < depth else False
+            places = np.flatnonzero(matters | retained)
+            yield keys[places], owners[places + skipped]
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, unsent = _Keyed(table.value), []
+
+        def missing() -> Iterator[np.ndarray]:
+            for batch in _sliced(batches):
+                (stream, bounds), rows = _tokens(batch["text"]), batch["row"].to_numpy()
+                n_tokens = np.diff(bounds)
+                sums = SUMS.of(rows, n_tokens, 0, n_tokens * unseen, n_tokens * unseen)
+                for keys, owners in sequences(stream, owners_of(bounds)):
+                    found, entries = common.find(keys)
+                    _add_entries(sums, owners.compress(found), entries)
+                    lacking = np.flatnonzero(~found)
+                    yield LOOKUPS.of(keys[lacking], rows[owners[lacking]])
+                unsent.append(sums)
+
+        for lookups in LOOKUPS.gathered(missing()):
+            yield LOOKUPS.pack(lookups, buckets)
+            yield SUMS.pack(SUMS.concat(unsent), buckets)
+            unsent.clear()
+        yield SUMS.pack(SUMS.concat(unsent), buckets)
+
+    return look_up
+
+
+def _answer(bucket: Bucket, row_buckets: int) -> Iterator[pa.RecordBatch]:
+    """Packed ``SUMS`` of the entries that were looked up in a bucket, and those that it holds."""
+    known = _Keyed(bucket.whole(ENTRIES))
+    for lookups in bucket.stream(LOOKUPS):
+        found, entries = known.find(lookups["key"])
+        owners, rows = pd.factorize(lookups["row"].compress(found))
+        sums = SUMS.of(rows, 0, 0, 0, 0)
+        _add_entries(sums, owners, entries)
+        yield SUMS.pack(sums, row_buckets)
+    for sums in bucket.stream(SUMS):
+        yield SUMS.pack(sums, row_buckets)
+
+
+def _add_up(bucket: Bucket) -> Iterator[pa.RecordBatch]:
+    """``SCORES`` rows: the total of each row's ``SUMS``."""
+    sums = bucket.whole(SUMS)
+    owners, rows = pd.factorize(sums["row"].copy())
+    totals = {
+        name: np.bincount(owners, sums[name]).astype(sums.dtype[name])
+        for name in sums.dtype.names[1:]
+    }
+    yield pa.record_batch({"row": rows, **totals})
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, common_share: float = 5e-7) -> DataFrame:
@@ -280,30 +374,32 @@ def score_texts(docs: DataFrame, tree: SuffixTree, common_share: float = 5e-7) -
     Entries that make up ``common_share`` of the training tokens are broadcast, and there can be
     only ``1 / common_share`` of them at each depth. All others are joined, and none of them is hot.
     """
-    texts = keyed_texts(docs)
-    looked_up = texts.select(*ROW, _look_up_common(tree, common_share)("text").alias("found"))
-    requests = looked_up.select(
-        *ROW, "found.known", F.posexplode_outer("found.missing").alias("place", "key")
-    ).selectExpr(
-        *ROW,
-        "coalesce(key, text_key) AS key",
-        "key IS NOT NULL AS is_asked",
-        "if(place > 0, NULL, known) AS known",
-    )
-    answered = requests.join(tree.entries.drop("count"), "key", "left").selectExpr(
-        *ROW,
-        "known.*",
-        "if(is_asked, weight, NULL) AS weight",
-        "backoff",
-        "is_asked AND at_root AS at_root",
+    spark, texts = docs.sparkSession, keyed_texts(docs).withColumn("row", F.xxhash64(*ROW))
+    with scratch(spark) as keep, _lean_steps(spark):
+        rows = keep(texts.select(*ROW, "row", F.octet_length("text").alias("size")))
+        n_texts, n_bytes = rows.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+        shares = min(max(n_bytes // MIN_SHARE_BYTES, 1), MAX_SHARES)
+        buckets = bucket_count(spark, 2 * tree.entries.count())
+        # A text gets a sum from each bucket in which one of its sequences is found.
+        n_sums = n_texts + min(n_texts * buckets, n_bytes // 4)
+        row_buckets = bucket_count(spark, n_sums // shares)
+        look_up = _look_up_common(tree, common_share, buckets)
+        entries = ENTRIES.pack_rows(tree.entries, buckets)
+        if shares > 1:
+            entries = materialize(entries)
+
+        def score(share: int) -> DataFrame:
+            due = texts.where(F.pmod("row", shares) == share).select("row", "text")
+            packed = due.mapInArrow(look_up, PACKED).union(entries)
+            sums = per_bucket(packed, buckets, partial(_answer, row_buckets=row_buckets))
+            return keep(per_bucket(sums, row_buckets, _add_up, SCORES))
+
+        totals = reduce(DataFrame.union, map(score, range(shares)))
+
+    # Rows that are equal in ID and text have all added to the same totals.
+    scores = rows.join(totals, "row").groupBy(*ROW, *totals.columns).count()
+    return scores.withColumn("copy", F.expr("explode(sequence(1, count))")).selectExpr(
+        "doc_id",
+        *(f"{name} DIV count AS {name}" for name in ("n_tokens", "n_known")),
+        *(f"{name} / count AS {name}" for name in ("base_score", "score")),
     )
-    sums = {
-        "n_tokens": "max(n_tokens)",
-        "n_known": "max(n_known) + count_if(at_root) DIV count(n_tokens)",
-        "base_score": "max(base) + sum(if(at_root, weight, 0)) / count(n_tokens)",
-        "score": "max(total) + coalesce(sum(weight + backoff), 0) / count(n_tokens)",
-        "repeats": "count(n_tokens)",
-    }
-    scores = answered.groupBy(*ROW).agg(*(F.expr(sql).alias(name) for name, sql in sums.items()))
-    repeated = scores.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
-    return repeated.drop("text_key", "repeats")

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from aliquot.llm import jobs, suffix_tree
+from aliquot.llm import buckets, jobs, suffix_tree
 from aliquot.llm.suffix_tree import score_texts, train_suffix_tree
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
@@ -105,6 +105,38 @@ def test_a_context_is_learned_however_small_its_share(spark, monkeypatch, screen
     assert_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in rows])
 
 
+def test_scores_do_not_depend_on_how_the_work_is_cut(spark, training, monkeypatch, settings):
+    monkeypatch.setattr(buckets, "BUCKET_SIZE", 400)
+    monkeypatch.setattr(suffix_tree, "HOT_COUNT", 200)
+    monkeypatch.setattr(suffix_tree, "MIN_SHARE_BYTES", 8_000)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    rows = training[:150]
+    plain = PlainTree([text for _, text in rows], depth=3, least_count=5)
+    tree = train_suffix_tree(documents(spark, rows), min_count=5)
+    scores = score_texts(documents(spark, rows + rows[:9]), tree, common_share=0.02)
+    assert_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in rows + rows[:9]])
+
+
+def shuffled_rows(spark, job_group):
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    started = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = filter(tracker.getStageInfo, {stage for job in started for stage in job.stageIds})
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
+def test_far_fewer_rows_are_shuffled_than_there_are_words(spark):
+    chance, words = random.Random(0), [f"w{n}" for n in range(300)]
+    docs = documents(spark, [(n, " ".join(chance.choices(words, k=10_000))) for n in range(30)])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "likelihoods")
+    try:
+        tree = train_suffix_tree(docs, max_depth=1, min_divergence=-1)
+        assert len(score_texts(docs, tree, common_share=1e-3).collect()) == 30
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < shuffled_rows(spark, "likelihoods") < tree.n_tokens / 10
+
+
 def test_each_state_has_a_proper_distribution(training):
     plain = PlainTree([text for _, text in training], depth=3, least_count=5)
     for context in plain.retained:
