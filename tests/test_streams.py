@@ -246,6 +246,25 @@ def test_an_archive_keeps_no_entry_per_file_in_its_checkpoint(spark, tmp_path):
         archive_folder(spark, str(tmp_path / "mistyped"), str(output))
 
 
+def test_a_followed_folder_loads_each_name_once_across_a_crash(spark, tmp_path, monkeypatch):
+    folder, output = tmp_path / "landing", tmp_path / "tables"
+    load, ids = TableLoad(spark, str(output)), [f"S{n}" for n in range(100)]
+    for name in ids:
+        put_file(folder, f"{name}_sample.json", sample(name), 100)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged"):
+        patch.setattr(LabTables, "upsert_silver", fail)
+        load.follow_folder(str(folder), every="1 second")
+    put_file(folder, "late_sample.json", sample("late"), 50)
+    put_file(folder, "S1_sample.json", sample("overwritten"), 200)
+    load.follow_folder(str(folder))
+
+    assert_rows(load.raw.read_batch(1).select("inputFileName"), [("late_sample.json",)])
+    assert load.tables.bronze[SAMPLES].read().count() == 101
+    assert_rows(load.tables.current().select("IGO_PRIMARY_ID"), zip([*ids, "late"]))
+    kept = [file for file in (output / "checkpoint").rglob("*") if file.is_file()]
+    assert kept and not any(b"_sample.json" in file.read_bytes() for file in kept)
+
+
 def test_a_running_load_carries_overwrites_into_silver(spark, tmp_path):
     folder, output = tmp_path / "landing zone", str(tmp_path / "tables")
     load, seen = TableLoad(spark, output), []
