@@ -6,7 +6,9 @@ This module travels with the tasks, so it must import nothing else from the pack
 import os
 import uuid
 import zlib
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -22,6 +24,9 @@ ATOMIC_WRITES = ("s3", "gcs")
 FILES_PER_STEP = 4 * REMOTE_CALLS_PER_TASK
 RESULT_BYTES = 2**20
 
+# A mounted file is read in pieces of this size, the first of which is asked for ahead.
+READ_BYTES = 2**16
+
 NAMES_PER_BATCH = 10_000
 LISTING = pa.schema({"object_key": pa.string(), "millis": pa.int64(), "size": pa.int64()})
 
@@ -48,6 +53,28 @@ def read(file_system: FileSystem, path: str) -> bytes | None:
         return None
 
 
+def _open_if_there(path: str | None) -> int | None:
+    try:
+        return None if path is None else os.open(path.encode(), os.O_RDONLY)
+    except FileNotFoundError:
+        return None
+
+
+def _read_together(paths: Iterable[str | None]) -> Iterator[bytes | None]:
+    """``read`` for some mounted files. The disk is asked for all before any is waited for."""
+    files = []
+    try:
+        for path in paths:
+            files.append(file := _open_if_there(path))
+            if file is not None:
+                os.posix_fadvise(file, 0, READ_BYTES, os.POSIX_FADV_WILLNEED)
+        for file in files:
+            yield None if file is None else b"".join(iter(partial(os.read, file, READ_BYTES), b""))
+    finally:
+        for file in set(files) - {None}:
+            os.close(file)
+
+
 def size(file_system: FileSystem, path: str) -> int | None:
     """A file's size, or None if there is no such file."""
     info = file_system.get_file_info(path)
@@ -92,19 +119,25 @@ def apply(action, folder_uris: dict[str, str], result_type: pa.DataType, batches
     folders = {name: FileSystem.from_uri(uri) for name, uri in folder_uris.items()}
     is_local = all(file_system.type_name == "local" for file_system, _ in folders.values())
 
+    def path_of(destination, key):
+        return None if key is None else f"{folders[destination][1]}/{key}"
+
     def act(destination, key, *arguments):
         if key is None:
             return None
-        file_system, folder = folders[destination]
-        return action(file_system, f"{folder}/{key}", *arguments)
+        return action(folders[destination][0], path_of(destination, key), *arguments)
+
+    def run_all(*columns):
+        if is_local and action is read and hasattr(os, "posix_fadvise"):
+            return _read_together(map(path_of, *columns))
+        return (map if is_local else pool.map)(act, *columns)
 
     with ThreadPoolExecutor(REMOTE_CALLS_PER_TASK) as pool:
-        run_all = map if is_local else pool.map
         for batch in batches:
             results, held = [], 0
             for start in range(0, len(batch[0]), FILES_PER_STEP):
                 step = (column.slice(start, FILES_PER_STEP).to_pylist() for column in batch)
-                for result in run_all(act, *step):
+                for result in run_all(*step):
                     if held >= RESULT_BYTES:
                         yield pa.array(results, result_type)
                         results, held = [], 0

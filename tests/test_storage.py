@@ -178,6 +178,28 @@ def test_the_files_of_a_long_batch_are_not_all_held_at_once(tmp_path):
     assert max(part.nbytes for part in read) < 2 * 2**20
 
 
+def test_mounted_files_are_all_asked_for_before_the_first_is_read(tmp_path, monkeypatch):
+    bodies = {"é.json": b"short", "empty.json": b"", "long.json": bytes(range(256)) * 1_000}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body)
+    keys, asked_for, asked_at_reads, read = [None, *bodies, "missing.json"], [], set(), os.read
+
+    def recorded_read(file, length):
+        asked_at_reads.add(len(asked_for))
+        return read(file, length)
+
+    batches = [(pa.array(["lab"] * len(keys)), pa.array(keys))]
+    results = file_actions.apply(file_actions.read, {"lab": str(tmp_path)}, pa.binary(), batches)
+    with monkeypatch.context() as patch:
+        patch.setattr(os, "posix_fadvise", lambda file, *_advice: asked_for.append(file))
+        patch.setattr(os, "read", recorded_read)
+        assert [batch.to_pylist() for batch in results] == [[None, *bodies.values(), None]]
+    assert asked_at_reads == {len(bodies)}
+    for closed in asked_for:
+        with pytest.raises(OSError):
+            os.fstat(closed)
+
+
 def test_a_staging_zone_deletes_only_the_named_files(spark):
     zone = StagingZone(spark)
     files = [("lab", "a", ""), ("lab", "b", ""), ("clinical", "a", "")]
